@@ -19,6 +19,9 @@ class DenialReason(NamedTuple):
     label: str
 
 
+# The years whose filings are fetched unless a job is told otherwise.
+FILING_YEARS = (2022, 2023)
+
 # Disclosure codes for outcome, loan purpose and denial reason.
 ORIGINATED = 1
 DENIED = 3

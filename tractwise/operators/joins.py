@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.operators.reshaping import spread
+
 BROADCAST_ROWS = 100_000
 TILE_ROWS = 256
 
@@ -20,7 +22,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on ``keys`` in which null matches null."""
+    """An inner, left, semi or anti join on ``keys`` in which null matches null."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
@@ -47,4 +49,5 @@ def tiled_join(
     copied = left.join(crowded, list(keys), "left").withColumn(
         "_tile", F.explode(F.sequence(F.lit(0), tiles - 1))
     )
-    return copied.drop("_tiles").join(dealt.drop("_tiles"), [*keys, "_tile"]).drop("_tile")
+    tile = [*keys, "_tile"]
+    return spread(copied.drop("_tiles"), *tile).join(dealt.drop("_tiles"), tile).drop("_tile")

@@ -43,6 +43,17 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return top_k(rows, keys, [F.desc(name) for name in order], 1, "_place").drop("_place")
 
 
+def mark_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], among: Column, flag: str
+) -> DataFrame:
+    """All rows, with ``flag`` true for the last of each group that meets ``among``.
+
+    ``order`` must identify a row. ``rows`` is read twice.
+    """
+    winners = latest(rows.where(among), keys, order).select(*order, F.lit(True).alias(flag))
+    return rows.join(winners, list(order), "left").fillna({flag: False})
+
+
 def with_magnitude_blocks(rows: DataFrame, value: ColumnOrName) -> DataFrame:
     """Blocks for ascending order of a number, each about a tenth of a percent wide.
 

@@ -19,7 +19,7 @@ def by_metro(rows: DataFrame, metros: DataFrame, how: str = "inner") -> DataFram
     return rows.join(metros, "msa_md", how)
 
 
-def missing_markets(metros: DataFrame, denials: DataFrame) -> DataFrame:
+def missing_markets(lookup: DataFrame, denials: DataFrame) -> DataFrame:
     """The target markets without a single row in the denial mart, a sign of a partial load."""
     covered = denials.select("msa_md").distinct()
-    return metros.join(covered, "msa_md", "left_anti").select("msa_md", "short_name")
+    return lookup.join(covered, "msa_md", "left_anti").select("msa_md", "short_name").distinct()

@@ -1,5 +1,8 @@
 """Typed, filtered views of the two raw tables. Neither needs a shuffle."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,23 +94,22 @@ def decided_purchases(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     return in_target_markets(type_applications(raw).where(is_purchase() & is_decided()), lookup)
 
 
-def malformed_cells() -> Column:
-    """Over raw applications: the (column_name, raw_value) of each staged number that is not one."""
-    cells = [
-        F.when(
-            F.col(name).isNotNull() & parse(name).isNull(),
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")),
-        )
+def malformed_rows(raw: DataFrame) -> DataFrame:
+    """The raw applications with text in place of a staged number, and their ``failing_columns``."""
+    fails = {
+        name: F.col(name).isNotNull() & parse(name).isNull()
         for name, parse in STAGED_NUMBERS.items()
-    ]
-    return F.array_compact(F.array(*cells))
+    }
+    failing = F.array_compact(F.array(*[F.when(fail, name) for name, fail in fails.items()]))
+    return raw.where(reduce(or_, fails.values())).withColumn("failing_columns", failing)
 
 
-def require_well_formed(raw: DataFrame) -> None:
-    """Fail, naming an example, if any staged number in the raw table is malformed."""
-    example = raw.select(F.inline(malformed_cells())).first()
+def require_none(malformed: DataFrame) -> None:
+    """Fail, naming an example, if there are any ``malformed_rows``."""
+    example = malformed.first()
     if example:
-        raise DataQualityError(f"{example.column_name} holds {example.raw_value!r}, not a number")
+        column = example.failing_columns[0]
+        raise DataQualityError(f"{column} holds {example[column]!r}, which is not a number")
 
 
 def stage_applications(raw: DataFrame, lookup: DataFrame, strict: bool = False) -> DataFrame:
@@ -116,7 +118,7 @@ def stage_applications(raw: DataFrame, lookup: DataFrame, strict: bool = False)
     With ``strict``, a malformed number is an error instead of a null.
     """
     if strict:
-        require_well_formed(raw)
+        require_none(malformed_rows(raw))
     return decided_purchases(raw, lookup).select(*STAGED_APPLICATION_COLUMNS)
 
 
@@ -140,9 +142,14 @@ def name_demographics(raw: DataFrame) -> DataFrame:
     )
 
 
+def is_populated() -> Column:
+    """Somebody lives in the tract. Null if that is not known."""
+    return F.col("total_population") > 0
+
+
 def stage_demographics(raw: DataFrame) -> DataFrame:
     """The tracts in which somebody lives. Figures are not range checked."""
-    return name_demographics(raw).where(F.col("total_population") > 0)
+    return name_demographics(raw).where(is_populated())
 
 
 def with_known_share(rows: DataFrame, demographics: DataFrame, *columns: str) -> DataFrame:

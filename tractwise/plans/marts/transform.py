@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tractwise import schemas
 from tractwise.plans.ingest.markets import load_markets
 from tractwise.plans.marts.denials import MIN_APPLICATIONS, tract_denials
-from tractwise.plans.marts.metros import metro_markets, missing_markets
+from tractwise.plans.marts.metros import missing_markets
 from tractwise.plans.marts.scoring import STANDARD_WEIGHTS, ScoreWeights, opportunity_score
 from tractwise.plans.marts.staging import stage_applications, stage_demographics
 from tractwise.sources.scratch import materialize_measuring
@@ -73,10 +73,8 @@ def build_score_mart(warehouse: Warehouse, weights: ScoreWeights = STANDARD_WEIG
 
 def check_coverage(warehouse: Warehouse) -> DataFrame:
     """Log whether every target market reached the denial mart, and return those that did not."""
-    metros = metro_markets(warehouse.read(schemas.MARKET_LOOKUP))
-    missing, found = materialize_measuring(
-        missing_markets(metros, warehouse.read(schemas.TRACT_DENIALS)), markets=F.count("*")
-    )
+    lookup, denials = warehouse.read(schemas.MARKET_LOOKUP), warehouse.read(schemas.TRACT_DENIALS)
+    missing, found = materialize_measuring(missing_markets(lookup, denials), markets=F.count("*"))
     if found["markets"]:
         log.warning("market coverage failed: %d markets have no tract", found["markets"])
     else:

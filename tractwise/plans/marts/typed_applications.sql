@@ -1,9 +1,9 @@
--- All applications with their numbers read and their classes added.
+-- All applications with their numbers read, their classes added and their text kept in raw.
 WITH parsed AS (
     SELECT
         lei, state_code, county_code, census_tract, derived_ethnicity, derived_race, loan_type,
         loan_purpose, debt_to_income_ratio, COLUMNS('^denial_reason_[1-4]$'),
-        interest_rate AS interest_rate_text,
+        applications AS raw,
         TRY_CAST(regexp_extract(
             COLUMNS(['activity_year', 'derived_msa_md', 'action_taken']), '^ *([+-]?[0-9]+) *$', 1
         ) AS BIGINT),

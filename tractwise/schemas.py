@@ -33,6 +33,8 @@ APPLICATION_COLUMNS = (
     "denial_reason_4",
     "denial_reason_other",
 )
+# Applications are delivered, and so reloaded, by year and market.
+SLICE_KEYS = ("activity_year", "derived_msa_md")
 
 # Census variable codes of the tract figures.
 SURVEY_VARIABLES = (

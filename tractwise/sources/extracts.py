@@ -24,6 +24,7 @@ HEADER_TOKEN = "activity_year"
 LANDING_ORDER = ("landed_at", "extract_id")
 # Year and market in a file name such as applications_2023_12345.csv.
 FILE_NAME_PATTERN = r"_(\d{4})_(\d+)"
+RAGGED_LINE = "ragged_line"
 
 
 def has_header(body: ColumnOrName = "body") -> Column:
@@ -179,5 +180,5 @@ def _with_cells(lines: DataFrame) -> DataFrame:
     return (
         lines.where(is_first_line() | (F.col("line") != ""))
         .select("*", split_once)
-        .withColumn("fault", F.coalesce("fault", F.when(is_ragged, "ragged_line")))
+        .withColumn("fault", F.coalesce("fault", F.when(is_ragged, RAGGED_LINE)))
     )

@@ -118,11 +118,18 @@ class Warehouse:
         version = TableVersion(columns, f"{self.root}/{name}", column, {**kept, **folders})
         return self._publish(name, version)
 
-    def check_columns(self, name: str, rows: DataFrame) -> None:
-        """Fail unless ``rows`` has the table's columns, in its order and with its types."""
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows with exactly the table's columns to a table that ``replace`` wrote.
+
+        Unlike the other writes, this one changes the current version and is not repeatable.
+        """
         expected = self.read(name).dtypes
         if rows.dtypes != expected:
             raise DataQualityError(f"table {name} has columns {expected}, not {rows.dtypes}")
+        if not self._current(name).location.startswith(f"{self.root}/{name}/"):
+            raise ValueError(f"table {name} is partitioned or its files belong to someone else")
+        rows.write.insertInto(self._table(name))
+        return self.read(name)
 
     @contextmanager
     def external_table(self, name: str, location: str, columns: str) -> Iterator[DataFrame]:
