@@ -3,3 +3,7 @@
 
 class DataQualityError(ValueError):
     """The input breaks a rule that the job was asked to enforce."""
+
+
+class ConvergenceError(ArithmeticError):
+    """An iterative fit ran out of steps before it reached the accuracy that it promises."""

@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run inside the JVM."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def constant(value: list, data_type: str) -> Column:
+    """A long or nested array literal. ``lit`` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

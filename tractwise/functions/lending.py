@@ -44,6 +44,8 @@ MINORITY_MAJORITY = "Minority-Majority"
 WHITE_MAJORITY = "White-Majority"
 MAJORITY_CUT = 0.5
 
+OUTCOME_COUNTS = ("applications", "denials", "collateral_denials")
+
 
 def is_originated() -> Column:
     """The loan was made."""
@@ -100,12 +102,9 @@ def tract_type(share: ColumnOrName = "minority_pct", cut: float = MAJORITY_CUT)
 
 
 def outcome_counts() -> list[Column]:
-    """Aggregates over staged applications: applications, denials and collateral_denials."""
-    return [
-        F.count("*").alias("applications"),
-        F.count_if(is_denied()).alias("denials"),
-        F.count_if("is_collateral_denial").alias("collateral_denials"),
-    ]
+    """Aggregates over staged applications: the three ``OUTCOME_COUNTS``."""
+    counts = F.count("*"), F.count_if(is_denied()), F.count_if("is_collateral_denial")
+    return [count.alias(name) for count, name in zip(counts, OUTCOME_COUNTS)]
 
 
 def _is_white_non_hispanic() -> Column:

@@ -1,6 +1,6 @@
 """Joins with a checked broadcast, with nullable keys, or with keys crowded on both sides."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,18 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def with_previous_period(
+    rows: DataFrame, keys: Sequence[str], period: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """Add ``columns``, under their new names, from the row one integer ``period`` earlier.
+
+    Unlike ``lag``, a gap gives nulls. ``rows`` is read twice.
+    """
+    carried = [F.col(name).alias(alias) for name, alias in columns.items()]
+    earlier = rows.select(*keys, F.try_add(period, F.lit(1)).alias(period), *carried)
+    return rows.join(earlier, [*keys, period], "left").select(*rows.columns, *columns.values())
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Exact ranks and quantiles, computed from counts per distinct value.
+"""Ranks and quantiles over groups of any size.
 
-Counting first makes ties free: a value held by most of the rows becomes one row before the
-first shuffle.
+The exact ones are computed from counts per distinct value. That makes ties free: a value held by
+most of the rows becomes one row before the first shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,10 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions import constant
 from tractwise.operators.joins import join_null_safe
 from tractwise.operators.ordering import running_totals, with_magnitude_blocks
 from tractwise.sources.scratch import materialize
 
+_CUTS = 511
+_SKETCH_ACCURACY = 2000
+
 
 def cumulative(counts: DataFrame, keys: Sequence[str], value: str, *weights: str) -> DataFrame:
     """``running_totals`` by ascending ``value`` over a table with one row per group and value."""
@@ -61,3 +65,32 @@ def quantiles(value: str, weight: str, fractions: Mapping[str, float]) -> list[C
         return F.when(low == high, low).otherwise(low * (1 - part) + high * part)
 
     return [quantile(fraction).alias(name) for name, fraction in fractions.items()]
+
+
+def approximate_percent_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+    """Add each named percent rank of its column, to within 0.005 and with no shuffle of the rows.
+
+    A sketch supplies evenly spaced quantiles, and a row's rank follows from how many of them
+    lie below its value. Ties stay tied and null ranks 0. ``rows`` is read twice.
+    """
+    midpoints = constant([(index + 0.5) / _CUTS for index in range(_CUTS)], "array<double>")
+    sketches = [
+        F.struct(F.count(name), F.percentile_approx(name, midpoints, _SKETCH_ACCURACY)).alias(name)
+        for name in ranks.values()
+    ]
+    summary = rows.agg(F.count("*").alias("all_rows"), *sketches).first()
+    steps = F.lit([2**power for power in reversed(range(_CUTS.bit_length()))])
+
+    def estimate(name: str) -> Column:
+        known, cut_values = summary[name]
+        cuts = constant(cut_values or [], "array<double>")
+
+        def bisect(below: Column, step: Column) -> Column:
+            return below + F.when(F.get(cuts, below + step - 1) < F.col(name), step).otherwise(0)
+
+        cuts_below = F.aggregate(steps, F.lit(0), bisect)
+        smaller = F.rint(cuts_below * (known / _CUTS)) + (summary.all_rows - known)
+        rank = F.least(smaller / max(summary.all_rows - 1, 1), F.lit(1.0))
+        return F.when(F.col(name).isNull(), 0.0).otherwise(rank)
+
+    return rows.withColumns({rank: estimate(name) for rank, name in ranks.items()})

@@ -30,6 +30,12 @@ def type_markets(market_list: DataFrame) -> DataFrame:
     return valid_markets(market_list).withColumn("msa_md", parse_integer("msa_md"))
 
 
+def states_of(market_list: DataFrame) -> DataFrame:
+    """The states in which the markets lie, in the shape of the list of target states."""
+    named = valid_markets(market_list).dropna(subset=["state_fips", "state_abbr"])
+    return named.groupBy("state_fips").agg(F.min("state_abbr").alias("state_abbr"))
+
+
 def load_markets(warehouse: Warehouse, market_list: DataFrame) -> DataFrame:
     """Replace the lookup table, and the table of the rows that were left out of it."""
     observation = Observation()

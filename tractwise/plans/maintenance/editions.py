@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.text import tract_id
 from tractwise.operators import ordering
 from tractwise.plans.marts.denials import TRACT_KEYS
-from tractwise.plans.marts.scoring import FIGURE_COLUMNS, SCORE_DIGITS, with_score
+from tractwise.plans.marts.scoring import SCORE_DIGITS, score_figures, with_score
 from tractwise.plans.marts.staging import stage_demographics
 from tractwise.schemas import RAW_DEMOGRAPHICS, SURVEY_COLUMNS, SURVEY_VARIABLES
 from tractwise.sources.responses import RECORD_ORDER
@@ -93,8 +93,8 @@ def score_changes(denials: DataFrame, old_survey: DataFrame, new_survey: DataFra
     """
     old_tracts = stage_demographics(old_survey).withColumn("edition", F.lit("old"))
     new_tracts = stage_demographics(new_survey).withColumn("edition", F.lit("new"))
-    figures = denials.join(old_tracts.union(new_tracts), "census_tract")
-    scores = with_score(materialize(figures.select("edition", *TRACT_KEYS, *FIGURE_COLUMNS)), ["edition"])
+    figures = score_figures(denials, old_tracts.union(new_tracts), ["edition", *TRACT_KEYS])
+    scores = with_score(figures, ["edition"])
 
     def of(edition: str, name: str) -> Column:
         return F.max(F.when(F.col("edition") == edition, F.col(name)))

@@ -29,7 +29,7 @@ def add_delivery(warehouse: Warehouse, delivery_id: str, raw: DataFrame, lookup:
         return False
     counts = denials.count_outcomes(stage_applications(raw, lookup))
     if applied:
-        counts = denials.update_counts(warehouse.read(DELIVERED_COUNTS), counts)
+        counts = denials.merge_counts(warehouse.read(DELIVERED_COUNTS).unionByName(counts))
     warehouse.replace(DELIVERED_COUNTS, counts, notes={"deliveries": [*applied, delivery_id]})
     return True
 

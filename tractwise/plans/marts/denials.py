@@ -46,18 +46,17 @@ def count_outcomes(staged: DataFrame, keys: Sequence[str] = TRACT_KEYS) -> DataF
     return staged.groupBy(*keys).agg(F.count("*").alias("total_applications"), *counts)
 
 
-def update_counts(
-    counts: DataFrame, added: DataFrame, removed: DataFrame | None = None
-) -> DataFrame:
-    """Tract counts after adding some and taking others back. Emptied groups are dropped."""
-    columns = [*TRACT_KEYS, *COUNT_COLUMNS]
-    changes = counts.select(*columns).union(added.select(*columns))
-    if removed is not None:
-        changes = changes.union(removed.select(*TRACT_KEYS, *[-F.col(c) for c in COUNT_COLUMNS]))
-    merged = changes.groupBy(*TRACT_KEYS).agg(*sums(*COUNT_COLUMNS))
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """Add up several rows of counts per tract. A tract whose counts cancel out is dropped."""
+    merged = counts.groupBy(*TRACT_KEYS).agg(*sums(*COUNT_COLUMNS))
     return merged.where(F.col("total_applications") > 0)
 
 
+def negate_counts(counts: DataFrame) -> DataFrame:
+    """The rows that take these counts back when they are merged."""
+    return counts.withColumns({name: -F.col(name) for name in COUNT_COLUMNS})
+
+
 def denial_rates(
     applications: str = "total_applications", denials: str = "total_denials"
 ) -> dict[str, Column]:

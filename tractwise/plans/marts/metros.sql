@@ -1,3 +1,3 @@
 -- The markets of each metro.
--- uses: market_lookup_load
-SELECT DISTINCT short_name, msa_md FROM market_lookup_load
+-- uses: typed_markets
+SELECT DISTINCT short_name, msa_md FROM typed_markets

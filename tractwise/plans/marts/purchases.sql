@@ -1,6 +1,6 @@
 -- Decided home purchases in the target markets, with all the columns that analyses use.
--- uses: typed_applications, market_lookup_load
+-- uses: typed_applications, typed_markets
 SELECT *
 FROM typed_applications
-SEMI JOIN market_lookup_load USING (msa_md)
+SEMI JOIN typed_markets USING (msa_md)
 WHERE loan_purpose = '1' AND action_taken IN (1, 3)

@@ -28,6 +28,10 @@ RANKED_FIGURES = {
 RANK_COLUMNS = tuple(RANKED_FIGURES)
 FIGURE_COLUMNS = tuple(RANKED_FIGURES.values())
 SCORE_DIGITS = 3
+# From this score on, a tract counts as worth entering.
+HIGH_SCORE = 0.6
+# The length of a metro's shortlist.
+TOP_TRACTS = 50
 TRACT_PROFILE_COLUMNS = (
     "total_population",
     "median_household_income",
@@ -72,6 +76,14 @@ def join_demographics(
     )
 
 
+def score_figures(
+    denials: DataFrame, demographics: DataFrame, keys: Sequence[str] = TRACT_KEYS
+) -> DataFrame:
+    """Only the keys and the four figures of ``join_demographics``, stored ready for ranking."""
+    joined = join_demographics(denials, demographics, keys)
+    return materialize(joined.select(*keys, "total_applications", *RATE_COLUMNS, "minority_pct"))
+
+
 def rank_points(parts: Sequence[int | Column]) -> Column:
     """Over ``count_below`` rows: the weighted sum of the ranks, scaled up to an exact integer."""
     return sum(F.col(f"{figure}_below") * part for figure, part in zip(FIGURE_COLUMNS, parts))

@@ -94,14 +94,20 @@ def decided_purchases(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     return in_target_markets(type_applications(raw).where(is_purchase() & is_decided()), lookup)
 
 
+def has_malformed_number(*names: str) -> Column:
+    """Over raw applications: one of these staged numbers, by default any, is some other text."""
+    fails = [
+        F.col(name).isNotNull() & STAGED_NUMBERS[name](name).isNull()
+        for name in names or STAGED_NUMBERS
+    ]
+    return reduce(or_, fails)
+
+
 def malformed_rows(raw: DataFrame) -> DataFrame:
-    """The raw applications with text in place of a staged number, and their ``failing_columns``."""
-    fails = {
-        name: F.col(name).isNotNull() & parse(name).isNull()
-        for name, parse in STAGED_NUMBERS.items()
-    }
-    failing = F.array_compact(F.array(*[F.when(fail, name) for name, fail in fails.items()]))
-    return raw.where(reduce(or_, fails.values())).withColumn("failing_columns", failing)
+    """The raw applications with a malformed number, and their ``failing_columns``."""
+    failing = F.array(*[F.when(has_malformed_number(name), name) for name in STAGED_NUMBERS])
+    offending = raw.where(has_malformed_number())
+    return offending.withColumn("failing_columns", F.array_compact(failing))
 
 
 def require_none(malformed: DataFrame) -> None:

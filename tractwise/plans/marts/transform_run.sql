@@ -1,9 +1,9 @@
--- uses: market_lookup_load, staged_applications, staged_demographics, tract_denials
+-- uses: typed_markets, staged_applications, staged_demographics, tract_denials
 -- uses: opportunity_score
 SELECT
     'market_lookup_load' AS relation, 'table' AS kind, count(*) AS row_count, 5 AS column_count,
     NULL::BIGINT AS tract_count
-FROM market_lookup_load
+FROM typed_markets
 UNION ALL
 SELECT 'staged_applications', 'view', count(*), 12, count(DISTINCT census_tract)
 FROM staged_applications

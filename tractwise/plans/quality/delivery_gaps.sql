@@ -1,4 +1,4 @@
--- uses: checked_landings, market_lookup_load
+-- uses: checked_landings, typed_markets
 WITH files AS (
     SELECT
         request_year,
@@ -16,6 +16,6 @@ SELECT
         WHEN files_good < files_seen OR files_cut > 0 THEN 'incomplete'
         ELSE 'complete'
     END AS delivery_status
-FROM (SELECT DISTINCT unnest([2022, 2023]) AS request_year, msa_md FROM market_lookup_load)
+FROM (SELECT DISTINCT unnest([2022, 2023]) AS request_year, msa_md FROM typed_markets)
 LEFT JOIN files USING (request_year, msa_md)
 GROUP BY request_year, msa_md

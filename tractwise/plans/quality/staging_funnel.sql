@@ -1,4 +1,4 @@
--- uses: typed_applications, market_lookup_load, tract_denials, staged_demographics
+-- uses: typed_applications, typed_markets, tract_denials, staged_demographics
 SELECT
     msa_md, fate, count(*) AS applications,
     count(*) / sum(count(*)) OVER (PARTITION BY msa_md) AS market_share
@@ -6,7 +6,7 @@ FROM (
     SELECT
         a.msa_md,
         CASE
-            WHEN (a.msa_md IN (SELECT msa_md FROM market_lookup_load)) IS NOT TRUE
+            WHEN (a.msa_md IN (SELECT msa_md FROM typed_markets)) IS NOT TRUE
                 THEN 'market_not_listed'
             WHEN (action_taken IN (1, 3)) IS NOT TRUE THEN 'not_decided'
             WHEN loan_purpose IS DISTINCT FROM '1' THEN 'not_purchase'

@@ -1,0 +1 @@
+SELECT TRY_CAST(COLUMNS(['census_tract', 'state', 'county', 'tract']) AS BIGINT) FROM tract_survey

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions import ColumnOrName
 from tractwise.functions.delimited import first_line, header_names, split_cells, split_lines
-from tractwise.functions.text import null_if_marker
+from tractwise.functions.text import NULL_MARKERS, null_if_marker
 from tractwise.operators.ordering import latest
 from tractwise.schemas import APPLICATION_COLUMNS
 from tractwise.sources.scratch import materialize
@@ -113,11 +113,11 @@ def is_first_line() -> Column:
     return F.col("line_number").eqNullSafe(1)
 
 
-def record_columns() -> list[Column]:
+def record_columns(markers: Sequence[str] = NULL_MARKERS) -> list[Column]:
     """Over lines: the application columns, picked by name. Absent ones and markers are null."""
     cells, places = F.col("cells"), F.col("known_places")
     return [
-        null_if_marker(F.get(cells, places[index])).alias(name)
+        null_if_marker(F.get(cells, places[index]), markers).alias(name)
         for index, name in enumerate(APPLICATION_COLUMNS)
     ]
 

@@ -6,6 +6,8 @@ Spark plans the next step from their true size instead of an estimate.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -50,8 +52,16 @@ def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return materialize(df.observe(observation, *aggregates)), observation.get
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the folders that this process made. Results that read from them become invalid."""
-    while _folders_made:
-        store, path = filesystem.resolve(spark, _folders_made.pop())
-        store.delete(path, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that this process made during it.
+
+    Results that read from them must be used or stored inside the block.
+    """
+    made_before = len(_folders_made)
+    try:
+        yield
+    finally:
+        while len(_folders_made) > made_before:
+            store, path = filesystem.resolve(spark, _folders_made.pop())
+            store.delete(path, True)

@@ -8,7 +8,7 @@ release records beside the data let a session without a metastore find the table
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -61,7 +61,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether a table of this name has been published."""
-        return self._releases(name).latest_number() > 0
+        return self.releases(name).latest_number() > 0
 
     def kind(self, name: str) -> str:
         """'view' or 'table', as the catalog has it."""
@@ -71,9 +71,13 @@ class Warehouse:
         """The notes published with a table's current rows; empty if there is no such table."""
         return self._current(name).notes if self.exists(name) else {}
 
+    def releases(self, name: str) -> Releases:
+        """The versions of a table, or of any other output that is kept beside the tables."""
+        return Releases(self.spark, f"{self.root}/{name}")
+
     def new_folder(self, name: str) -> str:
         """A fresh folder for files that will be published as part of the table."""
-        return self._releases(name).new_folder()
+        return self.releases(name).new_folder()
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a view."""
@@ -95,15 +99,18 @@ class Warehouse:
         rows.write.parquet(folder)
         return self._publish(name, TableVersion(_columns(rows), folder, notes=notes or {}))
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the partitions that occur in ``rows``, all at once, and keep the others.
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, even_if_empty: Iterable = ()
+    ) -> DataFrame:
+        """Replace the partitions in ``rows`` or ``even_if_empty``, all at once, and keep the others.
 
-        Values of ``column`` must be integers or made by ``folder_key``.
+        The values of ``column`` must be fit for folder names: letters, digits and hyphens.
         """
         folder = self.new_folder(name)
         rows.write.partitionBy(column).parquet(folder)
-        written = filesystem.partition_folders(self.spark, folder, column)
-        return self.link_partitions(name, written, _columns(rows), column)
+        folders = {str(value): f"{folder}/{column}={value}" for value in even_if_empty}
+        folders.update(filesystem.partition_folders(self.spark, folder, column))
+        return self.link_partitions(name, folders, _columns(rows), column)
 
     def link_partitions(
         self, name: str, folders: Mapping[str, str], columns: str, column: str
@@ -147,27 +154,24 @@ class Warehouse:
     def _view(self, name: str) -> str:
         return f"{self.database}_{name}"
 
-    def _releases(self, name: str) -> Releases:
-        return Releases(self.spark, f"{self.root}/{name}")
-
     def _current(self, name: str) -> TableVersion:
-        return TableVersion(**self._releases(name).current())
+        return TableVersion(**self.releases(name).current())
 
     def _resolve(self, name: str) -> str:
         if self.spark.catalog.tableExists(self._view(name)):
             return self._view(name)
-        number = self._releases(name).latest_number()
+        number = self.releases(name).latest_number()
         if not number:
             raise FileNotFoundError(f"no table or view {name} in {self.root}")
         return self._register(name, number)
 
     def _publish(self, name: str, version: TableVersion) -> DataFrame:
-        number = self._releases(name).publish(asdict(version))
+        number = self.releases(name).publish(asdict(version))
         return self.spark.table(self._register(name, number))
 
     def _register(self, name: str, number: int) -> str:
         """Bring the catalog entry up to a version, also after a stop halfway through doing so."""
-        table, releases = self._table(name), self._releases(name)
+        table, releases = self._table(name), self.releases(name)
         registered = self._registered_number(table)
         if registered == number:
             return table
