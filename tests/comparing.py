@@ -4,9 +4,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tractwise.catalog import plain_sql
 from tractwise.schemas import INPUT_SCHEMAS
 
 
@@ -22,6 +24,16 @@ def run_sql(sql: str, data_dir) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_frame(name: str, data) -> pd.DataFrame:
+    """The result of a named SQL file on a dataset, as the starting point of a brute-force check."""
+    return run_sql(plain_sql(name), data.folder).to_pandas()
+
+
+def query_frame(query, data) -> pd.DataFrame:
+    """The result of a named query's function on a dataset."""
+    return query(data.spark, data.folder).toArrow().to_pandas()
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows in an order that is the same for equal results."""
     if isinstance(table, DataFrame):

@@ -66,9 +66,14 @@ def lender_peer_comparison(purchases: DataFrame, demographics: DataFrame) -> Dat
 
 
 def lender_presence(purchases: DataFrame) -> DataFrame:
-    """Each lender and tract from which it took an application, and whether it ``lends`` there."""
+    """Each lender and tract from which it took an application, and whether it ``lends`` there.
+
+    A tract that the lender files under several markets is given the lowest of their codes.
+    """
     known = purchases.where(F.col("lei").isNotNull() & F.col("census_tract").isNotNull())
-    return known.groupBy("lei", "census_tract").agg(F.max(lending.is_originated()).alias("lends"))
+    return known.groupBy("lei", "census_tract").agg(
+        F.min("msa_md").alias("msa_md"), F.max(lending.is_originated()).alias("lends")
+    )
 
 
 def closest_competitors(presence: DataFrame, k: int = COMPETITORS) -> DataFrame:

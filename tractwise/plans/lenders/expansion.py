@@ -1,8 +1,8 @@
 """Suggest to each lender high-scoring tracts from which it has never taken an application.
 
 This is nearest-neighbour collaborative filtering: lenders with similar footprints tend to suit
-the same places. Where they suggest too few, the best tracts of the lender's main market, and
-then of any market, fill the list. No lender is ever scored against every tract.
+the same places. The best tracts of the lender's main market and of all markets are candidates
+too, so that every list can be filled. No lender is ever scored against every tract.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,69 +19,83 @@ SUGGESTIONS = 10
 SIMILAR_LENDERS = 20
 # Lenders that overlap less than this say nothing about each other.
 MIN_OVERLAP = 0.01
-# What a suggestion can rest on, the strongest first.
+# Where a suggestion can come from, the strongest first.
 BASES = ("similar_lenders", "main_market", "any_market")
 
-_TRACT = [*TRACT_KEYS, "opportunity_score"]
-
 
 def expansion_recommendations(
     scores: DataFrame, purchases: DataFrame, k: int = SUGGESTIONS, high_score: float = HIGH_SCORE
 ) -> DataFrame:
-    """Up to ``k`` tracts for each lender, best first; fewer only if it has no more left to enter.
+    """Up to ``k`` tracts for each lender; fewer only if it has no more left to enter.
 
-    ``affinity`` is the share of the lender's similar lenders, weighted by their overlap, that
-    lend in the tract. Their suggestions are ordered by affinity times opportunity score.
+    They are ordered by opportunity score times ``affinity``, the mean of two estimates of how
+    well the tract suits the lender: the share of its similar lenders that lend there, and the
+    chance that it would be among the tract's lenders given its own weight in that market.
     """
-    high = scores.where(F.col("opportunity_score") >= high_score)
-    targets = materialize(top_k(high, ["census_tract"], best_first(), 1).select(*_TRACT))
     presence = materialize(lender_presence(purchases))
-
-    candidates = _from_similar_lenders(presence, targets).unionByName(
-        _from_markets(presence, targets, purchases, k)
+    high = scores.where(F.col("opportunity_score") >= high_score)
+    crowds = presence.groupBy("census_tract").agg(F.count("*").alias("lenders"))
+    best_rows = top_k(high, ["census_tract"], best_first(), 1)
+    targets = materialize(
+        best_rows.select(*TRACT_KEYS, "opportunity_score").join(crowds, "census_tract")
     )
-    fresh = (
-        candidates.groupBy("lei", *_TRACT)
-        .agg(F.min("basis").alias("basis"), F.round(F.sum("affinity"), 9).alias("affinity"))
+    shares = materialize(_market_shares(presence))
+
+    by_market_share = -F.expm1(-F.coalesce("market_share", F.lit(0.0)) * F.col("lenders"))
+    candidates = (
+        _from_similar_lenders(presence, targets)
+        .unionByName(_from_markets(presence, targets, shares, k))
+        .groupBy("lei", "census_tract")
+        .agg(F.min("basis").alias("basis"), F.sum("vote").alias("votes"))
         .join(presence, ["lei", "census_tract"], "left_anti")
+        .join(targets, "census_tract")
+        .join(shares, ["lei", "msa_md"], "left")
+        .withColumn("affinity", F.round((F.col("votes") + by_market_share) / 2, 9))
     )
-    order = ["basis", (F.col("affinity") * F.col("opportunity_score")).desc(), *best_first()]
+    order = [(F.col("affinity") * F.col("opportunity_score")).desc(), *best_first()]
     basis = F.get(F.lit(list(BASES)), "basis").alias("basis")
-    return top_k(fresh, ["lei"], order, k).select("lei", "list_position", *_TRACT, "affinity", basis)
+    return top_k(candidates, ["lei"], order, k).select(
+        "lei", "list_position", *TRACT_KEYS, "opportunity_score", "affinity", basis
+    )
+
+
+def _market_shares(presence: DataFrame) -> DataFrame:
+    """Each lender's ``tracts`` in each market, and their share of all lenders' tracts there."""
+    reach = presence.groupBy("lei", "msa_md").agg(F.count("*").alias("tracts"))
+    markets = presence.groupBy("msa_md").count()
+    share = (F.col("tracts") / F.col("count")).alias("market_share")
+    return reach.join(markets, "msa_md").select(*reach.columns, share)
 
 
 def _from_similar_lenders(presence: DataFrame, targets: DataFrame) -> DataFrame:
-    """One vote per similar lender and target tract in which it lends.
+    """One vote, weighted by overlap, per similar lender and target tract in which it lends.
 
     The overlap floor also bounds the work: a similar lender has at most 1 / ``MIN_OVERLAP``
     times the lender's own number of tracts.
     """
     similar = closest_competitors(presence, SIMILAR_LENDERS).where(F.col("overlap") >= MIN_OVERLAP)
     weight = F.col("overlap") / F.sum("overlap").over(Window.partitionBy("lei"))
-    voters = materialize(similar.select("lei", "competitor_lei", weight.alias("affinity")))
+    voters = materialize(similar.select("lei", "competitor_lei", weight.alias("vote")))
     lending = presence.where("lends").withColumnRenamed("lei", "competitor_lei")
-    votes = lending.join(targets, "census_tract").join(voters, "competitor_lei")
-    return votes.select("lei", *_TRACT, F.lit(0).alias("basis"), "affinity")
+    votes = lending.join(targets, "census_tract", "left_semi").join(voters, "competitor_lei")
+    return votes.select("lei", "census_tract", F.lit(0).alias("basis"), "vote")
 
 
-def _from_markets(presence: DataFrame, targets: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
-    """The top of the main market's list and of the overall one, long enough to hold ``k`` new tracts."""
-    scoped = targets.select(
-        "*", F.explode(F.array("msa_md", F.lit(None))).alias("scope"), F.lit(1).alias("tracts")
-    )
+def _from_markets(presence: DataFrame, targets: DataFrame, shares: DataFrame, k: int) -> DataFrame:
+    """The top of the main market's list and of the overall one, deep enough for ``k`` new tracts."""
+    scopes = F.posexplode(F.array("msa_md", F.lit(None))).alias("wider", "scope")
+    scoped = targets.select("*", scopes, F.lit(1).alias("tracts"))
     lists = running_totals(
         with_range_blocks(scoped, ["scope"], best_first()), ["scope"], best_first(), ["tracts"]
-    ).select("scope", F.col("tracts_through").alias("place"), *_TRACT)
+    ).select("scope", F.col("tracts_through").alias("place"), "census_tract")
 
-    by_market = purchases.where(F.col("lei").isNotNull()).groupBy("lei", "msa_md").count()
-    main_markets = top_k(by_market, ["lei"], [F.desc("count"), "msa_md"], 1).select("lei", "msa_md")
-    entered = presence.join(targets, "census_tract").groupBy("lei").count()
-    scopes = F.posexplode(F.array("msa_md", F.lit(None))).alias("fallback", "scope")
+    main_markets = top_k(shares, ["lei"], [F.desc("tracts"), "msa_md"], 1)
+    entered = presence.join(targets, "census_tract", "left_semi").groupBy("lei").count()
     wanted = (
         main_markets.join(entered, "lei", "left")
         .select("lei", (F.coalesce("count", F.lit(0)) + k).alias("depth"), scopes)
         .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
     )
     return join_null_safe(wanted, lists, ["scope", "place"]).select(
-        "lei", *_TRACT, (F.col("fallback") + 1).alias("basis"), F.lit(0.0).alias("affinity")
+        "lei", "census_tract", (F.col("wider") + 1).alias("basis"), F.lit(0.0).alias("vote")
     )
