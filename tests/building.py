@@ -30,7 +30,9 @@ _ARROW_TYPES = {
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows, as dicts or tuples, under a schema string or the name of an input table."""
-    fields = [field.replace("`", "").split() for field in INPUT_SCHEMAS.get(schema, schema).split(",")]
+    fields = [
+        field.replace("`", "").split() for field in INPUT_SCHEMAS.get(schema, schema).split(",")
+    ]
     names = [name for name, _ in fields]
     records = [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows]
     return pa.Table.from_pylist(records, pa.schema([(n, _ARROW_TYPES[t]) for n, t in fields]))
@@ -117,4 +119,10 @@ def response(response_id: int, body: str | None, file_name="a.json", minute=0, *
     """A successful response that was fetched this many minutes after ``START``."""
     request = {"file_name": file_name, "request_state": "03", "http_status": 200}
     fetched_at = START + timedelta(minutes=minute)
-    return {"response_id": response_id, **request, "fetched_at": fetched_at, "body": body, **changes}
+    return {
+        "response_id": response_id,
+        **request,
+        "fetched_at": fetched_at,
+        "body": body,
+        **changes,
+    }

@@ -58,6 +58,13 @@ def test_refresh(run, warehouse):
     assert tuples(warehouse.read("opportunity_score").select("total_applications")) == [(12,)]
 
 
+def test_a_delivery_is_added_to_the_loaded_applications_once(run, warehouse):
+    assert run("load-applications", "--year", "2022") == 0
+    for _ in range(2):
+        assert run("add-delivery", "--delivery-id", "march") == 0
+        assert tuples(warehouse.read("tract_denials").select("total_applications")) == [(6 + 12,)]
+
+
 def test_stream(run, warehouse, untidy, tmp_path):
     untidy.table("application_extracts").write.parquet(f"{tmp_path}/arrivals")
     assert run("stream", "monitor", "--arrivals", f"{tmp_path}/arrivals") == 0
@@ -68,5 +75,6 @@ def test_list_and_query(spark, untidy, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "opportunity_score" in capsys.readouterr().out
     output = f"{tmp_path}/missing"
-    assert main(["query", "missing_markets", "--data", untidy.folder, "--output", output], spark) == 0
+    command = ["query", "missing_markets", "--data", untidy.folder, "--output", output]
+    assert main(command, spark) == 0
     assert tuples(spark.read.parquet(output)) == [(10005, "Nobody Applies")]

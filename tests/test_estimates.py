@@ -51,7 +51,8 @@ def test_lender_reach_is_close_to_the_number_of_distinct_tracts(data):
     keys = ["lei", "activity_year"]
     rows = sql_frame("purchases", data).dropna(subset=[*keys, "census_tract"])
     exact = pd.concat([rows, rows.assign(activity_year=0)]).groupby(keys).census_tract
-    estimates = query_frame(summaries.approx_lender_reach, data).fillna(0).set_index(keys).sort_index()
+    estimates = query_frame(summaries.approx_lender_reach, data)
+    estimates = estimates.fillna(0).set_index(keys).sort_index()
 
     assert list(estimates.applications.items()) == list(exact.size().items())
     assert np.allclose(estimates.tract_estimate, exact.nunique(), rtol=0.02)
@@ -69,7 +70,9 @@ def test_review_sample_draws_real_denials_without_replacement(data):
         assert sorted(rows.draw_number) == list(range(1, min(sizes[key], 20) + 1))
         assert set(rows.stratum_size) == {sizes[key]}
         assert rows.sample_weight.sum() == pytest.approx(sizes[key])
-    taken, there = (rows.value_counts(details, dropna=False).reset_index() for rows in (drawn, denials))
+    taken, there = (
+        rows.value_counts(details, dropna=False).reset_index() for rows in (drawn, denials)
+    )
     copies = taken.merge(there, on=details, how="left")
     assert (copies.count_x <= copies.count_y).all()
 
@@ -83,10 +86,16 @@ def test_review_sample_depends_on_the_seed_but_not_on_row_order(untidy):
 
 def rescore(rows: pd.DataFrame, weights: np.ndarray) -> pd.Series:
     """The scores when each application counts ``weights`` times."""
-    weighted = rows.assign(n=weights, d=weights * rows.is_denied, c=weights * rows.is_collateral_denial)
-    tracts = weighted.groupby(TRACT).agg({"n": "sum", "d": "sum", "c": "sum", "minority_pct": "max"})
+    weighted = rows.assign(
+        n=weights, d=weights * rows.is_denied, c=weights * rows.is_collateral_denial
+    )
+    tracts = weighted.groupby(TRACT).agg(
+        {"n": "sum", "d": "sum", "c": "sum", "minority_pct": "max"}
+    )
     tracts = tracts[tracts.n >= 10]
-    figures = pd.concat([tracts.d / tracts.n, tracts.c / tracts.d, tracts.n, tracts.minority_pct], axis=1)
+    figures = pd.concat(
+        [tracts.d / tracts.n, tracts.c / tracts.d, tracts.n, tracts.minority_pct], axis=1
+    )
     ranks = (figures.rank(method="min", na_option="top") - 1) / (len(tracts) - 1)
     return ranks.dot([0.3, 0.3, 0.2, 0.2]).round(3).rename("score")
 
@@ -96,9 +105,12 @@ def test_bootstrap_agrees_with_resampling_the_applications_one_by_one(untidy):
     rows = sql_frame("purchases", untidy).merge(sql_frame("staged_demographics", untidy))
     rows = rows[[*TRACT, "is_denied", "is_collateral_denial", "minority_pct"]]
     draws = np.random.default_rng(0).multinomial(len(rows), [1 / len(rows)] * len(rows), replicates)
-    scores = pd.concat({n: rescore(rows, draw) for n, draw in enumerate(draws)}, names=["replicate"])
+    scores = pd.concat(
+        {n: rescore(rows, draw) for n, draw in enumerate(draws)}, names=["replicate"]
+    )
     listed = scores.reset_index().merge(sql_frame("metros", untidy))
-    listed["is_top"] = listed.groupby(["replicate", "short_name"]).score.rank("first", ascending=False) <= top
+    places = listed.groupby(["replicate", "short_name"]).score.rank("first", ascending=False)
+    listed["is_top"] = places <= top
     by_tract = listed.groupby(["short_name", *TRACT])
 
     result = stability.score_bootstrap_intervals(
@@ -144,7 +156,9 @@ def test_recommendations_find_held_out_tracts_more_often_than_the_top_scores_do(
     hidden = set(tuples(sample.purchases.where(is_hidden).select("lei", "census_tract")))
     visible = sample.purchases.where(~is_hidden)
     seen = set(tuples(visible.select("lei", "census_tract")))
-    suggested = tuples(expansion_recommendations(sample.scores, visible).select("lei", "census_tract"))
+    suggested = tuples(
+        expansion_recommendations(sample.scores, visible).select("lei", "census_tract")
+    )
 
     best = sql_frame("opportunity_score", sample).sort_values("opportunity_score", ascending=False)
     by_score_alone = [

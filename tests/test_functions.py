@@ -22,13 +22,29 @@ def evaluate(spark, expression, values, data_type="string") -> list:
 def test_integers_are_signed_ascii_digits_between_spaces(spark):
     good = {"3": 3, " 03 ": 3, "+7": 7, "-0": 0, str(2**63 - 1): 2**63 - 1, "0" * 30 + "1": 1}
     bad = [None, "", " ", "3.0", "1e3", "1,000", "\t3", "3\n", "٣", "- 3", "0x1F", str(2**63)]
+    bad += ["3\x7f", "3\x003", "1 1", "1_1", "1٣1", "1-1"]
     parsed = evaluate(spark, numbers.parse_integer("x"), [*good, *bad])
     assert parsed == [*good.values(), *[None] * len(bad)]
 
 
 def test_decimals_may_have_a_point_and_an_exponent_but_must_be_finite(spark):
     good = {"255000.0": 255000, "1.2345E7": 12345000, " +.5 ": 0.5, "5.": 5, "-1e-2": -0.01}
-    bad = [None, "", ".", "Exempt", "250,000", "NaN", "Infinity", "1e999", "1d", "1f", "0x1p3", "1e"]
+    good |= {"1.7e308": 1.7e308, "5e-324": 5e-324, "0": 0}
+    bad = [
+        None,
+        "",
+        ".",
+        "Exempt",
+        "250,000",
+        "NaN",
+        "Infinity",
+        "1e999",
+        "1d",
+        "1f",
+        "0x1p3",
+        "1e",
+    ]
+    bad += ["-1e999", "1\t", "1 1", "1_1", "1d1", "1.1.1", "1x1p3", "1٣1"]
     parsed = evaluate(spark, numbers.parse_decimal("x"), [*good, *bad])
     assert parsed == [*good.values(), *[None] * len(bad)]
 
@@ -76,7 +92,7 @@ def test_padding_cuts_only_a_tract_id(spark):
     assert evaluate(spark, text.zero_pad("x", 11), ids) == ["01073000100", "123456789012"]
 
 
-@pytest.mark.parametrize("key", [text.fingerprint, text.folder_key])
+@pytest.mark.parametrize("key", [lambda *cells: text.fingerprint(F.array(*cells)), text.folder_key])
 def test_keys_tell_nulls_blanks_case_and_boundaries_apart(spark, key):
     pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("A", ""), ("a", "null"), ("a/", "")]
     keys = frame(spark, "a string, b string", pairs).select(F.lower(F.hex(key("a", "b"))))

@@ -30,7 +30,9 @@ def load(spark, warehouse):
 def test_cells_are_aligned_by_name_and_further_columns_are_kept(load):
     raw = load(
         landing(1, 'activity_year,lei,income\r\n2022," A, ""B"" ",Exempt\r\n\r\n', "a.csv"),
-        landing(2, ' income ,lien-status,"activity_year",lei,lei\n"NA",1,"",first,second\n', "b.csv"),
+        landing(
+            2, ' income ,lien-status,"activity_year",lei,lei\n"NA",1,"",first,second\n', "b.csv"
+        ),
     )
     rows = raw.select("activity_year", "lei", "income", "loan_amount", "further_columns")
     assert [tuple(row) for row in rows.orderBy("file_name").collect()] == [
@@ -112,19 +114,25 @@ def test_survey_records_are_read_against_their_own_header(spark, warehouse):
         ["000200", "001", "03"],
         ["000300", "", "03"],
     ]
-    fetched = [response(1, json.dumps(page)), response(2, json.dumps(page[:1]), minute=1, http_status=500)]
-    inputs = frame(spark, "survey_responses", fetched), frame(spark, "target_states", building.STATES)
+    fetched = [
+        response(1, json.dumps(page)),
+        response(2, json.dumps(page[:1]), minute=1, http_status=500),
+    ]
+    states = frame(spark, "target_states", building.STATES)
+    inputs = frame(spark, "survey_responses", fetched), states
 
     with pytest.raises(DataQualityError):
         demographics.load_demographics(warehouse, *inputs, strict=True)
     assert not warehouse.exists(RAW_DEMOGRAPHICS)
     for _ in range(2):
         table = demographics.load_demographics(warehouse, *inputs)
-        assert tuples(table.select("census_tract", "state_abbr", "name", "b01003_001e", "b19013_001e")) == [
+        shown = table.select("census_tract", "state_abbr", "name", "b01003_001e", "b19013_001e")
+        assert tuples(shown) == [
             ("03001000100", "QV", ' last, "quoted"\r\n', -666666666, None),
             ("03001000200", "QV", None, None, None),
         ]
-    reasons = warehouse.read(demographics.QUARANTINE).select("response_id", "record_number", "reason")
+    quarantined = warehouse.read(demographics.QUARANTINE)
+    reasons = quarantined.select("response_id", "record_number", "reason")
     assert tuples(reasons) == [(1, 3, "no_tract_id"), (2, None, "http_error")]
     assert warehouse.notes(RAW_DEMOGRAPHICS)["tracts"] == 2
 
@@ -138,7 +146,9 @@ def test_saved_responses_take_their_state_from_the_file_name(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_market_list_keeps_zeros_and_repeats_and_reports_bad_codes(spark, warehouse, tmp_path, line_end):
+def test_market_list_keeps_zeros_and_repeats_and_reports_bad_codes(
+    spark, warehouse, tmp_path, line_end
+):
     good = ' 10001,"Côte d\'Or, QV",a/b,03,QV'
     lines = ["msa_md,msa_name,short_name,state_fips,state_abbr", good, good, "1.0,x,y,14,ZR"]
     (tmp_path / "markets.csv").write_bytes(line_end.join(lines).encode())
@@ -150,7 +160,9 @@ def test_market_list_keeps_zeros_and_repeats_and_reports_bad_codes(spark, wareho
 
 def test_gazetteer_padding_does_not_matter_but_a_missing_column_does(spark, tmp_path):
     padded, partial = tmp_path / "padded.txt", tmp_path / "partial.txt"
-    padded.write_text("USPS\tGEOID\tINTPTLAT\tINTPTLONG    \nQV\t03001\t+1.5\t-2.5   \nQV\t03002\t \t1e1\n")
+    padded.write_text(
+        "USPS\tGEOID\tINTPTLAT\tINTPTLONG    \nQV\t03001\t+1.5\t-2.5   \nQV\t03002\t \t1e1\n"
+    )
     partial.write_text("GEOID\tINTPTLAT\n03001\t1.5\n")
 
     points = gazetteer.centroids(gazetteer.read_gazetteer(spark, str(padded)))

@@ -41,6 +41,8 @@ def test_a_failed_transform_stage_leaves_the_marts_of_the_run_before(untidy, war
     transform.run_transform(warehouse, untidy.table("market_lookup"))
     relations = tuples(transform.describe_relations(warehouse))
 
+    with pytest.raises(DataQualityError, match="not a number"):
+        transform.run_transform(warehouse, untidy.table("market_lookup"), minimum=500, strict=True)
     with stop_before_publishing(schemas.TRACT_DENIALS), pytest.raises(Stop):
         transform.run_transform(warehouse, untidy.table("market_lookup"), minimum=500)
     assert tuples(transform.describe_relations(warehouse)) == relations
@@ -55,7 +57,9 @@ def test_strict_options_fail_on_bad_input_only(spark, untidy, warehouse):
     with pytest.raises(DataQualityError, match="1.0"):
         staging.stage_applications(dirty, untidy.lookup, strict=True)
     with pytest.raises(DataQualityError):
-        raw_tables.audit_malformed_numbers(warehouse, clean.union(dirty), untidy.lookup, strict=True)
+        raw_tables.audit_malformed_numbers(
+            warehouse, clean.union(dirty), untidy.lookup, strict=True
+        )
     (row,) = warehouse.read(raw_tables.MALFORMED_APPLICATIONS).collect()
     assert row.failing_columns == ["action_taken", "loan_amount"]
     with pytest.raises(DataQualityError, match="no good landing"):
@@ -68,7 +72,9 @@ def test_dashboard_releases_are_whole_and_readable_by_metro(untidy, warehouse):
     first = publish_dashboard(warehouse, untidy.centroids)
     expected = reports.top_tracts(untidy.scores, untidy.metros)
     for metro in ("Ashby", "ashby", " Côte d'Or/Nord ", ""):
-        assert_same_rows(first.read("top_tracts", metro), expected.where(F.col("short_name") == metro))
+        assert_same_rows(
+            first.read("top_tracts", metro), expected.where(F.col("short_name") == metro)
+        )
 
     unreadable = untidy.centroids.withColumn("lat", F.raise_error("stopped").cast("double"))
     with pytest.raises(PySparkException):
@@ -86,7 +92,9 @@ def test_an_export_takes_the_place_of_the_one_before(spark, tmp_path):
     rows = [application(), denial(activity_year="2023", denial_reason_other=' a,"b"\r\n\rc ')]
     raw, listed = frame(spark, "applications", rows), frame(spark, "market_lookup", [market()])
     exports.export_applications(exports.application_slice(raw, listed), str(tmp_path))
-    folder = exports.export_applications(exports.application_slice(raw, listed, actions=[3]), str(tmp_path))
+    folder = exports.export_applications(
+        exports.application_slice(raw, listed, actions=[3]), str(tmp_path)
+    )
 
     exported = exports.read_exported_applications(spark, str(tmp_path))
     assert [row.asDict() for row in exported.collect()] == rows[1:]
@@ -108,7 +116,8 @@ def test_reloading_slices_twice_rewrites_only_them_and_quarantines_strays(spark,
         application(lei="new", derived_msa_md="7", request_year=2022, request_market="7"),
         application(lei="stray", derived_msa_md="10002", request_year=2022, request_market=MARKET),
     ]
-    files = reloads.store_by_slice(warehouse, "raw", frame(spark, "applications", stored)).inputFiles()
+    table = reloads.store_by_slice(warehouse, "raw", frame(spark, "applications", stored))
+    files = table.inputFiles()
     for _ in range(2):
         reloads.reload_slices(warehouse, "raw", frame(spark, DELIVERY, delivery))
         rows = tuples(warehouse.read("raw").select("derived_msa_md", "lei"))
@@ -128,7 +137,9 @@ def test_merging_the_same_edition_again_changes_nothing(untidy, warehouse):
 
 def test_deliveries_count_once_and_can_lift_a_tract_over_the_minimum(spark, untidy, warehouse):
     def deliver(name, rows):
-        return incremental.add_delivery(warehouse, name, frame(spark, "applications", rows), untidy.lookup)
+        return incremental.add_delivery(
+            warehouse, name, frame(spark, "applications", rows), untidy.lookup
+        )
 
     assert deliver("first", [application()] * 8)
     assert incremental.publish_mart(warehouse).isEmpty()
@@ -143,7 +154,9 @@ def test_deliveries_count_once_and_can_lift_a_tract_over_the_minimum(spark, unti
 def test_repair_halves_a_doubled_slice_and_keeps_chance_repeats_elsewhere(spark, warehouse):
     loaded_once = [application(lei=lei) for lei in "aabcde"]
     elsewhere = [application(activity_year="2023", lei=lei) for lei in "aabcdefghij"]
-    double_loads.repair_double_loads(warehouse, frame(spark, "applications", loaded_once * 2 + elsewhere))
+    double_loads.repair_double_loads(
+        warehouse, frame(spark, "applications", loaded_once * 2 + elsewhere)
+    )
     repaired = warehouse.read(double_loads.REPAIRED_APPLICATIONS)
     assert_same_rows(repaired, frame(spark, "applications", loaded_once + elsewhere))
 

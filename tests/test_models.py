@@ -151,15 +151,18 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_local_runs(data):
 @pytest.mark.parametrize("distinct", [1, 3, 6, 7])
 def test_segments_of_very_few_distinct_points(spark, distinct):
     rows = [(str(n), 1, (n % distinct / 7) ** 3, 0.0, 0.0, 0.5) for n in range(30)]
-    segmented = rank_structure.tract_segments(frame(spark, RANKED_TRACTS, rows)).toArrow().to_pandas()
+    scores = frame(spark, RANKED_TRACTS, rows)
+    segmented = rank_structure.tract_segments(scores).toArrow().to_pandas()
     assert set(segmented.segment) == set(range(1, min(distinct, 6) + 1))
     assert segmented.groupby("denial_rate_rank").segment.nunique().max() == 1
 
 
 def test_principal_components_diagonalise_the_covariance(data):
     covariance = sql_frame("opportunity_score", data)[RANKS].cov().to_numpy()
-    components = query_frame(queries.score_principal_components, data).sort_values("component_number")
-    vectors, variances = components.filter(like="_loading").to_numpy(), components.component_variance
+    components = query_frame(queries.score_principal_components, data)
+    components = components.sort_values("component_number")
+    vectors = components.filter(like="_loading").to_numpy()
+    variances = components.component_variance
 
     assert np.allclose(vectors @ vectors.T, np.eye(4))
     assert np.allclose(vectors @ covariance @ vectors.T, np.diag(variances))

@@ -46,7 +46,10 @@ def test_count_below_is_rank_less_one(skewed, keys):
     group = Window.partitionBy(*keys)
     expected = skewed.select(
         "id",
-        *[(F.rank().over(group.orderBy(c)) - 1).cast("bigint").alias(f"{c}_below") for c in ("value", "small")],
+        *[
+            (F.rank().over(group.orderBy(name)) - 1).cast("bigint").alias(f"{name}_below")
+            for name in ("value", "small")
+        ],
         F.count("*").over(group).alias("group_rows"),
     )
     counted = ranking.count_below(skewed, ["value", "small"], keys)
@@ -67,7 +70,9 @@ def test_quantiles_equal_sparks_exact_percentile(skewed):
     ranked = ranking.cumulative(counts, ["key"], "value", "count")
     assert_same_rows(
         ranked.groupBy("key").agg(*ranking.quantiles("value", "count", fractions)),
-        skewed.groupBy("key").agg(*[F.percentile("value", p).alias(n) for n, p in fractions.items()]),
+        skewed.groupBy("key").agg(
+            *[F.percentile("value", p).alias(n) for n, p in fractions.items()]
+        ),
     )
 
 
@@ -148,7 +153,9 @@ def test_proximity_joins_at_the_poles_the_180th_meridian_and_the_origin(spark):
     points = [(sign * rng.uniform(89.95, 90), rng.uniform(-180, 180)) for sign in (1, -1) * 30]
     points += [(rng.gauss(60, 0.02), sign * rng.uniform(179.9, 180)) for sign in (1, -1) * 30]
     points += [(rng.gauss(0, 0.01), rng.gauss(0, 0.01)) for _ in range(80)]
-    rows = frame(spark, "id bigint, lat double, lon double", [(n, *p) for n, p in enumerate(points)])
+    rows = frame(
+        spark, "id bigint, lat double, lon double", [(n, *p) for n, p in enumerate(points)]
+    )
     by_distance = [
         sorted((km, j) for j, b in enumerate(points) if (km := great_circle_km(a, b)) <= 2)
         for a in points
@@ -158,7 +165,9 @@ def test_proximity_joins_at_the_poles_the_180th_meridian_and_the_origin(spark):
     assert tuples(pairs) == sorted((i, j) for i, near in enumerate(by_distance) for _, j in near)
     nearest = nearest_within(rows, rows, 2, 4, "id").select("id", "list_position", "other_id")
     assert tuples(nearest) == [
-        (i, place, j) for i, near in enumerate(by_distance) for place, (_, j) in enumerate(near[:4], 1)
+        (i, place, j)
+        for i, near in enumerate(by_distance)
+        for place, (_, j) in enumerate(near[:4], 1)
     ]
 
 
@@ -166,11 +175,23 @@ def test_components_of_a_long_chain_a_star_a_loop_and_loners(spark):
     groups = [range(0, 2000), range(2000, 2500), range(2500, 2503), [2503], [2504]]
     edges = [*itertools.pairwise(groups[0]), *((leaf, 2000) for leaf in groups[1])]
     edges += [(2500, 2501), (2501, 2502), (2502, 2500), (2501, 2500), (2503, 2503)]
-    labelled = connected_components(spark.range(2505).toDF("node"), frame(spark, "a bigint, b bigint", edges))
+    labelled = connected_components(
+        spark.range(2505).toDF("node"), frame(spark, "a bigint, b bigint", edges)
+    )
     members = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(row[1] for row in members) == [list(group) for group in groups]
 
 
+def test_components_of_chains_whose_ids_are_scattered(spark):
+    ids = random.Random(0).sample(range(-(2**61), 2**61), 600)
+    chains = [ids[:400], ids[400:598], ids[598:]]
+    edges = [pair for chain in chains for pair in itertools.pairwise(chain)]
+    nodes = frame(spark, "node bigint", zip(ids))
+    labelled = connected_components(nodes, frame(spark, "a bigint, b bigint", edges))
+    members = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(row[1] for row in members) == sorted(map(sorted, chains))
+
+
 @pytest.mark.parametrize("crowd", [0, 12, 1000])
 def test_nearest_sets_are_exact_however_many_items_count_as_crowded(spark, crowd):
     rng = random.Random(0)
@@ -188,7 +209,8 @@ def test_nearest_sets_are_exact_however_many_items_count_as_crowded(spark, crowd
         for place, (overlap, other, shared) in enumerate(sorted(overlaps)[:3], 1):
             expected.append((owner, place, other, shared, -overlap))
     rows = [(owner, item) for owner, items in sets.items() for item in items]
-    assert tuples(nearest_sets(frame(spark, "owner string, item bigint", rows), 3, crowd)) == expected
+    memberships = frame(spark, "owner string, item bigint", rows)
+    assert tuples(nearest_sets(memberships, 3, crowd)) == expected
 
 
 def test_logistic_fit_copes_with_separable_one_sided_and_huge_inputs(spark):
@@ -198,7 +220,8 @@ def test_logistic_fit_copes_with_separable_one_sided_and_huge_inputs(spark):
         "huge": [(x, x > 0.7) for x in np.linspace(0, 1, 50)] + [(7e5, False), (-7e5, True)],
     }
     rows = [(key, float(x), bool(y)) for key, pairs in groups.items() for x, y in pairs]
-    fits = fit_logistic(frame(spark, "key string, x double, y boolean", rows), "key", ["x"], "y").collect()
+    observations = frame(spark, "key string, x double, y boolean", rows)
+    fits = fit_logistic(observations, "key", ["x"], "y").collect()
     assert len(fits) == len(groups)
     for fit in fits:
         x, y = np.array(groups[fit.key]).T

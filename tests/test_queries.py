@@ -4,32 +4,23 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tractwise.catalog import all_queries, has_sql, plain_sql
+from tractwise.session import run_together
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_sql(name)]
-# The single steps run the same code as the jobs, so odd input is tried on the jobs only.
-EXACT_JOBS = [name for name in EXACT if ".steps." not in QUERIES[name].__module__]
-
-
-def matching_rows(name, data) -> int:
-    expected = run_sql(plain_sql(name), data.folder)
-    assert_same_rows(QUERIES[name](data.spark, data.folder), expected)
-    return expected.num_rows
+ROWS_WITHOUT_INPUT = {"ingest_row_counts": 1, "transform_run": 5}
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_sample_tables(name, sample):
-    assert matching_rows(name, sample) > 0
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_matches_sql_on_untidy_tables(name, untidy):
-    assert matching_rows(name, untidy) > 0
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_matches_sql_on_empty_tables(name, empty):
-    assert matching_rows(name, empty) == {"ingest_row_counts": 1, "transform_run": 5}.get(name, 0)
+def test_matches_sql_on_sample_untidy_and_empty_tables(name, spark, sample, untidy, empty):
+    def matching_rows(data) -> int:
+        expected = run_sql(plain_sql(name), data.folder)
+        assert_same_rows(QUERIES[name](spark, data.folder), expected)
+        return expected.num_rows
+
+    of_sample, of_untidy, of_empty = run_together(spark, matching_rows, [sample, untidy, empty])
+    assert of_sample > 0 and of_untidy > 0
+    assert of_empty == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(EXACT)))

@@ -9,6 +9,7 @@ from tests.building import application, arrow_table, csv_body, denial, frame, la
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.stopping import keep_restarting
 from tractwise.catalog import plain_sql
+from tractwise.sources.extracts import FURTHER_COLUMNS
 from tractwise.streaming.applications import ApplicationStream, DenialStream
 from tractwise.streaming.job import read_arrivals, replay
 from tractwise.streaming.monitoring import DownloadAlerts, LandingMonitor
@@ -17,7 +18,9 @@ from tractwise.streaming.survey import SurveyStream
 JOBS = {
     "stream_ingest_applications": lambda warehouse, data: ApplicationStream(warehouse),
     "stream_tract_denials": lambda warehouse, data: DenialStream(warehouse, data.lookup),
-    "stream_survey_upsert": lambda warehouse, data: SurveyStream(warehouse, data.table("target_states")),
+    "stream_survey_upsert": lambda warehouse, data: SurveyStream(
+        warehouse, data.table("target_states")
+    ),
     "stream_landing_monitor": lambda warehouse, data: LandingMonitor(warehouse),
     "stream_failed_download_alerts": lambda warehouse, data: DownloadAlerts(warehouse),
 }
@@ -25,7 +28,7 @@ HEADER = "activity_year\n"
 
 
 def feed(job, *batches):
-    """Apply each batch twice, as after a stop just short of saving progress, and yield the result."""
+    """Apply each batch twice, as after a stop just before saving progress, and yield the result."""
     for batch_id, rows in enumerate(batches):
         for _ in range(2):
             job.apply_batch(job.prepare(frame(job.warehouse.spark, job.source, rows)), batch_id)
@@ -48,7 +51,7 @@ def test_result_is_the_same_after_shuffled_arrival_and_stops(name, untidy, wareh
         job, stops = keep_restarting(run)
         assert stops > 0
     result = job.close() if isinstance(job, DownloadAlerts) else job.result()
-    assert_same_rows(result, run_sql(plain_sql(name), untidy.folder))
+    assert_same_rows(result.drop(FURTHER_COLUMNS), run_sql(plain_sql(name), untidy.folder))
 
 
 def test_an_archive_in_one_file_is_replayed_in_several_batches(untidy, warehouse):
@@ -62,7 +65,10 @@ def test_only_a_newer_good_landing_replaces_a_files_rows(warehouse):
     job = ApplicationStream(warehouse)
     results = feed(
         job,
-        [landing(1, HEADER + "first\nragged,line\n", minute=10), landing(2, HEADER + "other\n", "b.csv")],
+        [
+            landing(1, HEADER + "first\nragged,line\n", minute=10),
+            landing(2, HEADER + "other\n", "b.csv"),
+        ],
         [landing(3, None, minute=20), landing(4, HEADER + "older\n", minute=5)],
         [landing(5, HEADER, minute=10)],
     )
@@ -72,6 +78,13 @@ def test_only_a_newer_good_landing_replaces_a_files_rows(warehouse):
     assert tuples(quarantined) == [(1, "ragged_line"), (3, "no_body")]
 
 
+def test_the_streamed_table_keeps_further_columns(warehouse):
+    (table,) = feed(
+        ApplicationStream(warehouse), [landing(1, "activity_year,lien-status\n2022,1\n")]
+    )
+    assert [row.further_columns for row in table.collect()] == [{"lien_status": "1"}]
+
+
 def test_a_tract_enters_the_mart_and_leaves_it_when_a_file_is_restated(untidy, warehouse):
     results = feed(
         DenialStream(warehouse, untidy.lookup),
@@ -87,7 +100,11 @@ def test_an_alert_waits_an_hour_and_a_late_listed_retry_withdraws_it(warehouse):
     job = DownloadAlerts(warehouse)
     results = feed(
         job,
-        [landing(1, None, "a.csv", 30), landing(2, "", "b.csv", 30), landing(3, HEADER, "b.csv", 29)],
+        [
+            landing(1, None, "a.csv", 30),
+            landing(2, "", "b.csv", 30),
+            landing(3, HEADER, "b.csv", 29),
+        ],
         [landing(4, HEADER, "b.csv", 90.001), landing(5, None, "c.csv", 90)],
         [landing(6, HEADER, "a.csv", 90)],
     )

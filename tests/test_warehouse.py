@@ -50,6 +50,15 @@ def test_partitions_are_replaced_added_kept_and_emptied(spark, warehouse):
         assert tuples(opened.read("words")) == [("a", 1), ("x", 2), ("y", 4)]
 
 
+def test_a_view_follows_its_table(spark, warehouse):
+    warehouse.replace("numbers", spark.range(2))
+    warehouse.publish_view("odd", lambda numbers: numbers.where("id % 2 = 1"), "numbers")
+    warehouse.replace("numbers", spark.range(2, 4))
+    assert tuples(spark.sql(f"SELECT * FROM {warehouse.database}_odd")) == [(3,)]
+    warehouse.append("numbers", spark.range(4, 6))
+    assert tuples(warehouse.read("odd")) == [(3,), (5,)]
+
+
 def test_append_wants_the_same_columns_in_the_same_order(spark, warehouse):
     rows = frame(spark, "a string, b string", [("1", "2")])
     warehouse.replace("pairs", rows)
@@ -96,13 +105,24 @@ def test_a_control_file_is_never_replaced(spark, tmp_path):
 
 def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
     outer = scratch.materialize(spark.range(1))
-    with scratch.scratch_scope(spark):
+    with scratch.scratch_scope():
         inner_file = scratch.materialize(spark.range(1)).inputFiles()[0]
         assert Path(scratch.shared_root(spark)).name in inner_file
     assert not filesystem.exists(spark, inner_file)
     assert outer.count() == 1
 
 
+def test_a_temporary_warehouse_ends_with_its_scope_but_linked_files_stay(spark, tmp_path):
+    theirs = str(tmp_path / "theirs")
+    spark.range(3).write.parquet(theirs)
+    with scratch.scratch_scope():
+        temporary = Warehouse.temporary(spark)
+        temporary.replace("copy", temporary.link("numbers", theirs, "id bigint"))
+    assert not spark.catalog.databaseExists(temporary.database)
+    assert not filesystem.exists(spark, temporary.root)
+    assert spark.read.parquet(theirs).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

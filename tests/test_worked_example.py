@@ -42,7 +42,8 @@ def example(spark, tmp_path_factory):
 
 
 def test_the_minimum_drops_one_tract_and_the_null_tract_covers_its_market(example):
-    assert {row.census_tract for row in example.denials.collect()} == {A, B, C, D, E, DESERTED, None}
+    in_mart = {row.census_tract for row in example.denials.collect()}
+    assert in_mart == {A, B, C, D, E, DESERTED, None}
     assert tuples(missing_markets(example.lookup, example.denials)) == [(5, "Dunlow")]
 
 
@@ -57,7 +58,9 @@ def test_ranks_and_scores(example):
 
 
 def test_other_weights(example):
-    scores = opportunity_score(example.denials, example.demographics, ScoreWeights(1 / 3, 2 / 3, 0, 0))
+    scores = opportunity_score(
+        example.denials, example.demographics, ScoreWeights(1 / 3, 2 / 3, 0, 0)
+    )
     by_tract = dict(tuples(scores.select("census_tract", "opportunity_score")))
     assert by_tract == {A: 0.0, B: 0.25, C: 0.75, D: 0.75, E: 0.667}
 
@@ -69,19 +72,25 @@ def test_weights_must_be_shares_of_one(weights):
 
 
 def test_a_score_exactly_between_two_thousandths_rounds_up(spark):
-    schema = "denial_rate double, collateral_denial_pct double, total_applications int, minority_pct double"
+    schema = (
+        "denial_rate double, collateral_denial_pct double, total_applications int, "
+        "minority_pct double"
+    )
     figures = frame(spark, schema, [(place / 200, None, 10, None) for place in range(201)])
     scores = sorted(row.opportunity_score for row in with_score(figures).collect())
     assert scores == [(3 * place + 1) // 2 / 1000 for place in range(201)]
 
 
 def test_a_tract_alone_in_its_metro_scores_zero_there(example):
-    scores = within_metro_score(example.scores, example.metros).select("census_tract", "metro_score")
+    scored = within_metro_score(example.scores, example.metros)
+    scores = scored.select("census_tract", "metro_score")
     assert dict(tuples(scores)) == {A: 0.0, B: 0.5, C: 0.0, D: 0.85, E: 0.0}
 
 
 def test_metro_means_are_not_pooled(example):
-    kpis = {name: rest for name, *rest in tuples(reports.metro_kpis(example.scores, example.metros))}
+    kpis = {
+        name: rest for name, *rest in tuples(reports.metro_kpis(example.scores, example.metros))
+    }
     assert kpis["Ashby"] == pytest.approx([3, 1 / 6, 0.375])
     assert kpis["Dunlow"] == [0, None, None]
 

@@ -20,12 +20,40 @@ MARKETS = [
     building.market("10005", "Nobody Applies"),
     building.market("N/A", "Malformed"),
 ]
-TRACTS = [f"{state}{county}{n:06d}" for state in ("03", "14") for county in ("001", "003") for n in range(15)]
+COUNTIES = ["03001", "03003", "14001", "14003"]
+TRACTS = [f"{county}{number:06d}" for county in COUNTIES for number in range(15)]
+OTHER_RACES = ["white", "Asian", "Black or African American", "Race Not Available", None]
+OTHER_ETHNICITIES = [None, "Hispanic or Latino", "Joint", "Ethnicity Not Available"]
 # Tract centres lie around these: an ordinary place, the 180th meridian and the north pole.
 CENTRES = [(40.0, -75.0), (-10.0, 179.99), (89.97, 0.0)]
 
-MALFORMED = [None, "", " ", "Exempt", "NaN", "Infinity", "1e999", "250,000", "1d", "\t7", "7\n", "٣"]
-FREE_TEXT = [None, "NA", "", " NA", 'said "no", twice', "déjà vu", "\\", '"', "a\r\nb", "#1", "🏠" * 900]
+MALFORMED = [
+    None,
+    "",
+    " ",
+    "Exempt",
+    "NaN",
+    "Infinity",
+    "1e999",
+    "250,000",
+    "1d",
+    "\t7",
+    "7\n",
+    "٣",
+]
+FREE_TEXT = [
+    None,
+    "NA",
+    "",
+    " NA",
+    'said "no", twice',
+    "déjà vu",
+    "\\",
+    '"',
+    "a\r\nb",
+    "#1",
+    "🏠" * 900,
+]
 
 
 def untidy_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -33,7 +61,9 @@ def untidy_tables(seed: int = 0) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     applications = [_application(rng) for _ in range(4000)]
     loaded_twice = [
-        row for row in applications if (row["activity_year"], row["derived_msa_md"]) == ("2023", "10002")
+        row
+        for row in applications
+        if (row["activity_year"], row["derived_msa_md"]) == ("2023", "10002")
     ]
     return {
         "applications": applications + loaded_twice + [dict.fromkeys(APPLICATION_COLUMNS)] * 13,
@@ -57,17 +87,21 @@ def _application(rng: random.Random) -> dict:
     reasons = [None, "1", "2", "3", "4", "4", "5", "9", "10", "04", "4 "]
 
     def amount(low: int, high: int, unit: float = 1) -> str:
-        return _mostly(rng, str(rng.randint(low, high) * unit), [*MALFORMED, "0", "-5", " 9.5E6 ", ".5"])
+        return _mostly(
+            rng, str(rng.randint(low, high) * unit), [*MALFORMED, "0", "-5", " 9.5E6 ", ".5"]
+        )
 
     return building.application(
-        activity_year=_mostly(rng, rng.choice(["2022", "2023"]), [None, "FY23", "2022 ", "2020", ""]),
+        activity_year=_mostly(
+            rng, rng.choice(["2022", "2023"]), [None, "FY23", "2022 ", "2020", ""]
+        ),
         lei=_mostly(rng, f"LENDER-{int(rng.paretovariate(0.6)) % 25}", [None, "", "lender-1", "É"]),
         derived_msa_md=_mostly(rng, code, [None, "N/A", "99999", f"+{code}", "10002", "9" * 20]),
         state_code=_mostly(rng, name[:2], [None]),
         county_code=_mostly(rng, name[:5], [None]),
         census_tract=_mostly(rng, name, [None, "", "na", name.lstrip("0"), f"{name} ", f"{name}0"]),
-        derived_race=rng.choice(["White"] * 6 + ["white", "Asian", "Black or African American", "Race Not Available", None]),
-        derived_ethnicity=_mostly(rng, "Not Hispanic or Latino", [None, "Hispanic or Latino", "Joint", "Ethnicity Not Available"], 0.2),
+        derived_race=rng.choice(["White"] * 6 + OTHER_RACES),
+        derived_ethnicity=_mostly(rng, "Not Hispanic or Latino", OTHER_ETHNICITIES, 0.2),
         action_taken=_mostly(rng, action, [None, "03", "3.0", " 1", "pending"]),
         loan_type=_mostly(rng, rng.choice("12"), [None]),
         loan_purpose=_mostly(rng, "1", [None, "01", "31"]),
@@ -85,16 +119,22 @@ def _application(rng: random.Random) -> dict:
 
 
 def _landing(rng: random.Random, number: int) -> dict:
-    year, market = rng.choice([2022, 2023, 2023, 2021]), rng.choice(["10001", "10002", "+10001", "N/A"])
+    year = rng.choice([2022, 2023, 2023, 2021])
+    market = rng.choice(["10001", "10002", "+10001", "N/A"])
+    one_line = str.maketrans({"\n": " ", "\r": ""})
     records = [
-        {name: cell and cell.replace("\n", " ").replace("\r", "") for name, cell in _application(rng).items()}
+        {name: cell and cell.translate(one_line) for name, cell in _application(rng).items()}
         for _ in range(rng.choice([0, 40, 80]))
     ]
     columns = rng.sample(APPLICATION_COLUMNS[1:], rng.choice([27, 29])) + ["activity_year"]
     columns += rng.choice([[], ["lien_status"], ["lei"], ["LEI", "file_name"]])
-    dialect = {"lineterminator": rng.choice(["\n", "\r\n"]), "quoting": rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])}
+    dialect = {
+        "lineterminator": rng.choice(["\n", "\r\n"]),
+        "quoting": rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
+    }
     repeated = [building.denial(lien_status="1")] * rng.randrange(4)
-    body = building.csv_body(records + repeated, columns, **dialect).replace("derived_msa_md", " derived_msa-md  ")
+    body = building.csv_body(records + repeated, columns, **dialect)
+    body = body.replace("derived_msa_md", " derived_msa-md  ")
     damaged = [
         None,
         "",
@@ -107,7 +147,9 @@ def _landing(rng: random.Random, number: int) -> dict:
     ]
     file_name, minute = f"file {rng.randrange(35)}.csv", rng.randrange(12) * 30
     body = _mostly(rng, body, damaged, share=0.45)
-    return building.landing(number, body, file_name, minute, request_year=year, request_market=market)
+    return building.landing(
+        number, body, file_name, minute, request_year=year, request_market=market
+    )
 
 
 def _tract(rng: random.Random, name: str) -> dict:
@@ -126,9 +168,23 @@ def _response(rng: random.Random, number: int) -> dict:
     tracts = [_tract(random.Random(rng.randrange(3)), name) for name in rng.choices(TRACTS, k=12)]
     header = rng.sample(building.RESPONSE_HEADER, 12) + rng.choice([[], ["GEO_ID"], ["NAME"]])
     rows = json.loads(building.json_body(tracts, header))
-    rows[1:] = [_mostly(rng, row, [[], row[:-1], row + ["x"], ["", "n/a", *row[2:]]], 0.2) for row in rows[1:]]
+    rows[1:] = [
+        _mostly(rng, row, [[], row[:-1], row + ["x"], ["", "n/a", *row[2:]]], 0.2)
+        for row in rows[1:]
+    ]
     body = json.dumps(rows)
-    damaged = [None, "", "[]", "[[]]", "{}", "null", "<html>", body[:-9], body + "x", body[:-1] + ", null]"]
+    damaged = [
+        None,
+        "",
+        "[]",
+        "[[]]",
+        "{}",
+        "null",
+        "<html>",
+        body[:-9],
+        body + "x",
+        body[:-1] + ", null]",
+    ]
     return building.response(
         number,
         _mostly(rng, body, damaged, share=0.35),
@@ -142,7 +198,8 @@ def _response(rng: random.Random, number: int) -> dict:
 def _centre(rng: random.Random, name: str) -> dict:
     lat, lon = CENTRES[TRACTS.index(name) // 20]
     if rng.random() > 0.2:
-        lat, lon = lat + rng.uniform(-0.03, 0.03), lon + rng.uniform(-1, 1) * (180 if lat > 89 else 0.03)
+        lat += rng.uniform(-0.03, 0.03)
+        lon += rng.uniform(-1, 1) * (180 if lat > 89 else 0.03)
     return {
         "geoid": name,
         "aland": _mostly(rng, rng.randrange(1, 50) * 100000, [None, 0]),

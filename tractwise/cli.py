@@ -13,7 +13,7 @@ from tractwise.errors import DataQualityError
 from tractwise.plans.dashboard.publish import publish_dashboard
 from tractwise.plans.dataset import Dataset
 from tractwise.plans.ingest import applications, demographics, gazetteer, markets
-from tractwise.plans.maintenance import editions, exports
+from tractwise.plans.maintenance import editions, exports, incremental
 from tractwise.plans.marts import transform
 from tractwise.plans.marts.denials import MIN_APPLICATIONS
 from tractwise.plans.marts.refresh import run_refresh
@@ -30,7 +30,7 @@ from tractwise.streaming.survey import SurveyStream
 
 
 class Invocation:
-    """One command's options, and its inputs: from the plain files named, or else from ``--data``."""
+    """One command's options, and its inputs: the plain files named, or else those in ``--data``."""
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
@@ -90,7 +90,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session()
     try:
-        with scratch_scope(spark):
+        with scratch_scope():
             options.command(Invocation(spark, options))
     except (DataQualityError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
@@ -118,7 +118,9 @@ def _load_applications(run: Invocation) -> None:
 
 def _load_demographics(run: Invocation) -> None:
     """Replace the raw tract table with the landed survey responses."""
-    demographics.load_demographics(run.warehouse(), run.responses(), run.states(), run.options.strict)
+    demographics.load_demographics(
+        run.warehouse(), run.responses(), run.states(), run.options.strict
+    )
 
 
 def _merge_demographics(run: Invocation) -> None:
@@ -127,6 +129,17 @@ def _merge_demographics(run: Invocation) -> None:
     editions.upsert_edition(run.warehouse(), records).groupBy("change_type").count().show()
 
 
+def _add_delivery(run: Invocation) -> None:
+    """Count landed application files into the denial mart, once for each delivery id."""
+    warehouse, lookup = run.warehouse(), markets.type_markets(run.market_list())
+    if warehouse.exists(RAW_APPLICATIONS) and not warehouse.exists(incremental.DELIVERED_COUNTS):
+        stored = warehouse.read(RAW_APPLICATIONS)
+        incremental.add_delivery(warehouse, RAW_APPLICATIONS, stored, lookup)
+    records = run.extract_lines().where(extracts.is_record()).select(*extracts.record_columns())
+    incremental.add_delivery(warehouse, run.options.delivery_id, records, lookup)
+    incremental.publish_mart(warehouse)
+
+
 def _transform(run: Invocation) -> None:
     """Load the market list and rebuild the staging views and both marts."""
     warehouse, options = run.warehouse(), run.options
@@ -194,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--year", type=int, nargs="+", help="years to load; default: all")
     add("load-demographics", _load_demographics, job, strict)
     add("merge-demographics", _merge_demographics, job)
+    add("add-delivery", _add_delivery, job).add_argument("--delivery-id", required=True)
 
     rebuild = add("transform", _transform, job, strict)
     rebuild.add_argument("--minimum", type=int, default=MIN_APPLICATIONS, help="per tract")

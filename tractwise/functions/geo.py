@@ -13,7 +13,9 @@ def is_located(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     return as_column(lat).between(-90, 90) & as_column(lon).between(-180, 180)
 
 
-def distance_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName):
+def distance_km(
+    lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName
+) -> Column:
     """The great-circle distance, by the haversine formula."""
 
     def haversine(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -34,8 +34,11 @@ DENIAL_REASONS = (
     DenialReason("4", "collateral_denials", "Collateral"),
     DenialReason("5", "insufficient_cash_denials", "Insufficient Cash"),
 )
-# What a lender reports in place of a figure that it need not disclose.
+# Every code that names a reason; the marts count only the five above.
+REASON_CODES = range(1, 10)
+# What a lender reports in place of a figure, or of a code, that it need not disclose.
 EXEMPT = "Exempt"
+EXEMPT_CODE = "1111"
 
 # Labels of the applicant groups and of the tract types.
 WHITE_NON_HISPANIC = "White Non-Hispanic"

@@ -1,5 +1,8 @@
 """Reading numbers out of raw text, and arithmetic that tolerates empty groups."""
 
+import math
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,14 +17,15 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 def parse_integer(text: ColumnOrName) -> Column:
     """Signed ASCII digits that fit in 64 bits, with any spaces around them; otherwise null."""
     text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(_is_safe_to_cast(text) | text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """A finite number in plain or scientific notation as a double; otherwise null."""
     text = as_column(text)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+    value = F.when(_is_safe_to_cast(text) | text.rlike(_DECIMAL), text.try_cast("double"))
+    # This remainder turns only infinities into NaN. A comparison would parse the text twice.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -57,3 +61,11 @@ def round_fraction(numerator: Column, denominator: Column, digits: int) -> Colum
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up each of the named columns under its own name."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def _is_safe_to_cast(text: Column) -> Column:
+    """Text that begins with 1 to 9 and ends in a digit, on which a cast is as strict as a pattern.
+
+    Nearly every cell is like that, and comparing two bytes is far cheaper than matching.
+    """
+    return (text >= "1") & (text < ":") & F.lit(string.digits).contains(text.substr(-1, 1))

@@ -47,9 +47,9 @@ def row_text(*columns: ColumnOrName) -> Column:
     return F.to_json(F.array(*cells))
 
 
-def fingerprint(*columns: ColumnOrName) -> Column:
-    """SHA-256 of the columns, so that wide rows can be compared by shuffling 32 bytes."""
-    return F.unhex(F.sha2(row_text(*columns), 256))
+def fingerprint(cells: ColumnOrName) -> Column:
+    """SHA-256 of an array of text, so that wide rows can be compared by shuffling 32 bytes."""
+    return F.unhex(F.sha2(F.to_json(cells), 256))
 
 
 def folder_key(*columns: ColumnOrName) -> Column:

@@ -1,19 +1,28 @@
 """Connected components by randomised contraction.
 
 See Bögeholz, Brand and Todor (2020), "In-database connected component analysis". Every pass
-shrinks the graph by a constant factor, so even a long chain takes a logarithmic number of passes.
+shrinks any graph by a constant factor. Here each task also solves the part of the graph that it
+holds, so if neighbours have close ids, a pass leaves little but the edges between tasks.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.sources.scratch import materialize, materialize_measuring
 
+# Bounds a task's memory: about a million edges at Spark's usual batch size.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a ``component`` to ``nodes`` that is equal exactly where a path joins them.
 
-    ``nodes`` has a ``node`` id, and ``edges`` the ids ``a`` and ``b``, in either direction.
+    ``nodes`` has a bigint ``node`` id, and ``edges`` the ids ``a`` and ``b``, in either direction.
     """
     merges = []
     while True:
@@ -39,12 +48,32 @@ def _each_once(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest hash among itself and its neighbours, and then that one's."""
-    lowest = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"])
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest["id"].alias("leader"))
+    """For each node, the one with the lowest hash that some task finds connected to it."""
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    offers = _local_leaders(hashed.orderBy("a", "b"))
     best = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    leaders = materialize(offers.groupBy("node").agg(best.alias("leader")))
-    return materialize(_follow(leaders, "leader", leaders))
+    return materialize(offers.groupBy("node").agg(best.alias("leader")))
+
+
+def _local_leaders(edges: DataFrame) -> DataFrame:
+    """For each run of edges on its own: every ``node``, and the ``leader`` of its component."""
+
+    # Nested, so that it travels with the task and executors need not have this package.
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while run := list(islice(batches, _BATCHES_AT_ONCE)):
+            columns = np.array([column.to_numpy() for column in pa.Table.from_batches(run)])
+            nodes, first, ends = np.unique(columns[:2], return_index=True, return_inverse=True)
+            by_hash = np.argsort(columns[2:].ravel()[first])
+            nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends.reshape(2, -1)]
+            parent = np.arange(len(nodes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+                while (parent != parent[parent]).any():
+                    parent = parent[parent]
+                ends = parent[ends]
+            yield pa.record_batch({"node": nodes, "leader": nodes[parent]})
+
+    return edges.mapInArrow(solve, "node bigint, leader bigint")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

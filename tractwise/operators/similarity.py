@@ -40,7 +40,9 @@ def nearest_sets(memberships: DataFrame, k: int, crowd: int = CROWD) -> DataFram
     else:
         pairs = _with_both_sets(pairs, sets)
     either = F.col("size") + F.col("other_size") - F.col("shared")
-    scored = pairs.select("owner", "other_owner", "shared", (F.col("shared") / either).alias("overlap"))
+    scored = pairs.select(
+        "owner", "other_owner", "shared", (F.col("shared") / either).alias("overlap")
+    )
     nearest = top_k(scored, ["owner"], [F.desc("overlap"), "other_owner"], k)
     return nearest.select("owner", "list_position", "other_owner", "shared", "overlap")
 

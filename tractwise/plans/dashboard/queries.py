@@ -46,6 +46,6 @@ def reason_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all four reports from one stored score table, and count what was stored."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    warehouse.publish_view(MARKET_LOOKUP, data.lookup)
+    warehouse.publish_view(MARKET_LOOKUP, lambda: data.lookup)
     warehouse.replace(OPPORTUNITY_SCORE, data.scores)
     return publish_dashboard(warehouse, data.centroids).row_counts()

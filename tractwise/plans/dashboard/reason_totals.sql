@@ -1,8 +1,9 @@
 -- uses: metros, opportunity_score
 SELECT
     short_name, tract_type,
-    coalesce(sum(COLUMNS('^(dti|employment|credit_history|collateral|insufficient_cash)_denials')), 0)
-        ::BIGINT
+    coalesce(
+        sum(COLUMNS('^(dti|employment|credit_history|collateral|insufficient_cash)_denials')), 0
+    )::BIGINT
 FROM (SELECT *, unnest(['Minority-Majority', 'White-Majority']) AS tract_type FROM metros) AS m
 LEFT JOIN (
     SELECT

@@ -9,7 +9,7 @@ from tractwise.plans.ingest.markets import type_markets
 from tractwise.plans.marts.denials import tract_denials
 from tractwise.plans.marts.metros import metro_markets
 from tractwise.plans.marts.scoring import opportunity_score
-from tractwise.plans.marts.staging import decided_purchases, stage_demographics
+from tractwise.plans.marts.staging import decided_purchases, stage_demographics, type_finances
 from tractwise.schemas import INPUT_SCHEMAS
 from tractwise.sources.warehouse import Warehouse
 
@@ -24,6 +24,9 @@ class Dataset:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def __repr__(self) -> str:
+        return f"Dataset({self.folder!r})"
+
     def path(self, name: str) -> str:
         """Where an input table is."""
         return f"{self.folder}/{name}.parquet"
@@ -47,10 +50,15 @@ class Dataset:
         return metro_markets(self.lookup)
 
     @cached_property
-    def purchases(self) -> DataFrame:
-        """Decided home purchases in the target markets, with all their columns typed."""
+    def staged(self) -> DataFrame:
+        """Decided home purchases in the target markets."""
         return decided_purchases(self.table("applications"), self.lookup)
 
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """The ``staged`` applications with their financial figures read as well."""
+        return type_finances(self.staged)
+
     @cached_property
     def demographics(self) -> DataFrame:
         """The populated tracts."""
@@ -59,7 +67,7 @@ class Dataset:
     @cached_property
     def denials(self) -> DataFrame:
         """The denial mart."""
-        return tract_denials(self.purchases)
+        return tract_denials(self.staged)
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractwise.functions import lending
+from tractwise.functions.lending import REASON_CODES
 from tractwise.functions.numbers import ratio, sums, total
 from tractwise.operators.ordering import nearest_values, with_range_blocks
 from tractwise.plans.marts.metros import by_metro
@@ -11,9 +12,10 @@ from tractwise.plans.marts.metros import by_metro
 # Incomes are in thousands of dollars a year.
 INCOME_BAND_WIDTH = 50
 MAX_INCOME_DIFFERENCE = 10
+# Loan-to-value ratios are percentages.
+LEVERAGE_BAND_WIDTH = 10
 
 REASON_COLUMNS = ("denial_reason_1", "denial_reason_2", "denial_reason_3", "denial_reason_4")
-REASON_CODES = range(1, 10)
 
 
 def racial_denial_disparity(purchases: DataFrame, metros: DataFrame) -> DataFrame:
@@ -44,9 +46,7 @@ def stratified_denial_odds(purchases: DataFrame) -> DataFrame:
     The crude ratio pools all its applicants. The adjusted one, after Mantel and Haenszel,
     compares only applicants with the same market, product, debt ratio and income band.
     """
-    # Flooring a double by hand, since ``floor`` would clamp huge incomes to 64 bits.
-    bands = F.col("income") / INCOME_BAND_WIDTH
-    band = F.rint(bands) - (F.rint(bands) > bands).cast("double")
+    band = _band("income", INCOME_BAND_WIDTH)
     strata = (
         purchases.where(F.col("lei").isNotNull())
         .groupBy("lei", "msa_md", "loan_type", "debt_to_income_ratio", band)
@@ -71,6 +71,35 @@ def stratified_denial_odds(purchases: DataFrame) -> DataFrame:
     )
 
 
+def denial_gap_decomposition(purchases: DataFrame, metros: DataFrame) -> DataFrame:
+    """Each metro's gap in denial rates, split into what finances explain and what they do not.
+
+    The split is at ``expected_denial_rate``: what minority applicants would face if each were
+    denied as often as white applicants with the same market, product, debt ratio, income band and
+    leverage band (Kitagawa, 1955). Applicants without a counterpart are in none of the rates.
+    """
+    bands = _band("income", INCOME_BAND_WIDTH), _band("loan_to_value_ratio", LEVERAGE_BAND_WIDTH)
+    profiles = purchases.groupBy("msa_md", "loan_type", "debt_to_income_ratio", *bands)
+    has_both = (F.col("minority") > 0) & (F.col("white") > 0)
+    compared = total("minority", has_both)
+    actual = ratio(total("minority_denied", has_both), compared)
+    expected = ratio(F.sum(F.col("minority") * ratio("white_denied", "white")), compared)
+    baseline = ratio(total("white_denied", has_both), total("white", has_both))
+    return (
+        by_metro(profiles.agg(*_two_by_two()), metros)
+        .groupBy("short_name")
+        .agg(
+            F.sum("minority").alias("minority_applications"),
+            compared.alias("compared_applications"),
+            actual.alias("minority_denial_rate"),
+            expected.alias("expected_denial_rate"),
+            baseline.alias("white_denial_rate"),
+            (expected - baseline).alias("explained_gap"),
+            (actual - expected).alias("unexplained_gap"),
+        )
+    )
+
+
 def matched_applicant_gap(
     purchases: DataFrame, max_difference: float = MAX_INCOME_DIFFERENCE
 ) -> DataFrame:
@@ -86,16 +115,22 @@ def matched_applicant_gap(
         .dropna(subset=["lei", "activity_year", "loan_type"])
         .groupBy(*book, "income")
         .agg(*_two_by_two())
-        .withColumn("control", F.when(F.col("white") > 0, F.struct("income", "white", "white_denied")))
+        .withColumn(
+            "control", F.when(F.col("white") > 0, F.struct("income", "white", "white_denied"))
+        )
         .drop("white", "white_denied")
     )
-    flanked = nearest_values(with_range_blocks(levels, book, ["income"]), book, ["income"], "control")
+    flanked = nearest_values(
+        with_range_blocks(levels, book, ["income"]), book, ["income"], "control"
+    )
 
     controls = [F.col(name) for name in ("control", "control_before", "control_after")]
     gaps = [F.abs(control.income - F.col("income")) for control in controls]
 
     def among_nearest(field: str) -> Column:
-        counts = [F.when(gap == F.col("gap"), c[field]).otherwise(0) for c, gap in zip(controls, gaps)]
+        counts = [
+            F.when(gap == F.col("gap"), c[field]).otherwise(0) for c, gap in zip(controls, gaps)
+        ]
         return sum(counts)
 
     is_matched = F.col("gap") <= max_difference
@@ -124,7 +159,8 @@ def cited_reason_pairs(purchases: DataFrame) -> DataFrame:
         is_reason = F.col(name).isin([str(code) for code in REASON_CODES])
         bit = F.call_function("shiftleft", F.lit(1), F.col(name).try_cast("int"))
         cited = cited.bitwiseOR(F.when(is_reason, bit).otherwise(0))
-    patterns = purchases.where(lending.is_denied()).groupBy("race_group", cited.alias("cited")).count()
+    denials = purchases.where(lending.is_denied())
+    patterns = denials.groupBy("race_group", cited.alias("cited")).count()
 
     cites_a, cites_b = (F.bit_get("cited", name) == 1 for name in ("reason_a", "reason_b"))
 
@@ -145,6 +181,12 @@ def cited_reason_pairs(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _band(column: str, width: float) -> Column:
+    """The number of the value's band. It stays a double, as ``floor`` would clamp huge values."""
+    bands = F.col(column) / width
+    return (F.rint(bands) - (F.rint(bands) > bands).cast("double")).alias(f"{column}_band")
+
+
 def _two_by_two() -> list[Column]:
     """Aggregates: the applicants of each race group, and how many of them were denied."""
     minority, denied = lending.is_minority_applicant(), lending.is_denied()

@@ -13,7 +13,10 @@ WITH cited AS (
 pairs AS (
     SELECT
         race_group, reason_a, reason_b, count(*) AS denials, denials / group_denials AS denial_share
-    FROM (SELECT *, unnest(reasons) AS reason_b FROM (SELECT *, unnest(reasons) AS reason_a FROM cited))
+    FROM (
+        SELECT *, unnest(reasons) AS reason_b
+        FROM (SELECT *, unnest(reasons) AS reason_a FROM cited)
+    )
     WHERE reason_a <= reason_b
     GROUP BY race_group, reason_a, reason_b, group_denials
 )

@@ -21,12 +21,17 @@ TOP_INCOME_BAND = "upper"
 # Percentage points above the benchmark rate from which a loan counts as higher priced.
 HIGHER_PRICED_SPREAD = 1.5
 
+RESIDENT_GROUPS = ("white_alone", "black_alone", "hispanic_latino")
+
 _MART_COUNTS = ("total_applications", "total_denials", "collateral_denials")
 
 
-def collateral_gap_test(purchases: DataFrame, demographics: DataFrame, metros: DataFrame) -> DataFrame:
+def collateral_gap_test(
+    purchases: DataFrame, demographics: DataFrame, metros: DataFrame
+) -> DataFrame:
     """Per metro, a two-proportion z-test of how often denials cite collateral, by tract type."""
-    by_tract = purchases.where(lending.is_denied()).groupBy(*TRACT_KEYS).agg(*lending.outcome_counts())
+    denials = purchases.where(lending.is_denied())
+    by_tract = denials.groupBy(*TRACT_KEYS).agg(*lending.outcome_counts())
     in_minority = lending.is_minority_tract()
     n1, n2 = total("denials", in_minority), total("denials", ~in_minority)
     p1 = ratio(total("collateral_denials", in_minority), n1)
@@ -46,7 +51,9 @@ def collateral_gap_test(purchases: DataFrame, demographics: DataFrame, metros: D
     )
 
 
-def minority_decile_gradient(denials: DataFrame, demographics: DataFrame, metros: DataFrame) -> DataFrame:
+def minority_decile_gradient(
+    denials: DataFrame, demographics: DataFrame, metros: DataFrame
+) -> DataFrame:
     """Denial figures for each tenth of a metro's tracts, whitest first. Ties stay together."""
     shares = materialize(
         by_metro(with_known_share(denials, demographics), metros)
@@ -79,7 +86,9 @@ def tract_income_bands(denials: DataFrame, demographics: DataFrame, metros: Data
             "short_name", income, "total_population", "minority_pct", *_MART_COUNTS
         )
     )
-    residents = tracts.groupBy("short_name", income).agg(F.sum(exact("total_population")).alias("people"))
+    residents = tracts.groupBy("short_name", income).agg(
+        F.sum(exact("total_population")).alias("people")
+    )
     metro_incomes = (
         cumulative(residents, ["short_name"], income, "people")
         .where(F.col("people_through") * 2 >= F.col("people_total"))
@@ -102,7 +111,9 @@ def tract_income_bands(denials: DataFrame, demographics: DataFrame, metros: Data
     )
 
 
-def appraisal_value_gap(purchases: DataFrame, demographics: DataFrame, metros: DataFrame) -> DataFrame:
+def appraisal_value_gap(
+    purchases: DataFrame, demographics: DataFrame, metros: DataFrame
+) -> DataFrame:
     """Exact quartiles of property value over the tract's median, by metro, type and outcome."""
     outcome = (
         F.when(lending.is_originated(), "originated")
@@ -161,6 +172,48 @@ def loan_pricing_gap(purchases: DataFrame, demographics: DataFrame) -> DataFrame
     )
 
 
+def metro_segregation(
+    purchases: DataFrame, demographics: DataFrame, metros: DataFrame
+) -> DataFrame:
+    """How far each group of residents lives apart in each metro, and the denials around it.
+
+    ``dissimilarity`` is the share of the group that would have to move for it to be spread like
+    everyone else. ``isolation`` is the group's share of the average member's tract, and
+    ``home_tract_denial_rate`` that tract's denial rate. A tract counts for a group if it has an
+    application and a figure for the group between zero and its population.
+    """
+    members, people = F.col("members").cast("double"), F.col("total_population").cast("double")
+    group = ["short_name", "resident_group"]
+    tract = ["short_name", "total_population", "denial_rate"]
+    tracts = materialize(
+        by_metro(purchases.groupBy(*TRACT_KEYS).agg(*lending.outcome_counts()), metros)
+        .groupBy("short_name", "census_tract")
+        .agg(_pooled("denials", "applications").alias("denial_rate"))
+        .join(demographics, "census_tract")
+        .unpivot(tract, list(RESIDENT_GROUPS), "resident_group", "members")
+        .where(members.between(0, people))
+    )
+    totals = tracts.groupBy(*group).agg(
+        F.sum(members).alias("all_members"), F.sum(people - members).alias("all_others")
+    )
+    unevenness = F.abs(ratio(members, "all_members") - ratio(people - members, "all_others"))
+
+    def for_average_member(figure: Column) -> Column:
+        return ratio(F.sum(members * figure), F.sum(members))
+
+    return (
+        tracts.join(totals, group)
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("tract_count"),
+            (F.sum(members) / F.sum(people)).alias("resident_share"),
+            (F.sum(unevenness) / 2).alias("dissimilarity"),
+            for_average_member(members / people).alias("isolation"),
+            for_average_member(F.col("denial_rate")).alias("home_tract_denial_rate"),
+        )
+    )
+
+
 def _pooled(numerator: str, denominator: str) -> Column:
     return ratio(F.sum(numerator), F.sum(denominator))
 

@@ -17,6 +17,12 @@ def stratified_denial_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return applicants.stratified_denial_odds(Dataset(spark, data_dir).purchases)
 
 
+def denial_gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each metro's minority denial gap the applicants' finances explain."""
+    data = Dataset(spark, data_dir)
+    return applicants.denial_gap_decomposition(data.purchases, data.metros)
+
+
 def matched_applicant_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lender's denial rate for minority applicants and for white ones of nearest income."""
     return applicants.matched_applicant_gap(Dataset(spark, data_dir).purchases)
@@ -55,3 +61,9 @@ def loan_pricing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What borrowers pay in both tract types, by market and year."""
     data = Dataset(spark, data_dir)
     return neighbourhoods.loan_pricing_gap(data.purchases, data.demographics)
+
+
+def metro_segregation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far white, Black and Hispanic residents live apart, and their tracts' denial rates."""
+    data = Dataset(spark, data_dir)
+    return neighbourhoods.metro_segregation(data.purchases, data.demographics, data.metros)

@@ -29,7 +29,9 @@ _YEAR = "request_year"
 # The kinds of row in a delivery, and the columns that each fills.
 _COLUMNS_BY_KIND = {
     "record": f"file_name string, {ddl(APPLICATION_COLUMNS)}, further_columns map<string,string>",
-    "quarantine": "extract_id bigint, file_name string, line_number int, reason string, line string",
+    "quarantine": (
+        "extract_id bigint, file_name string, line_number int, reason string, line string"
+    ),
     "file": "file_name string",
 }
 
@@ -77,7 +79,6 @@ def sort_lines(lines: DataFrame) -> DataFrame:
         _YEAR,
         "file_name",
         *extracts.record_columns(),
-        extracts.further_columns().alias("further_columns"),
         F.when(is_bad, F.col("line_number")).alias("line_number"),
         F.col("fault").alias("reason"),
         F.when(is_bad, F.col("line")).alias("line"),
@@ -88,7 +89,9 @@ def write_delivery(warehouse: Warehouse, lines: DataFrame, strict: bool = False)
     """Parse the lines and write them as Parquet, in a folder for each kind and year."""
     spark, folder = warehouse.spark, warehouse.new_folder(RAW_APPLICATIONS)
     sort_lines(lines).write.partitionBy(_YEAR, "kind").parquet(folder)
-    delivery = Delivery(folder, sorted(map(int, filesystem.partition_folders(spark, folder, _YEAR))))
+    delivery = Delivery(
+        folder, sorted(map(int, filesystem.partition_folders(spark, folder, _YEAR)))
+    )
     for year in delivery.years:
         quarantine = _folder(delivery, year, "quarantine")
         if strict and filesystem.exists(spark, quarantine):
@@ -120,14 +123,16 @@ def load_year(warehouse: Warehouse, delivery: Delivery, year: int) -> None:
 
 def count_file_records(lines: DataFrame) -> DataFrame:
     """The ``record_count`` of each file that the lines belong to, 0 for a bare header."""
-    return lines.groupBy(_YEAR, "file_name").agg(F.count_if(extracts.is_record()).alias("record_count"))
+    return lines.groupBy(_YEAR, "file_name").agg(
+        F.count_if(extracts.is_record()).alias("record_count")
+    )
 
 
 def row_count_report(file_counts: DataFrame) -> DataFrame:
     """Files and records for each file, each year and overall; the last even without any file."""
     levels = F.array(*[F.lit(grain) for grain in ("file", "year", "total")])
     counted = file_counts.withColumns({"grain": F.explode(levels), "file_count": F.lit(1)})
-    empty_total = file_counts.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("grain"))
+    empty_total = file_counts.sparkSession.sql("SELECT 'total' AS grain")
     return (
         counted.unionByName(empty_total, allowMissingColumns=True)
         .groupBy(

@@ -54,7 +54,9 @@ def load_demographics(
     )
     if strict and found["faults"]:
         example = source.rejected(rows).first()
-        raise DataQualityError(f"{example.reason} in {example.file_name}, of {found['faults']} faults")
+        raise DataQualityError(
+            f"{example.reason} in {example.file_name}, of {found['faults']} faults"
+        )
     warehouse.replace(QUARANTINE, source.rejected(rows))
 
     folder = warehouse.new_folder(f"{RAW_DEMOGRAPHICS}_csv")

@@ -42,5 +42,7 @@ def load_markets(warehouse: Warehouse, market_list: DataFrame) -> DataFrame:
     rejected = market_list.where(parse_integer("msa_md").isNull())
     warehouse.replace(REJECTED_MARKETS, rejected.observe(observation, F.count("*").alias("rows")))
     if observation.get["rows"]:
-        log.warning("%d market rows were rejected; see %s", observation.get["rows"], REJECTED_MARKETS)
+        log.warning(
+            "%d market rows were rejected; see %s", observation.get["rows"], REJECTED_MARKETS
+        )
     return warehouse.replace(MARKET_LOOKUP, type_markets(market_list))

@@ -18,7 +18,7 @@ PEER_FACTOR = 2
 
 
 def lender_concentration(scores: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each scored tract's lenders, its largest, and the sum of their squared shares of its loans."""
+    """Each scored tract's lenders, its largest, and the sum of their squared shares of loans."""
     loans = F.sum("count")
     competition = (
         purchases.where(lending.is_originated() & F.col("lei").isNotNull())
@@ -65,6 +65,39 @@ def lender_peer_comparison(purchases: DataFrame, demographics: DataFrame) -> Dat
     )
 
 
+def lender_turnover(
+    purchases: DataFrame, demographics: DataFrame, year: int = lending.FILING_YEARS[-1]
+) -> DataFrame:
+    """Whether lenders are leaving: the ties kept, made and lost since the year before.
+
+    A tie is a lender making at least one loan in a tract; they are counted by market and tract
+    type. ``deserted_tracts`` had a lender the year before and have none now.
+    """
+    loans = purchases.where(lending.is_originated() & F.col("lei").isNotNull())
+    before, now = F.col("first_year") < year, F.col("last_year") == year
+    by_tract = (
+        loans.where(F.col("activity_year").isin(year - 1, year))
+        .groupBy(*TRACT_KEYS, "lei")
+        .agg(F.min("activity_year").alias("first_year"), F.max("activity_year").alias("last_year"))
+        .groupBy(*TRACT_KEYS)
+        .agg(
+            F.count_if(before & now).alias("kept_ties"),
+            F.count_if(~before).alias("new_ties"),
+            F.count_if(~now).alias("lost_ties"),
+        )
+    )
+    kept, lost = F.col("kept_ties"), F.col("lost_ties")
+    return (
+        with_known_share(by_tract, demographics)
+        .groupBy("msa_md", lending.tract_type().alias("tract_type"))
+        .agg(
+            *sums("kept_ties", "new_ties", "lost_ties"),
+            F.count_if(kept + F.col("new_ties") == 0).alias("deserted_tracts"),
+            ratio(F.sum(lost), F.sum(kept + lost)).alias("loss_rate"),
+        )
+    )
+
+
 def lender_presence(purchases: DataFrame) -> DataFrame:
     """Each lender and tract from which it took an application, and whether it ``lends`` there.
 
@@ -99,7 +132,9 @@ def _size_ranges(lenders: DataFrame) -> DataFrame:
     # Each size puts its totals at its own position, and reads the running totals at the top of
     # its range and just below the bottom.
     below_range = whole_quotient(size - 1, F.lit(PEER_FACTOR))
-    entries = F.inline(F.array(entry(size, 0), entry(size * PEER_FACTOR, 1), entry(below_range, -1)))
+    entries = F.inline(
+        F.array(entry(size, 0), entry(size * PEER_FACTOR, 1), entry(below_range, -1))
+    )
     measures = ["lenders", "applications", "in_minority_tracts"]
     placed = by_size.select("*", entries).withColumns(
         {name: F.when(F.col("sign") == 0, F.col(name)).otherwise(0) for name in measures}

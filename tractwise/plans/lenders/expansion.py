@@ -82,7 +82,7 @@ def _from_similar_lenders(presence: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _from_markets(presence: DataFrame, targets: DataFrame, shares: DataFrame, k: int) -> DataFrame:
-    """The top of the main market's list and of the overall one, deep enough for ``k`` new tracts."""
+    """The top of the main market's list and of the overall one, enough for ``k`` new tracts."""
     scopes = F.posexplode(F.array("msa_md", F.lit(None))).alias("wider", "scope")
     scoped = targets.select("*", scopes, F.lit(1).alias("tracts"))
     lists = running_totals(

@@ -15,7 +15,8 @@ pairs AS (
 )
 SELECT
     lei,
-    row_number() OVER (PARTITION BY lei ORDER BY overlap DESC, competitor_lei)::INT AS list_position,
+    row_number() OVER (PARTITION BY lei ORDER BY overlap DESC, competitor_lei)::INT
+        AS list_position,
     competitor_lei, shared_tracts, overlap
 FROM pairs
 QUALIFY list_position <= 5

@@ -7,7 +7,8 @@ WITH lenders AS (
     GROUP BY ALL
 )
 SELECT
-    own.msa_md, own.lei, own.n AS applications, own.in_minority_tracts / own.n AS minority_tract_share,
+    own.msa_md, own.lei, own.n AS applications,
+    own.in_minority_tracts / own.n AS minority_tract_share,
     count(peer.lei) AS peer_count, coalesce(sum(peer.n), 0)::BIGINT AS peer_applications,
     sum(peer.in_minority_tracts) / sum(peer.n) AS peer_minority_tract_share
 FROM lenders AS own

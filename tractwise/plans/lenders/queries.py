@@ -20,6 +20,12 @@ def lender_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return competition.lender_peer_comparison(data.purchases, data.demographics)
 
 
+def lender_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lenders each market's two tract types kept, gained and lost in the last year."""
+    data = Dataset(spark, data_dir)
+    return competition.lender_turnover(data.purchases, data.demographics)
+
+
 def lender_footprint_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lender's five closest competitors by the tracts in which both lend."""
     presence = competition.lender_presence(Dataset(spark, data_dir).purchases)

@@ -9,8 +9,9 @@ from tractwise.plans.ingest.applications import delivered_records
 from tractwise.plans.ingest.demographics import all_tract_records, delivered_tracts
 from tractwise.plans.ingest.markets import valid_markets
 from tractwise.plans.maintenance import editions, exports, incremental, reloads
-from tractwise.schemas import RAW_APPLICATIONS, RAW_DEMOGRAPHICS
-from tractwise.sources.scratch import materialize_measuring, new_folder
+from tractwise.plans.marts.staging import STAGING_INPUTS
+from tractwise.schemas import APPLICATION_COLUMNS, RAW_APPLICATIONS, RAW_DEMOGRAPHICS
+from tractwise.sources.scratch import materialize, materialize_measuring, new_folder
 from tractwise.sources.warehouse import Warehouse
 
 
@@ -18,7 +19,9 @@ def application_slice_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export decided home purchases as CSV by year and market, and read the files back."""
     data, target = Dataset(spark, data_dir), new_folder(spark)
     markets = valid_markets(data.table("market_lookup"))
-    exports.export_applications(exports.application_slice(data.table("applications"), markets), target)
+    exports.export_applications(
+        exports.application_slice(data.table("applications"), markets), target
+    )
     return exports.read_exported_applications(spark, target)
 
 
@@ -35,8 +38,9 @@ def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     warehouse.replace(RAW_APPLICATIONS, data.table("applications"))
     delivered = delivered_records(data.table("application_extracts"), ["request_year"])
-    last_year = delivered.where(F.col("request_year") == FILING_YEARS[-1]).drop("request_year")
-    return reloads.append_applications(warehouse, RAW_APPLICATIONS, last_year)
+    last_year = materialize(delivered.where(F.col("request_year") == FILING_YEARS[-1]))
+    rows = last_year.select(*APPLICATION_COLUMNS)
+    return reloads.append_applications(warehouse, RAW_APPLICATIONS, rows)
 
 
 def market_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +78,9 @@ def tract_denials_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denial mart of the stored applications, with each year's delivery folded in."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     incremental.add_delivery(warehouse, "initial", data.table("applications"), data.lookup)
+    records = delivered_records(data.table("application_extracts"), ["request_year"])
     delivered, found = materialize_measuring(
-        delivered_records(data.table("application_extracts"), ["request_year"]),
-        years=F.collect_set("request_year"),
+        records.select("request_year", *STAGING_INPUTS), years=F.collect_set("request_year")
     )
     for year in sorted(found["years"]):
         rows = delivered.where(F.col("request_year") == year)

@@ -24,9 +24,9 @@ _IRREGULAR = "irregular"
 def append_applications(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Append rows as they are, and return each slice's counts before, added and after.
 
-    The counts are taken independently, and it is an error if they do not add up.
+    The counts are taken independently, and it is an error if they do not add up. ``rows`` is
+    read twice.
     """
-    rows = materialize(rows)
     before = materialize(_count_slices(warehouse.read(table), "rows_before"))
     after = _count_slices(warehouse.append(table, rows), "rows_after")
     is_off = F.col("rows_before") + F.col("rows_appended") != F.col("rows_after")

@@ -10,7 +10,8 @@ WITH observed AS (
 starts AS (
     SELECT *
     FROM observed
-    QUALIFY figures IS DISTINCT FROM lag(figures) OVER (PARTITION BY census_tract ORDER BY fetched_at)
+    QUALIFY figures IS DISTINCT FROM
+        lag(figures) OVER (PARTITION BY census_tract ORDER BY fetched_at)
 )
 SELECT
     census_tract, row_number() OVER in_time::INT AS version_number, name, COLUMNS('^b[0-9]'),

@@ -66,7 +66,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_applications(data: Dataset) -> Warehouse:
     warehouse = Warehouse.temporary(data.spark)
     data.link("applications", warehouse, schemas.RAW_APPLICATIONS)
-    warehouse.publish_view(schemas.MARKET_LOOKUP, data.lookup)
+    warehouse.publish_view(schemas.MARKET_LOOKUP, lambda: data.lookup)
     return warehouse
 
 

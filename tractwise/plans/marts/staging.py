@@ -12,6 +12,19 @@ from tractwise.functions.numbers import parse_decimal, parse_integer, ratio
 from tractwise.functions.text import tract_id
 from tractwise.operators.joins import broadcast_if_small
 
+# The raw columns that staging needs. Any others pass through it untouched.
+STAGING_INPUTS = (
+    "activity_year",
+    "derived_msa_md",
+    "census_tract",
+    "derived_ethnicity",
+    "derived_race",
+    "action_taken",
+    "loan_type",
+    "loan_purpose",
+    "loan_amount",
+    "denial_reason_1",
+)
 # The numbers on which the marts depend, and how each is read.
 STAGED_NUMBERS = {
     "activity_year": parse_integer,
@@ -55,18 +68,22 @@ DEMOGRAPHIC_NAMES = {
 
 
 def type_applications(raw: DataFrame) -> DataFrame:
-    """All raw applications with their numbers read, null where malformed, and classified."""
-    numbers = {name: parse(name) for name, parse in STAGED_NUMBERS.items()}
-    numbers.update({name: parse_decimal(name) for name in FINANCIAL_COLUMNS})
-    rate_exempt = F.col("interest_rate").eqNullSafe(lending.EXEMPT)
+    """All raw applications with ``STAGED_NUMBERS`` read, null where malformed, and classified."""
+    typed = raw.withColumns({name: parse(name) for name, parse in STAGED_NUMBERS.items()})
     classes = {
         "race_group": lending.race_group(),
         "is_collateral_denial": lending.is_collateral_denial(),
     }
-    typed = raw.withColumns({**numbers, "is_rate_exempt": rate_exempt})
     return typed.withColumnRenamed("derived_msa_md", "msa_md").withColumns(classes)
 
 
+def type_finances(applications: DataFrame) -> DataFrame:
+    """Read the ``FINANCIAL_COLUMNS`` too, noting where the lender need not disclose its rate."""
+    numbers = {name: parse_decimal(name) for name in FINANCIAL_COLUMNS}
+    rate_exempt = F.col("interest_rate").eqNullSafe(lending.EXEMPT)
+    return applications.withColumns({**numbers, "is_rate_exempt": rate_exempt})
+
+
 def is_decided() -> Column:
     """The lender either made the loan or refused it."""
     return F.col("action_taken").isin(lending.ORIGINATED, lending.DENIED)

@@ -3,8 +3,10 @@
 WITH gathered AS (
     SELECT
         census_tract, msa_md, count(*) AS n,
-        coalesce(list(denial_reason_1) FILTER (is_denied AND race_group = 'Minority'), []) AS minority,
-        coalesce(list(denial_reason_1) FILTER (is_denied AND race_group <> 'Minority'), []) AS white,
+        coalesce(list(denial_reason_1) FILTER (is_denied AND race_group = 'Minority'), [])
+            AS minority,
+        coalesce(list(denial_reason_1) FILTER (is_denied AND race_group <> 'Minority'), [])
+            AS white,
         minority || white AS reasons
     FROM purchases
     GROUP BY census_tract, msa_md

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tractwise import schemas
 from tractwise.plans.ingest.markets import load_markets
+from tractwise.plans.marts import staging
 from tractwise.plans.marts.denials import MIN_APPLICATIONS, tract_denials
 from tractwise.plans.marts.metros import missing_markets
 from tractwise.plans.marts.scoring import STANDARD_WEIGHTS, ScoreWeights, opportunity_score
-from tractwise.plans.marts.staging import stage_applications, stage_demographics
 from tractwise.sources.scratch import materialize_measuring
 from tractwise.sources.warehouse import Warehouse
 
@@ -47,15 +47,17 @@ def run_transform(
 
 def publish_staged_applications(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Create or replace the view of the raw applications."""
-    raw, lookup = warehouse.read(schemas.RAW_APPLICATIONS), warehouse.read(schemas.MARKET_LOOKUP)
-    staged = stage_applications(raw, lookup, strict)
-    return warehouse.publish_view(schemas.STAGED_APPLICATIONS, staged)
+    if strict:
+        staging.require_none(staging.malformed_rows(warehouse.read(schemas.RAW_APPLICATIONS)))
+    tables = schemas.RAW_APPLICATIONS, schemas.MARKET_LOOKUP
+    return warehouse.publish_view(schemas.STAGED_APPLICATIONS, staging.stage_applications, *tables)
 
 
 def publish_staged_demographics(warehouse: Warehouse) -> DataFrame:
     """Create or replace the view of the raw demographics."""
-    staged = stage_demographics(warehouse.read(schemas.RAW_DEMOGRAPHICS))
-    return warehouse.publish_view(schemas.STAGED_DEMOGRAPHICS, staged)
+    return warehouse.publish_view(
+        schemas.STAGED_DEMOGRAPHICS, staging.stage_demographics, schemas.RAW_DEMOGRAPHICS
+    )
 
 
 def build_denial_mart(warehouse: Warehouse, minimum: int = MIN_APPLICATIONS) -> DataFrame:

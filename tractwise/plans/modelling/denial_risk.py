@@ -40,9 +40,11 @@ def train_denial_model(warehouse: Warehouse, training: DataFrame) -> PipelineMod
     Applications with the same categories and outcome are counted first, so the optimiser passes
     over combinations rather than rows.
     """
-    categories = [f"to_json(array({source})) AS {name}" for name, source in PREDICTORS.items()]
+    categories = [f"nvl(string({sql}), 'null') AS {name}" for name, sql in PREDICTORS.items()]
     banding = SQLTransformer(statement=f"SELECT *, {', '.join(categories)} FROM __THIS__")
-    hashing = FeatureHasher(inputCols=list(PREDICTORS), outputCol="features", numFeatures=_HASH_BUCKETS)
+    hashing = FeatureHasher(
+        inputCols=list(PREDICTORS), outputCol="features", numFeatures=_HASH_BUCKETS
+    )
     label = is_denied().cast("double").alias("label")
     combinations, found = materialize_measuring(
         banding.transform(training).groupBy(*PREDICTORS, label).count(), rows=F.sum("count")
@@ -70,7 +72,7 @@ def load_denial_model(warehouse: Warehouse) -> PipelineModel:
 
 
 def score_applications(model: PipelineModel | None, applications: DataFrame) -> DataFrame:
-    """Each application's outcome beside its ``denial_probability``, which is null without a model."""
+    """Each application's outcome beside its ``denial_probability``; null without a model."""
     probability = F.lit(None).cast("double")
     if model is not None:
         applications = model.transform(applications)
@@ -80,7 +82,9 @@ def score_applications(model: PipelineModel | None, applications: DataFrame) ->
     )
 
 
-def denial_risk(warehouse: Warehouse, purchases: DataFrame, year: int = FILING_YEARS[-1]) -> DataFrame:
+def denial_risk(
+    warehouse: Warehouse, purchases: DataFrame, year: int = FILING_YEARS[-1]
+) -> DataFrame:
     """Learn from the years before ``year``, save the model, and score that year with it."""
     model = train_denial_model(warehouse, purchases.where(F.col("activity_year") < year))
     return score_applications(model, purchases.where(F.col("activity_year") == year))

@@ -20,8 +20,11 @@ def tract_undervaluation(purchases: DataFrame, minimum: int = MIN_APPLICATIONS)
     pass yields both the lines and each tract's means, from which its mean residual follows.
     """
     market_year = ["msa_md", "activity_year"]
-    is_usable = F.col("activity_year").isNotNull() & (F.col("income") > 0) & (F.col("property_value") > 0)
-    logs = purchases.where(is_usable).withColumns({"x": F.log("income"), "y": F.log("property_value")})
+    has_amounts = (F.col("income") > 0) & (F.col("property_value") > 0)
+    is_usable = F.col("activity_year").isNotNull() & has_amounts
+    logs = purchases.where(is_usable).withColumns(
+        {"x": F.log("income"), "y": F.log("property_value")}
+    )
     slope = F.when(_varies("x"), ratio(F.covar_pop("x", "y"), F.var_pop("x"))).otherwise(0.0)
     grains = [market_year, [*market_year, "census_tract"]]
     moments = materialize(

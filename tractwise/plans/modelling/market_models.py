@@ -72,17 +72,26 @@ def _market_priors(tracts: DataFrame) -> DataFrame:
     """
 
     def term(count: Column, base: int, slope: int, sign: int) -> Column:
-        fields = {"outcomes": count, "base": F.lit(base), "slope": F.lit(slope), "sign": F.lit(sign)}
+        fields = {
+            "outcomes": count,
+            "base": F.lit(base),
+            "slope": F.lit(slope),
+            "sign": F.lit(sign),
+        }
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     applications, denials = F.col("applications"), F.col("denials")
-    terms = F.array(term(denials, 0, 1, 1), term(applications - denials, 1, -1, 1), term(applications, 1, 0, -1))
+    terms = F.array(
+        term(denials, 0, 1, 1), term(applications - denials, 1, -1, 1), term(applications, 1, 0, -1)
+    )
     merged = (
         tracts.select("msa_md", F.inline(terms))
         .groupBy("msa_md", "outcomes", "base", "slope")
         .agg(F.sum("sign").alias("weight"))
     )
-    rates = tracts.groupBy("msa_md").agg((F.sum(denials) / F.sum(applications)).alias("market_rate"))
+    rates = tracts.groupBy("msa_md").agg(
+        (F.sum(denials) / F.sum(applications)).alias("market_rate")
+    )
 
     steps = math.ceil(math.log(MAX_PRIOR_STRENGTH, PRIOR_STRENGTH_STEP))
     strength = F.pow(MAX_PRIOR_STRENGTH, F.col("step") / steps)

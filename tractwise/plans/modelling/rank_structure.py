@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tractwise.errors import ConvergenceError
 from tractwise.plans.marts.denials import TRACT_KEYS
 from tractwise.plans.marts.scoring import RANK_COLUMNS
+from tractwise.session import run_together
 from tractwise.sources.scratch import materialize, materialize_measuring
 
 SEGMENTS = 6
@@ -64,13 +65,16 @@ def score_principal_components(scores: DataFrame) -> DataFrame:
 
 def _best_of_several(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
     """The tightest of ``STARTS`` fits that leave no segment empty."""
-    means = KMeans(k=segments, weightCol="count", maxIter=100, tol=2e-3)
+
+    def fit(start: int) -> KMeansModel:
+        # Among very few points the seeding can find too few centres, so retries seed for longer.
+        means = KMeans(k=segments, weightCol="count", maxIter=100, tol=2e-3, seed=seed + start)
+        return means.setInitSteps(max(start, 2)).fit(profiles)
+
     fits = []
-    for attempt in range(_MAX_STARTS):
-        failures = attempt - len(fits)
-        model = means.setParams(seed=seed + attempt, initSteps=2 + failures).fit(profiles)
-        if np.count_nonzero(model.summary.clusterSizes) == segments:
-            fits.append(model)
-        if len(fits) == STARTS:
-            return min(fits, key=lambda fit: fit.summary.trainingCost)
+    for first in range(0, _MAX_STARTS, STARTS):
+        models = run_together(profiles.sparkSession, fit, range(first, first + STARTS))
+        fits += [m for m in models if np.count_nonzero(m.summary.clusterSizes) == segments]
+        if len(fits) >= STARTS:
+            return min(fits, key=lambda model: model.summary.trainingCost)
     raise ConvergenceError(f"k-means keeps leaving some of the {segments} segments empty")

@@ -26,7 +26,8 @@ def unmet_demand(scores: DataFrame, purchases: DataFrame, metros: DataFrame) ->
     sized = scores.select(*TRACT_KEYS, "opportunity_score").join(amounts, list(TRACT_KEYS), "left")
     listed = by_metro(sized.fillna(0.0), metros).withColumn("tracts", F.lit(1))
     blocked = with_range_blocks(listed, ["short_name"], best_first())
-    return running_totals(blocked, ["short_name"], best_first(), ["tracts", "denied_amount"]).select(
+    running = running_totals(blocked, ["short_name"], best_first(), ["tracts", "denied_amount"])
+    return running.select(
         "short_name",
         F.col("tracts_through").alias("list_position"),
         *TRACT_KEYS,
@@ -43,7 +44,8 @@ def thinly_served_tracts(purchases: DataFrame, demographics: DataFrame) -> DataF
     It starts from the survey, so it finds the tracts too quiet to appear in the marts.
     """
     activity = purchases.groupBy("census_tract").agg(
-        F.count("*").alias("applications"), F.count_if(lending.is_originated()).alias("originations")
+        F.count("*").alias("applications"),
+        F.count_if(lending.is_originated()).alias("originations"),
     )
     residents = demographics.select(
         "census_tract",

@@ -5,7 +5,9 @@ WITH weighted AS (
         *,
         unnest((
             SELECT list(w)
-            FROM (SELECT [i // 1000, i // 100 % 10, i // 10 % 10, i % 10] AS w FROM range(10000) t(i))
+            FROM (
+                SELECT [i // 1000, i // 100 % 10, i // 10 % 10, i % 10] AS w FROM range(10000) t(i)
+            )
             WHERE list_min(w) > 0 AND list_sum(w) = 10
         )) AS w
     FROM (SELECT *, count(*) OVER () - 1 AS others FROM opportunity_score)

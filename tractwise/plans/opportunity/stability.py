@@ -77,7 +77,7 @@ def score_bootstrap_intervals(
     fraction of all replicates in which it was among its metro's best ``top``.
     """
     figures = resampled_figures(purchases, demographics, replicates, seed)
-    scores = scoring.with_score(materialize(figures), ["replicate"])
+    scores = scoring.with_score(figures, ["replicate"])
     scores = materialize(scores.select("replicate", *TRACT_KEYS, "opportunity_score"))
 
     is_resample = F.col("replicate") > 0
@@ -115,21 +115,24 @@ def resampled_figures(
         "other_denials": F.col("total_denials") - F.col("collateral_denials"),
     }
     tracts = count_outcomes(purchases).join(demographics, "census_tract").withColumns(outcomes)
+    identity = F.xxhash64(*TRACT_KEYS).alias("identity")
     draws = {
-        f"{name}_{part}": uniform_draw(seed, *TRACT_KEYS, "replicate", F.lit(f"{name}_{part}"))
-        for name, part in product(outcomes, "uv")
+        f"{name}_{part}": uniform_draw(seed, "identity", "replicate", F.lit(number))
+        for number, (name, part) in enumerate(product(outcomes, "uv"))
     }
 
     def resampled(name: str) -> Column:
         drawn = poisson_draw(name, f"{name}_u", f"{name}_v")
-        return F.when(F.col("replicate") == 0, F.col(name)).otherwise(drawn)
+        return F.when(F.col("replicate") == 0, F.col(name)).otherwise(drawn).alias(name)
 
-    return (
-        spread(tracts.select(*TRACT_KEYS, "minority_pct", *outcomes), *TRACT_KEYS)
+    counts = materialize(
+        spread(tracts.select(*TRACT_KEYS, identity, "minority_pct", *outcomes))
         .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
         .withColumns(draws)
-        .withColumns({name: resampled(name) for name in outcomes})
-        .withColumn("total_denials", F.col("collateral_denials") + F.col("other_denials"))
+        .select("replicate", *TRACT_KEYS, "minority_pct", *map(resampled, outcomes))
+    )
+    return (
+        counts.withColumn("total_denials", F.col("collateral_denials") + F.col("other_denials"))
         .withColumn("total_applications", F.col("total_denials") + F.col("originated"))
         .where(F.col("total_applications") >= MIN_APPLICATIONS)
         .withColumns(denial_rates())

@@ -44,7 +44,8 @@ def yearly_opportunity_score(
     """Each year scored on its own, with the tract's score in the year before."""
     keys = ["activity_year", *TRACT_KEYS]
     yearly = tract_denials(purchases.where(F.col("activity_year").isNotNull()), keys)
-    scores = with_score(score_figures(yearly, demographics, keys), ["activity_year"], weights).select(
+    figures = score_figures(yearly, demographics, keys)
+    scores = with_score(figures, ["activity_year"], weights).select(
         *keys, "total_applications", "denial_rate", *RANK_COLUMNS, "opportunity_score"
     )
     previous = {"opportunity_score": "previous_score"}
@@ -54,7 +55,7 @@ def yearly_opportunity_score(
 def lender_tract_score(
     purchases: DataFrame, demographics: DataFrame, weights: ScoreWeights = STANDARD_WEIGHTS
 ) -> DataFrame:
-    """Every lender's applications in every tract, however few, scored against all other such books."""
+    """Each lender's applications in each tract, however few, scored against all such books."""
     keys = ["lei", *TRACT_KEYS]
     books = tract_denials(purchases.where(F.col("lei").isNotNull()), keys, minimum=1)
     scores = with_score(score_figures(books, demographics, keys), weights=weights)

@@ -11,7 +11,8 @@ centred AS (
 ),
 scaled AS (
     SELECT
-        *, median(distance) OVER (PARTITION BY msa_md, activity_year, column_name) AS median_deviation
+        *,
+        median(distance) OVER (PARTITION BY msa_md, activity_year, column_name) AS median_deviation
     FROM centred
 )
 SELECT

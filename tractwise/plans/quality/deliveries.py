@@ -10,7 +10,6 @@ from tractwise.functions.lending import FILING_YEARS
 from tractwise.functions.numbers import parse_integer
 from tractwise.functions.text import fingerprint, null_if_marker
 from tractwise.operators.ordering import mark_latest, nearest_values, with_range_blocks
-from tractwise.schemas import APPLICATION_COLUMNS
 from tractwise.sources import extracts, responses
 from tractwise.sources.scratch import materialize
 
@@ -32,12 +31,21 @@ def extract_audit(landings: DataFrame, strict: bool = False) -> DataFrame:
         )
     )
     if strict:
-        lost = audit.groupBy("file_name").agg(F.max("header_ok").alias("ok")).where("NOT ok").first()
+        files = audit.groupBy("file_name").agg(F.max("header_ok").alias("ever_good"))
+        lost = files.where("NOT ever_good").first()
         if lost:
             raise DataQualityError(f"{lost.file_name} has no good landing")
-    marked = mark_latest(audit, ["file_name"], extracts.LANDING_ORDER, F.col("header_ok"), "is_loaded")
+    marked = mark_latest(
+        audit, ["file_name"], extracts.LANDING_ORDER, F.col("header_ok"), "is_loaded"
+    )
     return marked.select(
-        "extract_id", "file_name", "header_ok", "record_count", "ragged_lines", "looks_cut", "is_loaded"
+        "extract_id",
+        "file_name",
+        "header_ok",
+        "record_count",
+        "ragged_lines",
+        "looks_cut",
+        "is_loaded",
     )
 
 
@@ -46,10 +54,12 @@ def extract_schema_drift(landings: DataFrame) -> DataFrame:
 
     Files without a record are left out, so a notice that passes the header check adds no names.
     """
-    records = extracts.landing_lines(extracts.latest_good(landings)).where(extracts.is_record())
+    records = extracts.record_lines(extracts.latest_good(landings))
     cells = records.select("request_year", "extract_id", "header", F.posexplode("cells"))
     file_columns = (
-        cells.groupBy("request_year", "extract_id", "pos", F.get("header", "pos").alias("column_name"))
+        cells.groupBy(
+            "request_year", "extract_id", "pos", F.get("header", "pos").alias("column_name")
+        )
         .agg(F.count(null_if_marker("col")).alias("filled"))
         .groupBy("request_year", "extract_id", "column_name")
         .agg((F.min("pos") + 1).alias("position"), F.min_by("filled", "pos").alias("filled"))
@@ -86,7 +96,7 @@ def extract_schema_drift(landings: DataFrame) -> DataFrame:
 def delivery_gaps(
     landings: DataFrame, lookup: DataFrame, years: Sequence[int] = FILING_YEARS
 ) -> DataFrame:
-    """For every wanted year and market: whether its files are 'complete', 'incomplete' or 'absent'."""
+    """Per wanted year and market: whether its files are 'complete', 'incomplete' or 'absent'."""
     request = ["request_year", "msa_md"]
     order_if_good = F.when(F.col("is_good"), F.struct(*extracts.LANDING_ORDER))
     checked = landings.withColumns(
@@ -115,25 +125,32 @@ def delivery_gaps(
 
 
 def extract_restatements(landings: DataFrame) -> DataFrame:
-    """For every good landing but a file's first: the records kept, added and removed since the last.
+    """For every good landing but a file's first: the records it kept, added and removed.
 
     Only files that landed well more than once are parsed, and each of their landings once.
     """
     order = extracts.LANDING_ORDER
     good = materialize(landings.where(extracts.has_header()).select("file_name", *order))
-    chain = nearest_values(with_range_blocks(good, ["file_name"], order), ["file_name"], order, "extract_id")
-    links = materialize(chain.where(F.coalesce("extract_id_before", "extract_id_after").isNotNull()))
+    chain = nearest_values(
+        with_range_blocks(good, ["file_name"], order), ["file_name"], order, "extract_id"
+    )
+    links = materialize(
+        chain.where(F.coalesce("extract_id_before", "extract_id_after").isNotNull())
+    )
 
     # A landing is the newer side of its own comparison and the older side of the next one's.
     own_id = F.when(F.col("extract_id_before").isNotNull(), F.col("extract_id"))
     sides = links.select("extract_id", F.array(own_id, "extract_id_after").alias("comparisons"))
-    records = extracts.read_records(landings.join(sides, "extract_id"), ["comparisons"])
     copies = (
-        records.select("comparisons", fingerprint(*APPLICATION_COLUMNS).alias("record"))
+        extracts.record_lines(landings.join(sides, "extract_id"))
+        .select("comparisons", fingerprint(extracts.record_values()).alias("record"))
         .select("record", F.posexplode("comparisons").alias("side", "extract_id"))
         .where(F.col("extract_id").isNotNull())
         .groupBy("extract_id", "record")
-        .agg(F.count_if(F.col("side") == 0).alias("now"), F.count_if(F.col("side") == 1).alias("before"))
+        .agg(
+            F.count_if(F.col("side") == 0).alias("now"),
+            F.count_if(F.col("side") == 1).alias("before"),
+        )
     )
     kept = F.least("now", "before")
     changes = copies.groupBy("extract_id").agg(
@@ -148,7 +165,7 @@ def extract_restatements(landings: DataFrame) -> DataFrame:
 
 
 def survey_response_audit(fetched: DataFrame, states: DataFrame) -> DataFrame:
-    """For every response: its verdict, its uneven and unusable records, and whether it gets loaded."""
+    """Per response: its verdict, its uneven and unusable records, and whether it gets loaded."""
     labelled = responses.label_states(fetched, states, "request_state", "left")
     rows = responses.response_rows(responses.parse_responses(labelled))
     is_record = F.col("record_number").isNotNull()

@@ -22,7 +22,7 @@ MIN_SUSPECT_ROWS = 10
 
 def find_double_loads(raw: DataFrame) -> DataFrame:
     """Each slice's rows, different rows and repeated rows, and whether it looks loaded twice."""
-    copies = raw.groupBy(*SLICE_KEYS, fingerprint(*APPLICATION_COLUMNS)).count()
+    copies = raw.groupBy(*SLICE_KEYS, fingerprint(F.array(*APPLICATION_COLUMNS))).count()
     rows, repeated = F.col("row_count"), F.col("repeated_rows")
     return (
         copies.groupBy(*SLICE_KEYS)
@@ -52,6 +52,8 @@ def halve_slices(raw: DataFrame, slices: DataFrame) -> DataFrame:
 def repair_double_loads(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store a repaired copy of the raw table, and return the findings with its row counts."""
     findings = materialize(find_double_loads(raw))
-    repaired = warehouse.replace(REPAIRED_APPLICATIONS, halve_slices(raw, findings.where("is_suspect")))
+    repaired = warehouse.replace(
+        REPAIRED_APPLICATIONS, halve_slices(raw, findings.where("is_suspect"))
+    )
     after = repaired.groupBy(*SLICE_KEYS).agg(F.count("*").alias("rows_after_repair"))
     return join_null_safe(findings, after, SLICE_KEYS)

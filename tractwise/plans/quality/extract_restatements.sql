@@ -11,8 +11,9 @@ WITH pairs AS (
 copies AS (
     SELECT
         extract_id AS id,
-        to_json([*COLUMNS(* EXCLUDE (extract_id, request_market, is_loaded, request_year, file_name))])
-            AS record,
+        to_json([
+            *COLUMNS(* EXCLUDE (extract_id, request_market, is_loaded, request_year, file_name))
+        ]) AS record,
         count(*) AS n
     FROM landing_records
     GROUP BY ALL

@@ -4,8 +4,6 @@ A mean and standard deviation would be dragged along by the very values they sho
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ DEVIATIONS = 10
 
 _MARKET_YEAR = ["msa_md", "activity_year"]
 _GROUP = [*_MARKET_YEAR, "column_name"]
+_DESCRIBING_COLUMNS = [*_MARKET_YEAR, "lei", "census_tract", "action_taken", "loan_type"]
 
 
 def robust_figures(purchases: DataFrame, columns: Sequence[str] = CHECKED_COLUMNS) -> DataFrame:
@@ -46,7 +45,7 @@ def robust_figures(purchases: DataFrame, columns: Sequence[str] = CHECKED_COLUMN
             F.sum("count").alias("value_count"),
             F.max("median_value").alias("median_value"),
             F.max("median_deviation").alias("median_deviation"),
-            total("count", _is_far(F.col("distance"), F.col("median_deviation"))).alias("outlier_count"),
+            total("count", _is_far(F.col("distance"))).alias("outlier_count"),
         )
     )
 
@@ -54,20 +53,13 @@ def robust_figures(purchases: DataFrame, columns: Sequence[str] = CHECKED_COLUMN
 def outlying_applications(
     purchases: DataFrame, figures: DataFrame, columns: Sequence[str] = CHECKED_COLUMNS
 ) -> DataFrame:
-    """Each outlying application, once for every ``column_name`` at fault."""
-    entry = F.struct("column_name", F.struct("median_value", "median_deviation"))
-    norms = figures.groupBy(*_MARKET_YEAR).agg(F.map_from_entries(F.collect_list(entry)).alias("norms"))
-
-    def is_outlier(name: str) -> Column:
-        norm = F.try_element_at("norms", F.lit(name))
-        return _is_far(F.abs(F.col(name) - norm.median_value), norm.median_deviation)
-
-    faults = F.array_compact(F.array(*[F.when(is_outlier(name), name) for name in columns]))
-    return (
-        join_null_safe(purchases, norms, _MARKET_YEAR)
-        .where(reduce(or_, map(is_outlier, columns)))
-        .select(F.explode(faults).alias("column_name"), *purchases.columns)
+    """Each outlying application, once for every ``column_name`` at fault, beside its norm."""
+    cells = purchases.unpivot(
+        [*_DESCRIBING_COLUMNS, *columns], list(columns), "column_name", "value"
     )
+    norms = figures.select(*_GROUP, "median_value", "median_deviation")
+    is_outlier = _is_far(F.abs(F.col("value") - F.col("median_value")))
+    return join_null_safe(cells, norms, _GROUP).where(is_outlier)
 
 
 def review_outliers(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
@@ -82,5 +74,6 @@ def _median(counts: DataFrame, value: str, name: str) -> DataFrame:
     return ranked.groupBy(*_GROUP).agg(*quantiles(value, "count", {name: 0.5}))
 
 
-def _is_far(distance: Column, deviation: Column) -> Column:
+def _is_far(distance: Column) -> Column:
+    deviation = F.col("median_deviation")
     return (deviation > 0) & (distance > deviation * DEVIATIONS)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.plans.dataset import Dataset
-from tractwise.plans.quality import attrition, deliveries, raw_tables
+from tractwise.plans.ingest.applications import delivered_records
+from tractwise.plans.quality import attrition, consistency, deliveries, raw_tables
 from tractwise.plans.quality.double_loads import repair_double_loads
 from tractwise.plans.quality.outliers import review_outliers
 from tractwise.sources.warehouse import Warehouse
@@ -74,3 +75,20 @@ def unmatched_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust figures and outlier counts for amounts; the outliers go to a review table."""
     return review_outliers(Warehouse.temporary(spark), Dataset(spark, data_dir).purchases)
+
+
+def filing_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each lender files fields that contradict each other."""
+    return consistency.filing_contradictions(Dataset(spark, data_dir).table("applications"))
+
+
+def tract_market_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracts filed under several markets, which the marts count apart."""
+    return consistency.tract_market_conflicts(Dataset(spark, data_dir).purchases)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the codes in the landed files have drifted from those of the stored applications."""
+    data = Dataset(spark, data_dir)
+    delivered = delivered_records(data.table("application_extracts"))
+    return consistency.delivery_drift(data.table("applications"), delivered)

@@ -9,13 +9,16 @@ reach AS MATERIALIZED (
     SELECT site.short_name, site.census_tract AS site, other_tract, served.demand
     FROM demand AS site
     JOIN tract_distances AS d ON d.census_tract = site.census_tract
-    JOIN demand AS served ON served.census_tract = other_tract AND served.short_name = site.short_name
+    JOIN demand AS served
+        ON served.census_tract = other_tract AND served.short_name = site.short_name
     WHERE km <= 3
 ),
 choices (short_name, round_number, census_tract, demand_gained, covered) AS (
     SELECT DISTINCT short_name, 0, '', 0::BIGINT, []::VARCHAR[] FROM reach
     UNION ALL
-    SELECT short_name, round_number + 1, site, sum(demand)::BIGINT AS gain, covered || list(other_tract)
+    SELECT
+        short_name, round_number + 1, site, sum(demand)::BIGINT AS gain,
+        covered || list(other_tract)
     FROM choices
     JOIN reach USING (short_name)
     WHERE round_number < 5 AND NOT list_contains(covered, other_tract)
@@ -25,6 +28,7 @@ choices (short_name, round_number, census_tract, demand_gained, covered) AS (
 )
 SELECT
     short_name, round_number, census_tract, demand_gained,
-    sum(demand_gained) OVER (PARTITION BY short_name ORDER BY round_number)::BIGINT AS demand_covered
+    sum(demand_gained) OVER (PARTITION BY short_name ORDER BY round_number)::BIGINT
+        AS demand_covered
 FROM choices
 WHERE round_number > 0

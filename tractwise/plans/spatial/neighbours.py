@@ -35,7 +35,9 @@ def neighbourhood_denial_rates(
     points = materialize(
         tracts.join(activity, "census_tract", "left")
         .groupBy(*POINT)
-        .agg(F.count("*").alias("tract_count"), *[total(name).alias(name) for name in OUTCOME_COUNTS])
+        .agg(
+            F.count("*").alias("tract_count"), *[total(name).alias(name) for name in OUTCOME_COUNTS]
+        )
     )
     pooled = (
         pairs_within(points.select(*POINT), points, radius_km)
@@ -59,12 +61,15 @@ def nearest_comparison_tracts(
     ``tracts`` is the score mart or, as the ranks play no part, ``join_demographics``.
     """
     place = ["msa_md", *POINT]
-    located = materialize(locate(tracts.select(*TRACT_KEYS, *RATE_COLUMNS, "minority_pct"), centroids))
+    located = materialize(
+        locate(tracts.select(*TRACT_KEYS, *RATE_COLUMNS, "minority_pct"), centroids)
+    )
     subjects = located.where(is_minority_tract())
     # Ties in distance go to the smaller id, so only the first k tracts on a point can be chosen.
     candidates = top_k(located.where(~is_minority_tract()), place, ["census_tract"], k, "on_point")
+    points = subjects.select(*place).distinct()
     nearest = nearest_within(
-        subjects.select(*place).distinct(), materialize(candidates), radius_km, k, "census_tract", ["msa_md"]
+        points, materialize(candidates), radius_km, k, "census_tract", ["msa_md"]
     )
     return subjects.join(nearest, place).select(
         *TRACT_KEYS,

@@ -14,7 +14,9 @@ links AS MATERIALIZED (
 reached AS (
     SELECT census_tract AS origin, census_tract FROM high
     UNION
-    SELECT origin, other_tract FROM reached JOIN links USING (census_tract) WHERE other_tract > origin
+    SELECT origin, other_tract
+    FROM reached JOIN links USING (census_tract)
+    WHERE other_tract > origin
 )
 SELECT
     census_tract, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size,

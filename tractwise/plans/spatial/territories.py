@@ -28,9 +28,8 @@ def opportunity_clusters(
     high = scores.where(F.col("opportunity_score") >= high_score)
     volumes = high.groupBy("census_tract").agg(F.sum("total_applications").alias("applications"))
     tracts = materialize(locate(volumes, centroids))
-    points = materialize(
-        tracts.select(*POINT).distinct().withColumn("node", F.monotonically_increasing_id())
-    )
+    south_to_north = tracts.select(*POINT).distinct().orderBy(*POINT)
+    points = materialize(south_to_north.withColumn("node", F.monotonically_increasing_id()))
     links = pairs_within(points, points, link_km).select("node", "other_node").toDF("a", "b")
     members = materialize(tracts.join(connected_components(points, links.where("a < b")), POINT))
     clusters = members.groupBy("component").agg(
@@ -58,7 +57,9 @@ def branch_site_selection(
     sites = materialize(
         by_metro(locate(tracts, centroids), metros)
         .groupBy("short_name", *POINT)
-        .agg(F.min("census_tract").alias("census_tract"), F.sum("collateral_denials").alias("demand"))
+        .agg(
+            F.min("census_tract").alias("census_tract"), F.sum("collateral_denials").alias("demand")
+        )
     )
     site, served = ["short_name", "census_tract"], ["short_name", "other_census_tract"]
     in_reach = pairs_within(sites, sites.where(F.col("demand") > 0), reach_km, ["short_name"])
@@ -78,6 +79,6 @@ def branch_site_selection(
         uncovered = in_reach.join(covered, served, "left_anti")
 
     so_far = F.sum("demand_gained").over(Window.partitionBy("short_name").orderBy("round_number"))
-    return chosen.select(
-        "short_name", "round_number", "census_tract", "demand_gained", so_far.alias("demand_covered")
+    return chosen.withColumn("demand_covered", so_far).select(
+        "short_name", "round_number", "census_tract", "demand_gained", "demand_covered"
     )

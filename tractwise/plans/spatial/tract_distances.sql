@@ -1,4 +1,4 @@
--- Every ordered pair of located tracts up to 10 km apart, which is less than 0.1 degrees of latitude.
+-- Every ordered pair of located tracts up to 10 km apart, which is under 0.1 degrees of latitude.
 -- uses: located_tracts
 SELECT
     a.census_tract, b.census_tract AS other_tract,

@@ -30,18 +30,21 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_string_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole records of every landing exactly as written, 'NA' and empty cells included."""
-    records = extracts.landing_lines(_landings(spark, data_dir)).where(extracts.is_record())
-    return records.select("extract_id", *extracts.record_columns(markers=()))
+    lines = extracts.record_lines(_landings(spark, data_dir))
+    records = lines.select("extract_id", *extracts.record_columns(markers=()))
+    return records.drop(extracts.FURTHER_COLUMNS)
 
 
 def null_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole records of every landing once 'NA' and empty cells are null."""
-    return extracts.read_records(_landings(spark, data_dir), ["extract_id"])
+    records = extracts.read_records(_landings(spark, data_dir), ["extract_id"])
+    return records.drop(extracts.FURTHER_COLUMNS)
 
 
 def extract_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all markets' current files, lined up by column name."""
-    return applications.delivered_records(_landings(spark, data_dir), ["request_market"])
+    records = applications.delivered_records(_landings(spark, data_dir), ["request_market"])
+    return records.drop(extracts.FURTHER_COLUMNS)
 
 
 def application_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,8 @@ def table_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     records = applications.delivered_records(_landings(spark, data_dir), ["request_year"])
     warehouse, year = Warehouse.temporary(spark), F.col("request_year")
     warehouse.replace(RAW_APPLICATIONS, records.where(year == FILING_YEARS[0]))
-    return warehouse.append(RAW_APPLICATIONS, records.where(year > FILING_YEARS[0]))
+    table = warehouse.append(RAW_APPLICATIONS, records.where(year > FILING_YEARS[0]))
+    return table.drop(extracts.FURTHER_COLUMNS)
 
 
 def json_matrix_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def collateral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scored tract's applications, their percent rank, and the log scale that it stands for."""
+    """Each scored tract's applications, their percent rank, and the log scale it stands for."""
     ranked = _ranked(spark, data_dir, "volume_rank")
     return ranked.withColumn("log_volume", F.log1p("total_applications"))
 

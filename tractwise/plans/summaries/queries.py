@@ -35,7 +35,9 @@ def approx_loan_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lender_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tracts per lender, by year and overall, from stored yearly sketches."""
     purchases = Dataset(spark, data_dir).purchases
-    return sketches.lender_reach(sketches.store_reach_summaries(Warehouse.temporary(spark), purchases))
+    return sketches.lender_reach(
+        sketches.store_reach_summaries(Warehouse.temporary(spark), purchases)
+    )
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

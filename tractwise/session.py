@@ -1,14 +1,18 @@
-"""A Spark session with the settings that suit these jobs.
+"""A Spark session with the settings that suit these jobs, and a way to keep it busy.
 
-The library works in any session; nothing here changes a result.
+The library works in any session; no setting changes a result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs one more shuffle: one lender or tract can hold
@@ -16,6 +20,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads write a handful of partitions; open writers spare sorting the wide rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Sketches are small, so a task can hold many before it has to sort its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The JIT passes over longer methods, which makes fusing wide projections a loss.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterations and streaming batches repeat their plans; these two let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,3 +40,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_together(spark: SparkSession, action: Callable, arguments: Sequence) -> list:
+    """The action's result for each of a few arguments, their Spark jobs running side by side."""
+    with ThreadPoolExecutor(len(arguments)) as pool:
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), argument)
+            for argument in arguments
+        ]
+    return [run.result() for run in runs]

@@ -22,7 +22,9 @@ def write_csv(
 ) -> None:
     """Write exactly ``columns``, in order, to a new folder. Those ``rows`` lacks are null."""
     present = set(rows.columns)
-    cells = [name if name in present else F.lit(None).cast("string").alias(name) for name in columns]
+    cells = [
+        name if name in present else F.lit(None).cast("string").alias(name) for name in columns
+    ]
     writer = rows.select(*cells, *partition_by).write.partitionBy(*partition_by)
     writer.options(**_DIALECT).csv(
         folder, nullValue=null_text, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
@@ -58,10 +60,9 @@ def read_text_table(
     multi_line: bool = False,
 ) -> DataFrame:
     """The ``required`` columns of a hand-kept or third-party file, as text, found by name."""
-    table = spark.read.csv(
-        path, sep=separator, header=True, escape='"', multiLine=multi_line, enforceSchema=False
-    )
-    table = clean_column_names(table)
+    # With the default null marker, a quoted empty cell would turn into null like an unquoted one.
+    reader = spark.read.options(header=True, escape='"', nullValue="\0", enforceSchema=False)
+    table = clean_column_names(reader.csv(path, sep=separator, multiLine=multi_line))
     absent = [name for name in required if name not in table.columns]
     if absent:
         raise DataQualityError(f"{path} has no column {', '.join(absent)}")

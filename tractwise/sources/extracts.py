@@ -25,6 +25,8 @@ LANDING_ORDER = ("landed_at", "extract_id")
 # Year and market in a file name such as applications_2023_12345.csv.
 FILE_NAME_PATTERN = r"_(\d{4})_(\d+)"
 RAGGED_LINE = "ragged_line"
+# A map of a record's cells under any other header names; null if its file has none.
+FURTHER_COLUMNS = "further_columns"
 
 
 def has_header(body: ColumnOrName = "body") -> Column:
@@ -114,23 +116,36 @@ def is_first_line() -> Column:
 
 
 def record_columns(markers: Sequence[str] = NULL_MARKERS) -> list[Column]:
-    """Over lines: the application columns, picked by name. Absent ones and markers are null."""
-    cells, places = F.col("cells"), F.col("known_places")
-    return [
-        null_if_marker(F.get(cells, places[index]), markers).alias(name)
+    """Over lines: the application columns, picked by name, and then ``FURTHER_COLUMNS``.
+
+    Absent columns and markers are null. Storing the map too is faster than dropping it: its lambda
+    keeps Spark from fusing all thirty columns into one method that is too long for the JIT.
+    """
+    known = [
+        null_if_marker(F.expr(f"get(cells, known_places[{index}])"), markers).alias(name)
         for index, name in enumerate(APPLICATION_COLUMNS)
     ]
+    further = F.map_from_arrays("further_names", _cells_at("further_places", markers))
+    return [*known, F.when(F.size("further_names") > 0, further).alias(FURTHER_COLUMNS)]
+
 
+def record_values() -> Column:
+    """Over lines: the application columns as one array."""
+    return _cells_at("known_places", NULL_MARKERS)
 
-def further_columns() -> Column:
-    """Over lines: the cells under any other header names, as a map; null if there are none."""
-    values = F.transform("further_places", lambda place: null_if_marker(F.get("cells", place)))
-    return F.when(F.size("further_names") > 0, F.map_from_arrays("further_names", values))
+
+def record_lines(landings: DataFrame) -> DataFrame:
+    """The ``landing_lines`` that are whole records."""
+    return landing_lines(landings).where(is_record())
 
 
 def read_records(landings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The whole records of the given landings, after the landing columns named in ``keep``."""
-    return landing_lines(landings).where(is_record()).select(*keep, *record_columns())
+    return record_lines(landings).select(*keep, *record_columns())
+
+
+def _cells_at(places: str, markers: Sequence[str]) -> Column:
+    return F.transform(places, lambda place: null_if_marker(F.get("cells", place), markers))
 
 
 def _plain_uri(uri: ColumnOrName) -> Column:

@@ -6,8 +6,9 @@ Spark plans the next step from their true size instead of an estimate.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +17,7 @@ from tractwise.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_folders_made: list[str] = []
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,7 +35,12 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession) -> str:
     """The path of a fresh folder for this run's own use."""
     folder = f"{shared_root(spark)}/tractwise-{uuid.uuid4().hex}"
-    _folders_made.append(folder)
+
+    def remove() -> None:
+        store, path = filesystem.resolve(spark, folder)
+        store.delete(path, True)
+
+    when_scope_ends(remove)
     return folder
 
 
@@ -53,15 +59,17 @@ def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame,
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the scratch folders that this process made during it.
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, remove the scratch folders and temporary warehouses made during it.
 
     Results that read from them must be used or stored inside the block.
     """
-    made_before = len(_folders_made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        while len(_folders_made) > made_before:
-            store, path = filesystem.resolve(spark, _folders_made.pop())
-            store.delete(path, True)
+
+
+def when_scope_ends(tidy_up: Callable[[], Any]) -> None:
+    """Have this thread's innermost ``scratch_scope``, if there is one, call this as it ends."""
+    if scope := _scope.get():
+        scope.callback(tidy_up)

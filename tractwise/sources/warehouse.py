@@ -8,7 +8,7 @@ release records beside the data let a session without a metastore find the table
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -33,8 +33,11 @@ class TableVersion:
 
     def can_become(self, other: TableVersion) -> bool:
         """Whether moving locations is enough to turn this version into ``other``."""
-        same_shape = (self.columns, self.partition_column) == (other.columns, other.partition_column)
-        return same_shape and self.partitions.keys() <= other.partitions.keys()
+        return (
+            self.columns == other.columns
+            and self.partition_column == other.partition_column
+            and self.partitions.keys() <= other.partitions.keys()
+        )
 
 
 class Warehouse:
@@ -48,12 +51,15 @@ class Warehouse:
         self.spark = spark
         self.root = filesystem.absolute(spark, root)
         self.database = database
+        self._views: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(self.root)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the scratch area, for a run whose tables need not outlive it."""
-        return cls(spark, scratch.new_folder(spark), f"tractwise_{uuid.uuid4().hex[:12]}")
+        warehouse = cls(spark, scratch.new_folder(spark), f"tractwise_{uuid.uuid4().hex[:12]}")
+        scratch.when_scope_ends(lambda: spark.sql(f"DROP DATABASE {warehouse.database} CASCADE"))
+        return warehouse
 
     def read(self, name: str) -> DataFrame:
         """A view, or the current version of a table."""
@@ -79,9 +85,10 @@ class Warehouse:
         """A fresh folder for files that will be published as part of the table."""
         return self.releases(name).new_folder()
 
-    def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a view."""
-        rows.createOrReplaceTempView(self._view(name))
+    def publish_view(self, name: str, define: Callable[..., DataFrame], *tables: str) -> DataFrame:
+        """Create or replace a view: ``define`` applied to the tables, also once they change."""
+        define(*map(self.read, tables)).createOrReplaceTempView(self._view(name))
+        self._views[name] = define, tables
         return self.spark.table(self._view(name))
 
     def link(self, name: str, location: str, columns: str) -> DataFrame:
@@ -102,7 +109,7 @@ class Warehouse:
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, even_if_empty: Iterable = ()
     ) -> DataFrame:
-        """Replace the partitions in ``rows`` or ``even_if_empty``, all at once, and keep the others.
+        """Replace the partitions in ``rows`` or ``even_if_empty``, all at once; keep the others.
 
         The values of ``column`` must be fit for folder names: letters, digits and hyphens.
         """
@@ -136,6 +143,7 @@ class Warehouse:
         if not self._current(name).location.startswith(f"{self.root}/{name}/"):
             raise ValueError(f"table {name} is partitioned or its files belong to someone else")
         rows.write.insertInto(self._table(name))
+        self._refresh_views_of(name)
         return self.read(name)
 
     @contextmanager
@@ -167,7 +175,15 @@ class Warehouse:
 
     def _publish(self, name: str, version: TableVersion) -> DataFrame:
         number = self.releases(name).publish(asdict(version))
-        return self.spark.table(self._register(name, number))
+        table = self._register(name, number)
+        self._refresh_views_of(name)
+        return self.spark.table(table)
+
+    def _refresh_views_of(self, table: str) -> None:
+        """A view that is made from a DataFrame would otherwise go on reading the old files."""
+        for view, (define, tables) in self._views.items():
+            if table in tables:
+                self.publish_view(view, define, *tables)
 
     def _register(self, name: str, number: int) -> str:
         """Bring the catalog entry up to a version, also after a stop halfway through doing so."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.plans.marts import denials
-from tractwise.plans.marts.staging import decided_purchases
+from tractwise.plans.marts.staging import STAGING_INPUTS, decided_purchases
 from tractwise.sources import extracts
 from tractwise.sources.warehouse import Warehouse
 from tractwise.streaming.job import BATCH_ID, StreamJob
@@ -74,14 +74,18 @@ class DenialStream(_FileStream):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         admitted = self.admit(batch, batch_id)
-        records = extracts.read_records(batch.join(admitted, "extract_id", "left_semi"), ["extract_id"])
+        landings = batch.join(admitted, "extract_id", "left_semi")
+        # Exploding one struct keeps every filter of staging from picking its cells anew.
+        picked_once = F.inline(F.array(F.struct("extract_id", *STAGING_INPUTS)))
+        records = extracts.read_records(landings, ["extract_id"]).select(picked_once)
         keys = ["extract_id", *denials.TRACT_KEYS]
         counts = denials.count_outcomes(decided_purchases(records, self.lookup), keys)
         history = self.store_batch(self._landing_counts, batch_id, counts)
 
         retired, touched = _retired(admitted)
         added = history.where(F.col(BATCH_ID) == batch_id)
-        removed = history.where(F.col(BATCH_ID).isin(touched)).join(retired, "extract_id", "left_semi")
+        earlier = history.where(F.col(BATCH_ID).isin(touched))
+        removed = earlier.join(retired, "extract_id", "left_semi")
         changes = added.unionByName(denials.negate_counts(removed))
         totals = self.fold(self._tract_counts, batch_id, changes, denials.merge_counts)
         self.warehouse.replace(self.table, denials.mart_from_counts(totals))

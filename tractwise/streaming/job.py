@@ -34,7 +34,8 @@ def replay(spark: SparkSession, path: str, table: str, batches: int = REPLAY_BAT
     archive = reader.parquet(path)
     if len(archive.inputFiles()) < max(batches, 2):
         path = new_folder(spark)
-        archive.write.option("maxRecordsPerFile", math.ceil(archive.count() / batches)).parquet(path)
+        rows_per_file = math.ceil(archive.count() / batches)
+        archive.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     files = len(reader.parquet(path).inputFiles())
     return read_arrivals(spark, path, table, math.ceil(files / batches))
 
@@ -90,7 +91,7 @@ class StreamJob(ABC):
     def fold(
         self, table: str, batch_id: int, new: DataFrame, merge: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Replace a table with ``merge`` of its rows and the new ones, unless this batch already did."""
+        """Replace a table with ``merge`` of its rows and the new ones, once per batch."""
         applied = self.warehouse.notes(table).get(BATCH_ID)
         if applied is not None:
             stored = self.warehouse.read(table)

@@ -36,7 +36,9 @@ class LandingMonitor(StreamJob):
             return latest(rows, ["window_start", "request_market"], ["landings"])
 
         # Spark saves its state only once a batch has been read in full, even a replayed one.
-        self.fold(self.table, batch_id, self.warehouse.replace(f"{self.table}_changes", batch), newest)
+        self.fold(
+            self.table, batch_id, self.warehouse.replace(f"{self.table}_changes", batch), newest
+        )
 
 
 class DownloadAlerts(StreamJob):
@@ -59,13 +61,15 @@ class DownloadAlerts(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         log = self.store_batch(self._log, batch_id, batch)
+        arrived = log.where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
+        # Earlier landings cannot settle a new wait, and have been tried on the old ones.
+        recent = log.where(F.col("landed_at") >= arrived.agg(F.min("landed_at")).scalar())
         is_open = F.col("landed_at") + self.limit >= log.agg(F.max("landed_at")).scalar()
 
         def still_failed(failures: DataFrame) -> DataFrame:
-            return self._not_retried(failures, log).withColumn("is_open", is_open)
+            return self._not_retried(failures, recent).withColumn("is_open", is_open)
 
-        failures = log.where((F.col(BATCH_ID) == batch_id) & F.col("fault").isNotNull())
-        self.fold(self.table, batch_id, failures.drop(BATCH_ID), still_failed)
+        self.fold(self.table, batch_id, arrived.where(F.col("fault").isNotNull()), still_failed)
 
     def result(self) -> DataFrame:
         return super().result().where(~F.col("is_open")).drop("is_open")
@@ -88,9 +92,10 @@ class DownloadAlerts(StreamJob):
             .groupBy(F.col("file_name").alias("retried_file"), slot.alias("retry_slot"))
             .agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
         )
+        same_slot, slot_before = F.col("retry_slot"), F.col("retry_slot") - self.limit
         for_waits_from = [
-            F.struct(F.col("retry_slot").alias("wait_slot"), F.col("last").alias("retried_at")),
-            F.struct((F.col("retry_slot") - self.limit).alias("wait_slot"), F.col("first").alias("retried_at")),
+            F.struct(same_slot.alias("wait_slot"), F.col("last").alias("retried_at")),
+            F.struct(slot_before.alias("wait_slot"), F.col("first").alias("retried_at")),
         ]
         retries = extremes.select("retried_file", F.inline(F.array(*for_waits_from)))
         settles = [

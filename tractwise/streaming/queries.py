@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.plans.dataset import Dataset
+from tractwise.sources.extracts import FURTHER_COLUMNS
 from tractwise.sources.warehouse import Warehouse
 from tractwise.streaming.applications import ApplicationStream, DenialStream
 from tractwise.streaming.job import StreamJob, replay
@@ -12,7 +13,8 @@ from tractwise.streaming.survey import SurveyStream
 
 def stream_ingest_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw application table, kept current batch by batch as files land."""
-    return _backfill(ApplicationStream(Warehouse.temporary(spark)), Dataset(spark, data_dir))
+    table = _backfill(ApplicationStream(Warehouse.temporary(spark)), Dataset(spark, data_dir))
+    return table.drop(FURTHER_COLUMNS)
 
 
 def stream_tract_denials(spark: SparkSession, data_dir: str) -> DataFrame:
