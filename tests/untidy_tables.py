@@ -22,6 +22,7 @@ MARKETS = [
 ]
 COUNTIES = ["03001", "03003", "14001", "14003"]
 TRACTS = [f"{county}{number:06d}" for county in COUNTIES for number in range(15)]
+UNSERVED_TRACT = building.tract("03001999999")
 OTHER_RACES = ["white", "Asian", "Black or African American", "Race Not Available", None]
 OTHER_ETHNICITIES = [None, "Hispanic or Latino", "Joint", "Ethnicity Not Available"]
 # Tract centres lie around these: an ordinary place, the 180th meridian and the north pole.
@@ -68,7 +69,7 @@ def untidy_tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "applications": applications + loaded_twice + [dict.fromkeys(APPLICATION_COLUMNS)] * 13,
         "application_extracts": [_landing(rng, number) for number in range(90)],
-        "tract_survey": [_tract(rng, name) for name in TRACTS[:-3]],
+        "tract_survey": [*(_tract(rng, name) for name in TRACTS[:-3]), UNSERVED_TRACT],
         "survey_responses": [_response(rng, number) for number in range(60)],
         "tract_gazetteer": [_centre(rng, name) for name in TRACTS[:5] + TRACTS[7:]],
         "market_lookup": MARKETS,

@@ -147,7 +147,7 @@ def row_count_report(file_counts: DataFrame) -> DataFrame:
 def _report_counts(warehouse: Warehouse, delivery: Delivery, year: int) -> None:
     reader = warehouse.spark.read.schema(_COLUMNS_BY_KIND["file"])
     files = reader.parquet(_folder(delivery, year, "file")).withColumn("records", F.lit(0))
-    name, folder = f"{RAW_APPLICATIONS}_{year}_incoming", _folder(delivery, year, "record")
+    name, folder = f"{RAW_APPLICATIONS}_incoming", _folder(delivery, year, "record")
     observation = Observation()
     with warehouse.external_table(name, folder, _COLUMNS_BY_KIND["record"]) as records:
         counts = (

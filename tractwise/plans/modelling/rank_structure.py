@@ -17,6 +17,8 @@ SEGMENTS = 6
 # One start of k-means can end in a poor optimum, so the best of several is kept.
 STARTS = 3
 _MAX_STARTS = 20
+# Once no centre moves farther than this, about one tract in a hundred at most would still switch.
+_SETTLED = 5e-3
 
 
 def tract_segments(scores: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
@@ -68,8 +70,8 @@ def _best_of_several(profiles: DataFrame, segments: int, seed: int) -> KMeansMod
 
     def fit(start: int) -> KMeansModel:
         # Among very few points the seeding can find too few centres, so retries seed for longer.
-        means = KMeans(k=segments, weightCol="count", maxIter=100, tol=2e-3, seed=seed + start)
-        return means.setInitSteps(max(start, 2)).fit(profiles)
+        means = KMeans(k=segments, weightCol="count", maxIter=100, tol=_SETTLED)
+        return means.setSeed(seed + start).setInitSteps(max(start, 2)).fit(profiles)
 
     fits = []
     for first in range(0, _MAX_STARTS, STARTS):

@@ -54,6 +54,14 @@ def application_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.application_slice(data.table("applications"), markets)
 
 
+def parquet_string_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records in the all-text Parquet files of a delivery, before a table points at them."""
+    lines = applications.lines_to_load(_landings(spark, data_dir))
+    delivery = applications.write_delivery(Warehouse.temporary(spark), lines)
+    files = spark.read.schema(f"{INPUT_SCHEMAS['applications']}, request_year int, kind string")
+    return files.parquet(delivery.folder).where(F.col("kind") == "record").drop("kind")
+
+
 def parquet_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per year and market, counted through a table that is registered only meanwhile."""
     path, columns = Dataset(spark, data_dir).path("applications"), INPUT_SCHEMAS["applications"]

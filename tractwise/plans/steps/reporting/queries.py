@@ -25,6 +25,11 @@ def metro_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_metro(data.scores, default).select(*data.scores.columns)
 
 
+def centroid_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and coordinates that are read from each stored gazetteer row."""
+    return Dataset(spark, data_dir).centroids
+
+
 def centroid_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score with whatever coordinates its tract has."""
     data = Dataset(spark, data_dir)

@@ -17,6 +17,8 @@ from tractwise.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 REPLAY_BATCHES = 3
+# Every row is a whole download, so files are kept short to let many tasks share a batch.
+_REPLAY_FILE_ROWS = 500
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -34,7 +36,7 @@ def replay(spark: SparkSession, path: str, table: str, batches: int = REPLAY_BAT
     archive = reader.parquet(path)
     if len(archive.inputFiles()) < max(batches, 2):
         path = new_folder(spark)
-        rows_per_file = math.ceil(archive.count() / batches)
+        rows_per_file = min(math.ceil(archive.count() / batches), _REPLAY_FILE_ROWS)
         archive.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     files = len(reader.parquet(path).inputFiles())
     return read_arrivals(spark, path, table, math.ceil(files / batches))
