@@ -1,6 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -32,12 +33,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_blocks(spark):
+def configure(spark):
+    """Changes a setting of the session until the test ends."""
+    with ExitStack() as undo:
+
+        def change(name: str, value: str) -> None:
+            undo.callback(spark.conf.unset, name)
+            spark.conf.set(name, value)
+
+        yield change
+
+
+@pytest.fixture
+def many_blocks(configure):
     """Keeps even tiny shuffles in several partitions, as they would be at scale."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture

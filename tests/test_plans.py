@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ranking import cumulative
 from tractwise.plans.dashboard import reports
 from tractwise.plans.ingest.applications import lines_to_load, sort_lines
@@ -16,12 +17,10 @@ DOES_NOT_SCALE = ("SinglePartition", "CartesianProduct", "NestedLoopJoin", "Eval
 
 
 @pytest.fixture
-def plan(spark, capsys):
+def plan(configure, capsys):
     """Gives a DataFrame's physical plan as it would be if no table looked small."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.maxMetadataStringLength": "1000",
-    }
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.maxMetadataStringLength", "1000")
 
     def explain(rows, allowed: str = "") -> str:
         capsys.readouterr()
@@ -30,11 +29,7 @@ def plan(spark, capsys):
         assert not [step for step in DOES_NOT_SCALE if step in text and step != allowed]
         return text
 
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield explain
-    for name in settings:
-        spark.conf.unset(name)
+    return explain
 
 
 def test_staging_broadcasts_the_markets_and_shuffles_nothing(plan, untidy):
@@ -67,6 +62,19 @@ def test_ranks_over_all_rows_bring_only_one_row_per_block_together(plan, spark):
     assert "HashAggregate(keys=[_group_block" in gathered.splitlines()[1]
 
 
+def test_rows_join_their_summary_by_broadcast_or_with_the_hot_key_split(plan, configure, spark):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0)
+    rows = spark.range(100_000, numPartitions=8).withColumn("key", key)
+    sizes = rows.groupBy("key").count()
+
+    assert SHUFFLE not in plan(rows.join(stored_lookup(sizes), "key"))
+    shuffled = rows.join(stored_lookup(sizes, max_rows=100), "key")
+    assert shuffled.toArrow().num_rows == 100_000
+    assert "skew=true" in plan(shuffled)
+
+
 def test_shortlists_are_cut_before_they_are_shuffled(plan, untidy):
     assert "50, Partial" in plan(reports.top_tracts(untidy.scores, untidy.metros))
 

@@ -24,6 +24,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has a bigint ``node`` id, and ``edges`` the ids ``a`` and ``b``, in either direction.
     """
+    # Stars join the same nodes as the edges they stand for, so a dense graph is never stored.
+    edges = _local_leaders(edges, seed=0).toDF("a", "b")
     merges = []
     while True:
         edges, found = materialize_measuring(_each_once(edges), edges=F.count("*"))
@@ -49,13 +51,12 @@ def _each_once(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash that some task finds connected to it."""
-    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    offers = _local_leaders(hashed.orderBy("a", "b"))
+    offers = _local_leaders(edges.orderBy("a", "b"), seed)
     best = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
     return materialize(offers.groupBy("node").agg(best.alias("leader")))
 
 
-def _local_leaders(edges: DataFrame) -> DataFrame:
+def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each run of edges on its own: every ``node``, and the ``leader`` of its component."""
 
     # Nested, so that it travels with the task and executors need not have this package.
@@ -73,7 +74,8 @@ def _local_leaders(edges: DataFrame) -> DataFrame:
                 ends = parent[ends]
             yield pa.record_batch({"node": nodes, "leader": nodes[parent]})
 
-    return edges.mapInArrow(solve, "node bigint, leader bigint")
+    hashed = edges.select("a", "b", F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
+    return hashed.mapInArrow(solve, "node bigint, leader bigint")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.errors import ConvergenceError
+from tractwise.operators.joins import stored_lookup
 from tractwise.sources.scratch import materialize, materialize_measuring
 
 MAX_STEPS = 500
@@ -22,26 +23,27 @@ def fit_crossed_effects(
 
     ``cells`` has one entry per ``row`` and ``column``, with its number of observations ``n`` and
     their summed response ``y``; it is read twice. Every effect is within ``tolerance`` of the
-    optimum: the equations are diagonally dominant by ``penalty``, so no error exceeds the
-    largest residual divided by it.
+    optimum: each equation's diagonal exceeds its other terms by a known ``margin``, and no error
+    exceeds the largest ratio of a residual to its margin.
     """
     columns = cells.groupBy("column").agg(
         (F.sum("n") + penalty).alias("column_weight"), F.sum("y").alias("column_y")
     )
     share = F.col("n") / F.col("column_weight")
-    cells = materialize(cells.join(columns, "column").withColumn("share", share))
+    cells = materialize(cells.join(stored_lookup(columns), "column").withColumn("share", share))
     start = cells.groupBy("row").agg(
         (F.sum("n") + penalty).alias("weight"),
         (F.sum(F.col("n") * (1 - F.col("share"))) + penalty).alias("diagonal"),
+        ((F.sum("share") + 1) * penalty).alias("margin"),
         F.sum(F.col("y") - F.col("share") * F.col("column_y")).alias("residual"),
     )
-    row_effects = _solve(cells, materialize(start), tolerance * penalty)
+    row_effects = _solve(cells, materialize(start), tolerance)
     unexplained = (F.col("y") - F.col("n") * F.col("effect")) / F.col("column_weight")
     by_column = cells.join(row_effects, "row").groupBy("column")
     return row_effects, by_column.agg(F.sum(unexplained).alias("effect"))
 
 
-def _solve(cells: DataFrame, start: DataFrame, largest_residual: float) -> DataFrame:
+def _solve(cells: DataFrame, start: DataFrame, tolerance: float) -> DataFrame:
     residual, image = F.col("residual"), F.col("image")
     scaled = residual / F.col("diagonal")
     state = start.withColumns(dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0)))
@@ -51,9 +53,9 @@ def _solve(cells: DataFrame, start: DataFrame, largest_residual: float) -> DataF
             _with_image(cells, state, scaled),
             norm=F.sum(residual * scaled),
             curvature=F.sum(image * scaled),
-            worst=F.max(F.abs(residual)),
+            worst=F.max(F.abs(residual) / F.col("margin")),
         )
-        if (found["worst"] or 0) <= largest_residual:
+        if (found["worst"] or 0) <= tolerance:
             return state.select("row", "effect")
         keep = found["norm"] / last_norm
         step = found["norm"] / (found["curvature"] - keep * found["norm"] / last_step)
@@ -76,7 +78,7 @@ def _with_image(cells: DataFrame, state: DataFrame, vector: Column) -> DataFrame
     values = state.select("row", vector.alias("value"))
     by_column = cells.join(values, "row").groupBy("column")
     column_sums = by_column.agg(F.sum(F.col("n") * F.col("value")).alias("value"))
-    by_row = cells.join(column_sums, "column").groupBy("row")
+    by_row = cells.join(stored_lookup(column_sums), "column").groupBy("row")
     absorbed = by_row.agg(F.sum(F.col("share") * F.col("value")).alias("absorbed"))
     image = F.col("weight") * vector - F.col("absorbed")
     return state.join(absorbed, "row").withColumn("image", image).drop("absorbed")

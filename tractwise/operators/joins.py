@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.operators.reshaping import spread
+from tractwise.sources.scratch import materialize_measuring
 
 BROADCAST_ROWS = 100_000
 TILE_ROWS = 256
@@ -19,6 +20,17 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(table) if table.offset(max_rows).isEmpty() else table
 
 
+def stored_lookup(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store a narrow aggregate that is about to be joined back to the rows it came from.
+
+    With at most ``max_rows`` rows it is marked for broadcast, so that those rows are not shuffled.
+    A larger one still gains: adaptive execution splits a hot key only if neither side of the join
+    comes straight out of an aggregation.
+    """
+    stored, found = materialize_measuring(summary, rows=F.count("*"))
+    return F.broadcast(stored) if found["rows"] <= max_rows else stored
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -49,7 +61,7 @@ def tiled_join(
     rows and very many matches. Here such a key's right rows are dealt into tiles of about
     ``tile_rows`` and its left rows are sent to every tile. ``right`` is read twice.
     """
-    crowded = (
+    crowded = stored_lookup(
         right.groupBy(*keys)
         .agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
         .where(F.col("_tiles") > 1)

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions import constant
-from tractwise.operators.joins import join_null_safe
+from tractwise.operators.joins import BROADCAST_ROWS, join_null_safe
 from tractwise.operators.ordering import running_totals, with_magnitude_blocks
-from tractwise.sources.scratch import materialize
+from tractwise.sources.scratch import materialize_measuring
 
 _CUTS = 511
 _SKETCH_ACCURACY = 2000
@@ -32,18 +32,22 @@ def count_below(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
     values = F.posexplode(F.array(*[F.col(name).cast("double") for name in columns]))
     group = [*keys, "_column"]
     counts = rows.select(*keys, values.alias("_column", "_value")).groupBy(*group, "_value").count()
-    places = materialize(
+    sizes = {name: F.count_if(F.col("_column") == index) for index, name in enumerate(columns)}
+    places, distinct_values = materialize_measuring(
         cumulative(counts, group, "_value", "count").select(
             *group,
             "_value",
             (F.col("count_through") - F.col("count")).alias("below"),
             F.col("count_total").alias("group_rows"),
-        )
+        ),
+        **sizes,
     )
     for index, name in enumerate(columns):
         lookup = places.where(F.col("_column") == index).select(
             *keys, "_value", F.col("below").alias(f"{name}_below"), "group_rows"
         )
+        if distinct_values[name] <= BROADCAST_ROWS:
+            lookup = F.broadcast(lookup)
         rows = rows.drop("group_rows").withColumn("_value", F.col(name).cast("double"))
         rows = join_null_safe(rows, lookup, [*keys, "_value"], "left")
     return rows.drop("_value")

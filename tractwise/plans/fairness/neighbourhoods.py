@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions import lending
 from tractwise.functions.numbers import exact, ratio, sums, total, whole_quotient
+from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ranking import cumulative, quantiles
 from tractwise.plans.marts.denials import TRACT_KEYS
 from tractwise.plans.marts.metros import by_metro
@@ -89,7 +90,7 @@ def tract_income_bands(denials: DataFrame, demographics: DataFrame, metros: Data
     residents = tracts.groupBy("short_name", income).agg(
         F.sum(exact("total_population")).alias("people")
     )
-    metro_incomes = (
+    metro_incomes = stored_lookup(
         cumulative(residents, ["short_name"], income, "people")
         .where(F.col("people_through") * 2 >= F.col("people_total"))
         .groupBy("short_name")
@@ -202,7 +203,7 @@ def metro_segregation(
         return ratio(F.sum(members * figure), F.sum(members))
 
     return (
-        tracts.join(totals, group)
+        tracts.join(stored_lookup(totals), group)
         .groupBy(*group)
         .agg(
             F.count("*").alias("tract_count"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions import lending
 from tractwise.functions.numbers import ratio, sums, total, whole_quotient
+from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ranking import cumulative
 from tractwise.operators.similarity import nearest_sets
 from tractwise.plans.marts.denials import TRACT_KEYS
@@ -54,7 +55,7 @@ def lender_peer_comparison(purchases: DataFrame, demographics: DataFrame) -> Dat
     )
     peer_applications = F.col("range_applications") - F.col("applications")
     peer_minority = F.col("range_in_minority_tracts") - F.col("in_minority_tracts")
-    return lenders.join(_size_ranges(lenders), ["msa_md", "applications"]).select(
+    return lenders.join(stored_lookup(_size_ranges(lenders)), ["msa_md", "applications"]).select(
         "msa_md",
         "lei",
         "applications",

@@ -8,7 +8,7 @@ too, so that every list can be filled. No lender is ever scored against every tr
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractwise.operators.joins import join_null_safe
+from tractwise.operators.joins import join_null_safe, stored_lookup
 from tractwise.operators.ordering import running_totals, top_k, with_range_blocks
 from tractwise.plans.lenders.competition import closest_competitors, lender_presence
 from tractwise.plans.marts.denials import TRACT_KEYS
@@ -62,7 +62,7 @@ def expansion_recommendations(
 def _market_shares(presence: DataFrame) -> DataFrame:
     """Each lender's ``tracts`` in each market, and their share of all lenders' tracts there."""
     reach = presence.groupBy("lei", "msa_md").agg(F.count("*").alias("tracts"))
-    markets = presence.groupBy("msa_md").count()
+    markets = stored_lookup(presence.groupBy("msa_md").count())
     share = (F.col("tracts") / F.col("count")).alias("market_share")
     return reach.join(markets, "msa_md").select(*reach.columns, share)
 

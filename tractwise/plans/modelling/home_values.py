@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.lending import outcome_counts
 from tractwise.functions.numbers import ratio, sums
+from tractwise.operators.joins import broadcast_if_small, stored_lookup
 from tractwise.plans.marts.denials import MIN_APPLICATIONS, TRACT_KEYS
 from tractwise.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ def tract_undervaluation(purchases: DataFrame, minimum: int = MIN_APPLICATIONS)
     return (
         moments.where(F.col("census_tract").isNotNull())
         .drop("slope")
-        .join(lines, market_year)
+        .join(broadcast_if_small(lines), market_year)
         .groupBy(*TRACT_KEYS)
         .agg(
             *sums("applications", "collateral_denials"),
@@ -67,7 +68,7 @@ def home_value_imputation(demographics: DataFrame, gazetteer: DataFrame) -> Data
             "y": F.when(home_value > 0, F.log(home_value)),
         }
     )
-    models = _fit_planes(tracts.dropna(subset=["a", "y"]), "state_abbr")
+    models = stored_lookup(_fit_planes(tracts.dropna(subset=["a", "y"]), "state_abbr"))
     fitted = F.col("intercept") + F.col("a_slope") * F.col("a") + F.col("b_slope") * F.col("b")
     source = F.when(home_value > 0, "survey").when(fitted.isNotNull(), "model").otherwise("none")
     return tracts.join(models, "state_abbr", "left").select(

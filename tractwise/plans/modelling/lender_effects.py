@@ -10,7 +10,7 @@ from tractwise.sources.scratch import materialize_measuring
 
 # Each effect is held back as if it had this many more applications with an average outcome.
 PENALTY = 10.0
-TOLERANCE = 1e-4
+TOLERANCE = 5e-5
 
 
 def lender_tract_effects(

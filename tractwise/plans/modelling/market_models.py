@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions import lending
 from tractwise.functions.statistics import log_gamma
+from tractwise.operators.joins import stored_lookup
 from tractwise.operators.logistic import fit_logistic
 from tractwise.operators.reshaping import spread
 from tractwise.plans.marts.denials import TRACT_KEYS
@@ -58,7 +59,7 @@ def shrunken_denial_rates(purchases: DataFrame) -> DataFrame:
     )
     strength, rate = F.col("prior_strength"), F.col("market_rate")
     shrunken = (F.col("denials") + strength * rate) / (F.col("applications") + strength)
-    return tracts.join(_market_priors(tracts), "msa_md").select(
+    return tracts.join(stored_lookup(_market_priors(tracts)), "msa_md").select(
         *tracts.columns, rate, strength, shrunken.alias("shrunken_rate")
     )
 

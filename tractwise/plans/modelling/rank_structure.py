@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.errors import ConvergenceError
+from tractwise.operators.joins import stored_lookup
 from tractwise.plans.marts.denials import TRACT_KEYS
 from tractwise.plans.marts.scoring import RANK_COLUMNS
 from tractwise.session import run_together
@@ -39,7 +40,7 @@ def tract_segments(scores: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
     centres = labelled.groupBy("segment").agg(F.array(*map(F.avg, RANK_COLUMNS)).alias("centre"))
     squares = [F.pow(F.col(name) - F.col("centre")[i], 2) for i, name in enumerate(RANK_COLUMNS)]
     distance = F.sqrt(sum(squares)).alias("centre_distance")
-    return labelled.join(centres, "segment").select(*labelled.columns, distance)
+    return labelled.join(stored_lookup(centres), "segment").select(*labelled.columns, distance)
 
 
 def score_principal_components(scores: DataFrame) -> DataFrame:

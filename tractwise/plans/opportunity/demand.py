@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tractwise.functions import lending
 from tractwise.functions.numbers import exact, ratio, total
 from tractwise.functions.text import county_of
+from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ordering import running_totals, with_range_blocks
 from tractwise.plans.marts.denials import TRACT_KEYS
 from tractwise.plans.marts.metros import by_metro
@@ -63,7 +64,7 @@ def thinly_served_tracts(purchases: DataFrame, demographics: DataFrame) -> DataF
     loans, county_loans = F.col("originations"), F.col("county_loans")
     people, county_people = exact("total_population"), F.col("county_population")
     return (
-        tracts.join(counties, "county_code")
+        tracts.join(stored_lookup(counties), "county_code")
         .where(loans * 2 * county_people < county_loans * people)
         .select(
             *tracts.columns,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tractwise.functions import constant
 from tractwise.functions.numbers import whole_quotient
 from tractwise.functions.statistics import poisson_draw, uniform_draw
+from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ordering import BLOCK, running_totals, top_k
 from tractwise.operators.ranking import count_below
 from tractwise.operators.reshaping import spread
@@ -57,7 +58,7 @@ def score_weight_sensitivity(
             F.count_if(place <= top).cast("int").alias("times_in_top"),
         )
     )
-    return tracts.join(places, profile).drop(*ranks)
+    return tracts.join(stored_lookup(places), profile).drop(*ranks)
 
 
 def score_bootstrap_intervals(

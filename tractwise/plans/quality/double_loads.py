@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import total
 from tractwise.functions.text import fingerprint
-from tractwise.operators.joins import join_null_safe
+from tractwise.operators.joins import broadcast_if_small, join_null_safe
 from tractwise.operators.reshaping import repeat_rows
 from tractwise.schemas import APPLICATION_COLUMNS, SLICE_KEYS
 from tractwise.sources.scratch import materialize
@@ -40,7 +40,7 @@ def halve_slices(raw: DataFrame, slices: DataFrame) -> DataFrame:
 
     Only those slices are shuffled; all other rows pass straight through.
     """
-    raw, slices = raw.select(*APPLICATION_COLUMNS), slices.select(*SLICE_KEYS)
+    raw, slices = raw.select(*APPLICATION_COLUMNS), broadcast_if_small(slices.select(*SLICE_KEYS))
     halved = (
         join_null_safe(raw, slices, SLICE_KEYS, "left_semi")
         .groupBy(*APPLICATION_COLUMNS)

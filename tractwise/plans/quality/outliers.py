@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import sums, total
-from tractwise.operators.joins import join_null_safe
+from tractwise.operators.joins import join_null_safe, stored_lookup
 from tractwise.operators.ranking import cumulative, quantiles
 from tractwise.operators.reshaping import value_counts
 from tractwise.sources.scratch import materialize
@@ -71,7 +71,7 @@ def review_outliers(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
 
 def _median(counts: DataFrame, value: str, name: str) -> DataFrame:
     ranked = cumulative(counts, _GROUP, value, "count")
-    return ranked.groupBy(*_GROUP).agg(*quantiles(value, "count", {name: 0.5}))
+    return stored_lookup(ranked.groupBy(*_GROUP).agg(*quantiles(value, "count", {name: 0.5})))
 
 
 def _is_far(distance: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.geo import is_located
 from tractwise.functions.lending import OUTCOME_COUNTS, is_minority_tract, outcome_counts
 from tractwise.functions.numbers import ratio, total, whole_quotient
+from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ordering import top_k
 from tractwise.operators.proximity import nearest_within, pairs_within
 from tractwise.plans.marts.denials import RATE_COLUMNS, TRACT_KEYS, denial_rates
@@ -45,7 +46,7 @@ def neighbourhood_denial_rates(
         .agg(*[F.sum(f"other_{name}").alias(name) for name in ("tract_count", *OUTCOME_COUNTS)])
         .withColumns(denial_rates("applications", "denials"))
     )
-    return tracts.join(pooled, POINT).select(
+    return tracts.join(stored_lookup(pooled), POINT).select(
         "census_tract", "tract_count", "applications", "denials", *RATE_COLUMNS
     )
 
@@ -87,10 +88,12 @@ def denial_spatial_autocorrelation(
 ) -> DataFrame:
     """Moran's I of the denial rate in each market: above 0 where like rates lie together."""
     tracts = materialize(locate(denials, centroids).select("msa_md", *POINT, "denial_rate"))
-    markets = tracts.groupBy("msa_md").agg(
-        F.count("*").alias("tract_count"),
-        F.avg("denial_rate").alias("mean_denial_rate"),
-        (F.min("denial_rate") < F.max("denial_rate")).alias("rates_vary"),
+    markets = stored_lookup(
+        tracts.groupBy("msa_md").agg(
+            F.count("*").alias("tract_count"),
+            F.avg("denial_rate").alias("mean_denial_rate"),
+            (F.min("denial_rate") < F.max("denial_rate")).alias("rates_vary"),
+        )
     )
     deviation = F.col("denial_rate") - F.col("mean_denial_rate")
     points = materialize(

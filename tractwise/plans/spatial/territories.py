@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractwise.operators.components import connected_components
+from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ordering import top_k
 from tractwise.operators.proximity import pairs_within
 from tractwise.plans.marts.metros import by_metro
@@ -37,7 +38,9 @@ def opportunity_clusters(
         F.count("*").alias("cluster_size"),
         F.sum("applications").alias("cluster_applications"),
     )
-    return members.select("census_tract", "component").join(clusters, "component").drop("component")
+    return members.join(stored_lookup(clusters), "component").select(
+        "census_tract", "cluster_id", "cluster_size", "cluster_applications"
+    )
 
 
 def branch_site_selection(
