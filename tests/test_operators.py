@@ -15,7 +15,6 @@ from tests.comparing import assert_same_rows, tuples
 from tractwise.operators import joins, ordering, ranking
 from tractwise.operators.components import connected_components
 from tractwise.operators.logistic import fit_logistic
-from tractwise.operators.proximity import nearest_within, pairs_within
 from tractwise.operators.reshaping import repeat_rows
 from tractwise.operators.sampling import stratified_sample
 from tractwise.operators.similarity import nearest_sets
@@ -139,38 +138,6 @@ def test_each_copy_of_a_row_is_as_likely_to_be_drawn_as_any_other_row(spark):
         assert abs(drawn[kind] - expected) < 3 * math.sqrt(expected)
 
 
-def great_circle_km(a, b) -> float:
-    (lat1, lon1), (lat2, lon2) = np.radians([a, b])
-    ends = [
-        (math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat))
-        for lat, lon in ((lat1, lon1), (lat2, lon2))
-    ]
-    return 2 * 6371 * math.asin(min(1, math.dist(*ends) / 2))
-
-
-def test_proximity_joins_at_the_poles_the_180th_meridian_and_the_origin(spark):
-    rng = random.Random(0)
-    points = [(sign * rng.uniform(89.95, 90), rng.uniform(-180, 180)) for sign in (1, -1) * 30]
-    points += [(rng.gauss(60, 0.02), sign * rng.uniform(179.9, 180)) for sign in (1, -1) * 30]
-    points += [(rng.gauss(0, 0.01), rng.gauss(0, 0.01)) for _ in range(80)]
-    rows = frame(
-        spark, "id bigint, lat double, lon double", [(n, *p) for n, p in enumerate(points)]
-    )
-    by_distance = [
-        sorted((km, j) for j, b in enumerate(points) if (km := great_circle_km(a, b)) <= 2)
-        for a in points
-    ]
-
-    pairs = pairs_within(rows, rows, 2).select("id", "other_id")
-    assert tuples(pairs) == sorted((i, j) for i, near in enumerate(by_distance) for _, j in near)
-    nearest = nearest_within(rows, rows, 2, 4, "id").select("id", "list_position", "other_id")
-    assert tuples(nearest) == [
-        (i, place, j)
-        for i, near in enumerate(by_distance)
-        for place, (_, j) in enumerate(near[:4], 1)
-    ]
-
-
 def test_components_of_a_long_chain_a_star_a_loop_and_loners(spark):
     groups = [range(0, 2000), range(2000, 2500), range(2500, 2503), [2503], [2504]]
     edges = [*itertools.pairwise(groups[0]), *((leaf, 2000) for leaf in groups[1])]

@@ -3,14 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tractwise.functions.geo import is_located
 from tractwise.operators.joins import stored_lookup
+from tractwise.operators.proximity import sums_within
 from tractwise.operators.ranking import cumulative
 from tractwise.plans.dashboard import reports
 from tractwise.plans.ingest.applications import lines_to_load, sort_lines
 from tractwise.plans.maintenance.exports import application_slice
 from tractwise.plans.marts.denials import tract_denials
 from tractwise.plans.marts.staging import stage_applications
-from tractwise.plans.spatial.neighbours import neighbourhood_denial_rates
 
 SHUFFLE = "Exchange hashpartitioning"
 DOES_NOT_SCALE = ("SinglePartition", "CartesianProduct", "NestedLoopJoin", "EvalPython")
@@ -80,4 +81,5 @@ def test_shortlists_are_cut_before_they_are_shuffled(plan, untidy):
 
 
 def test_neighbours_are_found_by_an_equi_join(plan, untidy):
-    assert "_cube" in plan(neighbourhood_denial_rates(untidy.purchases, untidy.centroids))
+    points = untidy.centroids.where(is_located()).withColumn("tracts", F.lit(1))
+    assert "SortMergeJoin [_cube" in plan(sums_within(points, points, 2, ["tracts"]))

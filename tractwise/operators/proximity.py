@@ -1,55 +1,76 @@
-"""A join of the points that lie within a distance of each other."""
+"""Exact joins of the points that lie near each other, however densely they lie.
+
+Space is cut into cubes as wide as the search diameter, so everything near a point lies in the
+eight cubes around it. Unlike a grid of degrees, this has no seam and no poles.
+
+A cube with many points is not joined point by point. Its bounding box often shows that all of
+them are in range, or that none matters; where it does not, the cube is cut into smaller ones.
+"""
 
 import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractwise.functions.geo import cartesian_km, distance_km
-from tractwise.operators.joins import tiled_join
+from tractwise.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
+from tractwise.functions.numbers import sums
+from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ordering import top_k
+from tractwise.operators.reshaping import spread
 from tractwise.sources.scratch import materialize
 
+# A cube with more points than this is crowded.
+CROWD = 512
+
 _AXES = ("_x", "_y", "_z")
-# Keeps rounding from hiding a pair that lies exactly at the limit.
+_PARTS_PER_AXIS = 4
+# Keeps rounding from misjudging a pair that lies exactly at the limit.
 _SLACK_KM = 1e-6
 # The part of the radius that a nearest-neighbour search tries first.
 _SHORT_SEARCH = 0.25
 
 
 def pairs_within(
-    left: DataFrame, right: DataFrame, radius_km: float, keys: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    radius_km: float,
+    merge: Mapping[str, Callable[[str], Column]],
+    keys: Sequence[str] = (),
+    crowd: int = CROWD,
 ) -> DataFrame:
-    """Each left row with every right row that agrees on ``keys`` and is at most this far away.
-
-    Both need valid ``lat`` and ``lon``. The right columns get the prefix ``other_``, and
-    ``distance_km`` is added. Merge rows that share a point beforehand, or they pair up too.
+    """Each left row with the right rows that agree on ``keys`` and are at most this far away.
 
-    Space is cut into cubes as wide as the search diameter, so everything near a point lies in
-    the eight cubes around it. Unlike a grid of degrees, this has no seam and no poles.
+    Both need valid ``lat`` and ``lon``. The right columns named in ``merge`` are added with the
+    prefix ``other_``. A crowd of right rows that are all in range, of the left row and of each
+    other, comes as one row, combined by the aggregate functions in ``merge``.
     """
-    reach = radius_km + _SLACK_KM
+    merged = {f"other_{name}": combine(f"other_{name}") for name, combine in merge.items()}
+    chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / EARTH_RADIUS_KM / 2)
+    is_in_range = F.greatest("_farthest", "_diagonal") <= chord - _SLACK_KM
 
-    def cube(shifts: Sequence[int], start: float) -> Column:
-        steps = [F.floor((F.col(axis) - start) / (2 * reach)) for axis in _AXES]
-        return F.xxhash64(*[step + shift for step, shift in zip(steps, shifts)])
+    search, found = _Search(left, right, radius_km, keys, crowd), []
+    while search.has_crowds():
+        met = search.meet_crowds(merged)
+        found.append(met.where(is_in_range))
+        search.look_inside(met.where(~is_in_range))
+    found.append(search.pairs())
+    return reduce(DataFrame.union, [rows.select(*left.columns, *merged) for rows in found])
 
-    position = dict(zip(_AXES, cartesian_km()))
-    around = F.array(*[cube(shifts, reach) for shifts in itertools.product((0, 1), repeat=3)])
-    probes = left.withColumns(position).withColumn("_cube", F.explode(around))
-    targets = right.withColumns(position)
-    renamed = {name: f"other_{name}" for name in targets.columns if name not in keys}
-    targets = targets.withColumn("_cube", cube((0, 0, 0), 0)).withColumnsRenamed(renamed)
 
-    gaps = [F.col(axis) - F.col(renamed[axis]) for axis in _AXES]
-    return (
-        tiled_join(probes, targets, [*keys, "_cube"])
-        .where(sum(gap * gap for gap in gaps) <= reach**2)
-        .withColumn("distance_km", distance_km("lat", "lon", "other_lat", "other_lon"))
-        .where(F.col("distance_km") <= radius_km)
-        .drop("_cube", *_AXES, *[renamed[axis] for axis in _AXES])
-    )
+def sums_within(
+    left: DataFrame,
+    right: DataFrame,
+    radius_km: float,
+    columns: Sequence[str],
+    keys: Sequence[str] = (),
+    crowd: int = CROWD,
+) -> DataFrame:
+    """The distinct left rows that have ``pairs_within``, with ``other_<column>`` summed up."""
+    pairs = pairs_within(left, right, radius_km, dict.fromkeys(columns, F.sum), keys, crowd)
+    return pairs.groupBy(*left.columns).agg(*sums(*[f"other_{name}" for name in columns]))
 
 
 def nearest_within(
@@ -59,19 +80,119 @@ def nearest_within(
     k: int,
     tie_break: str,
     keys: Sequence[str] = (),
+    crowd: int = CROWD,
 ) -> DataFrame:
-    """The ``k`` closest of each left point's ``pairs_within``, numbered by ``list_position``.
+    """Each left point with its ``k`` closest right rows in range, and their ``distance_km``.
 
-    ``left`` holds each point once per key. Equal distances go to the smaller ``tie_break`` of
-    ``right``. A short search settles most points, and only the rest pay for the full radius.
+    ``left`` holds each point once per key. The right columns get the prefix ``other_``, and
+    ``list_position`` counts outwards, equal distances going to the smaller ``tie_break``. A short
+    search settles most points, and only the rest pay for the full radius.
     """
     point = [*keys, "lat", "lon"]
+    # Any crowd holds k rows, so nothing beyond the far corner of one can be among the closest.
+    horizon = F.min("_farthest").over(Window.partitionBy(*point)) + _SLACK_KM
 
-    def search(points: DataFrame, radius: float) -> DataFrame:
-        pairs = pairs_within(points, right, radius, keys)
-        return top_k(pairs, point, ["distance_km", f"other_{tie_break}"], k)
+    def closest(points: DataFrame, radius: float) -> DataFrame:
+        search = _Search(points, right, radius, keys, max(crowd, k))
+        while search.has_crowds():
+            met = search.meet_crowds({}).withColumn("_horizon", horizon)
+            search.look_inside(met.where(F.col("_nearest") <= F.col("_horizon")))
+        return top_k(search.pairs(), point, ["distance_km", f"other_{tie_break}"], k)
 
-    close = materialize(search(left, radius_km * _SHORT_SEARCH))
+    close = materialize(closest(left, radius_km * _SHORT_SEARCH))
     settled = close.where(F.col("list_position") == k).select(*point)
-    farther = search(left.join(settled, point, "left_anti"), radius_km)
+    farther = closest(left.join(settled, point, "left_anti"), radius_km)
     return close.join(settled, point, "left_semi").unionByName(farther)
+
+
+class _Search:
+    """Left rows as probes into cubes and right rows as targets in them, at ever finer cuts."""
+
+    def __init__(
+        self, left: DataFrame, right: DataFrame, radius_km: float, keys: Sequence[str], crowd: int
+    ):
+        self.radius_km = radius_km
+        self.reach = radius_km + _SLACK_KM
+        self.width = 2 * self.reach
+        self.crowd = crowd
+        self.cube = [*keys, "_cube"]
+        self.candidates: list[DataFrame] = []
+
+        position = dict(zip(_AXES, cartesian_km()))
+        corner = _grid_steps([F.col(axis) - self.reach for axis in _AXES], self.width)
+        around = [F.xxhash64(*steps) for steps in itertools.product(*[(s, s + 1) for s in corner])]
+        probes = spread(left).withColumns(position)
+        self.probes = probes.withColumn("_cube", F.explode(F.array(*around)))
+
+        targets = right.withColumns(position)
+        targets = targets.toDF(*[n if n in keys else f"other_{n}" for n in targets.columns])
+        self.targets = targets.withColumn("_cube", self._target_cube())
+
+    def has_crowds(self) -> bool:
+        """Whether some cube is crowded and can still be cut."""
+        return self.width > _SLACK_KM and not self._crowded_cubes().isEmpty()
+
+    def meet_crowds(self, aggregates: Mapping[str, Column]) -> DataFrame:
+        """Settle the quiet cubes, and return each probe with the crowds that it may reach.
+
+        A crowd has the ``aggregates`` of its targets, the ``_diagonal`` of its bounding box, and
+        the probe's distances to the ``_nearest`` and ``_farthest`` point of that box.
+        """
+        crowded = stored_lookup(self._crowded_cubes())
+        quiet = self.targets.join(crowded, self.cube, "left_anti")
+        self.candidates.append(self.probes.join(quiet, self.cube))
+
+        self.width /= _PARTS_PER_AXIS
+        self.targets = materialize(self.targets.join(crowded, self.cube, "left_semi"))
+        crowds = self.targets.groupBy(*self.cube).agg(
+            F.collect_set(self._target_cube()).alias("_parts"),
+            *[F.min(f"other_{axis}").alias(f"{axis}_low") for axis in _AXES],
+            *[F.max(f"other_{axis}").alias(f"{axis}_high") for axis in _AXES],
+            *[aggregate.alias(name) for name, aggregate in aggregates.items()],
+        )
+        met = self.probes.join(stored_lookup(crowds), self.cube).withColumns(_box_distances())
+        return met.where(F.col("_nearest") <= self.reach)
+
+    def look_inside(self, met: DataFrame) -> None:
+        """Go on with the parts of those crowds from ``meet_crowds`` that are still undecided."""
+        parts = met.withColumn("_cube", F.explode("_parts"))
+        self.probes = materialize(parts.select(*self.probes.columns))
+        wanted = stored_lookup(self.probes.select(*self.cube).distinct())
+        targets = self.targets.withColumn("_cube", self._target_cube())
+        self.targets = targets.join(wanted, self.cube, "left_semi")
+
+    def pairs(self) -> DataFrame:
+        """The single targets in range of each probe, from all cuts, with their ``distance_km``."""
+        last = self.probes.join(self.targets, self.cube)
+        gaps = [F.col(axis) - F.col(f"other_{axis}") for axis in _AXES]
+        return (
+            reduce(DataFrame.unionByName, self.candidates, last)
+            .where(_length(gaps) <= self.reach)
+            .withColumn("distance_km", distance_km("lat", "lon", "other_lat", "other_lon"))
+            .where(F.col("distance_km") <= self.radius_km)
+        )
+
+    def _crowded_cubes(self) -> DataFrame:
+        return self.targets.groupBy(*self.cube).count().where(F.col("count") > self.crowd)
+
+    def _target_cube(self) -> Column:
+        return F.xxhash64(*_grid_steps([F.col(f"other_{axis}") for axis in _AXES], self.width))
+
+
+def _grid_steps(coordinates: Sequence[Column], width: float) -> list[Column]:
+    return [F.floor(coordinate / width) for coordinate in coordinates]
+
+
+def _box_distances() -> dict[str, Column]:
+    overhangs = [
+        (F.col(f"{axis}_low") - F.col(axis), F.col(axis) - F.col(f"{axis}_high")) for axis in _AXES
+    ]
+    return {
+        "_nearest": _length([F.greatest(low, high, F.lit(0.0)) for low, high in overhangs]),
+        "_farthest": _length([F.least(low, high) for low, high in overhangs]),
+        "_diagonal": _length([F.col(f"{axis}_high") - F.col(f"{axis}_low") for axis in _AXES]),
+    }
+
+
+def _length(vector: Sequence[Column]) -> Column:
+    return F.sqrt(sum(part * part for part in vector))

@@ -12,7 +12,7 @@ from tractwise.functions.lending import OUTCOME_COUNTS, is_minority_tract, outco
 from tractwise.functions.numbers import ratio, total, whole_quotient
 from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ordering import top_k
-from tractwise.operators.proximity import nearest_within, pairs_within
+from tractwise.operators.proximity import nearest_within, sums_within
 from tractwise.plans.marts.denials import RATE_COLUMNS, TRACT_KEYS, denial_rates
 from tractwise.sources.scratch import materialize
 
@@ -40,10 +40,10 @@ def neighbourhood_denial_rates(
             F.count("*").alias("tract_count"), *[total(name).alias(name) for name in OUTCOME_COUNTS]
         )
     )
+    figures = ["tract_count", *OUTCOME_COUNTS]
     pooled = (
-        pairs_within(points.select(*POINT), points, radius_km)
-        .groupBy(*POINT)
-        .agg(*[F.sum(f"other_{name}").alias(name) for name in ("tract_count", *OUTCOME_COUNTS)])
+        sums_within(points.select(*POINT), points, radius_km, figures)
+        .toDF(*POINT, *figures)
         .withColumns(denial_rates("applications", "denials"))
     )
     return tracts.join(stored_lookup(pooled), POINT).select(
@@ -105,17 +105,15 @@ def denial_spatial_autocorrelation(
             F.sum(deviation * deviation).alias("squares"),
         )
     )
-    # Pairs of points cover each pair of tracts twice, and each tract once with itself.
-    is_same_point = (F.col("lat") == F.col("other_lat")) & (F.col("lon") == F.col("other_lon"))
-    own_tracts, squares = total("tracts", is_same_point), total("squares", is_same_point)
-    links = F.sum(F.col("tracts") * F.col("other_tracts")) - own_tracts
-    products = F.sum(F.col("deviation") * F.col("other_deviation")) - squares
+    # The sums cover each pair of tracts twice, and each tract once with itself.
+    links = F.sum(F.col("tracts") * (F.col("other_tracts") - 1))
+    products = F.sum(F.col("deviation") * F.col("other_deviation") - F.col("squares"))
     paired = (
-        pairs_within(points, points, radius_km, ["msa_md"])
+        sums_within(points, points, radius_km, ["tracts", "deviation"], ["msa_md"])
         .groupBy("msa_md")
         .agg(
             whole_quotient(links, F.lit(2)).alias("neighbour_pairs"),
-            ratio(own_tracts * products, links * squares).alias("morans_i"),
+            ratio(F.sum("tracts") * products, links * F.sum("squares")).alias("morans_i"),
         )
     )
     morans_i = F.when(F.col("rates_vary"), F.col("morans_i")).alias("morans_i")

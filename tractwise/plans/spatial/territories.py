@@ -1,16 +1,19 @@
 """From single tracts to areas that a lender can enter and places for its branches."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractwise.functions.geo import distance_km
 from tractwise.operators.components import connected_components
 from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ordering import top_k
-from tractwise.operators.proximity import pairs_within
+from tractwise.operators.proximity import pairs_within, sums_within
 from tractwise.plans.marts.metros import by_metro
 from tractwise.plans.marts.scoring import HIGH_SCORE
 from tractwise.plans.spatial.neighbours import NEIGHBOUR_KM, POINT, locate
-from tractwise.sources.scratch import materialize, materialize_measuring
+from tractwise.sources.scratch import materialize
 
 BRANCH_REACH_KM = 3.0
 BRANCHES = 5
@@ -31,8 +34,10 @@ def opportunity_clusters(
     tracts = materialize(locate(volumes, centroids))
     south_to_north = tracts.select(*POINT).distinct().orderBy(*POINT)
     points = materialize(south_to_north.withColumn("node", F.monotonically_increasing_id()))
-    links = pairs_within(points, points, link_km).select("node", "other_node").toDF("a", "b")
-    members = materialize(tracts.join(connected_components(points, links.where("a < b")), POINT))
+    # The points of a merged crowd are linked among themselves, so a link to one reaches all.
+    near = pairs_within(points, points, link_km, {"node": F.min})
+    links = near.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
+    members = materialize(tracts.join(connected_components(points, links), POINT))
     clusters = members.groupBy("component").agg(
         F.min("census_tract").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
@@ -64,24 +69,21 @@ def branch_site_selection(
             F.min("census_tract").alias("census_tract"), F.sum("collateral_denials").alias("demand")
         )
     )
-    site, served = ["short_name", "census_tract"], ["short_name", "other_census_tract"]
-    in_reach = pairs_within(sites, sites.where(F.col("demand") > 0), reach_km, ["short_name"])
-    in_reach = uncovered = materialize(in_reach.select(*site, "other_census_tract", "other_demand"))
-
-    chosen = None
+    uncovered, chosen = sites.where(F.col("demand") > 0), []
     for number in range(1, branches + 1):
-        gains = uncovered.groupBy(*site).agg(F.sum("other_demand").alias("demand_gained"))
-        best = top_k(gains, ["short_name"], [F.desc("demand_gained"), "census_tract"], 1)
-        best, found = materialize_measuring(
-            best.withColumn("round_number", F.lit(number)), metros=F.count("*")
-        )
-        chosen = best if chosen is None else chosen.union(best)
-        if not found["metros"]:
-            break
-        covered = in_reach.join(chosen, site, "left_semi").select(*served)
-        uncovered = in_reach.join(covered, served, "left_anti")
+        gains = sums_within(sites, uncovered, reach_km, ["demand"], ["short_name"])
+        order = [F.desc("other_demand"), "census_tract"]
+        best = stored_lookup(top_k(gains, ["short_name"], order, 1))
+        chosen.append(best.withColumn("round_number", F.lit(number)))
+        branch = best.select("short_name", F.struct(*POINT).alias("branch"))
+        out_of_reach = distance_km("branch.lat", "branch.lon", *POINT) > reach_km
+        uncovered = uncovered.join(branch, "short_name").where(out_of_reach).drop("branch")
 
-    so_far = F.sum("demand_gained").over(Window.partitionBy("short_name").orderBy("round_number"))
-    return chosen.withColumn("demand_covered", so_far).select(
-        "short_name", "round_number", "census_tract", "demand_gained", "demand_covered"
+    gain, so_far = F.col("other_demand"), Window.partitionBy("short_name").orderBy("round_number")
+    return reduce(DataFrame.union, chosen).select(
+        "short_name",
+        "round_number",
+        "census_tract",
+        gain.alias("demand_gained"),
+        F.sum(gain).over(so_far).alias("demand_covered"),
     )
