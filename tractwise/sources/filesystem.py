@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system that serves a location, and the location as a path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    # With dots, every part of the name would be a call to the JVM and a search of its class path.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

@@ -51,6 +51,7 @@ class Warehouse:
         self.spark = spark
         self.root = filesystem.absolute(spark, root)
         self.database = database
+        self._registered: dict[str, int] = {}
         self._views: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(self.root)}")
 
@@ -187,19 +188,24 @@ class Warehouse:
 
     def _register(self, name: str, number: int) -> str:
         """Bring the catalog entry up to a version, also after a stop halfway through doing so."""
+        table = self._table(name)
+        if self._registered.get(name) != number:
+            in_catalog = self._registered_number(table)
+            if in_catalog != number:
+                self._switch_version(name, in_catalog, number)
+            self._registered[name] = number
+        return table
+
+    def _switch_version(self, name: str, old_number: int, number: int) -> None:
         table, releases = self._table(name), self.releases(name)
-        registered = self._registered_number(table)
-        if registered == number:
-            return table
         new = TableVersion(**releases.record(number))
-        old = TableVersion(**releases.record(registered)) if registered else None
+        old = TableVersion(**releases.record(old_number)) if old_number else None
         if old and old.can_become(new):
             self._move(table, old, new)
         else:
             self._create(table, new)
         stamp = _literal(f"{number} {self.root}")
         self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {stamp})")
-        return table
 
     def _registered_number(self, table: str) -> int:
         if not self.spark.catalog.tableExists(table):
