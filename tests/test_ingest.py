@@ -12,7 +12,7 @@ from tests.building import frame, landing, response
 from tests.comparing import assert_same_rows, tuples
 from tractwise.errors import DataQualityError
 from tractwise.plans.ingest import applications, demographics, gazetteer, markets
-from tractwise.schemas import RAW_APPLICATIONS, RAW_DEMOGRAPHICS
+from tractwise.schemas import MARKET_COLUMNS, RAW_APPLICATIONS, RAW_DEMOGRAPHICS
 from tractwise.sources import csv_files, extracts, responses
 
 ERROR_PAGE = "<html>\nactivity_year is not valid\n</html>"
@@ -86,18 +86,25 @@ def test_a_strict_load_fails_before_the_table_changes(load, warehouse, body):
     assert tuples(warehouse.read(RAW_APPLICATIONS).select("activity_year")) == [("old",)]
 
 
-def test_plain_files_cut_into_many_splits_load_like_landings(spark, warehouse, untidy, tmp_path):
+def test_a_year_without_any_file_is_reported_and_keeps_its_rows(load, caplog):
+    load(landing(1, "activity_year\nold\n"))
+    assert tuples(load(years=[2022]).select("activity_year")) == [("old",)]
+    assert "2022: no file arrived" in caplog.text
+    with pytest.raises(DataQualityError, match="2022"):
+        load(years=[2022], strict=True)
+
+
+def test_plain_files_cut_into_many_splits_load_like_landings(
+    spark, warehouse, untidy, configure, tmp_path
+):
     landings = extracts.latest_good(untidy.table("application_extracts"))
     for row in landings.collect():
         (tmp_path / f"a+b_{row.request_year}_10001 {row.file_name}").write_bytes(row.body.encode())
     (tmp_path / "empty_2022_10002.csv").write_text("")
     (tmp_path / "error page_2022_10003.csv").write_text(ERROR_PAGE)
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        raw = applications.load_applications(warehouse, extracts.file_lines(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    raw = applications.load_applications(warehouse, extracts.file_lines(spark, str(tmp_path)))
     expected = extracts.read_records(landings, ["request_year"])
     assert_same_rows(raw.select(*expected.columns), expected)
     bad_files = warehouse.read(applications.QUARANTINE).where("line_number = 1")
@@ -158,6 +165,12 @@ def test_market_list_keeps_zeros_and_repeats_and_reports_bad_codes(
     assert tuples(warehouse.read(markets.REJECTED_MARKETS).select("msa_md")) == [("1.0",)]
 
 
+def test_market_list_tells_a_quoted_empty_name_from_a_missing_one(spark, tmp_path):
+    (tmp_path / "markets.csv").write_text(",".join(MARKET_COLUMNS) + '\n10001,,"",03,QV\n')
+    cells = markets.read_market_list(spark, str(tmp_path))
+    assert tuples(cells) == [("10001", None, "", "03", "QV")]
+
+
 def test_gazetteer_padding_does_not_matter_but_a_missing_column_does(spark, tmp_path):
     padded, partial = tmp_path / "padded.txt", tmp_path / "partial.txt"
     padded.write_text(

@@ -126,7 +126,7 @@ def test_tiled_join_equals_a_join_and_shares_out_a_crowded_key(skewed):
 def test_repeat_rows_in_chunks(spark):
     copies = {"none": 0, "one": 1, "full": 10, "just over": 11, "many": 95}
     repeated = repeat_rows(frame(spark, "name string, n bigint", copies.items()), "n", chunk=10)
-    assert Counter(name for (name,) in repeated.collect()) == Counter(copies)
+    assert tuples(repeated) == sorted((name, i + 1) for name, n in copies.items() for i in range(n))
 
 
 def test_each_copy_of_a_row_is_as_likely_to_be_drawn_as_any_other_row(spark):

@@ -24,15 +24,14 @@ def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
-    """Each row as often as its ``copies`` column says, without that column.
+    """Each row as often as its ``copies`` column says, with a ``copy_number`` from 1 instead.
 
-    A row with very many copies is cut into chunks that different tasks expand.
+    A row with very many copies is cut into chunks that different tasks expand. ``rows`` is read
+    twice.
     """
-    count = F.col(copies)
-    chunks = rows.where(count > chunk).withColumn(
-        "_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk)))
-    )
-    sized = spread(chunks).withColumn(copies, F.least(count - F.col("_done"), F.lit(chunk)))
-    pieces = rows.where(count <= chunk).unionByName(sized.drop("_done"))
-    each = F.explode(F.array_repeat(F.lit(True), count.cast("int")))
-    return pieces.withColumn("_copy", each).drop("_copy", copies)
+    count, first = F.col(copies), F.col("_first")
+    chunk_starts = F.explode(F.sequence(F.lit(1), count, F.lit(chunk)))
+    chunks = spread(rows.where(count > chunk).withColumn("_first", chunk_starts))
+    whole = rows.where(count.between(1, chunk)).withColumn("_first", F.lit(1))
+    numbers = F.explode(F.sequence(first, F.least(first + (chunk - 1), count)))
+    return whole.unionByName(chunks).withColumn("copy_number", numbers).drop("_first", copies)

@@ -154,6 +154,7 @@ def cited_reason_pairs(purchases: DataFrame) -> DataFrame:
 
     ``lift`` is above 1 where two reasons go together more often than chance would have it.
     """
+    # One bit per reason, so that all denials reduce to at most 512 patterns before any pairing.
     cited = F.lit(0)
     for name in REASON_COLUMNS:
         is_reason = F.col(name).isin([str(code) for code in REASON_CODES])

@@ -59,11 +59,15 @@ def load_applications(
     """Load the given years, by default all, and return the raw table.
 
     ``lines`` come from ``lines_to_load`` or ``extracts.file_lines``. With ``strict``, anything
-    that would be quarantined fails the load before a table changes.
+    that would be quarantined, or a year without any file, fails the load before a table changes.
     """
     if years is not None:
         lines = lines.where(F.col(_YEAR).isin(*years))
     delivery = write_delivery(warehouse, lines, strict)
+    for year in sorted(set(years or ()) - set(delivery.years)):
+        if strict:
+            raise DataQualityError(f"no file arrived for {year}")
+        log.warning("%d: no file arrived", year)
     for year in delivery.years:
         load_year(warehouse, delivery, year)
     return warehouse.read(RAW_APPLICATIONS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tractwise.operators.joins import join_null_safe, stored_lookup
 from tractwise.operators.ordering import running_totals, top_k, with_range_blocks
+from tractwise.operators.reshaping import repeat_rows
 from tractwise.plans.lenders.competition import closest_competitors, lender_presence
 from tractwise.plans.marts.denials import TRACT_KEYS
 from tractwise.plans.marts.scoring import HIGH_SCORE, best_first
@@ -83,6 +84,7 @@ def _from_similar_lenders(presence: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _from_markets(presence: DataFrame, targets: DataFrame, shares: DataFrame, k: int) -> DataFrame:
     """The top of the main market's list and of the overall one, enough for ``k`` new tracts."""
+    # The scope of a list is its market, or null for the overall one.
     scopes = F.posexplode(F.array("msa_md", F.lit(None))).alias("wider", "scope")
     scoped = targets.select("*", scopes, F.lit(1).alias("tracts"))
     lists = running_totals(
@@ -91,11 +93,9 @@ def _from_markets(presence: DataFrame, targets: DataFrame, shares: DataFrame, k:
 
     main_markets = top_k(shares, ["lei"], [F.desc("tracts"), "msa_md"], 1)
     entered = presence.join(targets, "census_tract", "left_semi").groupBy("lei").count()
-    wanted = (
-        main_markets.join(entered, "lei", "left")
-        .select("lei", (F.coalesce("count", F.lit(0)) + k).alias("depth"), scopes)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
-    )
+    depth = (F.coalesce("count", F.lit(0)) + k).alias("depth")
+    depths = materialize(main_markets.join(entered, "lei", "left").select("lei", depth, scopes))
+    wanted = repeat_rows(depths, "depth").withColumnRenamed("copy_number", "place")
     return join_null_safe(wanted, lists, ["scope", "place"]).select(
         "lei", "census_tract", (F.col("wider") + 1).alias("basis"), F.lit(0.0).alias("vote")
     )

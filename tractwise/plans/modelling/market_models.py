@@ -72,6 +72,7 @@ def _market_priors(tracts: DataFrame) -> DataFrame:
     little that every strength can simply be tried.
     """
 
+    # A term's shape parameter is strength * (base + slope * the market's rate).
     def term(count: Column, base: int, slope: int, sign: int) -> Column:
         fields = {
             "outcomes": count,

@@ -46,7 +46,8 @@ def halve_slices(raw: DataFrame, slices: DataFrame) -> DataFrame:
         .groupBy(*APPLICATION_COLUMNS)
         .agg(F.ceil(F.count("*") / 2).alias("copies"))
     )
-    return join_null_safe(raw, slices, SLICE_KEYS, "left_anti").union(repeat_rows(halved, "copies"))
+    untouched = join_null_safe(raw, slices, SLICE_KEYS, "left_anti")
+    return untouched.union(repeat_rows(halved, "copies").drop("copy_number"))
 
 
 def repair_double_loads(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
