@@ -9,6 +9,7 @@ from tractwise.plans.dashboard.reports import reason_distribution
 from tractwise.plans.marts.denials import tract_denials
 from tractwise.plans.marts.scoring import RANK_COLUMNS, opportunity_score
 from tractwise.plans.marts.staging import STAGING_INPUTS, stage_applications
+from tractwise.plans.opportunity.demand import unmet_demand
 from tractwise.plans.quality.attrition import staging_funnel
 
 
@@ -47,3 +48,11 @@ def test_scores_need_only_the_staging_columns_in_any_order_and_partitioning(unti
     raw = untidy.table("applications").select(*reversed(STAGING_INPUTS)).repartition(7)
     denials = tract_denials(stage_applications(raw, untidy.lookup))
     assert_same_rows(opportunity_score(denials, untidy.demographics.repartition(3)), untidy.scores)
+
+
+def test_results_survive_the_loss_of_all_shuffle_output(spark, untidy, many_blocks):
+    demand = unmet_demand(untidy.scores, untidy.purchases, untidy.metros)
+    before = tuples(demand)
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert tuples(demand) == before != []

@@ -37,34 +37,41 @@ class Invocation:
         self.options = options
 
     def warehouse(self) -> Warehouse:
+        """The tables that the command works on."""
         return Warehouse(self.spark, self.options.warehouse, self.options.database)
 
     def table(self, name: str) -> DataFrame:
+        """An input table from ``--data``."""
         if not self.options.data:
             raise FileNotFoundError(f"name a folder with {name}.parquet in --data, or plain files")
         return Dataset(self.spark, self.options.data).table(name)
 
     def extract_lines(self) -> DataFrame:
+        """The lines of the application files to load."""
         if self.options.extract_files:
             return extracts.file_lines(self.spark, self.options.extract_files)
         return applications.lines_to_load(self.table("application_extracts"))
 
     def responses(self) -> DataFrame:
+        """The survey service's responses."""
         if self.options.response_files:
             return responses.read_response_files(self.spark, self.options.response_files)
         return self.table("survey_responses")
 
     def market_list(self) -> DataFrame:
+        """The target markets, as text."""
         if self.options.market_file:
             return markets.read_market_list(self.spark, self.options.market_file)
         return self.table("market_lookup")
 
     def states(self) -> DataFrame:
+        """The states whose tracts are loaded."""
         if self.options.market_file:
             return markets.states_of(self.market_list())
         return self.table("target_states")
 
     def gazetteer(self) -> DataFrame:
+        """The tract centres, as text."""
         if self.options.gazetteer_file:
             return gazetteer.read_gazetteer(self.spark, self.options.gazetteer_file)
         return self.table("tract_gazetteer")

@@ -16,3 +16,12 @@ def as_column(value: ColumnOrName) -> Column:
 def constant(value: list, data_type: str) -> Column:
     """A long or nested array literal. ``lit`` would make a call to the JVM for every element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value, to be selected on its own, that later filters read instead of repeating.
+
+    Spark pushes a filter below a projection by copying the projected expression into it. It does
+    not do so for a generator, even one that makes a single row.
+    """
+    return F.explode(F.array(value))

@@ -62,7 +62,7 @@ def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
     # Nested, so that it travels with the task and executors need not have this package.
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while run := list(islice(batches, _BATCHES_AT_ONCE)):
-            columns = np.array([column.to_numpy() for column in pa.Table.from_batches(run)])
+            columns = np.array([column.to_numpy() for column in pa.Table.from_batches(run).columns])
             nodes, first, ends = np.unique(columns[:2], return_index=True, return_inverse=True)
             by_hash = np.argsort(columns[2:].ravel()[first])
             nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends.reshape(2, -1)]

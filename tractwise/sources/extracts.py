@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions import ColumnOrName
+from tractwise.functions import ColumnOrName, computed_once
 from tractwise.functions.delimited import first_line, header_names, split_cells, split_lines
 from tractwise.functions.text import NULL_MARKERS, null_if_marker
 from tractwise.operators.ordering import latest
@@ -189,11 +189,9 @@ def _with_layout(files: DataFrame, heading: Column) -> DataFrame:
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:
-    # Exploding a one-element array keeps later filters from splitting every line a second time.
-    split_once = F.explode(F.array(split_cells("line"))).alias("cells")
     is_ragged = ~is_first_line() & (F.size("cells") != F.greatest("width", F.lit(1)))
     return (
         lines.where(is_first_line() | (F.col("line") != ""))
-        .select("*", split_once)
+        .select("*", computed_once(split_cells("line")).alias("cells"))
         .withColumn("fault", F.coalesce("fault", F.when(is_ragged, RAGGED_LINE)))
     )

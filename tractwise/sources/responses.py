@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.functions import computed_once
 from tractwise.functions.numbers import parse_integer
 from tractwise.functions.text import join_tract_id, null_if_marker
 from tractwise.operators.joins import broadcast_if_small
@@ -54,8 +55,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # nothing else follows that value.
     wrapped = F.concat(F.lit("["), "body", F.lit(f', [["{_END_OF_BODY}"]]]'))
     values = F.from_json(wrapped, "array<array<array<string>>>", _STRICT_JSON)
-    # Exploding a one-element array keeps later filters from parsing every body again.
-    parsed = responses.select("*", F.explode(F.array(values)).alias("values"))
+    parsed = responses.select("*", computed_once(values).alias("values"))
 
     rows = F.get("values", 0)
     is_table = (
@@ -93,6 +93,7 @@ def response_rows(parsed: DataFrame) -> DataFrame:
     A response without records has one row with a null ``record_number``. ``fault`` is a bad
     response's verdict, or 'no_tract_id' for a record that lacks a part of its id.
     """
+
     # A name that the header repeats is looked for from the end, so its last place wins.
     def last_place(name: Column) -> Column:
         from_end = F.array_position(F.reverse("header"), name)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions import computed_once
 from tractwise.plans.marts import denials
 from tractwise.plans.marts.staging import STAGING_INPUTS, decided_purchases
 from tractwise.sources import extracts
@@ -75,9 +76,8 @@ class DenialStream(_FileStream):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         admitted = self.admit(batch, batch_id)
         landings = batch.join(admitted, "extract_id", "left_semi")
-        # Exploding one struct keeps every filter of staging from picking its cells anew.
-        picked_once = F.inline(F.array(F.struct("extract_id", *STAGING_INPUTS)))
-        records = extracts.read_records(landings, ["extract_id"]).select(picked_once)
+        inputs = computed_once(F.struct("extract_id", *STAGING_INPUTS)).alias("inputs")
+        records = extracts.read_records(landings, ["extract_id"]).select(inputs).select("inputs.*")
         keys = ["extract_id", *denials.TRACT_KEYS]
         counts = denials.count_outcomes(decided_purchases(records, self.lookup), keys)
         history = self.store_batch(self._landing_counts, batch_id, counts)
