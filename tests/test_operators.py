@@ -138,12 +138,13 @@ def test_each_copy_of_a_row_is_as_likely_to_be_drawn_as_any_other_row(spark):
         assert abs(drawn[kind] - expected) < 3 * math.sqrt(expected)
 
 
-def test_components_of_a_long_chain_a_star_a_loop_and_loners(spark):
+@pytest.mark.parametrize("edges_at_once", [10, 1_000_000])
+def test_components_of_a_long_chain_a_star_a_loop_and_loners(spark, edges_at_once):
     groups = [range(0, 2000), range(2000, 2500), range(2500, 2503), [2503], [2504]]
     edges = [*itertools.pairwise(groups[0]), *((leaf, 2000) for leaf in groups[1])]
     edges += [(2500, 2501), (2501, 2502), (2502, 2500), (2501, 2500), (2503, 2503)]
     labelled = connected_components(
-        spark.range(2505).toDF("node"), frame(spark, "a bigint, b bigint", edges)
+        spark.range(2505).toDF("node"), frame(spark, "a bigint, b bigint", edges), edges_at_once
     )
     members = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(row[1] for row in members) == [list(group) for group in groups]
@@ -154,7 +155,7 @@ def test_components_of_chains_whose_ids_are_scattered(spark):
     chains = [ids[:400], ids[400:598], ids[598:]]
     edges = [pair for chain in chains for pair in itertools.pairwise(chain)]
     nodes = frame(spark, "node bigint", zip(ids))
-    labelled = connected_components(nodes, frame(spark, "a bigint, b bigint", edges))
+    labelled = connected_components(nodes, frame(spark, "a bigint, b bigint", edges), 1)
     members = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(row[1] for row in members) == sorted(map(sorted, chains))
 

@@ -23,17 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE = Path(__file__).parent
+_QUERY_AREAS = ("plans", "streaming")
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of a ``queries`` module, by name."""
+    """Every public function of a ``queries`` module over the mortgage tables, by name."""
     found = {}
-    for entry in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."):
-        if entry.name.endswith(".queries"):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == entry.name and not name.startswith("_"):
-                    found[name] = function
+    for area in _QUERY_AREAS:
+        for entry in pkgutil.walk_packages([str(_PACKAGE / area)], f"{__package__}.{area}."):
+            if entry.name.endswith(".queries"):
+                module = importlib.import_module(entry.name)
+                for name, function in inspect.getmembers(module, inspect.isfunction):
+                    if function.__module__ == entry.name and not name.startswith("_"):
+                        found[name] = function
     return found
 
 

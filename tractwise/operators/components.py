@@ -6,7 +6,6 @@ holds, so if neighbours have close ids, a pass leaves little but the edges betwe
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +14,33 @@ from pyspark.sql import functions as F
 
 from tractwise.sources.scratch import materialize, materialize_measuring
 
-# Bounds a task's memory: about a million edges at Spark's usual batch size.
-_BATCHES_AT_ONCE = 100
+# Bounds a task's memory.
+EDGES_AT_ONCE = 1_000_000
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE
+) -> DataFrame:
     """Add a ``component`` to ``nodes`` that is equal exactly where a path joins them.
 
     ``nodes`` has a bigint ``node`` id, and ``edges`` the ids ``a`` and ``b``, in either direction.
+    The graph is contracted until what is left of it, at most ``edges_at_once``, fits one task.
     """
     # Stars join the same nodes as the edges they stand for, so a dense graph is never stored.
-    edges = _local_leaders(edges, seed=0).toDF("a", "b")
+    edges = _local_leaders(edges, 0, edges_at_once).toDF("a", "b")
     merges = []
     while True:
         edges, found = materialize_measuring(_each_once(edges), edges=F.count("*"))
-        if not found["edges"]:
+        if found["edges"] <= edges_at_once:
             break
-        merges.append(_choose_leaders(edges, seed=len(merges)))
+        merges.append(_choose_leaders(edges, len(merges), edges_at_once))
         edges = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
 
-    labelled = nodes.withColumn("component", F.col("node"))
-    if not merges:
-        return labelled
     # From the last and smallest graph backwards, so that the full node list is joined only once.
-    final = merges.pop()
+    final = materialize(_local_leaders(edges.coalesce(1), len(merges), edges_at_once))
     while merges:
         final = _follow(merges.pop(), "leader", final)
-    return _follow(labelled, "component", final)
+    return _follow(nodes.withColumn("component", F.col("node")), "component", final)
 
 
 def _each_once(edges: DataFrame) -> DataFrame:
@@ -49,19 +48,26 @@ def _each_once(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     """For each node, the one with the lowest hash that some task finds connected to it."""
-    offers = _local_leaders(edges.orderBy("a", "b"), seed)
+    offers = _local_leaders(edges.orderBy("a", "b"), seed, edges_at_once)
     best = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
     return materialize(offers.groupBy("node").agg(best.alias("leader")))
 
 
-def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _local_leaders(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     """For each run of edges on its own: every ``node``, and the ``leader`` of its component."""
 
-    # Nested, so that it travels with the task and executors need not have this package.
+    # Nested, so that they travel with the task and executors need not have this package.
+    def next_run(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        run, rows = [], 0
+        while rows < edges_at_once and (batch := next(batches, None)) is not None:
+            run.append(batch)
+            rows += batch.num_rows
+        return run
+
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while run := list(islice(batches, _BATCHES_AT_ONCE)):
+        while run := next_run(batches):
             columns = np.array([column.to_numpy() for column in pa.Table.from_batches(run).columns])
             nodes, first, ends = np.unique(columns[:2], return_index=True, return_inverse=True)
             by_hash = np.argsort(columns[2:].ravel()[first])

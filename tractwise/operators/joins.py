@@ -1,15 +1,18 @@
-"""Joins with a checked broadcast, with nullable keys, or with keys crowded on both sides."""
+"""Joins with a checked broadcast, with nullable keys, or with crowded keys."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.operators.reshaping import spread
+from tractwise.operators.reshaping import shuffle_partitions, spread
 from tractwise.sources.scratch import materialize_measuring
 
 BROADCAST_ROWS = 100_000
 TILE_ROWS = 256
+SLICE_ROWS = 100
+_SLICES_PER_PARTITION = 4
+_LOOKUP_COPIES = 16
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -40,6 +43,53 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    count: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join rows to the one summary row of their key, cutting each crowded key into slices.
+
+    The summary's ``count`` column says how many rows have the key, and ``spread_by`` names columns
+    that tell those rows apart. A slice holds at most about a quarter of a partition's fair share,
+    so there are at most four crowded keys per partition to broadcast. Null matches null.
+    """
+    stored, found = materialize_measuring(summary, rows=F.sum(count))
+    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
+    slice_rows = max(SLICE_ROWS, (found["rows"] or 0) / most_slices)
+    slices = F.greatest(F.ceil(F.col(count) / slice_rows), F.lit(1))
+    crowded = stored.where(F.col(count) > slice_rows).select(*keys, slices.alias("_slices"))
+    dealt = join_null_safe(rows, F.broadcast(crowded), keys, "left").withColumn(
+        "_slice", F.pmod(F.xxhash64(*spread_by), F.coalesce("_slices", F.lit(1)))
+    )
+    copied = stored.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return join_null_safe(dealt, copied, [*keys, "_slice"], how).drop("_slice", "_slices")
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Join rows to a far smaller table when nothing is known of which keys are crowded.
+
+    A table of at most ``max_rows`` rows is broadcast. A larger one is copied a few times, and the
+    rows of every key are dealt over the copies by their ``spread_by`` columns.
+    """
+    stored, found = materialize_measuring(lookup, rows=F.count("*"))
+    if found["rows"] <= max_rows:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    dealt = rows.withColumn("_copy", F.pmod(F.hash(*spread_by), F.lit(_LOOKUP_COPIES)))
+    copied = stored.withColumn("_copy", F.explode(F.lit(list(range(_LOOKUP_COPIES)))))
+    return dealt.join(copied, [*keys, "_copy"], how).drop("_copy")
+
+
 def with_previous_period(
     rows: DataFrame, keys: Sequence[str], period: str, columns: Mapping[str, str]
 ) -> DataFrame:

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 _COPIES_PER_CHUNK = 100_000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all shuffle partitions ahead of a step that multiplies them.
 
     The explicit number keeps adaptive execution from merging partitions that only look small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
