@@ -33,7 +33,10 @@ _CHUNKS_PER_CALL = 512
 
 @dataclass(frozen=True)
 class Layout:
-    """How the ids are stored. A page of ``page_documents`` is the least that a reader decodes."""
+    """How the ids are stored. A page of ``page_documents`` is the least that a reader decodes.
+
+    Parquet leaves the dictionary out of a row group whose first page would be no smaller with it.
+    """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
     row_group_bytes: int = 32 << 20
@@ -47,7 +50,7 @@ class Layout:
             "compression": self.compression,
             "parquet.writer.version": version,
             "parquet.enable.dictionary": self.encoding == "dictionary",
-            # Room for a million distinct ids, so that the writer never gives the dictionary up.
+            # Room for a million distinct ids, so that no vocabulary outgrows the dictionary.
             "parquet.dictionary.page.size": 4 << 20,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.row.count.limit": self.page_documents,
@@ -73,7 +76,7 @@ def write_token_files(
     """
     texts = texts_of(documents)
     spark = texts.sparkSession
-    encoder = ChunkedTokenizer.shared(spark, tokenizer_file, _encode)
+    encoder = ChunkedTokenizer.shared(spark, tokenizer_file, encode_chunks)
     written = 0
 
     # Every task gets its own copy of this function, and so counts from 0.
@@ -141,7 +144,7 @@ def _placed(tokens: DataFrame, shards: DataFrame) -> DataFrame:
     return placed.select("doc_id", start, "n_tokens", "ids")
 
 
-def _encode(tokenizer: Tokenizer, chunks: list[str]) -> list[bytes]:
+def encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> list[bytes]:
     """The ids of each chunk as 32-bit integers. Chunks share a call but are encoded apart."""
     encoded = []
     for first in range(0, len(chunks), _CHUNKS_PER_CALL):

@@ -77,6 +77,8 @@ class ChunkedTokenizer:
         rule = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: len(rule)] = rule == _CUT_BEFORE
+        # A text's last byte and the first of the next are no pair.
+        is_cut[text_offsets - 1] = False
         is_cut[1 : len(rule) + 1] |= rule == _CUT_BETWEEN
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
