@@ -84,10 +84,12 @@ def test_of_contradicting_margins_the_first_holds(spark):
 
 
 def test_the_default_mix_of_the_supplied_documents(sample):
-    result = query_frame(queries.corpus_mixture, sample).fillna("none")
+    result = query_frame(queries.corpus_mixture, sample)
     expected = result.probability * result.n_tokens
     assert expected.sum() == pytest.approx(result.n_tokens.sum() / 2, rel=0.01)
+    # The few texts without a topic cannot fill their share, so all of them are taken.
+    assert result[result.topic.isna()].probability.mean() > 0.99
     for name in ("source", "lang", "topic"):
         weights = result.groupby(name).n_tokens.sum() ** 0.5
-        shares = expected.groupby(result[name]).sum() / expected.sum()
-        assert (shares - weights / weights.sum()).abs().max() < 0.01
+        drawn = expected.groupby(result[name]).sum()
+        assert (drawn / drawn.sum() - weights / weights.sum()).abs().max() < 0.001
