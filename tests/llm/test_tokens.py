@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sentences
 from tractwise.llm import queries, token_files
 from tractwise.llm.token_counts import count_tokens
-from tractwise.llm.tokenizing import ChunkedTokenizer, tokenizer_path
+from tractwise.llm.tokenizing import tokenizer_path
 
 FILES = [tokenizer_path(name) for name in (queries.COUNTING_TOKENIZER, queries.TRAINING_TOKENIZER)]
 FRAGMENTS = [
@@ -50,9 +50,10 @@ def test_cutting_a_text_into_chunks_never_changes_its_ids(file, prefix_space, tm
     variant.write_text(json.dumps(definition))
 
     texts = jumbles(10_000)
-    chunked = ChunkedTokenizer(variant.read_text(), token_files.encode_chunks)
-    data, offsets = chunked.apply(pa.array(texts))
-    ids = [data[start:end].view(np.int32).tolist() for start, end in pairwise(offsets)]
+    encoder, ids = token_files.IdEncoder(str(variant), memory_bytes=200_000), []
+    for first in range(0, len(texts), 500):
+        data, offsets = encoder.apply(pa.array(texts[first : first + 500]))
+        ids += [data[start:end].view(np.int32).tolist() for start, end in pairwise(offsets)]
     assert ids == encode_whole(str(variant), texts)
 
 

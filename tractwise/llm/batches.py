@@ -64,6 +64,12 @@ def unpacked(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def hashed(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each byte string."""
+    hashes = map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(strings))
+
+
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the exclusive end of each run of true values."""
     changes = np.flatnonzero(np.diff(flags, prepend=False, append=False))
@@ -96,9 +102,7 @@ class Words:
         """A 64-bit hash of each word."""
         letters = np.frombuffer(self.data, np.uint8)[self._in_word]
         coded = unpacked(letters, offsets_of(self.ends - self.starts)).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashed[coded.indices.to_numpy()]
+        return hashed(coded.dictionary)[coded.indices.to_numpy()]
 
     def starts_window(self, width: int) -> np.ndarray:
         """For each word, whether its text holds ``width`` words from there on."""

@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tractwise.llm.batches import map_texts, unpacked
 from tractwise.llm.corpus import stored_result, texts_of
@@ -27,6 +26,24 @@ _END = b"\xff"
 _BROADCAST_PRETOKEN_BYTES = 32
 
 
+class PretokenSplitter(ChunkedTokenizer):
+    """Turns texts into their pre-tokens. A special token's spelling is one of them."""
+
+    def translate(self, chunks: list[str]) -> list[bytes]:
+        added = sorted(self.added_tokens, key=len, reverse=True)
+        around_added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})").split
+        normalizer, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        normalize = normalizer.normalize_str if normalizer else str
+
+        def pretokens(chunk: str) -> bytes:
+            found = []
+            for index, part in enumerate(around_added(chunk)):
+                found += [part] if index % 2 else [piece for piece, _ in split(normalize(part))]
+            return b"".join([pretoken.encode() + _END for pretoken in found])
+
+        return list(map(pretokens, chunks))
+
+
 @stored_result
 def count_tokens(
     documents: DataFrame, tokenizer_file: str, broadcast_pretokens: int = 400_000
@@ -40,7 +57,7 @@ def count_tokens(
     At most ``broadcast_pretokens`` of the most frequent pre-tokens are joined without a shuffle.
     """
     texts = texts_of(documents)
-    splitter = ChunkedTokenizer.shared(texts.sparkSession, tokenizer_file, _pretokenize)
+    splitter = PretokenSplitter(tokenizer_file).broadcast(texts.sparkSession)
     seen = map_texts(texts, partial(_vocabulary, splitter), "text string, holders bigint")
     vocabulary = materialize(
         map_texts(
@@ -93,25 +110,6 @@ def _common_from(vocabulary: DataFrame, limit: int) -> int:
     return 1
 
 
-def _pretokenize(tokenizer: Tokenizer, chunks: list[str]) -> list[bytes]:
-    added = sorted(_added_tokens(tokenizer), key=len, reverse=True)
-    around_added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})").split
-    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    split = tokenizer.pre_tokenizer.pre_tokenize_str
-
-    def pretokens(chunk: str) -> bytes:
-        found = []
-        for index, part in enumerate(around_added(chunk)):
-            found += [part] if index % 2 else [piece for piece, _ in split(normalize(part))]
-        return b"".join([pretoken.encode() + _END for pretoken in found])
-
-    return list(map(pretokens, chunks))
-
-
-def _added_tokens(tokenizer: Tokenizer) -> set[str]:
-    return {token.content for token in tokenizer.get_added_tokens_decoder().values()}
-
-
 def _tally(splitter: Broadcast, texts: pa.Array) -> tuple:
     """The batch's distinct pre-tokens; then text, pre-token number and frequency of each pair."""
     data, text_offsets = splitter.value.apply(texts)
@@ -138,7 +136,6 @@ def _frequencies(splitter: Broadcast, batch: pa.RecordBatch) -> dict:
 
 
 def _count_pieces(splitter: Broadcast, batch: pa.RecordBatch) -> dict:
-    tokenizer = splitter.value.tokenizer
-    added, cut = _added_tokens(tokenizer), tokenizer.model.tokenize
+    added, cut = splitter.value.added_tokens, splitter.value.tokenizer.model.tokenize
     pieces = [1 if text in added else len(cut(text)) for text in batch["text"].to_pylist()]
     return {"pretoken": batch["text"], "holders": batch["holders"], "pieces": pieces}

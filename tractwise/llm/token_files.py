@@ -11,6 +11,7 @@ A folder of token files holds two tables:
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import Literal
 
@@ -18,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tractwise.llm.batches import list_column, map_texts
 from tractwise.llm.corpus import texts_of
@@ -60,6 +60,46 @@ class Layout:
         }
 
 
+class IdEncoder(ChunkedTokenizer):
+    """Turns texts into their token ids, as 32-bit integers."""
+
+    def translate(self, chunks: list[str]) -> list[bytes]:
+        words = {c for c in chunks if c.lstrip(" \n").isalpha()} if self.splitting == "words" else ()
+        others = [chunk for chunk in chunks if chunk not in words]
+        encoded = {}
+        for group, encode in ((list(words), self._encode_together), (others, self._encode_apart)):
+            for first in range(0, len(group), _CHUNKS_PER_CALL):
+                some = group[first : first + _CHUNKS_PER_CALL]
+                ids, ends = encode(some)
+                data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+                encoded.update(zip(some, [data[start:end] for start, end in pairwise(bounds)]))
+        return [encoded[chunk] for chunk in chunks]
+
+    def _encode_apart(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the chunks, and where those of each chunk end."""
+        encoding = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(encoding.word_ids, np.arange(len(chunks)), side="right")
+        return np.array(encoding.ids, np.int32), ends
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_apart`` at half the cost, by parting the ids of one text at word ends.
+
+        Every word has at least one such id, so the parting is right if their numbers agree.
+        """
+        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, ends) if len(ends) == len(words) else self._encode_apart(words)
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        vocabulary = self.tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends_word
+
+
 def write_token_files(
     documents: DataFrame,
     folder: str,
@@ -76,7 +116,7 @@ def write_token_files(
     """
     texts = texts_of(documents)
     spark = texts.sparkSession
-    encoder = ChunkedTokenizer.shared(spark, tokenizer_file, encode_chunks)
+    encoder = IdEncoder(tokenizer_file).broadcast(spark)
     written = 0
 
     # Every task gets its own copy of this function, and so counts from 0.
@@ -142,15 +182,3 @@ def _placed(tokens: DataFrame, shards: DataFrame) -> DataFrame:
     start = (F.col("shard_start") + F.col("offset")).alias("start")
     placed = tokens.join(broadcast_if_small(shards), "shard")
     return placed.select("doc_id", start, "n_tokens", "ids")
-
-
-def encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> list[bytes]:
-    """The ids of each chunk as 32-bit integers. Chunks share a call but are encoded apart."""
-    encoded = []
-    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-        some = chunks[first : first + _CHUNKS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        encoded += [ids[start:end] for start, end in pairwise(bounds.tolist())]
-    return encoded

@@ -8,21 +8,22 @@ import json
 import os
 import pickle
 import string
-from collections.abc import Callable
-from itertools import islice, pairwise
+from abc import ABC, abstractmethod
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tractwise.llm.batches import packed, unpacked
+from tractwise.llm.batches import hashed, packed, unpacked
 
-# Together these bound what a Python worker remembers, to about 200 MB for ordinary words.
-_REMEMBERED_CHUNKS = 1_300_000
-_REMEMBERED_CHUNK_BYTES = 32
+# Bounds the chunks and results that a Python worker remembers: about a million ordinary words.
+MEMORY_BYTES = 48 << 20
 
 # The two ways of splitting text for which the cuts are known to be safe: the byte-level rule
 # with its built-in pattern, and the word-level rule with this pattern and these normalizers.
@@ -47,29 +48,37 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class ChunkedTokenizer:
-    """Applies ``translate``, a function of a tokenizer and chunks that gives bytes for each."""
+class ChunkedTokenizer(ABC):
+    """Applies ``translate`` to whole texts, remembering its results from one call to the next."""
 
-    def __init__(self, definition: str, translate: Callable[[Tokenizer, list[str]], list[bytes]]):
-        self._definition = definition
-        self._translate = translate
-        self._cuts = _safe_cuts(json.loads(definition))
-        self._tokenizer = None
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, file: str, memory_bytes: int = MEMORY_BYTES):
+        self._definition = Path(file).read_text("utf-8")
+        definition = json.loads(self._definition)
+        self.splitting = _splitting(definition)
+        self._cuts = _safe_cuts(definition) if self.splitting else np.zeros(1 << 16, np.uint8)
+        self._memory_bytes = memory_bytes
+        self._forget()
 
-    @classmethod
-    def shared(cls, spark: SparkSession, file: str, translate: Callable) -> Broadcast:
-        """Broadcast one, so that executors need no file and a worker keeps it between tasks."""
-        return spark.sparkContext.broadcast(_ByValue(cls(Path(file).read_text("utf-8"), translate)))
+    @abstractmethod
+    def translate(self, chunks: list[str]) -> list[bytes]:
+        """What the tokenizer makes of each chunk on its own."""
 
-    @property
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """Share it, so that executors need no file and a worker keeps its memory between tasks."""
+        return spark.sparkContext.broadcast(_ByValue(self))
+
+    @cached_property
     def tokenizer(self) -> Tokenizer:
         """The tokenizer itself, set never to truncate or pad."""
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def added_tokens(self) -> set[str]:
+        """The spellings that are one token wherever they stand."""
+        return {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The translations of whole texts as bytes laid end to end, and their offsets."""
@@ -83,22 +92,33 @@ class ChunkedTokenizer:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = unpacked(data, cuts).dictionary_encode()
-        results = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False))
-        translated, offsets = packed(pa.array(results, pa.large_binary()).take(chunks.indices))
+        translated, offsets = packed(self._look_up(chunks.dictionary).take(chunks.indices))
         return translated, offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _look_up(self, chunks: np.ndarray) -> list[bytes]:
-        results = list(map(self._known.get, chunks))
-        unknown = [index for index, result in enumerate(results) if result is None]
-        if len(self._known) + len(unknown) > _REMEMBERED_CHUNKS:
-            # The chunks that were met first are, by and large, the frequent ones.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_CHUNKS // 2))
-        fresh = self._translate(self.tokenizer, [chunk.decode() for chunk in chunks[unknown]])
-        for index, chunk, result in zip(unknown, chunks[unknown], fresh, strict=True):
-            results[index] = result
-            if len(chunk) <= _REMEMBERED_CHUNK_BYTES:
-                self._known[chunk] = result
-        return results
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The result for each distinct chunk. A hash finds its row, and its bytes confirm it."""
+        if self._chunks.nbytes + self._results.nbytes > self._memory_bytes:
+            self._forget()
+        hashes = hashed(chunks)
+        order = np.argsort(hashes)
+        hashes, chunks = hashes[order], chunks.take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        rows = self._rows[places]
+        unknown = np.flatnonzero(pc.not_equal(self._chunks.take(rows), chunks))
+        fresh = chunks.take(unknown)
+        results = self.translate([chunk.decode() for chunk in fresh.to_numpy(zero_copy_only=False)])
+
+        rows[unknown] = len(self._chunks) + np.arange(len(fresh))
+        self._hashes = np.insert(self._hashes, places[unknown], hashes[unknown])
+        self._rows = np.insert(self._rows, places[unknown], rows[unknown])
+        self._chunks = pa.concat_arrays([self._chunks, fresh])
+        self._results = pa.concat_arrays([self._results, pa.array(results, pa.large_binary())])
+        return self._results.take(rows[np.argsort(order)])
+
+    def _forget(self) -> None:
+        # The empty chunk, filed under the greatest hash, gives every search a row to land on.
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._chunks = self._results = pa.array([b""], pa.large_binary())
 
 
 class _ByValue:
@@ -112,33 +132,32 @@ class _ByValue:
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:
-    """For each pair of bytes, whether a text may be cut before it, between the two, or not at all.
-
-    A tokenizer that splits text in an unknown way gets no cuts, and so sees whole texts.
-    """
+    """For each pair of bytes, whether a text may be cut before it, between the two, or not at all."""
     cuts = np.zeros((256, 256), np.uint8)
-    if _splits_in_a_known_way(definition):
-        visible = [byte for byte in range(0x21, 0x100) if byte not in _WIDE_SPACE_LEADS]
-        cuts[np.ix_(list(b" \n"), visible)] = _CUT_BEFORE
-        letters, marks = string.ascii_letters.encode(), string.punctuation.encode()
-        cuts[np.ix_(list(letters), list(marks))] = _CUT_BETWEEN
-        for token in definition["added_tokens"]:
-            spelling = token["content"].encode()
-            cuts[list(b" \n"), spelling[0]] = 0
-            for pair in pairwise(spelling):
-                cuts[pair] = 0
+    visible = [byte for byte in range(0x21, 0x100) if byte not in _WIDE_SPACE_LEADS]
+    cuts[np.ix_(list(b" \n"), visible)] = _CUT_BEFORE
+    letters, marks = string.ascii_letters.encode(), string.punctuation.encode()
+    cuts[np.ix_(list(letters), list(marks))] = _CUT_BETWEEN
+    for token in definition["added_tokens"]:
+        spelling = token["content"].encode()
+        cuts[list(b" \n"), spelling[0]] = 0
+        for pair in pairwise(spelling):
+            cuts[pair] = 0
     return cuts.ravel()
 
 
-def _splits_in_a_known_way(definition: dict) -> bool:
+def _splitting(definition: dict) -> str | None:
+    """'bytes' or 'words' for the known ways. Any other tokenizer is given whole texts."""
+
     def steps(part: str, key: str) -> list[dict]:
         step = definition.get(part)
         listed = step.get(key, [step]) if step else []
         return [{k: v for k, v in step.items() if k != "trim_offsets"} for step in listed]
 
+    for token in definition["added_tokens"]:
+        spelling, options = token["content"], ("single_word", "lstrip", "rstrip", "normalized")
+        if spelling.split() != [spelling] or spelling.isalpha() or any(map(token.get, options)):
+            return None
     way = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
-    return way in [([], _BYTE_STEPS), (_WORD_NORMALIZERS, _WORD_STEPS)] and not any(
-        token["content"].split() != [token["content"]]
-        or any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
-        for token in definition["added_tokens"]
-    )
+    known = {"bytes": ([], _BYTE_STEPS), "words": (_WORD_NORMALIZERS, _WORD_STEPS)}
+    return next((name for name, known_way in known.items() if known_way == way), None)
