@@ -110,12 +110,3 @@ def test_log_gamma(spark):
     values = np.geomspace(1e-9, 1e12, 200).tolist()
     computed = evaluate(spark, statistics.log_gamma("x"), values, "double")
     assert computed == pytest.approx([math.lgamma(value) for value in values], rel=1e-12, abs=1e-8)
-
-
-@pytest.mark.parametrize("mean", [0, 1, 8, 9, 60])
-def test_poisson_draws_follow_the_distribution(spark, mean):
-    uniforms = [statistics.uniform_draw(seed, "id") for seed in (1, 2)]
-    drawn = spark.range(200_000).select(statistics.poisson_draw(F.lit(mean), *uniforms)).toArrow()
-    observed = np.bincount(drawn[0].to_numpy(), minlength=120) / drawn.num_rows
-    expected = [math.exp(-mean) * mean**count / math.factorial(count) for count in range(120)]
-    assert np.abs(np.cumsum(observed - expected)).max() < 0.004

@@ -49,6 +49,11 @@ def whole_quotient(numerator: Column, denominator: Column) -> Column:
     return F.call_function("div", numerator, denominator)
 
 
+def bit_length(value: ColumnOrName) -> Column:
+    """The number of binary digits of a positive integer: a band that doubles in width."""
+    return F.length(F.bin(value))
+
+
 def round_fraction(numerator: Column, denominator: Column, digits: int) -> Column:
     """A non-negative fraction of two integers, rounded half up on its exact value.
 

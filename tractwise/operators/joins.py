@@ -9,6 +9,7 @@ from tractwise.operators.reshaping import shuffle_partitions, spread
 from tractwise.sources.scratch import materialize_measuring
 
 BROADCAST_ROWS = 100_000
+BROADCAST_IDS = 2_000_000
 TILE_ROWS = 256
 SLICE_ROWS = 100
 _SLICES_PER_PARTITION = 4
@@ -50,14 +51,18 @@ def join_summary(
     count: str,
     spread_by: Sequence[str],
     how: str = "left",
+    broadcast_rows: int = 0,
 ) -> DataFrame:
     """Join rows to the one summary row of their key, cutting each crowded key into slices.
 
     The summary's ``count`` column says how many rows have the key, and ``spread_by`` names columns
     that tell those rows apart. A slice holds at most about a quarter of a partition's fair share,
-    so there are at most four crowded keys per partition to broadcast. Null matches null.
+    so there are at most four crowded keys per partition to broadcast. Null matches null. A summary
+    with at most ``broadcast_rows`` rows is broadcast whole instead.
     """
-    stored, found = materialize_measuring(summary, rows=F.sum(count))
+    stored, found = materialize_measuring(summary, keys=F.count("*"), rows=F.sum(count))
+    if found["keys"] <= broadcast_rows:
+        return join_null_safe(rows, F.broadcast(stored), keys, how)
     most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
     slice_rows = max(SLICE_ROWS, (found["rows"] or 0) / most_slices)
     slices = F.greatest(F.ceil(F.col(count) / slice_rows), F.lit(1))
@@ -90,6 +95,26 @@ def join_lookup(
     return dealt.join(copied, [*keys, "_copy"], how).drop("_copy")
 
 
+def without_ids(
+    rows: DataFrame, unwanted: DataFrame, key: str, max_ids: int = BROADCAST_IDS
+) -> DataFrame:
+    """An anti join on an integer ``key`` for rows that are too heavy to shuffle.
+
+    Up to ``max_ids`` ids are broadcast. More are folded into a Bloom filter of that many words, and
+    only the rows that it cannot clear are shuffled; ``rows`` is then read twice.
+    """
+    ids, found = materialize_measuring(unwanted.select(key), ids=F.count("*"))
+    if found["ids"] <= max_ids:
+        return rows.join(F.broadcast(ids), key, "left_anti")
+    word = F.pmod(F.xxhash64(key), F.lit(max_ids))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, `{key}`) & 63)" for seed in range(3)))
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    acquitted = marked.where(is_suspect).join(ids, key, "left_anti")
+    return acquitted.unionByName(marked.where(~is_suspect)).drop("_word", "_bits")
+
+
 def with_previous_period(
     rows: DataFrame, keys: Sequence[str], period: str, columns: Mapping[str, str]
 ) -> DataFrame:

@@ -1,49 +1,24 @@
 """Many small logistic regressions at once, each over any number of rows.
 
 Newton's method needs only sums over the rows, so one aggregation per step serves every group,
-and no group is ever gathered in one place.
+and no group is ever gathered in one place. The coefficients stay in a table between steps.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.errors import ConvergenceError
+from tractwise.operators.joins import BROADCAST_ROWS, join_summary
+from tractwise.sources.scratch import materialize_measuring
 
-# Each step collects, and then broadcasts, one short row per group.
-MAX_GROUPS = 100_000
 MAX_STEPS = 200
 
-
-@dataclass
-class _Search:
-    """One group's Newton iteration, which halves a step that made the fit worse."""
-
-    trial: np.ndarray
-    best: np.ndarray | None = None
-    best_objective: float = -np.inf
-
-    def advance(self, sums: Row, penalty: float, tolerance: float) -> bool:
-        """Take in the sums at the trial point. Returns whether that point is close enough."""
-        gradient = np.array(sums.gradient) - penalty * self.trial
-        # The penalty makes the objective strongly concave, so this bounds the error.
-        if np.linalg.norm(gradient) <= penalty * tolerance:
-            return True
-        objective = sums.likelihood - penalty * self.trial @ self.trial / 2
-        if objective < self.best_objective - 1e-9 * abs(objective):
-            self.trial = (self.trial + self.best) / 2
-            return False
-        curvature = np.zeros((len(gradient), len(gradient)))
-        curvature[np.triu_indices(len(gradient))] = sums.curvature
-        scales, axes = np.linalg.eigh(curvature, UPLO="U")
-        self.best, self.best_objective = self.trial, objective
-        self.trial = self.best + axes @ (axes.T @ gradient / (np.maximum(scales, 0) + penalty))
-        return False
+_SUMS = ["likelihood", "gradient", "curvature"]
 
 
 def fit_logistic(
@@ -53,41 +28,69 @@ def fit_logistic(
     label: str,
     penalty: float = 1.0,
     tolerance: float = 1e-3,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Per value of the non-null ``key``: its ``rows``, ``positives`` and ``coefficients``.
 
     The coefficients, intercept first, maximise the log likelihood of the boolean ``label`` less
-    ``penalty`` / 2 times their squares, to within ``tolerance``. ``rows`` is read once per step.
+    ``penalty`` / 2 times their squares, to within ``tolerance``. ``rows`` is read once per step,
+    and is shuffled only while more than ``broadcast_rows`` groups are unfinished.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("rows"), F.count_if(label).alias("positives"))
-    groups = sizes.take(MAX_GROUPS + 1)
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} values of {key}; fit them in several calls")
-    searches = {group[key]: _Search(_base_rate_model(group, len(features))) for group in groups}
-
-    def trial_table(wanted: Sequence) -> DataFrame:
-        trials = pa.array([searches[value].trial for value in wanted], pa.list_(pa.float64()))
-        schema = f"`{key}` {dict(rows.dtypes)[key]}, coefficients array<double>"
-        table = pa.table({key: list(wanted), "coefficients": trials})
-        return F.broadcast(rows.sparkSession.createDataFrame(table, schema))
-
+    base_rate = F.expr("ln((positives + 1) / (rows - positives + 1))")
+    start = F.array(base_rate, *[F.lit(0.0)] * len(features))
+    fits = (
+        rows.groupBy(key)
+        .agg(F.count("*").alias("rows"), F.count_if(label).alias("positives"))
+        .withColumns({"coefficients": start, "best": start, "best_objective": F.lit(-np.inf)})
+        .withColumn("is_pending", F.lit(True))
+    )
     inputs = [F.lit(1.0), *map(F.col, features)]
     log_odds = sum(F.col("coefficients")[index] * value for index, value in enumerate(inputs))
     aggregates = _newton_sums(inputs, F.col(label).cast("double"))
-    pending = list(searches)
     for _ in range(MAX_STEPS):
-        if not pending:
-            return sizes.join(trial_table(list(searches)), key)
-        predicted = rows.join(trial_table(pending), key).withColumn("_log_odds", log_odds)
-        predicted = predicted.withColumn("_chance", 1 / (1 + F.exp(-F.col("_log_odds"))))
-        results = predicted.groupBy(key).agg(*aggregates).collect()
-        pending = [r[key] for r in results if not searches[r[key]].advance(r, penalty, tolerance)]
-    raise ConvergenceError(f"no logistic fit for {key} {pending[0]} after {MAX_STEPS} steps")
-
-
-def _base_rate_model(group: Row, features: int) -> np.ndarray:
-    odds = (group.positives + 1) / (group.rows - group.positives + 1)
-    return np.array([np.log(odds), *[0.0] * features])
+        fits, found = materialize_measuring(fits, pending=F.count_if("is_pending"))
+        if not found["pending"]:
+            return fits.select(key, "rows", "positives", "coefficients")
+        trials = fits.where("is_pending").select(key, "rows", "coefficients")
+        if found["pending"] <= broadcast_rows:
+            predicted = rows.join(F.broadcast(trials), key)
+        else:
+            predicted = join_summary(rows, trials, [key], "rows", rows.columns, "inner")
+        sums = (
+            predicted.withColumn("_log_odds", log_odds)
+            .withColumn("_chance", 1 / (1 + F.exp(-F.col("_log_odds"))))
+            .groupBy(key)
+            .agg(*aggregates)
+        )
+        fits = _advance(fits.join(sums, key, "left"), penalty, tolerance)
+    raise ConvergenceError(f"{found['pending']} logistic fits are open after {MAX_STEPS} steps")
+
+
+def _advance(fits: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """One Newton step for each pending fit, or half the last one if that made the fit worse."""
+
+    # Nested, so that they travel with the task and executors need not have this package.
+    def step(fit: dict) -> dict:
+        trial = np.array(fit["coefficients"])
+        gradient = np.array(fit["gradient"]) - penalty * trial
+        # The penalty makes the objective strongly concave, so this bounds the error.
+        if np.linalg.norm(gradient) <= penalty * tolerance:
+            return {"is_pending": False}
+        objective = fit["likelihood"] - penalty * trial @ trial / 2
+        if objective < fit["best_objective"] - 1e-9 * abs(objective):
+            return {"coefficients": (trial + fit["best"]) / 2}
+        curvature = np.zeros((len(gradient), len(gradient)))
+        curvature[np.triu_indices(len(gradient))] = fit["curvature"]
+        scales, axes = np.linalg.eigh(curvature, UPLO="U")
+        ahead = trial + axes @ (axes.T @ gradient / (np.maximum(scales, 0) + penalty))
+        return {"coefficients": ahead, "best": trial, "best_objective": objective}
+
+    def step_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stepped = [fit | step(fit) if fit["is_pending"] else fit for fit in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(stepped, batch.drop_columns(_SUMS).schema)
+
+    return fits.mapInArrow(step_all, fits.drop(*_SUMS).schema)
 
 
 def _newton_sums(inputs: list[Column], outcome: Column) -> list[Column]:

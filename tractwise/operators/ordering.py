@@ -4,8 +4,8 @@ A window sends each of its partitions to one task, which fails when one metro, l
 holds much of the data. The operators here cut each ordered group into *blocks*, run the window
 inside the blocks, and pass one summary row per block along to the others.
 
-Add the blocks with ``with_magnitude_blocks`` or ``with_range_blocks``, or set the ``BLOCK`` column
-to any value that never decreases along the order. Filtering rows leaves the blocks valid.
+Add the blocks with ``with_range_blocks``, or set the ``BLOCK`` column to any value that never
+decreases along the order. Filtering rows leaves the blocks valid.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractwise.functions import ColumnOrName, as_column
+from tractwise.functions import ColumnOrName
 from tractwise.sources.scratch import materialize
 
 BLOCK = "_block"
 # Group and block in one struct: null keys match, and window and join share one shuffle.
 _GROUP_BLOCK = "_group_block"
-_BLOCKS_PER_LOG_UNIT = 1024
 
 
 def top_k(
@@ -54,16 +53,6 @@ def mark_latest(
     return rows.join(winners, list(order), "left").fillna({flag: False})
 
 
-def with_magnitude_blocks(rows: DataFrame, value: ColumnOrName) -> DataFrame:
-    """Blocks for ascending order of a number, each about a tenth of a percent wide.
-
-    They cost no pass over the data. Equal values share a block, so count them first.
-    """
-    value = as_column(value)
-    steps = F.floor(F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT)
-    return rows.withColumn(BLOCK, F.when(value < 0, -steps).otherwise(steps))
-
-
 def with_range_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:

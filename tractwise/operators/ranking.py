@@ -5,13 +5,14 @@ most of the rows becomes one row before the first shuffle.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions import constant
-from tractwise.operators.joins import BROADCAST_ROWS, join_null_safe
-from tractwise.operators.ordering import running_totals, with_magnitude_blocks
+from tractwise.operators.joins import BROADCAST_ROWS, join_null_safe, join_summary
+from tractwise.operators.ordering import running_totals, with_range_blocks
 from tractwise.sources.scratch import materialize_measuring
 
 _CUTS = 511
@@ -20,37 +21,57 @@ _SKETCH_ACCURACY = 2000
 
 def cumulative(counts: DataFrame, keys: Sequence[str], value: str, *weights: str) -> DataFrame:
     """``running_totals`` by ascending ``value`` over a table with one row per group and value."""
-    return running_totals(with_magnitude_blocks(counts, value), keys, [value], weights)
+    return running_totals(with_range_blocks(counts, keys, [value]), keys, [value], weights)
 
 
-def count_below(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def count_below(
+    rows: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str] = (),
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
     """Add ``<column>_below`` for each numeric column, and the size of the group as ``group_rows``.
 
     ``<column>_below`` counts the rows of the group with a smaller value, null being the smallest.
-    It is SQL's ``rank() - 1``. ``rows`` is read twice, so store it first if it is costly.
+    It is SQL's ``rank() - 1``. ``rows`` is read again, so store it first if it is costly.
+
+    A column with at most ``broadcast_rows`` distinct values costs the rows no shuffle. The others
+    are ranked on their distinct combinations, which are then joined to the rows once.
     """
     values = F.posexplode(F.array(*[F.col(name).cast("double") for name in columns]))
     group = [*keys, "_column"]
     counts = rows.select(*keys, values.alias("_column", "_value")).groupBy(*group, "_value").count()
     sizes = {name: F.count_if(F.col("_column") == index) for index, name in enumerate(columns)}
     places, distinct_values = materialize_measuring(
-        cumulative(counts, group, "_value", "count").select(
-            *group,
+        cumulative(counts, group, "_value", "count"), **sizes
+    )
+
+    def place(table: DataFrame, name: str) -> DataFrame:
+        lookup = places.where(F.col("_column") == list(columns).index(name)).select(
+            *keys,
             "_value",
-            (F.col("count_through") - F.col("count")).alias("below"),
+            F.col("count").alias("_ties"),
+            (F.col("count_through") - F.col("count")).alias(f"{name}_below"),
             F.col("count_total").alias("group_rows"),
-        ),
-        **sizes,
-    )
-    for index, name in enumerate(columns):
-        lookup = places.where(F.col("_column") == index).select(
-            *keys, "_value", F.col("below").alias(f"{name}_below"), "group_rows"
         )
-        if distinct_values[name] <= BROADCAST_ROWS:
-            lookup = F.broadcast(lookup)
-        rows = rows.drop("group_rows").withColumn("_value", F.col(name).cast("double"))
-        rows = join_null_safe(rows, lookup, [*keys, "_value"], "left")
-    return rows.drop("_value")
+        table = table.drop("group_rows").withColumn("_value", F.col(name).cast("double"))
+        if name in varied:
+            placed = join_summary(table, lookup, [*keys, "_value"], "_ties", varied)
+        else:
+            placed = join_null_safe(table, F.broadcast(lookup), [*keys, "_value"], "left")
+        return placed.drop("_value", "_ties")
+
+    varied = [name for name in columns if distinct_values[name] > broadcast_rows]
+    if varied:
+        combinations = rows.groupBy(*keys, *varied).agg(F.count("*").alias("_rows"))
+        ranked = reduce(place, varied, combinations)
+        rows = join_summary(rows, ranked, [*keys, *varied], "_rows", rows.columns).drop("_rows")
+    return reduce(place, [name for name in columns if name not in varied], rows)
+
+
+def percent_rank(column: str) -> Column:
+    """Over ``count_below`` rows: the share of the group's other rows with a smaller value."""
+    return F.col(f"{column}_below") / F.greatest(F.col("group_rows") - 1, F.lit(1))
 
 
 def quantiles(value: str, weight: str, fractions: Mapping[str, float]) -> list[Column]:

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions import ColumnOrName
 from tractwise.functions.statistics import uniform_draw
 from tractwise.functions.text import row_text
 from tractwise.operators.joins import join_null_safe
@@ -32,3 +35,14 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     drawn = top_k(candidates, strata, ["_wait", "_row"], size, "draw_number")
     sizes = distinct.groupBy(*strata).agg(F.sum("_copies").alias("stratum_size"))
     return join_null_safe(drawn.select(*rows.columns, "draw_number"), sizes, strata)
+
+
+def poisson_draws(mean: ColumnOrName, count: int, seed: int, *identity: ColumnOrName) -> Column:
+    """An array of ``count`` exact Poisson draws, fixed by the seed and the ``identity`` columns."""
+
+    @F.pandas_udf("array<bigint>")
+    def draw(means: pd.Series, streams: pd.Series) -> pd.Series:
+        generators = map(np.random.default_rng, streams.to_numpy().view(np.uint64))
+        return pd.Series([random.poisson(mean, count) for random, mean in zip(generators, means)])
+
+    return draw(mean, F.xxhash64(F.lit(seed), *identity))

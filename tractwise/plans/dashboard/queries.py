@@ -40,7 +40,7 @@ def map_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def reason_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of denial reasons in each metro's minority-majority and white-majority tracts."""
     data = Dataset(spark, data_dir)
-    return reports.reason_distribution(data.scores, data.metros)
+    return reports.reason_distribution(data.profiled_denials, data.metros)
 
 
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tractwise.plans.ingest.gazetteer import centroids
 from tractwise.plans.ingest.markets import type_markets
 from tractwise.plans.marts.denials import tract_denials
 from tractwise.plans.marts.metros import metro_markets
-from tractwise.plans.marts.scoring import opportunity_score
+from tractwise.plans.marts.scoring import join_demographics, opportunity_score
 from tractwise.plans.marts.staging import decided_purchases, stage_demographics, type_finances
 from tractwise.schemas import INPUT_SCHEMAS
 from tractwise.sources.warehouse import Warehouse
@@ -69,6 +69,11 @@ class Dataset:
         """The denial mart."""
         return tract_denials(self.staged)
 
+    @cached_property
+    def profiled_denials(self) -> DataFrame:
+        """The rows of the score mart before they are ranked."""
+        return join_demographics(self.denials, self.demographics)
+
     @cached_property
     def scores(self) -> DataFrame:
         """The score mart."""

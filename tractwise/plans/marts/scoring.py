@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import round_fraction
-from tractwise.operators.ranking import count_below
+from tractwise.operators.ranking import count_below, percent_rank
 from tractwise.plans.marts.denials import BREAKDOWN_COLUMNS, RATE_COLUMNS, TRACT_KEYS
 from tractwise.sources.scratch import materialize
 
@@ -102,7 +102,7 @@ def with_score(
     score = round_fraction(rank_points(parts), others * sum(parts), SCORE_DIGITS)
     return count_below(figures, FIGURE_COLUMNS, within).select(
         *figures.columns,
-        *[(F.col(f"{name}_below") / others).alias(rank) for rank, name in RANKED_FIGURES.items()],
+        *[percent_rank(name).alias(rank) for rank, name in RANKED_FIGURES.items()],
         score.alias("opportunity_score"),
     )
 

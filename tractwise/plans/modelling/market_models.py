@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tractwise.functions import lending
 from tractwise.functions.statistics import log_gamma
-from tractwise.operators.joins import stored_lookup
+from tractwise.operators.joins import join_lookup, stored_lookup
 from tractwise.operators.logistic import fit_logistic
 from tractwise.operators.reshaping import spread
 from tractwise.plans.marts.denials import TRACT_KEYS
-from tractwise.plans.marts.staging import with_known_share
 from tractwise.sources.scratch import materialize
 
 # A loan-to-value ratio above this percentage is taken for a filing error.
@@ -36,8 +35,11 @@ def adjusted_collateral_odds(purchases: DataFrame, demographics: DataFrame) -> D
         "income_coef": F.log("income") - math.log(100),
     }
     is_usable = (F.col("income") > 0) & F.col("loan_to_value_ratio").between(0, MAX_LOAN_TO_VALUE)
-    rows = with_known_share(purchases.where(is_usable), demographics).withColumns(predictors)
-    rows = materialize(rows.select("msa_md", "is_collateral_denial", *predictors))
+    shares = demographics.select("census_tract", "minority_pct").dropna()
+    rows = join_lookup(purchases.where(is_usable), shares, ["census_tract"], ["lei", "income"])
+    rows = materialize(
+        rows.withColumns(predictors).select("msa_md", "is_collateral_denial", *predictors)
+    )
     names = ["intercept", *predictors]
     return fit_logistic(rows, "msa_md", list(predictors), "is_collateral_denial").select(
         "msa_md",

@@ -18,6 +18,7 @@ SEGMENTS = 6
 # One start of k-means can end in a poor optimum, so the best of several is kept.
 STARTS = 3
 _MAX_STARTS = 20
+_MAX_STEPS = 300
 # Once no centre moves farther than this, about one tract in a hundred at most would still switch.
 _SETTLED = 5e-3
 
@@ -67,17 +68,18 @@ def score_principal_components(scores: DataFrame) -> DataFrame:
 
 
 def _best_of_several(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """The tightest of ``STARTS`` fits that leave no segment empty."""
+    """The tightest of ``STARTS`` fits that settle and leave no segment empty."""
 
     def fit(start: int) -> KMeansModel:
         # Among very few points the seeding can find too few centres, so retries seed for longer.
-        means = KMeans(k=segments, weightCol="count", maxIter=100, tol=_SETTLED)
+        means = KMeans(k=segments, weightCol="count", maxIter=_MAX_STEPS, tol=_SETTLED)
         return means.setSeed(seed + start).setInitSteps(max(start, 2)).fit(profiles)
 
     fits = []
     for first in range(0, _MAX_STARTS, STARTS):
         models = run_together(profiles.sparkSession, fit, range(first, first + STARTS))
-        fits += [m for m in models if np.count_nonzero(m.summary.clusterSizes) == segments]
+        settled = [model for model in models if model.summary.numIter < _MAX_STEPS]
+        fits += [m for m in settled if np.count_nonzero(m.summary.clusterSizes) == segments]
         if len(fits) >= STARTS:
             return min(fits, key=lambda model: model.summary.trainingCost)
-    raise ConvergenceError(f"k-means keeps leaving some of the {segments} segments empty")
+    raise ConvergenceError(f"k-means does not settle on {segments} filled segments")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tractwise.functions import constant
 from tractwise.functions.numbers import whole_quotient
-from tractwise.functions.statistics import poisson_draw, uniform_draw
 from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ordering import BLOCK, running_totals, top_k
 from tractwise.operators.ranking import count_below
 from tractwise.operators.reshaping import spread
+from tractwise.operators.sampling import poisson_draws
 from tractwise.plans.marts import scoring
 from tractwise.plans.marts.denials import MIN_APPLICATIONS, TRACT_KEYS, count_outcomes, denial_rates
 from tractwise.plans.marts.metros import by_metro
@@ -116,21 +116,17 @@ def resampled_figures(
         "other_denials": F.col("total_denials") - F.col("collateral_denials"),
     }
     tracts = count_outcomes(purchases).join(demographics, "census_tract").withColumns(outcomes)
-    identity = F.xxhash64(*TRACT_KEYS).alias("identity")
-    draws = {
-        f"{name}_{part}": uniform_draw(seed, "identity", "replicate", F.lit(number))
-        for number, (name, part) in enumerate(product(outcomes, "uv"))
-    }
 
-    def resampled(name: str) -> Column:
-        drawn = poisson_draw(name, f"{name}_u", f"{name}_v")
-        return F.when(F.col("replicate") == 0, F.col(name)).otherwise(drawn).alias(name)
+    def series(name: str) -> Column:
+        resampled = poisson_draws(name, replicates, seed, *TRACT_KEYS, F.lit(name))
+        return F.array_prepend(resampled, F.col(name))
 
+    drawn = F.posexplode(F.arrays_zip(*outcomes)).alias("replicate", "drawn")
     counts = materialize(
-        spread(tracts.select(*TRACT_KEYS, identity, "minority_pct", *outcomes))
-        .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-        .withColumns(draws)
-        .select("replicate", *TRACT_KEYS, "minority_pct", *map(resampled, outcomes))
+        spread(tracts.select(*TRACT_KEYS, "minority_pct", *outcomes))
+        .withColumns({name: series(name) for name in outcomes})
+        .select(*TRACT_KEYS, "minority_pct", drawn)
+        .select("replicate", *TRACT_KEYS, "minority_pct", "drawn.*")
     )
     return (
         counts.withColumn("total_denials", F.col("collateral_denials") + F.col("other_denials"))

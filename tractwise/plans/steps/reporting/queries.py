@@ -50,4 +50,4 @@ def tract_majority_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def reason_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reason counts per metro and tract type, before they become percentages."""
     data = Dataset(spark, data_dir)
-    return reports.reason_totals(data.scores, data.metros)
+    return reports.reason_totals(data.profiled_denials, data.metros)

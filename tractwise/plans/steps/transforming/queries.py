@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.lending import DENIAL_REASONS
 from tractwise.functions.text import tract_id
+from tractwise.operators.ranking import count_below, percent_rank
 from tractwise.plans.dataset import Dataset
 from tractwise.plans.marts import denials, scoring, staging
 from tractwise.plans.marts.denials import TRACT_KEYS
+from tractwise.sources.scratch import materialize
 
 
 def application_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +105,7 @@ def distinct_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tract_demographics_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that go into the ranking."""
-    data = Dataset(spark, data_dir)
-    return scoring.join_demographics(data.denials, data.demographics)
+    return Dataset(spark, data_dir).profiled_denials
 
 
 def denial_rate_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,4 +146,6 @@ def _all_tracts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _ranked(spark: SparkSession, data_dir: str, rank: str) -> DataFrame:
-    return Dataset(spark, data_dir).scores.select(*TRACT_KEYS, scoring.RANKED_FIGURES[rank], rank)
+    figure = scoring.RANKED_FIGURES[rank]
+    figures = materialize(Dataset(spark, data_dir).profiled_denials.select(*TRACT_KEYS, figure))
+    return count_below(figures, [figure]).select(*figures.columns, percent_rank(figure).alias(rank))
