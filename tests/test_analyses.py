@@ -66,17 +66,19 @@ def test_segregation_is_one_where_groups_never_mix_and_zero_where_they_are_even(
     ]
 
 
-def test_a_lender_that_now_only_denies_has_left_the_tract(dataset_of):
+def test_a_lender_that_now_only_denies_has_left_but_one_that_moved_next_door_has_not(dataset_of):
     rows = [
-        application(lei="stays"),
-        application(lei="stays", activity_year="2023"),
-        application(lei="enters", activity_year="2023"),
-        application(lei="leaves", census_tract=TRACTS[1]),
-        denial(lei="leaves", census_tract=TRACTS[1], activity_year="2023"),
+        *[application(lei="stays", activity_year=year) for year in ("2030", "2031")],
+        application(lei="moves", activity_year="2030"),
+        application(lei="moves", activity_year="2031", census_tract=TRACTS[2]),
+        application(lei="enters", activity_year="2031"),
+        *[application(lei="leaves", activity_year="2030", census_tract=name) for name in TRACTS],
+        denial(lei="leaves", census_tract=TRACTS[1], activity_year="2031"),
+        application(lei="long gone", activity_year="2029"),
     ]
     data = dataset_of(applications=rows, tract_survey=map(tract, TRACTS), market_lookup=[market()])
     turnover = competition.lender_turnover(data.purchases, data.demographics)
-    assert tuples(turnover) == [(10001, "White-Majority", 1, 1, 1, 1, 0.5)]
+    assert tuples(turnover) == [(10001, "White-Majority", 2, 1, 1, 1 / 3)]
 
 
 def test_each_contradiction_is_found_but_an_exempt_reason_is_not_one(dataset_of):

@@ -1,10 +1,15 @@
 """Sketches, samples, resampling and recommendations against exact or brute-force answers."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import frame
 from tests.comparing import assert_same_rows, query_frame, sql_frame, tuples
 from tractwise.plans.lenders import queries as lenders
 from tractwise.plans.lenders.expansion import expansion_recommendations
@@ -167,3 +172,46 @@ def test_recommendations_find_held_out_tracts_more_often_than_the_top_scores_do(
         for pair in [(lei, tract) for tract in best.census_tract if (lei, tract) not in seen][:10]
     ]
     assert len(hidden.intersection(suggested)) > 1.5 * len(hidden.intersection(by_score_alone))
+
+
+@pytest.mark.parametrize("k", [10, 30])
+def test_recommendations_equal_scoring_every_lender_against_every_tract(spark, k):
+    rng = random.Random(0)
+    tracts = {f"t{n:03d}": (1 + n % 2, 0.99 - n // 3 * 0.005) for n in range(150)}
+    books = {f"local {n}": set(rng.sample(list(tracts)[n % 2 :: 2], 4)) for n in range(30)}
+    books |= {"giant": set(list(tracts)[20:]), "tiny": {"t020"}}
+    # The worst score draws the most lenders, all of whom only deny there.
+    refusals = {f"refuser {n}": {"t149"} for n in range(40)} | {"newcomer": {"t001"}}
+    rows = [
+        (lei, name, tracts[name][0], 1 if lei in books else 3)
+        for lei, names in (books | refusals).items()
+        for name in names
+    ]
+    crowd, sizes = Counter(row[1] for row in rows), Counter(row[2] for row in rows)
+
+    def best_for(lei: str, entered: set[str]) -> list[str]:
+        own = books.get(lei, set())
+        overlaps = {other: len(own & book) / len(own | book) for other, book in books.items()}
+        others = [(-value, other) for other, value in overlaps.items() if other != lei and value]
+        similar, weight = sorted(others)[:20], Counter(tracts[name][0] for name in entered)
+
+        def order(name: str) -> tuple:
+            market, score = tracts[name]
+            votes = sum(v / sum(v for v, _ in similar) for v, o in similar if name in books[o])
+            chance = -math.expm1(-weight[market] / sizes[market] * crowd[name])
+            return -round((votes + chance) / 2, 9) * score, -score, name
+
+        return sorted(crowd.keys() - entered, key=order)[:k]
+
+    scores = [(name, *figures) for name, figures in tracts.items()]
+    suggested = expansion_recommendations(
+        frame(spark, "census_tract string, msa_md bigint, opportunity_score double", scores),
+        frame(spark, "lei string, census_tract string, msa_md bigint, action_taken bigint", rows),
+        k,
+    )
+    assert tuples(suggested.select("lei", "list_position", "census_tract")) == [
+        (lei, place, name)
+        for lei, entered in sorted((books | refusals).items())
+        for place, name in enumerate(best_for(lei, entered), 1)
+    ]
+    assert best_for("newcomer", {"t001"})[0] == "t149"

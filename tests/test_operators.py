@@ -16,7 +16,7 @@ from tractwise.operators import joins, ordering, ranking
 from tractwise.operators.components import connected_components
 from tractwise.operators.logistic import fit_logistic
 from tractwise.operators.reshaping import repeat_rows
-from tractwise.operators.sampling import stratified_sample
+from tractwise.operators.sampling import poisson_draws, stratified_sample
 from tractwise.operators.similarity import nearest_sets
 
 pytestmark = pytest.mark.usefixtures("many_blocks")
@@ -40,8 +40,8 @@ def skewed(spark):
     return frame(spark, "id bigint, key string, value double, small bigint, amount double", rows)
 
 
-@pytest.mark.parametrize("keys", [[], ["key"]])
-def test_count_below_is_rank_less_one(skewed, keys):
+@pytest.mark.parametrize("keys, broadcast", [([], 9999), (["key"], 9999), (["key"], 50), ([], 0)])
+def test_count_below_is_rank_less_one(skewed, keys, broadcast):
     group = Window.partitionBy(*keys)
     expected = skewed.select(
         "id",
@@ -51,7 +51,7 @@ def test_count_below_is_rank_less_one(skewed, keys):
         ],
         F.count("*").over(group).alias("group_rows"),
     )
-    counted = ranking.count_below(skewed, ["value", "small"], keys)
+    counted = ranking.count_below(skewed, ["value", "small"], keys, broadcast)
     assert_same_rows(counted.select(*expected.columns), expected)
 
 
@@ -167,6 +167,8 @@ def test_nearest_sets_are_exact_however_many_items_count_as_crowded(spark, crowd
         f"owner {number:02d}": {int(rng.paretovariate(0.5)) % 60 for _ in range(rng.randint(1, 12))}
         for number in range(80)
     }
+    sets |= {f"copy {number}": {1, 2, number % 2} for number in range(11)}
+    sets |= {f"dense {number}": set(rng.sample(range(1, 13), 6)) for number in range(150)}
     expected = []
     for owner, items in sets.items():
         overlaps = [
@@ -178,7 +180,15 @@ def test_nearest_sets_are_exact_however_many_items_count_as_crowded(spark, crowd
             expected.append((owner, place, other, shared, -overlap))
     rows = [(owner, item) for owner, items in sets.items() for item in items]
     memberships = frame(spark, "owner string, item bigint", rows)
-    assert tuples(nearest_sets(memberships, 3, crowd)) == expected
+    assert tuples(nearest_sets(memberships, 3, crowd)) == sorted(expected)
+
+
+def test_logistic_fits_of_more_groups_than_can_be_broadcast(spark):
+    rows = spark.range(600).selectExpr("id % 200 as key", "double(id > 200) as x", "id > 400 as y")
+    shuffled = fit_logistic(rows, "key", ["x"], "y", broadcast_rows=0)
+    broadcast = fit_logistic(rows, "key", ["x"], "y")
+    shown = ["key", "rows", "positives", "coefficients[0]", "coefficients[1]"]
+    assert_same_rows(shuffled.selectExpr(*shown), broadcast.selectExpr(*shown))
 
 
 def test_logistic_fit_copes_with_separable_one_sided_and_huge_inputs(spark):
@@ -196,3 +206,38 @@ def test_logistic_fit_copes_with_separable_one_sided_and_huge_inputs(spark):
         design = np.column_stack([np.ones(len(x)), x])
         chance = (1 + np.tanh(design @ fit.coefficients / 2)) / 2
         assert np.linalg.norm(design.T @ (y - chance) - fit.coefficients) < 2e-3
+
+
+@pytest.mark.parametrize("mean", [0, 1, 8, 9, 60])
+def test_poisson_draws_follow_the_distribution_into_its_tail(spark, mean):
+    drawn = spark.range(1000).select(F.explode(poisson_draws(F.lit(mean), 1000, 0, "id"))).toArrow()
+    observed = np.bincount(drawn[0].to_numpy(), minlength=120) / drawn.num_rows
+    expected = np.array([math.exp(-mean) * mean**n / math.factorial(n) for n in range(120)])
+    assert np.abs(np.cumsum(observed - expected)).max() < 0.002
+    assert observed[expected > 1e-5].all()
+
+
+def test_tightly_packed_values_are_spread_over_all_blocks(spark):
+    counts = spark.range(8000).groupBy((0.5 + F.col("id") * 1e-12).alias("value")).count()
+    blocks = ranking.cumulative(counts, [], "value", "count").groupBy(ordering.BLOCK).count()
+    assert max(row["count"] for row in blocks.collect()) < 1500
+
+
+def test_a_crowded_key_meets_its_summary_in_many_partitions(skewed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sizes = skewed.groupBy("key").count()
+    joined = joins.join_summary(skewed, sizes, ["key"], "count", ["id"])
+    assert_same_rows(joined, joins.join_null_safe(skewed, sizes, ["key"]))
+    assert joined.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(skewed):
+    lookup = skewed.where("id < 20").selectExpr("small", "id as other")
+    joined = joins.join_lookup(skewed, lookup, ["small"], ["id"], max_rows=0)
+    assert_same_rows(joined, skewed.join(lookup, "small"))
+
+
+@pytest.mark.parametrize("max_ids", [2, 100, 10_000])
+def test_ids_are_removed_exactly_however_full_the_bloom_filter_is(skewed, max_ids):
+    kept = joins.without_ids(skewed, skewed.where("id % 3 = 0"), "id", max_ids)
+    assert_same_rows(kept, skewed.where("id % 3 > 0"))

@@ -1,24 +1,31 @@
 """The exact nearest neighbours of sets by Jaccard overlap.
 
-Counting the items that two sets share is cheap while each item is in few sets, and quadratic for
-an item that is in nearly all. So items are treated in two ways.
+Equal sets are merged first. Counting the items that two sets share is then cheap while each item is
+in few sets, and quadratic for an item that is in nearly all. So items are treated in two ways.
 
 * A *quiet* item is in at most ``crowd`` sets. It is counted directly, which costs each
   membership a bounded amount of work.
-* For the *crowded* items, sets are grouped into classes that hold exactly the same ones, and the
-  classes are compared instead of their members. Among members that share nothing else with a
-  given set, a smaller one always overlaps more, so only a class's smallest few can be neighbours.
+* Pairs that share only *crowded* items are searched for. The quiet pairs, and a few sets whose
+  rarest crowded items are alike, give each set a floor under its k-th overlap. With items ordered
+  from rare to common, a pair can reach that floor only if its first common item comes early in both
+  sets (the prefix and position filters of Xiao et al., 2008). Survivors are counted exactly where
+  they are found, and only each set's best ``k`` leave the task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractwise.operators.joins import tiled_join
-from tractwise.operators.ordering import top_k
+from tractwise.functions import computed_once
+from tractwise.functions.numbers import bit_length
+from tractwise.operators.joins import BROADCAST_ROWS, join_summary, tiled_join
+from tractwise.operators.ordering import BLOCK, top_k, with_range_blocks
 from tractwise.operators.reshaping import spread
 from tractwise.sources.scratch import materialize, materialize_measuring
 
 CROWD = 512
+# How many sets on either side of a set, in the order of their crowded items, help to set its floor.
+_FLOOR_REACH = 24
+_PAIR = ("id", "other_id", "shared", "overlap", "other_first_owner")
 
 
 def nearest_sets(memberships: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
@@ -28,37 +35,96 @@ def nearest_sets(memberships: DataFrame, k: int, crowd: int = CROWD) -> DataFram
     times. Returns ``owner``, ``list_position``, ``other_owner``, ``shared`` and ``overlap``. Sets
     that share nothing are not neighbours, and ties go to the smaller owner.
     """
-    crowded = memberships.groupBy("item").count().where(F.col("count") > crowd).select("item")
-    crowded, found = materialize_measuring(crowded, items=F.count("*"))
-    marked = memberships.join(crowded.withColumn("is_crowded", F.lit(True)), "item", "left")
-    sets = materialize(_describe_sets(marked))
-    members = marked.join(sets, "owner")
-
-    pairs = _quiet_pairs(members.where(F.col("is_crowded").isNull()))
-    if found["items"]:
-        pairs = _add_crowded_items(pairs, members.where("is_crowded"), sets, k)
-    else:
-        pairs = _with_both_sets(pairs, sets)
-    either = F.col("size") + F.col("other_size") - F.col("shared")
-    scored = pairs.select(
-        "owner", "other_owner", "shared", (F.col("shared") / either).alias("overlap")
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in (0, 1)])
+    owners = materialize(
+        memberships.groupBy("owner").agg(F.count("*").alias("size"), digest.alias("digest"))
     )
-    nearest = top_k(scored, ["owner"], [F.desc("overlap"), "other_owner"], k)
+    # Only the first k + 1 owners of a set can be anyone's neighbours, their own among them.
+    firsts = top_k(owners, ["digest"], ["owner"], k + 1).groupBy("digest", "size")
+    sets = materialize(
+        firsts.agg(F.min("owner").alias("first_owner"), F.collect_list("owner").alias("owners"))
+        .join(owners.groupBy("digest").agg(F.count("*").alias("copies")), "digest")
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    members = memberships.join(sets.selectExpr("first_owner as owner", "id"), "owner")
+    itself = sets.selectExpr("id", "id as other_id", "size as shared", "1d as overlap")
+    offers = (
+        _nearest_distinct(members.drop("owner"), sets, k, crowd)
+        .select(*itself.columns)
+        .union(itself)
+        .join(sets.selectExpr("id as other_id", "explode(owners) as other_owner"), "other_id")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("other_owner", "shared", "overlap")).alias("offers"))
+        .join(sets.select("id", "digest", "copies"), "id")
+    )
+    offered = join_summary(owners, offers, ["digest"], "copies", ["owner"], "inner")
+    others = offered.select("owner", F.inline("offers")).where("owner != other_owner")
+    nearest = top_k(others, ["owner"], [F.desc("overlap"), "other_owner"], k)
     return nearest.select("owner", "list_position", "other_owner", "shared", "overlap")
 
 
-def _describe_sets(marked: DataFrame) -> DataFrame:
-    """Each owner's ``size``, a compact ``id``, and a 128-bit digest of its crowded items."""
-    halves = [
-        F.bit_xor(F.when(F.col("is_crowded"), F.xxhash64(F.lit(half), "item"))) for half in (0, 1)
-    ]
-    digest = F.when(halves[0].isNotNull(), F.struct(*halves))
-    sets = marked.groupBy("owner").agg(F.count("*").alias("size"), digest.alias("class"))
-    return sets.withColumn("id", F.monotonically_increasing_id())
+def _nearest_distinct(members: DataFrame, sets: DataFrame, k: int, crowd: int) -> DataFrame:
+    """The ``k`` best pairs of each distinct set."""
+    sets = sets.select("id", "size", "first_owner")
+    crowded, found = materialize_measuring(
+        members.groupBy("item").count().where(F.col("count") > crowd), items=F.count("*")
+    )
+    if not found["items"]:
+        return _best(_measure(_with_both_sets(_quiet_pairs(members), sets), F.col("quiet")), k)
+
+    marked = materialize(
+        join_summary(members, crowded, ["item"], "count", ["id"], "left", BROADCAST_ROWS)
+    )
+    from_rarest = F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("crowded")
+    lists = marked.where(F.col("count").isNotNull()).groupBy("id").agg(from_rarest)
+    sets = materialize(sets.join(lists, "id", "left"))
+    busy = sets.where(F.col("crowded").isNotNull())
+
+    tried = _quiet_pairs(marked.where(F.col("count").isNull())).union(_alike_pairs(busy))
+    tried = tried.groupBy("id", "other_id").agg(F.sum("quiet").alias("quiet"))
+    shared = F.col("quiet") + F.greatest(F.size(_common()), F.lit(0))
+    so_far = materialize(_best(_measure(_with_both_sets(tried, sets), shared), k))
+    floors = so_far.where(F.col("list_position") == k).selectExpr("id", "overlap as floor")
+    candidates = crowded_candidates(busy.join(floors, "id", "left").fillna({"floor": 0}), k)
+    # A pair that shares quiet items too is undercounted here, and was counted in full above.
+    searched = _measure(candidates, F.size("common")).where("overlap >= floor")
+    merged = (
+        so_far.union(_best(searched, k))
+        .groupBy("id", "other_id", "other_first_owner")
+        .agg(F.max("shared").alias("shared"), F.max("overlap").alias("overlap"))
+    )
+    return _best(merged, k)
+
+
+def crowded_candidates(sets: DataFrame, k: int) -> DataFrame:
+    """Each pair, once, whose ``common`` crowded items alone may reach the first set's ``floor``."""
+    entries = F.posexplode("crowded").alias("skipped", "item")
+    # Of the sets with the same crowded items, a smaller one always overlaps more through them.
+    smallest = top_k(sets.drop("floor"), ["crowded"], ["size", "first_owner"], k + 1)
+    index = _as_other(smallest.drop("list_position").select("*", entries)).withColumns(
+        {"item": F.col("other_item"), "depth": bit_length(F.col("other_skipped") + 1)}
+    )
+    # Every item that the other set holds before the first common one widens the union.
+    left = F.size("crowded") - F.col("skipped")
+    slack = F.floor(F.try_divide(left, "floor") - F.col("size") + 1e-6)
+    longest = sets.agg(F.max(F.size("crowded"))).first()[0]
+    deepest = bit_length(F.least(slack, F.lit(longest)) + 1)
+    probes = (
+        sets.select("*", entries)
+        .where(left / F.col("size") >= F.col("floor"))
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), deepest)))
+    )
+    at_most = F.least(left, F.size("other_crowded") - F.col("other_skipped"))
+    return (
+        tiled_join(probes, materialize(index), ["item", "depth"])
+        .where((F.col("id") != F.col("other_id")) & (_overlap(at_most) >= F.col("floor")))
+        .select("*", computed_once(_common()).alias("common"))
+        .where(F.col("common")[0] == F.col("item"))
+    )
 
 
 def _quiet_pairs(members: DataFrame) -> DataFrame:
-    """The number of quiet items ``shared`` by ``id`` and ``other_id``, in both directions."""
+    """The number of ``quiet`` items shared by ``id`` and ``other_id``, in both directions."""
     holders = spread(members.select("item", "id"), "item").groupBy("item")
     later = F.slice("ids", F.col("index") + 2, F.size("ids"))
     counts = (
@@ -66,32 +132,41 @@ def _quiet_pairs(members: DataFrame) -> DataFrame:
         .select("ids", F.posexplode("ids").alias("index", "low"))
         .select("low", F.explode(later).alias("high"))
         .groupBy("low", "high")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.count("*").alias("quiet"))
     )
     both_ways = counts.withColumn("id", F.explode(F.array("low", "high")))
     other = F.when(F.col("id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    return both_ways.select("id", other.alias("other_id"), "shared")
+    return both_ways.select("id", other.alias("other_id"), "quiet")
+
+
+def _alike_pairs(sets: DataFrame) -> DataFrame:
+    """Each set with those that stand near it when they are sorted by their crowded items."""
+    order = ["crowded", "size", "id"]
+    near = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(-_FLOOR_REACH, _FLOOR_REACH)
+    return (
+        with_range_blocks(sets, [], order)
+        .select("id", F.collect_list("id").over(near).alias("near"))
+        .select("id", F.explode("near").alias("other_id"), F.lit(0).alias("quiet"))
+        .where("id != other_id")
+    )
 
 
-def _add_crowded_items(pairs: DataFrame, members: DataFrame, sets: DataFrame, k: int) -> DataFrame:
-    """Add the pairs that may matter through crowded items alone, and count those items in all."""
-    class_items = materialize(members.select("item", "class").distinct())
-    class_pairs = materialize(
-        tiled_join(class_items, class_items.withColumnRenamed("class", "other_class"), ["item"])
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("shared_crowded"))
-    )
-    # One more than k, because a set may be among the smallest of its own class.
-    smallest = top_k(sets.where(F.col("class").isNotNull()), ["class"], ["size", "owner"], k + 1)
-    offers = class_pairs.join(_as_other(smallest), "other_class").select("class", "other_id")
-    candidates = tiled_join(offers, sets.select("class", "id"), ["class"]).where("id != other_id")
-    merged = (
-        pairs.union(candidates.select("id", "other_id", F.lit(0)))
-        .groupBy("id", "other_id")
-        .agg(F.sum("shared").alias("shared"))
+def _common() -> Column:
+    return F.array_intersect("crowded", "other_crowded")
+
+
+def _overlap(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
+
+
+def _measure(pairs: DataFrame, shared: Column) -> DataFrame:
+    return pairs.withColumn("shared", shared.cast("bigint")).withColumn(
+        "overlap", _overlap(F.col("shared"))
     )
-    counted = _with_both_sets(merged, sets).join(class_pairs, ["class", "other_class"], "left")
-    return counted.withColumn("shared", F.col("shared") + F.coalesce("shared_crowded", F.lit(0)))
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs.select(*_PAIR), ["id"], [F.desc("overlap"), "other_first_owner"], k)
 
 
 def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tractwise.operators.ranking import cumulative
 from tractwise.operators.similarity import nearest_sets
 from tractwise.plans.marts.denials import TRACT_KEYS
 from tractwise.plans.marts.staging import with_known_share
-from tractwise.sources.scratch import materialize
+from tractwise.sources.scratch import materialize, materialize_measuring
 
 COMPETITORS = 5
 # A peer has at most this many times a lender's applications, and the lender at most as many
@@ -67,34 +67,29 @@ def lender_peer_comparison(purchases: DataFrame, demographics: DataFrame) -> Dat
 
 
 def lender_turnover(
-    purchases: DataFrame, demographics: DataFrame, year: int = lending.FILING_YEARS[-1]
+    purchases: DataFrame, demographics: DataFrame, year: int | None = None
 ) -> DataFrame:
-    """Whether lenders are leaving: the ties kept, made and lost since the year before.
+    """Whether lenders are leaving: those kept, gained and lost since the year before.
 
-    A tie is a lender making at least one loan in a tract; they are counted by market and tract
-    type. ``deserted_tracts`` had a lender the year before and have none now.
+    A lender counts once in a market's tracts of one type if it made a loan in any of them, so
+    moving next door changes nothing. ``year`` is by default the last in which a loan was made.
     """
     loans = purchases.where(lending.is_originated() & F.col("lei").isNotNull())
-    before, now = F.col("first_year") < year, F.col("last_year") == year
-    by_tract = (
-        loans.where(F.col("activity_year").isin(year - 1, year))
-        .groupBy(*TRACT_KEYS, "lei")
-        .agg(F.min("activity_year").alias("first_year"), F.max("activity_year").alias("last_year"))
-        .groupBy(*TRACT_KEYS)
-        .agg(
-            F.count_if(before & now).alias("kept_ties"),
-            F.count_if(~before).alias("new_ties"),
-            F.count_if(~now).alias("lost_ties"),
-        )
+    ties, found = materialize_measuring(
+        loans.select(*TRACT_KEYS, "lei", "activity_year").distinct(), last=F.max("activity_year")
     )
-    kept, lost = F.col("kept_ties"), F.col("lost_ties")
+    year = (found["last"] or 0) if year is None else year
+    before, now = F.col("first_year") < year, F.col("last_year") == year
     return (
-        with_known_share(by_tract, demographics)
-        .groupBy("msa_md", lending.tract_type().alias("tract_type"))
+        with_known_share(ties.where(F.col("activity_year").isin(year - 1, year)), demographics)
+        .groupBy("msa_md", lending.tract_type().alias("tract_type"), "lei")
+        .agg(F.min("activity_year").alias("first_year"), F.max("activity_year").alias("last_year"))
+        .groupBy("msa_md", "tract_type")
         .agg(
-            *sums("kept_ties", "new_ties", "lost_ties"),
-            F.count_if(kept + F.col("new_ties") == 0).alias("deserted_tracts"),
-            ratio(F.sum(lost), F.sum(kept + lost)).alias("loss_rate"),
+            F.count_if(before & now).alias("kept_lenders"),
+            F.count_if(~before).alias("new_lenders"),
+            F.count_if(~now).alias("lost_lenders"),
+            ratio(F.count_if(~now), F.count_if(before)).alias("loss_rate"),
         )
     )
 

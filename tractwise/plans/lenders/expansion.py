@@ -1,16 +1,16 @@
 """Suggest to each lender high-scoring tracts from which it has never taken an application.
 
 This is nearest-neighbour collaborative filtering: lenders with similar footprints tend to suit
-the same places. The best tracts of the lender's main market and of all markets are candidates
-too, so that every list can be filled. No lender is ever scored against every tract.
+the same places. The lists are exactly those that scoring every lender against every tract would
+give, but a tract is scored for a lender only if it is not certain to miss the list.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractwise.operators.joins import join_null_safe, stored_lookup
+from tractwise.functions.numbers import bit_length
+from tractwise.operators.joins import stored_lookup, tiled_join
 from tractwise.operators.ordering import running_totals, top_k, with_range_blocks
-from tractwise.operators.reshaping import repeat_rows
 from tractwise.plans.lenders.competition import closest_competitors, lender_presence
 from tractwise.plans.marts.denials import TRACT_KEYS
 from tractwise.plans.marts.scoring import HIGH_SCORE, best_first
@@ -18,20 +18,26 @@ from tractwise.sources.scratch import materialize
 
 SUGGESTIONS = 10
 SIMILAR_LENDERS = 20
-# Lenders that overlap less than this say nothing about each other.
-MIN_OVERLAP = 0.01
-# Where a suggestion can come from, the strongest first.
-BASES = ("similar_lenders", "main_market", "any_market")
+# What a suggestion rests on, the strongest first.
+BASES = ("similar_lenders", "own_market", "any_market")
+
+# Tracts are compared on their number of lenders in bands that each grow by this factor.
+_BAND_FACTOR = 1.25
 
 
 def expansion_recommendations(
-    scores: DataFrame, purchases: DataFrame, k: int = SUGGESTIONS, high_score: float = HIGH_SCORE
+    scores: DataFrame,
+    purchases: DataFrame,
+    k: int = SUGGESTIONS,
+    high_score: float = HIGH_SCORE,
+    similar_lenders: int = SIMILAR_LENDERS,
 ) -> DataFrame:
     """Up to ``k`` tracts for each lender; fewer only if it has no more left to enter.
 
     They are ordered by opportunity score times ``affinity``, the mean of two estimates of how
     well the tract suits the lender: the share of its similar lenders that lend there, and the
     chance that it would be among the tract's lenders given its own weight in that market.
+    ``similar_lenders`` is the size of the neighbourhood that the model learns from.
     """
     presence = materialize(lender_presence(purchases))
     high = scores.where(F.col("opportunity_score") >= high_score)
@@ -41,11 +47,15 @@ def expansion_recommendations(
         best_rows.select(*TRACT_KEYS, "opportunity_score").join(crowds, "census_tract")
     )
     shares = materialize(_market_shares(presence))
+    entered = materialize(
+        presence.drop("msa_md").join(targets, "census_tract").groupBy("lei", "msa_md").count()
+    )
 
     by_market_share = -F.expm1(-F.coalesce("market_share", F.lit(0.0)) * F.col("lenders"))
     candidates = (
-        _from_similar_lenders(presence, targets)
-        .unionByName(_from_markets(presence, targets, shares, k))
+        _from_similar_lenders(presence, targets, similar_lenders)
+        .unionByName(_from_own_markets(entered, targets, shares, k))
+        .unionByName(_from_any_market(entered, targets, shares, k))
         .groupBy("lei", "census_tract")
         .agg(F.min("basis").alias("basis"), F.sum("vote").alias("votes"))
         .join(presence, ["lei", "census_tract"], "left_anti")
@@ -68,34 +78,56 @@ def _market_shares(presence: DataFrame) -> DataFrame:
     return reach.join(markets, "msa_md").select(*reach.columns, share)
 
 
-def _from_similar_lenders(presence: DataFrame, targets: DataFrame) -> DataFrame:
-    """One vote, weighted by overlap, per similar lender and target tract in which it lends.
-
-    The overlap floor also bounds the work: a similar lender has at most 1 / ``MIN_OVERLAP``
-    times the lender's own number of tracts.
-    """
-    similar = closest_competitors(presence, SIMILAR_LENDERS).where(F.col("overlap") >= MIN_OVERLAP)
+def _from_similar_lenders(presence: DataFrame, targets: DataFrame, neighbours: int) -> DataFrame:
+    """One vote, weighted by overlap, per similar lender and target tract in which it lends."""
+    similar = closest_competitors(presence, neighbours)
     weight = F.col("overlap") / F.sum("overlap").over(Window.partitionBy("lei"))
     voters = materialize(similar.select("lei", "competitor_lei", weight.alias("vote")))
-    lending = presence.where("lends").withColumnRenamed("lei", "competitor_lei")
-    votes = lending.join(targets, "census_tract", "left_semi").join(voters, "competitor_lei")
+    lending = presence.where("lends").selectExpr("lei as competitor_lei", "census_tract")
+    offered = lending.join(targets, "census_tract", "left_semi")
+    votes = tiled_join(offered, voters, ["competitor_lei"])
     return votes.select("lei", "census_tract", F.lit(0).alias("basis"), "vote")
 
 
-def _from_markets(presence: DataFrame, targets: DataFrame, shares: DataFrame, k: int) -> DataFrame:
-    """The top of the main market's list and of the overall one, enough for ``k`` new tracts."""
-    # The scope of a list is its market, or null for the overall one.
-    scopes = F.posexplode(F.array("msa_md", F.lit(None))).alias("wider", "scope")
-    scoped = targets.select("*", scopes, F.lit(1).alias("tracts"))
-    lists = running_totals(
-        with_range_blocks(scoped, ["scope"], best_first()), ["scope"], best_first(), ["tracts"]
-    ).select("scope", F.col("tracts_through").alias("place"), "census_tract")
-
-    main_markets = top_k(shares, ["lei"], [F.desc("tracts"), "msa_md"], 1)
-    entered = presence.join(targets, "census_tract", "left_semi").groupBy("lei").count()
-    depth = (F.coalesce("count", F.lit(0)) + k).alias("depth")
-    depths = materialize(main_markets.join(entered, "lei", "left").select("lei", depth, scopes))
-    wanted = repeat_rows(depths, "depth").withColumnRenamed("copy_number", "place")
-    return join_null_safe(wanted, lists, ["scope", "place"]).select(
-        "lei", "census_tract", (F.col("wider") + 1).alias("basis"), F.lit(0.0).alias("vote")
+def _from_own_markets(
+    entered: DataFrame, targets: DataFrame, shares: DataFrame, k: int
+) -> DataFrame:
+    """The tracts of the lender's markets that can be among its best ``k`` without any vote.
+
+    Whatever the lender's share, a tract ranks behind every tract of its market that has a better
+    score and more lenders. Running totals count those in higher bands, with no pairs.
+    """
+    band = F.floor(F.log(_BAND_FACTOR, "lenders"))
+    banded = targets.withColumn("band", F.explode(F.sequence(F.lit(0), band))).withColumn(
+        "fuller", (F.col("band") < band).cast("int")
     )
+    group = ["msa_md", "band"]
+    blocked = with_range_blocks(banded, group, best_first())
+    ranked = running_totals(blocked, group, best_first(), ["fuller"]).where("fuller = 0")
+    tracts = ranked.selectExpr("msa_md", "census_tract", "fuller_through + 1 as best_place")
+    lenders = shares.join(entered, ["lei", "msa_md"], "left")
+    return _within_reach(lenders, tracts, ["msa_md"], k, basis=1)
+
+
+def _from_any_market(
+    entered: DataFrame, targets: DataFrame, shares: DataFrame, k: int
+) -> DataFrame:
+    """The best scores overall, which fill a list when too few tracts have any affinity."""
+    blocked = with_range_blocks(targets.withColumn("tracts", F.lit(1)), [], best_first())
+    ranked = running_totals(blocked, [], best_first(), ["tracts"])
+    tracts = ranked.selectExpr("census_tract", "tracts_through as best_place")
+    totals = entered.groupBy("lei").agg(F.sum("count").alias("count"))
+    lenders = shares.select("lei").distinct().join(totals, "lei", "left")
+    return _within_reach(lenders, tracts, [], k, basis=2)
+
+
+def _within_reach(
+    lenders: DataFrame, tracts: DataFrame, keys: list[str], k: int, basis: int
+) -> DataFrame:
+    """The tracts whose ``best_place`` is at most ``k`` past the ``count`` that a lender is in."""
+    reach = F.coalesce("count", F.lit(0)) + k
+    depths = F.explode(F.sequence(F.lit(1), bit_length(reach))).alias("depth")
+    wanted = lenders.select("lei", *keys, reach.alias("reach"), depths)
+    placed = tracts.withColumn("depth", bit_length("best_place"))
+    pairs = tiled_join(placed, wanted, [*keys, "depth"]).where("best_place <= reach")
+    return pairs.selectExpr("lei", "census_tract", f"{basis} as basis", "0d as vote")

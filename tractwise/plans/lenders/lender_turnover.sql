@@ -1,21 +1,23 @@
 -- uses: purchases, typed_tracts
-WITH lenders AS (
-    SELECT
-        census_tract, msa_md,
-        coalesce(list(DISTINCT lei) FILTER (activity_year = 2022), []) AS earlier,
-        coalesce(list(DISTINCT lei) FILTER (activity_year = 2023), []) AS later,
-        len(list_intersect(earlier, later)) AS kept
+WITH loans AS (
+    SELECT *, max(activity_year) OVER () - activity_year AS age
     FROM purchases
-    WHERE NOT is_denied AND lei IS NOT NULL AND activity_year IN (2022, 2023)
-    GROUP BY census_tract, msa_md
+    WHERE NOT is_denied AND lei IS NOT NULL
+),
+lenders AS (
+    SELECT
+        msa_md, tract_type,
+        coalesce(list(DISTINCT lei) FILTER (age = 1), []) AS earlier,
+        coalesce(list(DISTINCT lei) FILTER (age = 0), []) AS later
+    FROM loans
+    JOIN typed_tracts USING (census_tract)
+    WHERE age <= 1
+    GROUP BY msa_md, tract_type
 )
 SELECT
     msa_md, tract_type,
-    sum(kept)::BIGINT AS kept_ties,
-    sum(len(later) - kept)::BIGINT AS new_ties,
-    sum(len(earlier) - kept)::BIGINT AS lost_ties,
-    count(*) FILTER (len(later) = 0) AS deserted_tracts,
-    lost_ties / nullif(sum(len(earlier)), 0) AS loss_rate
+    len(list_intersect(earlier, later)) AS kept_lenders,
+    len(later) - kept_lenders AS new_lenders,
+    len(earlier) - kept_lenders AS lost_lenders,
+    lost_lenders / nullif(len(earlier), 0) AS loss_rate
 FROM lenders
-JOIN typed_tracts USING (census_tract)
-GROUP BY msa_md, tract_type
