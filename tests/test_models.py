@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import application, denial, frame, market
-from tests.comparing import assert_same_rows, query_frame, sql_frame
+from tests.comparing import assert_same_rows, query_frame, sql_frame, tuples
 from tractwise.plans.marts.scoring import RANK_COLUMNS
 from tractwise.plans.modelling import denial_risk, queries, rank_structure
 from tractwise.schemas import ddl
@@ -47,6 +47,22 @@ def test_denial_risk_is_calibrated_and_beats_debt_ratio_on_the_held_out_year(sam
     )
 
 
+def test_the_mean_risk_stays_near_the_training_rate_when_finances_shift(dataset_of, warehouse):
+    risky, safe = {"debt_to_income_ratio": ">60%"}, {"debt_to_income_ratio": "<20%"}
+    history = [denial(**risky)] * 400 + [application(**risky)] * 100
+    history += [denial(**safe)] * 100 + [application(**safe)] * 4400
+    current = [application(activity_year="2023", **ratio) for ratio in (risky, safe)] * 2500
+    data = dataset_of(applications=history + current, market_lookup=[market()])
+
+    scored = denial_risk.denial_risk(warehouse, data.purchases)
+    risks = dict(tuples(scored.select("debt_to_income_ratio", "denial_probability")))
+    assert 0.129 < (risks[">60%"] + risks["<20%"]) / 2 <= 0.13
+    assert risks[">60%"] > 10 * risks["<20%"]
+    saved = denial_risk.load_denial_model(warehouse)
+    again = denial_risk.score_applications(saved, data.purchases.where("activity_year = 2023"))
+    assert_same_rows(again, scored)
+
+
 def test_saved_denial_model_ignores_race_and_outcome(untidy, warehouse):
     scored = denial_risk.denial_risk(warehouse, untidy.purchases)
     relabelled = untidy.purchases.where("activity_year = 2023").withColumns(

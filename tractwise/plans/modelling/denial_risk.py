@@ -3,15 +3,17 @@
 Denials to which it gives a low probability are the ones that finances do not explain.
 """
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.errors import ConvergenceError
 from tractwise.functions.lending import FILING_YEARS, is_denied
-from tractwise.sources.scratch import materialize_measuring
+from tractwise.sources.scratch import materialize_measuring, new_folder
 from tractwise.sources.warehouse import Warehouse
 
 MODEL = "denial_risk_model"
@@ -29,16 +31,27 @@ PREDICTORS = {
 }
 # The precision of a normal prior on each coefficient. It tames categories with few rows.
 PRIOR_PRECISION = 10.0
+# How far the mean prediction may lie from the training denial rate when the mix of finances shifts.
+MAX_DRIFT = 0.03
 
 _HASH_BUCKETS = 2**16
+_MAX_STEPS = 500
+# Log odds are counted to three places within this bound, which moves their mean chance by less
+# than the margin.
+_LOG_ODDS_BOUND = 30.0
+_DRIFT_MARGIN = 0.0005
 _REPORTED = ("lei", "census_tract", "msa_md", "race_group", "debt_to_income_ratio")
 
 
-def train_denial_model(warehouse: Warehouse, training: DataFrame) -> PipelineModel | None:
+def train_denial_model(
+    warehouse: Warehouse, training: DataFrame, upcoming: DataFrame | None = None
+) -> PipelineModel | None:
     """Fit a logistic regression on typed applications and save it; None if there are none.
 
     Applications with the same categories and outcome are counted first, so the optimiser passes
-    over combinations rather than rows.
+    over combinations rather than rows. The model includes the smallest shift of its intercept that
+    keeps its mean over the ``upcoming`` applications within ``MAX_DRIFT`` of the training rate.
+    Their outcomes are not read, and the shift changes no ordering.
     """
     categories = [f"nvl(string({sql}), 'null') AS {name}" for name, sql in PREDICTORS.items()]
     banding = SQLTransformer(statement=f"SELECT *, {', '.join(categories)} FROM __THIS__")
@@ -47,7 +60,9 @@ def train_denial_model(warehouse: Warehouse, training: DataFrame) -> PipelineMod
     )
     label = is_denied().cast("double").alias("label")
     combinations, found = materialize_measuring(
-        banding.transform(training).groupBy(*PREDICTORS, label).count(), rows=F.sum("count")
+        banding.transform(training).groupBy(*PREDICTORS, label).count(),
+        rows=F.sum("count"),
+        denials=F.sum(F.col("count") * F.col("label")),
     )
     if not found["rows"]:
         return None
@@ -57,13 +72,23 @@ def train_denial_model(warehouse: Warehouse, training: DataFrame) -> PipelineMod
         regParam=PRIOR_PRECISION / found["rows"],
         standardization=False,
         tol=1e-4,
-    )
-    model = PipelineModel([banding, hashing, regression.fit(hashing.transform(combinations))])
+        maxIter=_MAX_STEPS,
+    ).fit(hashing.transform(combinations))
+    if regression.summary.totalIterations >= _MAX_STEPS:
+        raise ConvergenceError(f"the denial model has not settled after {_MAX_STEPS} steps")
+    # The fitted object holds on to its training data's session, which cannot be sent to tasks.
+    draft = new_folder(training.sparkSession)
+    regression.save(draft)
+    regression, offset = LogisticRegressionModel.load(draft), 0.0
+    if upcoming is not None:
+        mix = hashing.transform(banding.transform(upcoming).groupBy(*PREDICTORS).count())
+        offset = _smallest_offset(regression.transform(mix), found["denials"] / found["rows"])
+    shifting = SQLTransformer(statement=f"SELECT *, double({offset}) AS offset FROM __THIS__")
+    model = PipelineModel([banding, hashing, regression, shifting])
     folder = warehouse.new_folder(MODEL)
     model.save(folder)
     warehouse.releases(MODEL).publish({"folder": folder})
-    # The fitted object holds on to its training data's session, which cannot be sent to tasks.
-    return load_denial_model(warehouse)
+    return model
 
 
 def load_denial_model(warehouse: Warehouse) -> PipelineModel:
@@ -76,7 +101,7 @@ def score_applications(model: PipelineModel | None, applications: DataFrame) ->
     probability = F.lit(None).cast("double")
     if model is not None:
         applications = model.transform(applications)
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = 1 / (1 + F.exp(-_log_odds() - F.col("offset")))
     return applications.select(
         *_REPORTED, is_denied().alias("is_denied"), probability.alias("denial_probability")
     )
@@ -86,5 +111,32 @@ def denial_risk(
     warehouse: Warehouse, purchases: DataFrame, year: int = FILING_YEARS[-1]
 ) -> DataFrame:
     """Learn from the years before ``year``, save the model, and score that year with it."""
-    model = train_denial_model(warehouse, purchases.where(F.col("activity_year") < year))
-    return score_applications(model, purchases.where(F.col("activity_year") == year))
+    current = purchases.where(F.col("activity_year") == year)
+    model = train_denial_model(warehouse, purchases.where(F.col("activity_year") < year), current)
+    return score_applications(model, current)
+
+
+def _log_odds() -> Column:
+    return vector_to_array(F.col("rawPrediction"))[1]
+
+
+def _smallest_offset(predicted: DataFrame, rate: float) -> float:
+    """The shift of the log odds nearest to 0 that brings their mean chance close to ``rate``."""
+    bounded = F.greatest(F.least(_log_odds(), F.lit(_LOG_ODDS_BOUND)), F.lit(-_LOG_ODDS_BOUND))
+    histogram = predicted.groupBy(F.round(bounded, 3)).agg(F.sum("count")).collect()
+    if not histogram:
+        return 0.0
+    log_odds, rows = np.transpose(histogram)
+
+    def mean(offset: float) -> float:
+        return np.average(1 / (1 + np.exp(-log_odds - offset)), weights=rows)
+
+    allowed = MAX_DRIFT - _DRIFT_MARGIN
+    if abs(mean(0) - rate) <= allowed:
+        return 0.0
+    target = np.clip(mean(0), rate - allowed, rate + allowed)
+    low, high = -2 * _LOG_ODDS_BOUND, 2 * _LOG_ODDS_BOUND
+    while high - low > 1e-9:
+        middle = (low + high) / 2
+        low, high = (middle, high) if mean(middle) < target else (low, middle)
+    return low
