@@ -58,6 +58,30 @@ def test_refresh(run, warehouse):
     assert tuples(warehouse.read("opportunity_score").select("total_applications")) == [(12,)]
 
 
+def test_a_malformed_number_or_an_outage_fails_and_leaves_the_tables(
+    run, warehouse, tmp_path, capsys
+):
+    assert run("refresh", "--run-id", "monday", "--strict") == 0
+    malformed = building.csv_body([building.denial(loan_amount="250,000")])
+    (tmp_path / "extracts/more_2022_10001.csv").write_text(malformed)
+    assert run("refresh", "--run-id", "tuesday", "--strict") == 1
+    assert "250,000" in capsys.readouterr().err
+    assert tuples(warehouse.read("opportunity_score").select("total_applications")) == [(12,)]
+
+    # An error page, made up for the test.
+    (tmp_path / "responses/survey_03.json").write_text("<html>503</html>")
+    assert run("load-demographics") == 1
+    assert "states 03" in capsys.readouterr().err
+    assert warehouse.read("raw_demographics").count() == 1
+
+
+def test_files_are_appended_to_the_loaded_table_and_reloaded_into_it(run, warehouse):
+    assert run("load-applications", "--year", "2022") == 0
+    for command, rows in [("append-applications", 6 + 12), ("reload-applications", 12)]:
+        assert run(command) == 0
+        assert warehouse.read("raw_applications").count() == rows
+
+
 def test_a_delivery_is_added_to_the_loaded_applications_once(run, warehouse):
     assert run("load-applications", "--year", "2022") == 0
     for _ in range(2):

@@ -11,7 +11,8 @@ from tests import building
 from tests.building import frame, landing, response
 from tests.comparing import assert_same_rows, tuples
 from tractwise.errors import DataQualityError
-from tractwise.plans.ingest import applications, demographics, gazetteer, markets
+from tractwise.plans.ingest import applications, demographics, gazetteer, markets, raw_table
+from tractwise.plans.steps.loading.queries import csv_inferred_load
 from tractwise.schemas import MARKET_COLUMNS, RAW_APPLICATIONS, RAW_DEMOGRAPHICS
 from tractwise.sources import csv_files, extracts, responses
 
@@ -34,10 +35,10 @@ def test_cells_are_aligned_by_name_and_further_columns_are_kept(load):
             2, ' income ,lien-status,"activity_year",lei,lei\n"NA",1,"",first,second\n', "b.csv"
         ),
     )
-    rows = raw.select("activity_year", "lei", "income", "loan_amount", "further_columns")
+    rows = raw.select("activity_year", "lei", "income", "loan_amount", "lien_status")
     assert [tuple(row) for row in rows.orderBy("file_name").collect()] == [
         ("2022", ' A, "B" ', "Exempt", None, None),
-        (None, "first", None, None, {"lien_status": "1"}),
+        (None, "first", None, None, "1"),
     ]
 
 
@@ -105,7 +106,8 @@ def test_plain_files_cut_into_many_splits_load_like_landings(
 
     configure("spark.sql.files.maxPartitionBytes", "4096")
     raw = applications.load_applications(warehouse, extracts.file_lines(spark, str(tmp_path)))
-    expected = extracts.read_records(landings, ["request_year"])
+    expected = extracts.full_records(extracts.landing_lines(landings))
+    expected = expected.drop("request_market", "file_name")
     assert_same_rows(raw.select(*expected.columns), expected)
     bad_files = warehouse.read(applications.QUARANTINE).where("line_number = 1")
     assert tuples(bad_files.select("file_name", "reason")) == [
@@ -114,6 +116,34 @@ def test_plain_files_cut_into_many_splits_load_like_landings(
     ]
 
 
+def test_a_plain_file_keeps_repeats_of_its_header_and_lone_carriage_returns(spark, tmp_path):
+    body = "activity_year,lei\r\n2022,a\rb\nactivity_year,lei\n\nactivity_year,lei\r\n"
+    (tmp_path / "a_2022_10001.csv").write_bytes(body.encode())
+    as_landing = extracts.landing_lines(frame(spark, "application_extracts", [landing(1, body)]))
+    for lines in (extracts.file_lines(spark, str(tmp_path)), as_landing):
+        assert tuples(extracts.full_records(lines).select("lei")) == [("a\rb",), ("lei",), ("lei",)]
+
+
+def test_a_file_that_lands_again_under_another_year_leaves_the_first(load):
+    raw = load(
+        landing(1, "activity_year\nmoved\n"),
+        landing(2, "activity_year\nmoved\n", minute=1, request_year=2023),
+        landing(3, "activity_year\nstays\n", "b.csv"),
+        years=[2022],
+    )
+    assert tuples(raw.select("activity_year")) == [("stays",)]
+
+
+def test_awkward_column_names_stay_apart_and_a_bare_notice_adds_none(load):
+    raw = load(
+        landing(1, "activity_year,LEI,file_name,a.b `c`,,lei\n2022,1,2,3,4,5\n"),
+        landing(2, "no such activity_year\n", "notice.csv"),
+    )
+    further = raw_table.further_names(raw)
+    assert sorted(raw.select(*further).first()) == ["1", "2", "3", "4"]
+    assert tuples(raw.select("file_name", "lei")) == [("a.csv", "5")]
+
+
 def test_survey_records_are_read_against_their_own_header(spark, warehouse):
     page = [
         ["tract", "county", "state", "B01003_001E", "NAME", "NAME", "B19013_001E"],
@@ -125,7 +155,7 @@ def test_survey_records_are_read_against_their_own_header(spark, warehouse):
         response(1, json.dumps(page)),
         response(2, json.dumps(page[:1]), minute=1, http_status=500),
     ]
-    states = frame(spark, "target_states", building.STATES)
+    states = frame(spark, "target_states", building.STATES[:1])
     inputs = frame(spark, "survey_responses", fetched), states
 
     with pytest.raises(DataQualityError):
@@ -184,6 +214,19 @@ def test_gazetteer_padding_does_not_matter_but_a_missing_column_does(spark, tmp_
         gazetteer.read_gazetteer(spark, str(partial))
 
 
+def test_a_quoted_line_break_does_not_split_a_gazetteer_row(spark, tmp_path):
+    (tmp_path / "centres.txt").write_text('GEOID\tINTPTLAT\tINTPTLONG\n03001\t"1\n"\t2\n')
+    points = gazetteer.centroids(gazetteer.read_gazetteer(spark, str(tmp_path)))
+    assert tuples(points) == [("03001", None, 2.0)]
+
+
+def test_an_inferred_load_makes_numbers_of_ids_and_keeps_all_columns(dataset_of):
+    data = dataset_of(tract_survey=[building.tract(name="A, B", b03003_003e=None)])
+    figures = (1000, 60000, 250000, 1000, 600, 200, 1000, None)
+    loaded = csv_inferred_load(data.spark, data.folder)
+    assert tuples(loaded) == [(3001000100, "QV", "A, B", 3, 1, 100, *figures)]
+
+
 def test_names_that_clash_once_cleaned_are_refused(spark):
     with pytest.raises(DataQualityError, match="msa_md"):
         csv_files.clean_column_names(spark.range(1).select("id", "id").toDF("msa-md", "msa_md "))

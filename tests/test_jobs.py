@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.building import MARKET, application, denial, frame, market, tract
+from tests.building import MARKET, application, csv_body, denial, frame, landing, market, tract
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.stopping import Stop, keep_restarting, stop_before_publishing
 from tractwise import schemas
@@ -12,12 +12,13 @@ from tractwise.catalog import plain_sql
 from tractwise.errors import DataQualityError
 from tractwise.plans.dashboard import reports
 from tractwise.plans.dashboard.publish import open_dashboard, publish_dashboard
-from tractwise.plans.ingest.applications import lines_to_load
+from tractwise.plans.ingest.applications import lines_to_load, load_applications
 from tractwise.plans.ingest.demographics import delivered_tracts
 from tractwise.plans.maintenance import editions, exports, incremental, reloads
 from tractwise.plans.marts import staging, transform
 from tractwise.plans.marts.refresh import run_refresh
 from tractwise.plans.quality import deliveries, double_loads, outliers, raw_tables
+from tractwise.sources import extracts
 
 DELIVERY = f"{schemas.INPUT_SCHEMAS['applications']}, request_year int, request_market string"
 
@@ -127,6 +128,40 @@ def test_reloading_slices_twice_rewrites_only_them_and_quarantines_strays(spark,
     assert tuples(warehouse.read("raw_strays").select("lei")) == [("stray",)]
 
 
+def test_load_append_reload_and_transform_share_one_table(spark, warehouse):
+    table = schemas.RAW_APPLICATIONS
+
+    def lines(code: str, records: list[dict], *further: str):
+        body = csv_body(records, [*schemas.APPLICATION_COLUMNS, *further])
+        landings = frame(spark, "application_extracts", [landing(1, body, request_market=code)])
+        return extracts.landing_lines(landings)
+
+    def files() -> set[str]:
+        return set(warehouse.read(table).inputFiles())
+
+    stray = application(derived_msa_md="10002", lien="stray")
+    load_applications(warehouse, lines(MARKET, [application(lien="1")] * 6 + [stray], "lien"))
+    loaded = files()
+    appended = extracts.full_records(lines(MARKET, [denial(channel="web")] * 4, "channel"))
+    reloads.append_applications(warehouse, table, appended)
+    before = files()
+    again = lines("10002", [application(derived_msa_md="10002", score="9")], "score")
+    reloads.reload_slices(warehouse, table, extracts.full_records(again))
+
+    assert loaded < before and before - files() == {name for name in loaded if "-10002" in name}
+    stored = warehouse.read(table).groupBy("derived_msa_md", "lien", "channel", "score").count()
+    assert tuples(stored) == [
+        (MARKET, None, "web", None, 4),
+        (MARKET, "1", None, None, 6),
+        ("10002", None, None, "9", 1),
+    ]
+    warehouse.replace(schemas.RAW_DEMOGRAPHICS, frame(spark, "tract_survey", [tract()]))
+    transform.run_transform(warehouse, frame(spark, "market_lookup", [market()]))
+    assert tuples(warehouse.read(schemas.OPPORTUNITY_SCORE).select("denial_rate")) == [(0.4,)]
+    double_loads.repair_double_loads(warehouse, warehouse.read(table))
+    assert "channel" in warehouse.read(double_loads.REPAIRED_APPLICATIONS).columns
+
+
 def test_merging_the_same_edition_again_changes_nothing(untidy, warehouse):
     untidy.link("tract_survey", warehouse, schemas.RAW_DEMOGRAPHICS)
     edition = delivered_tracts(untidy.table("survey_responses"), untidy.table("target_states"))

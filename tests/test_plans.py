@@ -1,6 +1,7 @@
 """The shape of the main plans: what they read, shuffle and broadcast."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tractwise.functions.geo import is_located
@@ -8,6 +9,7 @@ from tractwise.operators.joins import stored_lookup
 from tractwise.operators.proximity import sums_within
 from tractwise.operators.ranking import cumulative
 from tractwise.plans.dashboard import reports
+from tractwise.plans.dashboard.queries import reason_distribution
 from tractwise.plans.ingest.applications import lines_to_load, sort_lines
 from tractwise.plans.maintenance.exports import application_slice
 from tractwise.plans.marts.denials import tract_denials
@@ -50,10 +52,22 @@ def test_a_slice_is_filtered_by_the_scan(plan, untidy):
     assert "In(activity_year, [2022,2023])" in text and "In(action_taken, [1,3])" in text
 
 
-def test_superseded_landings_are_dropped_before_the_only_shuffle_of_a_load(plan, untidy):
-    text = plan(sort_lines(lines_to_load(untidy.table("application_extracts"))))
-    _, before_shuffle = text.split(SHUFFLE)
-    assert "WindowGroupLimit" in before_shuffle
+def test_a_load_shuffles_no_body_and_parses_only_the_wanted_year(plan, untidy, monkeypatch):
+    stored_steps, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, folder):
+        stored_steps.append(plan(writer._df))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    lines = lines_to_load(untidy.table("application_extracts"))
+    text = plan(sort_lines(lines.where("request_year = 2023")))
+    assert "EqualTo(request_year,2023)" in text
+    assert not [step for step in [text, *stored_steps] if "body" in step and SHUFFLE in step]
+
+
+def test_the_reason_chart_is_made_straight_from_the_applications(plan, untidy):
+    assert "applications.parquet" in plan(reason_distribution(untidy.spark, untidy.folder))
 
 
 def test_ranks_over_all_rows_bring_only_one_row_per_block_together(plan, spark):

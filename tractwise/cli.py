@@ -13,7 +13,7 @@ from tractwise.errors import DataQualityError
 from tractwise.plans.dashboard.publish import publish_dashboard
 from tractwise.plans.dataset import Dataset
 from tractwise.plans.ingest import applications, demographics, gazetteer, markets
-from tractwise.plans.maintenance import editions, exports, incremental
+from tractwise.plans.maintenance import editions, exports, incremental, reloads
 from tractwise.plans.marts import transform
 from tractwise.plans.marts.denials import MIN_APPLICATIONS
 from tractwise.plans.marts.refresh import run_refresh
@@ -123,11 +123,22 @@ def _load_applications(run: Invocation) -> None:
         report.orderBy("file_name", "request_year").show(truncate=False)
 
 
+def _append_applications(run: Invocation) -> None:
+    """Add landed application files to the raw table as they are, even if it has their rows."""
+    delivered = extracts.full_records(run.extract_lines())
+    reloads.append_applications(run.warehouse(), RAW_APPLICATIONS, delivered).show()
+
+
+def _reload_applications(run: Invocation) -> None:
+    """Replace only those years and markets of the raw table that the landed files deliver."""
+    delivered = extracts.full_records(run.extract_lines())
+    reloads.reload_slices(run.warehouse(), RAW_APPLICATIONS, delivered).where("replaced").show()
+
+
 def _load_demographics(run: Invocation) -> None:
     """Replace the raw tract table with the landed survey responses."""
-    demographics.load_demographics(
-        run.warehouse(), run.responses(), run.states(), run.options.strict
-    )
+    rules = run.options.strict, run.options.allow_missing_states
+    demographics.load_demographics(run.warehouse(), run.responses(), run.states(), *rules)
 
 
 def _merge_demographics(run: Invocation) -> None:
@@ -166,7 +177,8 @@ def _check_coverage(run: Invocation) -> None:
 def _refresh(run: Invocation) -> None:
     """Run both loads and the transform, going on from where this run id last stopped."""
     inputs = run.extract_lines(), run.responses(), run.states(), run.market_list()
-    run_refresh(run.warehouse(), run.options.run_id, *inputs, strict=run.options.strict)
+    rules = run.options.strict, run.options.allow_missing_states
+    run_refresh(run.warehouse(), run.options.run_id, *inputs, *rules)
 
 
 def _publish(run: Invocation) -> None:
@@ -209,10 +221,16 @@ def _parser() -> argparse.ArgumentParser:
 
     job, strict = _job_options(), argparse.ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="fail on bad input")
+    survey = argparse.ArgumentParser(add_help=False)
+    survey.add_argument(
+        "--allow-missing-states", action="store_true", help="load even if a state has no records"
+    )
 
     load = add("load-applications", _load_applications, job, strict)
     load.add_argument("--year", type=int, nargs="+", help="years to load; default: all")
-    add("load-demographics", _load_demographics, job, strict)
+    add("append-applications", _append_applications, job)
+    add("reload-applications", _reload_applications, job)
+    add("load-demographics", _load_demographics, job, strict, survey)
     add("merge-demographics", _merge_demographics, job)
     add("add-delivery", _add_delivery, job).add_argument("--delivery-id", required=True)
 
@@ -222,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
         "--weights", type=float, nargs=4, default=(), help="denial, collateral, volume, minority"
     )
     add("check-coverage", _check_coverage, job)
-    add("refresh", _refresh, job, strict).add_argument("--run-id", required=True)
+    add("refresh", _refresh, job, strict, survey).add_argument("--run-id", required=True)
     add("publish", _publish, job).add_argument("--metro", help="one metro; default: all")
 
     export = add("export", _export, job)

@@ -5,5 +5,9 @@ class DataQualityError(ValueError):
     """The input breaks a rule that the job was asked to enforce."""
 
 
+class OutageError(DataQualityError):
+    """Part of a delivery is missing altogether, so loading it would erase good rows."""
+
+
 class ConvergenceError(ArithmeticError):
     """An iterative fit ran out of steps before it reached the accuracy that it promises."""

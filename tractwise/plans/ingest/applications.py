@@ -1,4 +1,4 @@
-"""Load landed application files into the raw table, one partition per requested year.
+"""Load landed application files into the raw table, one requested year at a time.
 
 The files are parsed and written once. That one write sorts every line into a record, a
 quarantined line or the header of a loaded file. Loading a year then only points the tables'
@@ -9,6 +9,8 @@ Every column stays text: many mix numbers with words, and some are all null in o
 
 import logging
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 
 from tractwise.errors import DataQualityError
 from tractwise.functions.numbers import total
+from tractwise.plans.ingest.raw_table import SLICE, STRAY, YEAR, RawTable, requested_slice
 from tractwise.schemas import APPLICATION_COLUMNS, RAW_APPLICATIONS, ddl
+from tractwise.session import run_together
 from tractwise.sources import extracts, filesystem
 from tractwise.sources.warehouse import Warehouse
 
@@ -25,15 +29,7 @@ log = logging.getLogger(__name__)
 QUARANTINE = "application_quarantine"
 FILE_COUNTS = "application_file_counts"
 
-_YEAR = "request_year"
-# The kinds of row in a delivery, and the columns that each fills.
-_COLUMNS_BY_KIND = {
-    "record": f"file_name string, {ddl(APPLICATION_COLUMNS)}, further_columns map<string,string>",
-    "quarantine": (
-        "extract_id bigint, file_name string, line_number int, reason string, line string"
-    ),
-    "file": "file_name string",
-}
+FAULT_COLUMNS = "extract_id bigint, file_name string, line_number int, reason string, line string"
 
 
 class Delivery(NamedTuple):
@@ -41,6 +37,7 @@ class Delivery(NamedTuple):
 
     folder: str
     years: list[int]
+    further_columns: list[str]
 
 
 def lines_to_load(landings: DataFrame) -> DataFrame:
@@ -62,7 +59,7 @@ def load_applications(
     that would be quarantined, or a year without any file, fails the load before a table changes.
     """
     if years is not None:
-        lines = lines.where(F.col(_YEAR).isin(*years))
+        lines = lines.where(F.col(YEAR).isin(*years))
     delivery = write_delivery(warehouse, lines, strict)
     for year in sorted(set(years or ()) - set(delivery.years)):
         if strict:
@@ -80,7 +77,8 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("cells", F.when(extracts.is_record(), F.col("cells"))).select(
         kind.alias("kind"),
         "extract_id",
-        _YEAR,
+        YEAR,
+        "request_market",
         "file_name",
         *extracts.record_columns(),
         F.when(is_bad, F.col("line_number")).alias("line_number"),
@@ -90,19 +88,20 @@ def sort_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_delivery(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> Delivery:
-    """Parse the lines and write them as Parquet, in a folder for each kind and year."""
+    """Parse the lines and write them as Parquet, in a folder for each year, kind and slice."""
     spark, folder = warehouse.spark, warehouse.new_folder(RAW_APPLICATIONS)
-    sort_lines(lines).write.partitionBy(_YEAR, "kind").parquet(folder)
-    delivery = Delivery(
-        folder, sorted(map(int, filesystem.partition_folders(spark, folder, _YEAR)))
-    )
+    further = extracts.further_columns(lines)
+    rows = sort_lines(lines).withColumns({**further, SLICE: requested_slice()})
+    rows.drop(extracts.FURTHER_COLUMNS).write.partitionBy(YEAR, "kind", SLICE).parquet(folder)
+    years = sorted(int(year) for (year,) in filesystem.partition_folders(spark, folder, YEAR))
+    delivery = Delivery(folder, years, list(further))
     for year in delivery.years:
         quarantine = _folder(delivery, year, "quarantine")
         if strict and filesystem.exists(spark, quarantine):
             example = spark.read.parquet(quarantine).first()
             raise DataQualityError(f"{example.reason} in {example.file_name}; see {quarantine}")
     if not delivery.years and not warehouse.exists(RAW_APPLICATIONS):
-        warehouse.link_partitions(RAW_APPLICATIONS, {}, _table_columns("record"), _YEAR)
+        RawTable(warehouse).publish([])
     return delivery
 
 
@@ -111,23 +110,26 @@ def load_year(warehouse: Warehouse, delivery: Delivery, year: int) -> None:
 
     If only bad files arrived for the year, its earlier rows stay.
     """
-
-    def publish(table: str, kind: str) -> None:
-        folders = {str(year): _folder(delivery, year, kind)}
-        warehouse.link_partitions(table, folders, _table_columns(kind), _YEAR)
-
-    publish(QUARANTINE, "quarantine")
-    if filesystem.exists(warehouse.spark, _folder(delivery, year, "file")):
-        _report_counts(warehouse, delivery, year)
-        publish(RAW_APPLICATIONS, "record")
-    else:
+    spark, raw = warehouse.spark, RawTable(warehouse)
+    faults = {(str(year),): f"{_folder(delivery, year, 'quarantine')}/{SLICE}={STRAY}"}
+    warehouse.link_partitions(QUARANTINE, faults, f"{FAULT_COLUMNS}, {YEAR} int", [YEAR])
+    if not filesystem.exists(spark, _folder(delivery, year, "file")):
         log.warning("%d: no good file arrived", year)
-        warehouse.link_partitions(RAW_APPLICATIONS, {}, _table_columns("record"), _YEAR)
+        raw.publish([])
+        return
+    slices = filesystem.partition_folders(spark, _folder(delivery, year, "record"), SLICE)
+    written = {(str(year), name): folder for (name,), folder in slices.items()}
+    steps = [
+        partial(raw.with_strays_regrouped, written, delivery.further_columns),
+        partial(_report_counts, warehouse, delivery, year),
+    ]
+    parts, _ = run_together(spark, call, steps)
+    raw.publish(parts, delivery.further_columns, replacing=lambda stored, _: stored == str(year))
 
 
 def count_file_records(lines: DataFrame) -> DataFrame:
     """The ``record_count`` of each file that the lines belong to, 0 for a bare header."""
-    return lines.groupBy(_YEAR, "file_name").agg(
+    return lines.groupBy(YEAR, "file_name").agg(
         F.count_if(extracts.is_record()).alias("record_count")
     )
 
@@ -141,7 +143,7 @@ def row_count_report(file_counts: DataFrame) -> DataFrame:
         counted.unionByName(empty_total, allowMissingColumns=True)
         .groupBy(
             "grain",
-            F.when(F.col("grain") != "total", F.col(_YEAR)).alias(_YEAR),
+            F.when(F.col("grain") != "total", F.col(YEAR)).alias(YEAR),
             F.when(F.col("grain") == "file", F.col("file_name")).alias("file_name"),
         )
         .agg(total("file_count").alias("file_count"), total("record_count").alias("record_count"))
@@ -149,24 +151,21 @@ def row_count_report(file_counts: DataFrame) -> DataFrame:
 
 
 def _report_counts(warehouse: Warehouse, delivery: Delivery, year: int) -> None:
-    reader = warehouse.spark.read.schema(_COLUMNS_BY_KIND["file"])
+    reader = warehouse.spark.read.schema("file_name string").option("recursiveFileLookup", True)
     files = reader.parquet(_folder(delivery, year, "file")).withColumn("records", F.lit(0))
     name, folder = f"{RAW_APPLICATIONS}_incoming", _folder(delivery, year, "record")
     observation = Observation()
-    with warehouse.external_table(name, folder, _COLUMNS_BY_KIND["record"]) as records:
+    columns = ddl(["file_name", *APPLICATION_COLUMNS, *delivery.further_columns])
+    with warehouse.external_table(name, folder, columns) as records:
         counts = (
             files.union(records.select("file_name", F.lit(1)))
-            .groupBy(F.lit(year).alias(_YEAR), "file_name")
+            .groupBy(F.lit(year).alias(YEAR), "file_name")
             .agg(F.sum("records").alias("record_count"))
             .observe(observation, F.count("*").alias("files"), F.sum("record_count").alias("rows"))
         )
-        warehouse.replace_partitions(FILE_COUNTS, counts, _YEAR)
+        warehouse.replace_partitions(FILE_COUNTS, counts, YEAR)
     log.info("%d: %d records in %d files", year, observation.get["rows"], observation.get["files"])
 
 
 def _folder(delivery: Delivery, year: int, kind: str) -> str:
-    return f"{delivery.folder}/{_YEAR}={year}/kind={kind}"
-
-
-def _table_columns(kind: str) -> str:
-    return f"{_COLUMNS_BY_KIND[kind]}, {_YEAR} int"
+    return f"{delivery.folder}/{YEAR}={year}/kind={kind}"

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.errors import DataQualityError
+from tractwise.errors import DataQualityError, OutageError
+from tractwise.functions.numbers import total
 from tractwise.schemas import INPUT_SCHEMAS, RAW_DEMOGRAPHICS, SURVEY_COLUMNS
 from tractwise.sources import responses as source
 from tractwise.sources.csv_files import read_csv, write_csv
@@ -15,6 +16,8 @@ from tractwise.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 QUARANTINE = "demographic_quarantine"
+# Enough for every two-digit code.
+_STATES_NAMED = 100
 
 
 def parse_for_states(responses: DataFrame, states: DataFrame) -> DataFrame:
@@ -38,12 +41,17 @@ def all_tract_records(responses: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def load_demographics(
-    warehouse: Warehouse, responses: DataFrame, states: DataFrame, strict: bool = False
+    warehouse: Warehouse,
+    responses: DataFrame,
+    states: DataFrame,
+    strict: bool = False,
+    allow_missing_states: bool = False,
 ) -> DataFrame:
     """Replace the raw tract table and its quarantine, and return the table.
 
     The records pass through CSV files, which stay for readers outside Spark; the table's notes
-    say where. With ``strict``, anything that would be quarantined fails the load instead.
+    say where. A target state without a single record is taken for an outage of the service, and
+    fails the load before anything changes. With ``strict``, so does whatever would be quarantined.
     """
     rows, found = materialize_measuring(
         rows_to_load(responses, states).withColumn(
@@ -51,7 +59,11 @@ def load_demographics(
         ),
         tracts=F.count("census_tract"),
         faults=F.count("fault"),
+        answered=F.collect_set(F.when(F.col("census_tract").isNotNull(), F.col("request_state"))),
     )
+    silent = states.where(~F.col("state_fips").isin(list(found.pop("answered"))))
+    if not allow_missing_states and (codes := silent.orderBy("state_fips").take(_STATES_NAMED)):
+        raise OutageError(f"no records for the states {', '.join(row.state_fips for row in codes)}")
     if strict and found["faults"]:
         example = source.rejected(rows).first()
         raise DataQualityError(
@@ -65,3 +77,25 @@ def load_demographics(
     table = warehouse.replace(RAW_DEMOGRAPHICS, reloaded, notes={"csv_folder": folder, **found})
     log.info("%d tracts written, %d rows quarantined", found["tracts"], found["faults"])
     return table
+
+
+def attempt_load(warehouse: Warehouse, responses: DataFrame, states: DataFrame) -> DataFrame:
+    """Try ``load_demographics``, and report per target state what was offered and is now stored."""
+    try:
+        stored, accepted = load_demographics(warehouse, responses, states), True
+    except OutageError as refusal:
+        log.warning("the tract table stays as it is: %s", refusal)
+        stored, accepted = warehouse.read(RAW_DEMOGRAPHICS), False
+    offered = (
+        rows_to_load(responses, states)
+        .groupBy(F.col("request_state").alias("state_fips"))
+        .agg(
+            F.count_if(~source.is_good()).alias("bad_responses"),
+            F.count("census_tract").alias("offered_records"),
+        )
+    )
+    held = stored.groupBy(F.col("state").alias("state_fips")).agg(
+        F.count("*").alias("stored_rows"), total("b01003_001e").alias("stored_population")
+    )
+    report = states.select("state_fips", F.lit(accepted).alias("accepted"))
+    return report.join(offered, "state_fips", "left").join(held, "state_fips", "left").fillna(0)

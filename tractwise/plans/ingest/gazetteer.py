@@ -12,7 +12,7 @@ GAZETTEER_COLUMNS = ("GEOID", "INTPTLAT", "INTPTLONG")
 
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     """The three columns as text. The file pads its last header name, which does not matter."""
-    cells = read_text_table(spark, path, GAZETTEER_COLUMNS, separator="\t")
+    cells = read_text_table(spark, path, GAZETTEER_COLUMNS, separator="\t", multi_line=True)
     return cells.toDF(*map(str.lower, GAZETTEER_COLUMNS))
 
 

@@ -28,4 +28,5 @@ def ingest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tract table after loading the responses for the target states."""
     data = Dataset(spark, data_dir)
     responses, states = data.table("survey_responses"), data.table("target_states")
-    return load_demographics(Warehouse.temporary(spark), responses, states)
+    warehouse = Warehouse.temporary(spark)
+    return load_demographics(warehouse, responses, states, allow_missing_states=True)

@@ -1,16 +1,20 @@
 """The upkeep jobs, each run in a temporary warehouse that starts from a folder of tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.lending import FILING_YEARS
+from tractwise.operators.joins import without_ids
 from tractwise.plans.dataset import Dataset
-from tractwise.plans.ingest.applications import delivered_records
-from tractwise.plans.ingest.demographics import all_tract_records, delivered_tracts
+from tractwise.plans.ingest.applications import delivered_records, lines_to_load, load_applications
+from tractwise.plans.ingest.demographics import all_tract_records, attempt_load, delivered_tracts
 from tractwise.plans.ingest.markets import valid_markets
 from tractwise.plans.maintenance import editions, exports, incremental, reloads
 from tractwise.plans.marts.staging import STAGING_INPUTS
-from tractwise.schemas import APPLICATION_COLUMNS, RAW_APPLICATIONS, RAW_DEMOGRAPHICS
+from tractwise.schemas import RAW_APPLICATIONS, RAW_DEMOGRAPHICS
+from tractwise.sources import extracts, responses
 from tractwise.sources.scratch import materialize, materialize_measuring, new_folder
 from tractwise.sources.warehouse import Warehouse
 
@@ -36,22 +40,64 @@ def survey_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the applications, append the last filing year's delivery, and reconcile the counts."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    warehouse.replace(RAW_APPLICATIONS, data.table("applications"))
-    delivered = delivered_records(data.table("application_extracts"), ["request_year"])
-    last_year = materialize(delivered.where(F.col("request_year") == FILING_YEARS[-1]))
-    rows = last_year.select(*APPLICATION_COLUMNS)
-    return reloads.append_applications(warehouse, RAW_APPLICATIONS, rows)
+    reloads.store_by_slice(warehouse, RAW_APPLICATIONS, data.table("applications"))
+    lines = lines_to_load(data.table("application_extracts"))
+    delivered = extracts.full_records(lines.where(F.col("request_year") == FILING_YEARS[-1]))
+    return reloads.append_applications(warehouse, RAW_APPLICATIONS, delivered)
 
 
 def market_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the applications, then replace the year-and-market slices that were delivered anew."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     reloads.store_by_slice(warehouse, RAW_APPLICATIONS, data.table("applications"))
-    landings = data.table("application_extracts")
-    delivered = delivered_records(landings, ["request_year", "request_market"])
+    delivered = extracts.full_records(lines_to_load(data.table("application_extracts")))
     return reloads.reload_slices(warehouse, RAW_APPLICATIONS, delivered)
 
 
+def raw_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slices of one raw table after a load, after an append and after a reload.
+
+    The first copies of the earlier years' files are loaded, those of the last year are appended,
+    and then the newest copies of all files replace their slices.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    landings = data.table("application_extracts")
+    first_copies = extracts.landing_lines(extracts.earliest_good(landings))
+    is_early = F.col("request_year") < FILING_YEARS[-1]
+
+    def report(stage: str) -> DataFrame:
+        slices = reloads.describe_slices(warehouse.read(RAW_APPLICATIONS), data.lookup)
+        return materialize(slices.select(F.lit(stage).alias("stage"), "*"))
+
+    load_applications(warehouse, first_copies.where(is_early))
+    loaded = report("load")
+    later = extracts.full_records(first_copies.where(~is_early))
+    reloads.append_applications(warehouse, RAW_APPLICATIONS, later)
+    appended = report("append")
+    newest = extracts.full_records(lines_to_load(landings))
+    reloads.reload_slices(warehouse, RAW_APPLICATIONS, newest)
+    return loaded.union(appended).union(report("reload"))
+
+
+def survey_outage_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tract table after loads of only the bad responses, of all but one state's, and of all."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data.link("tract_survey", warehouse, RAW_DEMOGRAPHICS)
+    fetched, states = data.table("survey_responses"), data.table("target_states")
+    good = responses.parse_responses(fetched).where(responses.is_good())
+    first_state = states.agg(F.min("state_fips")).first()[0]
+    offers = {
+        "outage": without_ids(fetched, good, "response_id"),
+        "partial": fetched.where(F.col("request_state") != first_state),
+        "complete": fetched,
+    }
+    reports = []
+    for name, offer in offers.items():
+        report = attempt_load(warehouse, offer, states)
+        reports.append(materialize(report.select(F.lit(name).alias("load_name"), "*")))
+    return reduce(DataFrame.union, reports)
+
+
 def survey_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tract table after merging the newer survey edition, with what changed."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)

@@ -10,63 +10,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.errors import DataQualityError
-from tractwise.functions.lending import DENIED
+from tractwise.functions.lending import DENIED, is_denied
 from tractwise.functions.numbers import total
-from tractwise.schemas import APPLICATION_COLUMNS, SLICE_KEYS
+from tractwise.plans.ingest.raw_table import IRREGULAR, SLICE, STRAY, RawTable, further_names
+from tractwise.plans.marts.staging import decided_purchases
+from tractwise.schemas import APPLICATION_COLUMNS, SLICE_KEYS, ddl
 from tractwise.sources.scratch import materialize, materialize_measuring
 from tractwise.sources.warehouse import Warehouse
 
-_PARTITION = "slice"
-# Slices with a missing or malformed key share one partition, or dirt would multiply folders.
-_IRREGULAR = "irregular"
+
+def store_by_slice(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a raw table with applications that come from a table rather than from files."""
+    raw = RawTable(warehouse, table)
+    return raw.publish([raw.write_regrouped(rows)], further_names(rows), lambda year, name: True)
 
 
-def append_applications(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Append rows as they are, and return each slice's counts before, added and after.
+def append_applications(warehouse: Warehouse, table: str, delivered: DataFrame) -> DataFrame:
+    """Append records as they are, and return each slice's counts before, added and after.
 
-    The counts are taken independently, and it is an error if they do not add up. ``rows`` is
-    read twice.
+    ``delivered`` are records like those of ``extracts.full_records``. The counts are taken
+    independently, and it is an error if they do not add up.
     """
+    raw, further = RawTable(warehouse, table), further_names(delivered)
     before = materialize(_count_slices(warehouse.read(table), "rows_before"))
-    after = _count_slices(warehouse.append(table, rows), "rows_after")
+    written = raw.write_delivered(delivered)
+    added = warehouse.spark.read.schema(ddl(SLICE_KEYS)).parquet(*written.values())
+    stored = raw.publish(raw.with_strays_regrouped(written, further), further)
+    counts = before, _count_slices(added, "rows_appended"), _count_slices(stored, "rows_after")
     is_off = F.col("rows_before") + F.col("rows_appended") != F.col("rows_after")
-    report, found = materialize_measuring(
-        _side_by_side(before, _count_slices(rows, "rows_appended"), after), off=F.count_if(is_off)
-    )
+    report, found = materialize_measuring(_side_by_side(*counts), off=F.count_if(is_off))
     if found["off"]:
         raise DataQualityError(f"the counts of {found['off']} slices of {table} do not add up")
     return report
 
 
-def store_by_slice(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Store raw applications with a partition per slice, as ``reload_slices`` needs them."""
-    keyed = rows.select(*APPLICATION_COLUMNS, _partition().alias(_PARTITION))
-    return warehouse.replace_partitions(table, keyed.hint("rebalance", _PARTITION), _PARTITION)
-
-
 def reload_slices(warehouse: Warehouse, table: str, delivered: DataFrame) -> DataFrame:
     """Replace the delivered slices, all at once, and return the counts of every slice.
 
-    ``delivered`` are records with their landing's ``request_year`` and ``request_market``. A
-    record from another slice goes to ``<table>_strays``; it would otherwise wipe that slice out.
+    ``delivered`` are records like those of ``extracts.full_records``. A record from another slice
+    than was requested goes to ``<table>_strays``; it would otherwise wipe that slice out.
     """
-    requested = F.struct(F.col("request_year").cast("string"), "request_market")
-    delivered, found = materialize_measuring(
-        delivered.withColumn("is_requested", F.struct(*SLICE_KEYS) == requested),
-        irregular=F.count_if(F.col("is_requested") & (_partition() == _IRREGULAR)),
-    )
-    warehouse.replace(f"{table}_strays", delivered.where("NOT is_requested").drop("is_requested"))
-
+    raw, further = RawTable(warehouse, table), further_names(delivered)
     stored = warehouse.read(table)
     before = materialize(_count_slices(stored, "rows_before"))
-    fresh = rewritten = delivered.where("is_requested").select(*APPLICATION_COLUMNS)
-    if found["irregular"]:
-        sharing = stored.where(F.col(_PARTITION) == _IRREGULAR).drop(_PARTITION)
-        kept = sharing.join(fresh.select(*SLICE_KEYS).distinct(), list(SLICE_KEYS), "left_anti")
-        rewritten = fresh.unionByName(kept)
-
+    written = raw.write_delivered(delivered)
+    warehouse.replace(f"{table}_strays", raw.read_written(written, STRAY, further))
+
+    parts = [{key: folder for key, folder in written.items() if key[1] != STRAY}]
+    fresh = warehouse.spark.read.schema(ddl(SLICE_KEYS)).parquet(*parts[0].values())
+    replaced = {name for _, name in parts[0]}
+    if IRREGULAR in replaced:
+        arrived = raw.read_written(written, IRREGULAR, further).select(*SLICE_KEYS).distinct()
+        sharing = stored.where(F.col(SLICE) == IRREGULAR)
+        parts.append(raw.write_regrouped(sharing.join(arrived, list(SLICE_KEYS), "left_anti")))
+
+    reloaded = raw.publish(parts, further, replacing=lambda year, name: name in replaced)
     denials = F.count_if(F.col("action_taken") == str(DENIED)).alias("denials_after")
-    after = _count_slices(store_by_slice(warehouse, table, rewritten), "rows_after", denials)
+    after = _count_slices(reloaded, "rows_after", denials)
     return _side_by_side(_count_slices(fresh, "rows_delivered"), before, after).select(
         *SLICE_KEYS,
         (F.col("rows_delivered") > 0).alias("replaced"),
@@ -76,9 +76,16 @@ def reload_slices(warehouse: Warehouse, table: str, delivered: DataFrame) -> Dat
     )
 
 
-def _partition() -> Column:
-    key = F.concat("activity_year", F.lit("-"), "derived_msa_md")
-    return F.when(key.rlike(r"\A[0-9]{4}-[0-9]{5}\z"), key).otherwise(_IRREGULAR)
+def describe_slices(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per slice of a raw table: rows, filled cells of further columns, and what staging keeps."""
+    filled = sum((F.count(name) for name in further_names(raw)), F.lit(0))
+    stored = _count_slices(raw, "row_count", filled.alias("further_cells"))
+    staged = decided_purchases(
+        raw.select(*APPLICATION_COLUMNS, F.struct(*SLICE_KEYS).alias("as_filed")), lookup
+    )
+    denials = F.count_if("is_denied").alias("staged_denials")
+    kept = staged.select("as_filed.*", is_denied().alias("is_denied"))
+    return _side_by_side(stored, _count_slices(kept, "staged_rows", denials))
 
 
 def _count_slices(rows: DataFrame, name: str, *others: Column) -> DataFrame:

@@ -60,6 +60,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         data.table("survey_responses"),
         data.table("target_states"),
         data.table("market_lookup"),
+        allow_missing_states=True,
     )
 
 

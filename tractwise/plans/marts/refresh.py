@@ -53,22 +53,25 @@ def run_refresh(
     states: DataFrame,
     market_list: DataFrame,
     strict: bool = False,
+    allow_missing_states: bool = False,
 ) -> DataFrame:
     """Load both sources, transform them and return the stored scores.
 
     Calling it again with the same ``run_id`` goes on from the first unfinished stage; a new id
-    refreshes everything. Markets without data are reported, but do not stop the run.
+    refreshes everything. Markets without data are reported, but do not stop the run. With
+    ``strict``, a bad file, line, response or number stops it before the marts change.
     """
     journal = RunJournal(warehouse, run_id)
     parse = partial(write_delivery, warehouse, extract_lines, strict)
     delivery = Delivery(*journal.remember("extracts", parse))
     for year in delivery.years:
         journal.once(f"applications_{year}", load_year, warehouse, delivery, year)
-    journal.once("demographics", load_demographics, warehouse, responses, states, strict)
+    survey = responses, states, strict, allow_missing_states
+    journal.once("demographics", load_demographics, warehouse, *survey)
     journal.once("markets", load_markets, warehouse, market_list)
 
     # Views end with their session and cost nothing, so every attempt publishes them.
-    transform.publish_staged_applications(warehouse)
+    transform.publish_staged_applications(warehouse, strict)
     transform.publish_staged_demographics(warehouse)
     journal.once("denial_mart", transform.build_denial_mart, warehouse)
     journal.once("score_mart", transform.build_score_mart, warehouse)

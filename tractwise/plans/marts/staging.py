@@ -74,7 +74,8 @@ def type_applications(raw: DataFrame) -> DataFrame:
         "race_group": lending.race_group(),
         "is_collateral_denial": lending.is_collateral_denial(),
     }
-    return typed.withColumnRenamed("derived_msa_md", "msa_md").withColumns(classes)
+    # A file may bring a further column that is itself called msa_md.
+    return typed.drop("msa_md").withColumnRenamed("derived_msa_md", "msa_md").withColumns(classes)
 
 
 def type_finances(applications: DataFrame) -> DataFrame:

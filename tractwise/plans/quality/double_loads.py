@@ -11,6 +11,7 @@ from tractwise.functions.numbers import total
 from tractwise.functions.text import fingerprint
 from tractwise.operators.joins import broadcast_if_small, join_null_safe
 from tractwise.operators.reshaping import repeat_rows
+from tractwise.plans.ingest.raw_table import further_names
 from tractwise.schemas import APPLICATION_COLUMNS, SLICE_KEYS
 from tractwise.sources.scratch import materialize
 from tractwise.sources.warehouse import Warehouse
@@ -40,10 +41,11 @@ def halve_slices(raw: DataFrame, slices: DataFrame) -> DataFrame:
 
     Only those slices are shuffled; all other rows pass straight through.
     """
-    raw, slices = raw.select(*APPLICATION_COLUMNS), broadcast_if_small(slices.select(*SLICE_KEYS))
+    columns = [*APPLICATION_COLUMNS, *further_names(raw)]
+    raw, slices = raw.select(*columns), broadcast_if_small(slices.select(*SLICE_KEYS))
     halved = (
         join_null_safe(raw, slices, SLICE_KEYS, "left_semi")
-        .groupBy(*APPLICATION_COLUMNS)
+        .groupBy(*columns)
         .agg(F.ceil(F.count("*") / 2).alias("copies"))
     )
     untouched = join_null_safe(raw, slices, SLICE_KEYS, "left_anti")

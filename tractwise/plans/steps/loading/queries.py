@@ -9,8 +9,14 @@ from tractwise.functions.text import join_tract_id
 from tractwise.plans.dataset import Dataset
 from tractwise.plans.ingest import applications, demographics
 from tractwise.plans.ingest.markets import valid_markets
-from tractwise.plans.maintenance import exports
-from tractwise.schemas import APPLICATION_COLUMNS, INPUT_SCHEMAS, RAW_APPLICATIONS, SLICE_KEYS
+from tractwise.plans.maintenance import exports, reloads
+from tractwise.schemas import (
+    APPLICATION_COLUMNS,
+    INPUT_SCHEMAS,
+    RAW_APPLICATIONS,
+    RAW_DEMOGRAPHICS,
+    SLICE_KEYS,
+)
 from tractwise.sources import csv_files, extracts, responses
 from tractwise.sources.scratch import materialize, new_folder
 from tractwise.sources.warehouse import Warehouse
@@ -70,26 +76,31 @@ def parquet_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after loading only the first filing year."""
-    lines = applications.lines_to_load(_landings(spark, data_dir))
-    raw = applications.load_applications(Warehouse.temporary(spark), lines, FILING_YEARS[:1])
+    """The first filing year's raw rows once the files' newest copies have replaced their first."""
+    landings, warehouse = _landings(spark, data_dir), Warehouse.temporary(spark)
+    earlier = extracts.landing_lines(extracts.earliest_good(landings))
+    applications.load_applications(warehouse, earlier, FILING_YEARS[:1])
+    lines = applications.lines_to_load(landings)
+    raw = applications.load_applications(warehouse, lines, FILING_YEARS[:1])
     return raw.select(*APPLICATION_COLUMNS)
 
 
 def table_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of the first filing year's records after the later years' are appended."""
-    records = applications.delivered_records(_landings(spark, data_dir), ["request_year"])
-    warehouse, year = Warehouse.temporary(spark), F.col("request_year")
-    warehouse.replace(RAW_APPLICATIONS, records.where(year == FILING_YEARS[0]))
-    table = warehouse.append(RAW_APPLICATIONS, records.where(year > FILING_YEARS[0]))
-    return table.drop(extracts.FURTHER_COLUMNS)
+    """The raw table after loading the first filing year and appending all other years."""
+    lines = applications.lines_to_load(_landings(spark, data_dir))
+    warehouse = Warehouse.temporary(spark)
+    applications.load_applications(warehouse, lines, FILING_YEARS[:1])
+    others = extracts.full_records(lines.where(F.col("request_year") != FILING_YEARS[0]))
+    reloads.append_applications(warehouse, RAW_APPLICATIONS, others)
+    return warehouse.read(RAW_APPLICATIONS).select("request_year", *APPLICATION_COLUMNS)
 
 
 def json_matrix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every good response, each read against its own header."""
     data = Dataset(spark, data_dir)
     fetched, states = data.table("survey_responses"), data.table("target_states")
-    return demographics.all_tract_records(fetched, states)
+    labelled = responses.label_states(fetched, states, "request_state", "left")
+    return responses.accepted(responses.response_rows(responses.parse_responses(labelled)))
 
 
 def survey_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +136,11 @@ def csv_ordered_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored tracts' ids as inference reads them from CSV: numbers without their zeros."""
+    """The tract table once CSV has replaced it with inferred types: ids lose their zeros."""
+    warehouse = Warehouse.temporary(spark)
+    Dataset(spark, data_dir).link("tract_survey", warehouse, RAW_DEMOGRAPHICS)
     inferred = csv_files.read_csv_inferred(spark, _survey_csv(spark, data_dir))
-    ids = ("census_tract", "state", "county", "tract")
-    return inferred.select(*[F.col(name).try_cast("bigint") for name in ids])
+    return warehouse.replace(RAW_DEMOGRAPHICS, inferred)
 
 
 def _landings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
 -- uses: ingest_applications
-SELECT * EXCLUDE (file_name) FROM ingest_applications WHERE request_year >= 2022
+SELECT * EXCLUDE (file_name) FROM ingest_applications

@@ -5,6 +5,8 @@ land several times, and what lands may be an error page. Spark's CSV reader woul
 up by column position and silently swap values, so each line is read against its own header.
 """
 
+import re
+import zlib
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 from tractwise.functions import ColumnOrName, computed_once
 from tractwise.functions.delimited import first_line, header_names, split_cells, split_lines
 from tractwise.functions.text import NULL_MARKERS, null_if_marker
-from tractwise.operators.ordering import latest
+from tractwise.operators.joins import without_ids
+from tractwise.operators.ordering import top_k
+from tractwise.operators.reshaping import repeat_rows
 from tractwise.schemas import APPLICATION_COLUMNS
 from tractwise.sources.scratch import materialize
 
@@ -27,6 +31,11 @@ FILE_NAME_PATTERN = r"_(\d{4})_(\d+)"
 RAGGED_LINE = "ragged_line"
 # A map of a record's cells under any other header names; null if its file has none.
 FURTHER_COLUMNS = "further_columns"
+# Names that the loads use for their own columns, which a file's column must not take.
+_RESERVED_NAMES = {
+    *("extract_id", "file_name", "request_year", "request_market", FURTHER_COLUMNS),
+    *("kind", "slice", "part", "line_number", "reason", "line"),
+}
 
 
 def has_header(body: ColumnOrName = "body") -> Column:
@@ -47,14 +56,17 @@ def looks_cut() -> Column:
 
 def latest_good(landings: DataFrame) -> DataFrame:
     """The landing to load for each file: the newest of those with a header."""
-    return latest(landings.where(has_header()), ["file_name"], LANDING_ORDER)
+    return latest_good_and_bad(landings).where(has_header())
 
 
 def latest_good_and_bad(landings: DataFrame) -> DataFrame:
-    """The landings of ``latest_good`` and every bad one, found in a single pass."""
-    own_group_if_bad = F.when(~has_header(), F.col("extract_id"))
-    marked = landings.withColumn("bad_id", own_group_if_bad)
-    return latest(marked, ["file_name", "bad_id"], LANDING_ORDER).drop("bad_id")
+    """The landings of ``latest_good`` and every bad one."""
+    return _without_other_copies(landings, [F.desc(name) for name in LANDING_ORDER])
+
+
+def earliest_good(landings: DataFrame) -> DataFrame:
+    """Each file as it first arrived with a header."""
+    return _without_other_copies(landings, LANDING_ORDER).where(has_header())
 
 
 def landing_lines(landings: DataFrame) -> DataFrame:
@@ -80,29 +92,39 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
     """The rows of ``landing_lines`` for extracts that lie in a folder as plain files.
 
     Files are read line by line, so that one of any size is shared between tasks. In exchange
-    only the header has a ``line_number``, and a line that repeats the header is skipped.
+    only the header has a ``line_number``.
     """
-    text = spark.read.text(path)
+    text = spark.read.text(path, lineSep="\n")
     lines = text.select(
         _plain_uri("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+        F.when(F.col("value").endswith("\r"), F.expr("left(value, length(value) - 1)"))
+        .otherwise(F.col("value"))
+        .alias("line"),
     )
+    # A task cannot tell the header from a later line that equals it, so those are counted here,
+    # left out of the second pass and put back from the count.
     headings = (
-        lines.where(F.col("split_start") == 0)
-        .withColumn("place", F.monotonically_increasing_id())
+        lines.withColumn("place", F.struct("split_start", F.monotonically_increasing_id(), "line"))
+        .where((F.col("split_start") == 0) | has_header("line"))
+        .groupBy("path", F.when(has_header("line"), F.col("line")))
+        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
         .groupBy("path")
-        .agg(F.min_by("line", "place").alias("body"))
+        .agg(F.min("place")["line"].alias("body"), F.min_by("copies", "place").alias("copies"))
     )
     # A scan passes over empty files, so the files come from its listing.
     listing = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
     described = _describe_files(listing).join(headings, "path", "left")
     files = materialize(_with_layout(described.withColumn("fault", landing_fault()), F.col("body")))
 
-    first = files.withColumns({"line": F.coalesce("body", F.lit("")), "line_number": F.lit(1)})
-    later = lines.join(files.where(F.col("fault").isNull()), "path").where("line != body")
+    is_good = F.col("fault").isNull()
+    counted = files.withColumn("copies", F.when(is_good, F.col("copies")).otherwise(1))
+    first = repeat_rows(counted, "copies").withColumns(
+        {"line": F.coalesce("body", F.lit("")), "line_number": F.when(F.col("copy_number") == 1, 1)}
+    )
+    later = lines.join(files.where(is_good), "path").where("line != body")
     numbered = first.unionByName(later, allowMissingColumns=True)
-    return _with_cells(numbered.drop("path", "split_start", "body"))
+    return _with_cells(numbered.drop("path", "split_start", "body", "copies", "copy_number"))
 
 
 def is_record() -> Column:
@@ -129,6 +151,30 @@ def record_columns(markers: Sequence[str] = NULL_MARKERS) -> list[Column]:
     return [*known, F.when(F.size("further_names") > 0, further).alias(FURTHER_COLUMNS)]
 
 
+def further_columns(lines: DataFrame) -> dict[str, Column]:
+    """Over ``record_columns``: a text column for each further name in these lines' headers.
+
+    A name that is not plain lower case, or is taken, is simplified and given a checksum.
+    """
+    # A notice can pass for a header, so one without any usual column counts only with a record.
+    is_usual = F.array_max("known_places") >= 0
+    proofs = lines.where(~is_usual | is_first_line()).where(is_usual | is_record())
+    columns = {}
+    for (name,) in sorted(proofs.select(F.explode("further_names")).distinct().collect()):
+        plain = re.sub("[^a-z0-9_]+", "_", name.lower())[:100]
+        if plain != name or name in _RESERVED_NAMES or not name[:1].isalpha():
+            plain = f"{plain.strip('_') or 'column'}_{zlib.crc32(name.encode()):08x}"
+        columns[plain] = F.try_element_at(FURTHER_COLUMNS, F.lit(name))
+    return columns
+
+
+def full_records(lines: DataFrame) -> DataFrame:
+    """The whole records among the lines, with their request and every column of their files."""
+    keep = ["request_year", "request_market", "file_name"]
+    records = lines.where(is_record()).select(*keep, *record_columns())
+    return records.withColumns(further_columns(lines)).drop(FURTHER_COLUMNS)
+
+
 def record_values() -> Column:
     """Over lines: the application columns as one array."""
     return _cells_at("known_places", NULL_MARKERS)
@@ -144,6 +190,17 @@ def read_records(landings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return record_lines(landings).select(*keep, *record_columns())
 
 
+def _without_other_copies(landings: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Leave out the good landings that are not their file's first in ``order``.
+
+    They are chosen on names and times alone, across all years, so no body is shuffled and a filter
+    on the result still reaches the scan.
+    """
+    good = materialize(landings.where(has_header()).select("file_name", *LANDING_ORDER))
+    others = good.join(top_k(good, ["file_name"], order, 1), "extract_id", "left_anti")
+    return without_ids(landings, others, "extract_id")
+
+
 def _cells_at(places: str, markers: Sequence[str]) -> Column:
     return F.transform(places, lambda place: null_if_marker(F.get("cells", place), markers))
 

@@ -37,11 +37,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(path))
 
 
-def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
-    """The ``column=value`` folders of a partitioned write, by value."""
-    prefix = f"{column}="
-    names = [name for name in list_names(spark, folder) if name.startswith(prefix)]
-    return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+def partition_folders(spark: SparkSession, folder: str, *columns: str) -> dict[tuple, str]:
+    """The innermost ``column=value`` folders of a partitioned write, by their values."""
+    found = {(): folder}
+    for column in columns:
+        prefix = f"{column}="
+        found = {
+            (*values, name.removeprefix(prefix)): f"{parent}/{name}"
+            for values, parent in found.items()
+            for name in list_names(spark, parent)
+            if name.startswith(prefix)
+        }
+    return found
 
 
 def read_json(spark: SparkSession, location: str) -> Any:

@@ -8,7 +8,7 @@ release records beside the data let a session without a metastore find the table
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -23,11 +23,14 @@ _VERSION_PROPERTY = "tractwise.release"
 
 @dataclass(frozen=True)
 class TableVersion:
-    """Where a table's rows are, and the notes that its writer published with them."""
+    """Where a table's rows are, and the notes that its writer published with them.
+
+    ``partitions`` maps the values of the ``partition_columns``, joined by slashes, to a folder.
+    """
 
     columns: str
     location: str
-    partition_column: str | None = None
+    partition_columns: list[str] = field(default_factory=list)
     partitions: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
@@ -35,7 +38,7 @@ class TableVersion:
         """Whether moving locations is enough to turn this version into ``other``."""
         return (
             self.columns == other.columns
-            and self.partition_column == other.partition_column
+            and self.partition_columns == other.partition_columns
             and self.partitions.keys() <= other.partitions.keys()
         )
 
@@ -52,6 +55,7 @@ class Warehouse:
         self.root = filesystem.absolute(spark, root)
         self.database = database
         self._registered: dict[str, int] = {}
+        self._written: dict[str, list[str]] = {}
         self._views: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(self.root)}")
 
@@ -105,7 +109,16 @@ class Warehouse:
         """
         folder = self.new_folder(name)
         rows.write.parquet(folder)
-        return self._publish(name, TableVersion(_columns(rows), folder, notes=notes or {}))
+        table = self._publish(name, TableVersion(columns_of(rows), folder, notes=notes or {}))
+        self._written.setdefault(name, []).append(folder)
+        return table
+
+    def expire(self, name: str, keep: int) -> None:
+        """Remove all but the last ``keep`` versions that this object wrote by ``replace``."""
+        written = self._written.get(name, [])
+        while len(written) > max(keep, 1):
+            store, path = filesystem.resolve(self.spark, written.pop(0))
+            store.delete(path, True)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, even_if_empty: Iterable = ()
@@ -116,21 +129,36 @@ class Warehouse:
         """
         folder = self.new_folder(name)
         rows.write.partitionBy(column).parquet(folder)
-        folders = {str(value): f"{folder}/{column}={value}" for value in even_if_empty}
+        folders = {(str(value),): f"{folder}/{column}={value}" for value in even_if_empty}
         folders.update(filesystem.partition_folders(self.spark, folder, column))
-        return self.link_partitions(name, folders, _columns(rows), column)
+        return self.link_partitions(name, folders, columns_of(rows), [column])
+
+    def write_partitions(self, name: str, rows: DataFrame, *columns: str) -> dict[tuple, str]:
+        """Write rows for ``link_partitions``, and return their folders by the columns' values."""
+        folder = self.new_folder(name)
+        rows.write.partitionBy(*columns).parquet(folder)
+        return filesystem.partition_folders(self.spark, folder, *columns)
 
     def link_partitions(
-        self, name: str, folders: Mapping[str, str], columns: str, column: str
+        self,
+        name: str,
+        folders: Mapping[tuple, str],
+        columns: str,
+        partition_by: Sequence[str],
+        drop: Callable[..., bool] = lambda *values: False,
     ) -> DataFrame:
-        """Point the given partitions at files that are already written, and keep the others."""
-        kept = {}
+        """Point the given partitions at files that are already written, all at once.
+
+        The others stay, except those for whose values, as text, ``drop`` is true.
+        """
+        partitions = {}
         if self.exists(name):
             current = self._current(name)
-            if current.partition_column != column:
-                raise ValueError(f"table {name} is not partitioned by {column}")
-            kept = current.partitions
-        version = TableVersion(columns, f"{self.root}/{name}", column, {**kept, **folders})
+            partitions = {k: v for k, v in current.partitions.items() if not drop(*k.split("/"))}
+            if current.partition_columns != list(partition_by):
+                raise ValueError(f"table {name} is not partitioned by {', '.join(partition_by)}")
+        partitions.update({"/".join(values): folder for values, folder in folders.items()})
+        version = TableVersion(columns, f"{self.root}/{name}", list(partition_by), partitions)
         return self._publish(name, version)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -149,9 +177,10 @@ class Warehouse:
 
     @contextmanager
     def external_table(self, name: str, location: str, columns: str) -> Iterator[DataFrame]:
-        """Register Parquet files as a table for the length of a block. The files stay."""
+        """Register all Parquet files below a folder as a table during a block. The files stay."""
         table = self._table(name)
-        self._create(table, TableVersion(columns, filesystem.absolute(self.spark, location)))
+        version = TableVersion(columns, filesystem.absolute(self.spark, location))
+        self._create(table, version, "OPTIONS (recursiveFileLookup true)")
         try:
             yield self.spark.table(table)
         finally:
@@ -214,19 +243,19 @@ class Warehouse:
         number, _, root = properties.get(_VERSION_PROPERTY, "").partition(" ")
         return int(number) if root == self.root else 0
 
-    def _create(self, table: str, version: TableVersion) -> None:
+    def _create(self, table: str, version: TableVersion, options: str = "") -> None:
         catalog = self.spark.catalog
         if catalog.tableExists(table):
             if catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} belongs to someone else; dropping it would lose data")
             self.spark.sql(f"DROP TABLE {table}")
-        column = version.partition_column
-        partitioning = f"PARTITIONED BY (`{column}`)" if column else ""
+        names = ", ".join(f"`{column}`" for column in version.partition_columns)
+        partitioning = f"PARTITIONED BY ({names})" if names else ""
         self.spark.sql(
-            f"CREATE TABLE {table} ({version.columns}) USING parquet {partitioning} "
+            f"CREATE TABLE {table} ({version.columns}) USING parquet {options} {partitioning} "
             f"LOCATION {_literal(version.location)}"
         )
-        self._add_partitions(table, column, version.partitions)
+        self._add_partitions(table, version.partition_columns, version.partitions)
 
     def _move(self, table: str, old: TableVersion, new: TableVersion) -> None:
         if new.location != old.location:
@@ -236,25 +265,27 @@ class Warehouse:
             if value not in old.partitions:
                 added[value] = folder
             elif folder != old.partitions[value]:
-                partition = _partition(new.partition_column, value)
+                partition = _partition(new.partition_columns, value)
                 self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_literal(folder)}")
-        self._add_partitions(table, new.partition_column, added)
+        self._add_partitions(table, new.partition_columns, added)
 
-    def _add_partitions(self, table: str, column: str | None, folders: Mapping[str, str]) -> None:
+    def _add_partitions(self, table: str, columns: list[str], folders: Mapping[str, str]) -> None:
         if folders:
             clauses = [
-                f"{_partition(column, value)} LOCATION {_literal(folder)}"
+                f"{_partition(columns, value)} LOCATION {_literal(folder)}"
                 for value, folder in folders.items()
             ]
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
-def _columns(rows: DataFrame) -> str:
+def columns_of(rows: DataFrame) -> str:
+    """The columns of a DataFrame as a table declares them."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
 
-def _partition(column: str, value: str) -> str:
-    return f"PARTITION (`{column}` = {_literal(value)})"
+def _partition(columns: list[str], values: str) -> str:
+    pairs = zip(columns, values.split("/"), strict=True)
+    return f"PARTITION ({', '.join(f'`{column}` = {_literal(value)}' for column, value in pairs)})"
 
 
 def _literal(text: str) -> str:
