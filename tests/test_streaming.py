@@ -1,6 +1,7 @@
 """The streams under shuffled arrival, stops in mid-batch, and batches that come twice."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from tests.stopping import keep_restarting
 from tractwise.catalog import plain_sql
 from tractwise.sources.extracts import FURTHER_COLUMNS
 from tractwise.streaming.applications import ApplicationStream, DenialStream
-from tractwise.streaming.job import read_arrivals, replay
+from tractwise.streaming.job import KEPT_VERSIONS, read_arrivals, replay
 from tractwise.streaming.monitoring import DownloadAlerts, LandingMonitor
 from tractwise.streaming.survey import SurveyStream
 
@@ -78,6 +79,27 @@ def test_only_a_newer_good_landing_replaces_a_files_rows(warehouse):
     assert tuples(quarantined) == [(1, "ragged_line"), (3, "no_body")]
 
 
+def test_replacing_a_file_leaves_the_other_buckets_files_alone(warehouse):
+    first = [landing(number, HEADER + "old\n", f"{number}.csv") for number in range(20)]
+    second = [landing(20, HEADER + "new\n", "0.csv", minute=1)]
+    results = feed(ApplicationStream(warehouse, buckets=4), first, second)
+    (before, _), (after, rows) = [(set(table.inputFiles()), table.count()) for table in results]
+    rewritten = {name.rpartition("/")[0] for name in before - after}
+    assert len(rewritten) == 1 and len(before & after) >= 3 and rows == 20
+
+
+def test_alerts_read_no_earlier_day_and_leave_few_versions_behind(warehouse):
+    job, day = DownloadAlerts(warehouse), 24 * 60
+    days = [[landing(n, None, f"{n}.csv", n * day)] for n in range(KEPT_VERSIONS + 2)]
+    results = feed(job, *days)
+    next(results)
+    root = Path(warehouse.root.removeprefix("file:"))
+    (first_day,) = warehouse.read("landing_outcomes").inputFiles()
+    Path(first_day.removeprefix("file:")).write_text("unreadable on purpose")
+    assert [result.count() for result in results] == list(range(1, KEPT_VERSIONS + 2))
+    assert len(list(root.glob(f"{job.table}/*/_SUCCESS"))) == KEPT_VERSIONS
+
+
 def test_the_streamed_table_keeps_further_columns(warehouse):
     (table,) = feed(
         ApplicationStream(warehouse), [landing(1, "activity_year,lien-status\n2022,1\n")]

@@ -4,12 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions import computed_once
+from tractwise.operators.joins import broadcast_if_small, without_ids
+from tractwise.plans.ingest.applications import FAULT_COLUMNS, sort_lines
 from tractwise.plans.marts import denials
 from tractwise.plans.marts.staging import STAGING_INPUTS, decided_purchases
+from tractwise.schemas import APPLICATION_COLUMNS, ddl
 from tractwise.sources import extracts
 from tractwise.sources.warehouse import Warehouse
 from tractwise.streaming.job import BATCH_ID, StreamJob
 
+_BUCKET = "bucket"
+# The bucket that a batch's faults are written to.
+_FAULTS = -1
+_QUARANTINE_COLUMNS = f"{FAULT_COLUMNS}, {BATCH_ID} int"
+_RECORD_COLUMNS = (
+    f"extract_id bigint, request_year int, file_name string, {ddl(APPLICATION_COLUMNS)}, "
+    f"{extracts.FURTHER_COLUMNS} map<string,string>, {BATCH_ID} int, {_BUCKET} int"
+)
+
 
 class _FileStream(StreamJob):
     """Keeps a ledger of the landing that counts for each file, and the one that it replaced."""
@@ -33,29 +45,51 @@ class _FileStream(StreamJob):
 class ApplicationStream(_FileStream):
     """Keeps a raw application table current.
 
-    The table has a partition per batch. Besides its own, a batch rewrites only those that hold
-    a file which it replaces, and all of them change at once.
+    The table is partitioned by batch and by a hash ``bucket`` of the file name. Replacing a file
+    therefore rewrites one of ``buckets`` parts of the batch that brought it, and all partitions
+    change at once. ``buckets`` must stay the same for the life of the table.
     """
 
     table = "streamed_applications"
     quarantine = "streamed_application_quarantine"
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        faults = extracts.landing_lines(batch).where(F.col("fault").isNotNull())
-        faults = faults.select(
-            "extract_id", "file_name", "line_number", F.col("fault").alias("reason"), "line"
-        )
-        self.store_batch(self.quarantine, batch_id, faults)
+    def __init__(self, warehouse: Warehouse, buckets: int = 32):
+        super().__init__(warehouse)
+        self.bucket = F.pmod(F.hash("file_name"), F.lit(buckets))
 
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        warehouse, own = self.warehouse, str(batch_id)
         admitted = self.admit(batch, batch_id)
-        landings = batch.join(admitted, "extract_id", "left_semi")
-        rows = extracts.read_records(landings, ["extract_id", "request_year", "file_name"])
-        rows = rows.withColumn(BATCH_ID, F.lit(batch_id))
-        retired, touched = _retired(admitted)
+        folders = warehouse.write_partitions(self.table, self._parse(batch, admitted), _BUCKET)
+        faults = {(own,): folders.pop((str(_FAULTS),))} if (str(_FAULTS),) in folders else {}
+        warehouse.link_partitions(self.quarantine, faults, _QUARANTINE_COLUMNS, [BATCH_ID])
+
+        folders = {(own, bucket): folder for (bucket,), folder in folders.items()}
+        retired = admitted.where("replaced IS NOT NULL").select("replaced.*", "file_name")
+        touched = retired.agg(F.collect_set(F.concat_ws("/", BATCH_ID, self.bucket))).first()[0]
         if touched:
-            stale = self.warehouse.read(self.table).where(F.col(BATCH_ID).isin(touched))
-            rows = stale.join(retired, "extract_id", "left_anti").unionByName(rows)
-        self.warehouse.replace_partitions(self.table, rows, BATCH_ID, even_if_empty=touched)
+            partition = F.concat_ws("/", BATCH_ID, _BUCKET)
+            stale = warehouse.read(self.table).where(partition.isin(touched))
+            kept = without_ids(stale, retired, "extract_id")
+            folders |= warehouse.write_partitions(self.table, kept, BATCH_ID, _BUCKET)
+        warehouse.link_partitions(
+            self.table,
+            folders,
+            _RECORD_COLUMNS,
+            [BATCH_ID, _BUCKET],
+            drop=lambda *values: "/".join(values) in touched,
+        )
+
+    def result(self) -> DataFrame:
+        return super().result().drop(_BUCKET)
+
+    def _parse(self, batch: DataFrame, admitted: DataFrame) -> DataFrame:
+        """In one pass: the admitted landings' records by bucket, and the faults of all landings."""
+        counting = broadcast_if_small(admitted.select("extract_id", F.lit(True).alias("counts")))
+        lines = extracts.landing_lines(batch.join(counting, "extract_id", "left"))
+        wanted = lines.where(F.col("fault").isNotNull() | (F.col("counts") & extracts.is_record()))
+        bucket = F.when(F.col("kind") == "record", self.bucket).otherwise(_FAULTS)
+        return sort_lines(wanted).withColumn(_BUCKET, bucket).drop("kind", "request_market")
 
 
 class DenialStream(_FileStream):
@@ -88,7 +122,7 @@ class DenialStream(_FileStream):
         removed = earlier.join(retired, "extract_id", "left_semi")
         changes = added.unionByName(denials.negate_counts(removed))
         totals = self.fold(self._tract_counts, batch_id, changes, denials.merge_counts)
-        self.warehouse.replace(self.table, denials.mart_from_counts(totals))
+        self.rewrite(self.table, denials.mart_from_counts(totals))
 
 
 def _retired(admitted: DataFrame) -> tuple[DataFrame, list[int]]:

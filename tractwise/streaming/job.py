@@ -17,6 +17,8 @@ from tractwise.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 REPLAY_BATCHES = 3
+# A reader of a table that is rewritten with every batch has this many batches to finish.
+KEPT_VERSIONS = 4
 # Every row is a whole download, so files are kept short to let many tasks share a batch.
 _REPLAY_FILE_ROWS = 500
 
@@ -91,7 +93,12 @@ class StreamJob(ABC):
         return self.warehouse.replace_partitions(table, tagged, BATCH_ID)
 
     def fold(
-        self, table: str, batch_id: int, new: DataFrame, merge: Callable[[DataFrame], DataFrame]
+        self,
+        table: str,
+        batch_id: int,
+        new: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        **notes,
     ) -> DataFrame:
         """Replace a table with ``merge`` of its rows and the new ones, once per batch."""
         applied = self.warehouse.notes(table).get(BATCH_ID)
@@ -102,4 +109,10 @@ class StreamJob(ABC):
             if applied > batch_id:
                 raise RuntimeError(f"table {table} is ahead of the stream's saved progress")
             new = stored.unionByName(new, allowMissingColumns=True)
-        return self.warehouse.replace(table, merge(new), notes={BATCH_ID: batch_id})
+        return self.rewrite(table, merge(new), notes={BATCH_ID: batch_id, **notes})
+
+    def rewrite(self, table: str, rows: DataFrame, notes: dict | None = None) -> DataFrame:
+        """Replace a table, and remove all but the last few versions that this run wrote."""
+        stored = self.warehouse.replace(table, rows, notes)
+        self.warehouse.expire(table, KEPT_VERSIONS)
+        return stored

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tractwise.functions.numbers import total
 from tractwise.operators.ordering import latest
 from tractwise.sources import extracts
-from tractwise.sources.warehouse import Warehouse
+from tractwise.sources.warehouse import Warehouse, columns_of
 from tractwise.streaming.job import BATCH_ID, StreamJob
 
 # A download that has not succeeded after this long has failed.
 DOWNLOAD_LIMIT = timedelta(minutes=60)
 
+_DAY = "landed_day"
+_DAY_MICROS = timedelta(days=1) // timedelta(microseconds=1)
+
 
 class LandingMonitor(StreamJob):
     """Counts landings, bad landings and bytes by UTC hour and market, in Spark's own state."""
@@ -36,9 +39,7 @@ class LandingMonitor(StreamJob):
             return latest(rows, ["window_start", "request_market"], ["landings"])
 
         # Spark saves its state only once a batch has been read in full, even a replayed one.
-        self.fold(
-            self.table, batch_id, self.warehouse.replace(f"{self.table}_changes", batch), newest
-        )
+        self.fold(self.table, batch_id, self.rewrite(f"{self.table}_changes", batch), newest)
 
 
 class DownloadAlerts(StreamJob):
@@ -46,6 +47,7 @@ class DownloadAlerts(StreamJob):
 
     A bad landing ``is_open`` until a landing later than its deadline has been seen, and is an
     alert from then on. A good retry withdraws it either way, however late the retry is listed.
+    The log of landings is partitioned by day, and a batch reads it only from its own first day on.
     """
 
     table = "failed_downloads"
@@ -60,16 +62,24 @@ class DownloadAlerts(StreamJob):
         return arrivals.select("extract_id", "file_name", "landed_at", fault)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        log = self.store_batch(self._log, batch_id, batch)
-        arrived = log.where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
+        warehouse = self.warehouse
+        micros = F.unix_micros("landed_at")
+        dated = batch.withColumns({BATCH_ID: F.lit(batch_id), _DAY: F.floor(micros / _DAY_MICROS)})
+        folders = warehouse.write_partitions(self._log, dated, BATCH_ID, _DAY)
+        log = warehouse.link_partitions(self._log, folders, columns_of(dated), [BATCH_ID, _DAY])
+        arrived = log.where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID, _DAY)
+        seen_before = F.lit(warehouse.notes(self.table).get("newest")).cast("bigint")
+        oldest, newest = arrived.agg(F.min(micros), F.greatest(F.max(micros), seen_before)).first()
         # Earlier landings cannot settle a new wait, and have been tried on the old ones.
-        recent = log.where(F.col("landed_at") >= arrived.agg(F.min("landed_at")).scalar())
-        is_open = F.col("landed_at") + self.limit >= log.agg(F.max("landed_at")).scalar()
+        first_day = None if oldest is None else oldest // _DAY_MICROS
+        recent = log.where(F.col(_DAY) >= first_day)
+        is_open = F.unix_micros(F.col("landed_at") + self.limit) >= newest
 
         def still_failed(failures: DataFrame) -> DataFrame:
             return self._not_retried(failures, recent).withColumn("is_open", is_open)
 
-        self.fold(self.table, batch_id, arrived.where(F.col("fault").isNotNull()), still_failed)
+        failed = arrived.where(F.col("fault").isNotNull())
+        self.fold(self.table, batch_id, failed, still_failed, newest=newest)
 
     def result(self) -> DataFrame:
         return super().result().where(~F.col("is_open")).drop("is_open")
