@@ -61,6 +61,8 @@ def untidy_tables(seed: int = 0) -> dict[str, list[dict]]:
     """The rows of each table."""
     rng = random.Random(seed)
     applications = [_application(rng) for _ in range(4000)]
+    for number, row in enumerate(applications):
+        row.update(derived_sex="Male" if number % 9 else None, applicant_age="25-34")
     loaded_twice = [
         row
         for row in applications
@@ -74,6 +76,7 @@ def untidy_tables(seed: int = 0) -> dict[str, list[dict]]:
         "tract_gazetteer": [_centre(rng, name) for name in TRACTS[:5] + TRACTS[7:]],
         "market_lookup": MARKETS,
         "target_states": building.STATES,
+        "tract_crosswalk": [_link(rng, number) for number in range(130)],
     }
 
 
@@ -207,3 +210,13 @@ def _centre(rng: random.Random, name: str) -> dict:
         "intptlat": _mostly(rng, f"{lat:+.7f}", [None, " ", "91", "n/a"]),
         "intptlong": f"{(lon + 180) % 360 - 180:.7f}   ",
     }
+
+
+def _link(rng: random.Random, number: int) -> dict:
+    odd_shares = [None, 0, -1, 35, float("nan"), float("inf")]
+    return {
+        "link_id": number,
+        "old_tract": rng.choice(TRACTS),
+        "new_tract": _mostly(rng, rng.choice(TRACTS), [None, "03001777777"], share=0.2),
+        "housing_share": _mostly(rng, round(rng.random(), 4), odd_shares, share=0.3),
+    }

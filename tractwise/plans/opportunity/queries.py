@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.plans.dataset import Dataset
-from tractwise.plans.opportunity import demand, stability, variants
+from tractwise.plans.opportunity import backtest, demand, linkage, stability, variants
 
 
 def within_metro_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +52,14 @@ def thinly_served_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Populated tracts that get far fewer loans than their county."""
     data = Dataset(spark, data_dir)
     return demand.thinly_served_tracts(data.purchases, data.demographics)
+
+
+def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a year's score finds the next year's collateral denials better than volume does."""
+    scores = yearly_opportunity_score(spark, data_dir)
+    return backtest.score_backtest(scores, Dataset(spark, data_dir).staged)
+
+
+def denials_served_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tract's denials that another lender seems to have served, and the dollars still open."""
+    return linkage.denials_served_elsewhere(Dataset(spark, data_dir).purchases)

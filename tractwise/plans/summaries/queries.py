@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.plans.dataset import Dataset
-from tractwise.plans.summaries import review, sketches, totals
+from tractwise.plans.summaries import boundaries, review, sketches, totals
 from tractwise.sources.warehouse import Warehouse
 
 
@@ -12,6 +12,12 @@ def tract_denial_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.tract_denial_trend(Dataset(spark, data_dir).purchases)
 
 
+def tract_boundary_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly counts carried over to the redrawn tracts, so that the years can be compared."""
+    data = Dataset(spark, data_dir)
+    return boundaries.counts_on_new_tracts(data.staged, data.table("tract_crosswalk"))
+
+
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denial figures and active lenders by tract, county and state, and overall."""
     return totals.geography_rollup(Dataset(spark, data_dir).purchases)

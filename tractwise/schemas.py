@@ -72,6 +72,7 @@ INPUT_SCHEMAS = {
     "tract_gazetteer": (
         "geoid string, usps string, aland bigint, awater bigint, intptlat string, intptlong string"
     ),
+    "tract_crosswalk": "link_id bigint, old_tract string, new_tract string, housing_share double",
     "market_lookup": ddl(MARKET_COLUMNS),
     "target_states": "state_fips string, state_abbr string",
 }
