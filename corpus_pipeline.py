@@ -21,7 +21,7 @@ OUTPUT_SETTING = "spark.tractwise.tokenFolder"
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the classifier thinks at least as likely good as bad: everything, without labels."""
+    """Keep what is at least as likely good as bad. Without labels that is everything."""
     verdicts = classify_with_holdout(docs, read_table(spark, sf_dir, "labels"))
     return keep_documents(docs, verdicts.where(F.col("predicted") == 1))
 
@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which benchmark text is less than a twentieth of the words, or absent."""
+    """Drop the documents in which a twentieth of the words, or more, are benchmark text."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return keep_documents(docs, found.where(~F.col("contaminated")))
 
