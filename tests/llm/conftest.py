@@ -6,4 +6,5 @@ import pytest
 @pytest.fixture(scope="session")
 def sample_texts(sample) -> dict[int, str]:
     """The text of each supplied document, by id."""
-    return dict(sample.spark.read.parquet(sample.path("documents")).select("doc_id", "text").collect())
+    documents = sample.spark.read.parquet(sample.path("documents"))
+    return dict(documents.select("doc_id", "text").collect())

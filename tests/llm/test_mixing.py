@@ -31,7 +31,8 @@ def corpus(spark):
     for doc_id in range(20_000):
         source = rng.choices(["web", "books", "code"], [6, 2, 2])[0]
         lang = "en" if rng.random() < (0.9 if source == "code" else 0.6) else "fr"
-        rows.append((doc_id, "", source, lang, rng.choice(["art", "art", "law"]), rng.randint(1, 99)))
+        subject = rng.choice(["art", "art", "law"])
+        rows.append((doc_id, "", source, lang, subject, rng.randint(1, 99)))
     return frame(spark, SCHEMA, rows)
 
 
@@ -43,7 +44,8 @@ def test_all_margins_are_met_at_once_also_where_cells_run_out(corpus, token_shar
     assert (result.probability.max() == 1) == (token_share == 0.5)
     for name, targets in TARGETS.items():
         drawn = result[result.selected].groupby(name).n_tokens.sum()
-        assert dict(result.groupby(name).expected.sum() / budget) == pytest.approx(targets, abs=1e-3)
+        expected = result.groupby(name).expected.sum()
+        assert dict(expected / budget) == pytest.approx(targets, abs=1e-3)
         assert dict(drawn / budget) == pytest.approx(targets, abs=0.035)
 
     # Raking changes no odds ratio: the log of a weight is a sum of one term per margin.
@@ -77,7 +79,7 @@ def test_scarce_unnamed_rare_and_null_levels(spark, margin, chances):
 
 
 def test_of_contradicting_margins_the_first_holds(spark):
-    rows = frame(spark, SCHEMA, [(0, "", "web", "en", None, 100), (1, "", "books", "fr", None, 100)])
+    rows = frame(spark, SCHEMA, [(0, "", "web", "en", None, 10), (1, "", "books", "fr", None, 10)])
     sources = Margin("source", "source", {"web": 3, "books": 1})
     result = mixed(rows, [sources, Margin("lang", "lang", {"en": 1, "fr": 3})])
     assert list(result.probability) == pytest.approx([0.75, 0.25])

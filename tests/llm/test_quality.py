@@ -50,7 +50,7 @@ def test_a_rule_that_votes_at_random_is_found_out_and_outvoted(spark):
     assert [row.kept for row in rows] == is_good
     assert sum(row.kept and row.votes.endswith("-") for row in rows) > 80
 
-    accuracies = {row.rule: row.accuracy_on_good for row in rule_accuracies(judged, rules).collect()}
+    accuracies = dict(rule_accuracies(judged, rules).select("rule", "accuracy_on_good").collect())
     assert accuracies.pop("coin") == pytest.approx(2 / 3, abs=0.08)
     assert min(accuracies.values()) > 0.98
 
@@ -94,7 +94,8 @@ def test_summed_equations_give_the_ridge_solution_and_noisy_labels_are_calibrate
         described, frame(spark, LABELS, enumerate(noisy.astype(int)))
     )
     mapped = model.features(np.array([row.statistics for row in by_id(described)]))
-    direct = np.linalg.solve(mapped.T @ mapped + 0.1 * np.eye(256), mapped.T @ (noisy - noisy.mean()))
+    penalised = mapped.T @ mapped + 0.1 * np.eye(256)
+    direct = np.linalg.solve(penalised, mapped.T @ (noisy - noisy.mean()))
     assert model.weights == pytest.approx(direct, abs=1e-8)
     scores = np.array([row.score for row in by_id(model.score(described))])
     assert np.abs(scores - 0.7 * np.array(is_good)).mean() < 0.05

@@ -113,4 +113,5 @@ def test_the_queries_on_the_supplied_documents(sample, sample_texts):
     encoded = [np.array([*ids, 1], "<u4") for ids in encode_whole(FILES[1], texts)]
     starts = accumulate(map(len, encoded), initial=0)
     expected = [(start, len(ids), zlib.crc32(ids)) for start, ids in zip(starts, encoded)]
-    assert [row[1:] for row in by_id(queries.token_file_index(sample.spark, sample.folder))] == expected
+    index = by_id(queries.token_file_index(sample.spark, sample.folder))
+    assert [row[1:] for row in index] == expected

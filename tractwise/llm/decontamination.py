@@ -37,8 +37,8 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Case in A-Z and ASCII punctuation are ignored. An
     item with fewer words must occur whole, and one with none matches nothing. Rows that share an
-    ``item_id`` all count under it; a null ``item_id`` marks words but is not listed. A null text has
-    no words, and texts of any length are taken whole; ``corpus`` covers other odd rows.
+    ``item_id`` all count under it; a null ``item_id`` marks words but is not listed. A null text
+    has no words, and texts of any length are taken whole; ``corpus`` covers other odd rows.
 
     ``gram_words`` trades the number of fingerprints against false hits, and a benchmark with more
     than ``broadcast_fingerprints`` is shuffled. Neither changes the result.
@@ -161,7 +161,7 @@ def _with_fingerprints(rows: DataFrame, guarantees: list[int], gram_words: int)
 
 
 def _in_context(window: int) -> Column:
-    """A row per entry of ``prints``, with the words ``before`` it, nearest first, and ``onward``."""
+    """A row per entry of ``prints``, with the words ``before`` it, backwards, and ``onward``."""
 
     def words_at(first: Column, last: Column) -> Column:
         return F.transform(F.sequence(first, last), lambda at: F.get("words", at))
@@ -175,7 +175,7 @@ def _in_context(window: int) -> Column:
 
 
 def _agreeing(ours: str, theirs: str) -> Column:
-    """For how many words two equally long lists agree from their start. Null agrees with nothing."""
+    """For how many words two equally long lists agree from their start. Nulls never do."""
     same = F.zip_with(ours, theirs, lambda a, b: F.coalesce(a == b, F.lit(False)))
     return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 

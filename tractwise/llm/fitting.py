@@ -17,7 +17,7 @@ def settle(
     tolerance: float,
     max_steps: int,
 ) -> DataFrame:
-    """Apply ``step`` until the aggregate ``change`` is within ``tolerance``, or warn that it is not.
+    """Apply ``step`` until the aggregate ``change`` is within ``tolerance``, and else warn.
 
     The size of ``table`` must be bounded by the model and not by the corpus. It is held in one
     partition, where the windows of several steps run as one job without a shuffle.

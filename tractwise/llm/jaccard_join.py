@@ -90,7 +90,7 @@ def jaccard_classes(
 def _able_to_link(distinct: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The sets that are not ruled out by how many of their shingles occur nowhere else.
 
-    A fixed range of hashes is enough to prove that of most documents, and spares shuffling the rest.
+    A fixed range of hashes proves that of most documents, and spares shuffling the rest.
     """
     private = (
         sketches.select("doc_id", F.explode("probe").alias("shingle"))
@@ -113,7 +113,7 @@ def _cells(sets: DataFrame, percent: int) -> DataFrame:
     """The ``cell`` of each set that may have a link. Linked sets are always in the same one.
 
     With shingles ordered from rare to common, two linked sets share one that is followed in both by
-    fewer than the overlap they need. Both are tied to that shingle's first holder, so no pairs form.
+    fewer than the overlap they need. Both are tied to its first holder, so no pairs form.
     """
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = (
@@ -144,7 +144,7 @@ def _pack_leaves(points: DataFrame, leaf_points: int) -> DataFrame:
 
 
 def _join_tree(points: DataFrame, groups: int, fan_out: int, percent: int) -> DataFrame:
-    """The pairs of leaves ``left <= right`` that may hold a link, with the cells that both reach."""
+    """The pairs of leaves ``left <= right`` that may hold a link, with the cells they share."""
 
     def enclose(boxes: DataFrame, node: Column) -> DataFrame:
         return boxes.groupBy(node.alias("node")).agg(
@@ -274,7 +274,7 @@ def _describe(batch: pa.RecordBatch, width: int, groups: int) -> dict:
 
 
 def _tile_links(tile: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
-    """Per cell of two leaves: each linked set, a set it is connected to, and its linked documents."""
+    """Each linked set of two leaves, a set it is connected to, and its linked documents there."""
     ids, copies, sizes, leaf, cell = (
         tile[name].to_numpy() for name in ("set_id", "copies", "size", "leaf", "cell")
     )
@@ -304,7 +304,7 @@ def _tile_links(tile: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The size of every pairwise intersection, as sums of small products of incidence matrices."""
     owner = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-    # Numbered by first appearance, so that a block of shingles touches few sets unless most overlap.
+    # Numbered by first appearance, so that a block touches few sets unless most overlap.
     codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
     blocks, columns = np.divmod(codes, _SHINGLES_PER_PRODUCT)
     overlaps = np.zeros((len(sets), len(sets)), np.int64)

@@ -1,4 +1,4 @@
-"""A quality classifier: kernel ridge regression on document statistics, calibrated to a probability.
+"""A quality classifier: calibrated kernel ridge regression on document statistics.
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, which turns the fit
 into linear equations of fixed size. Each partition sums its share of them, so every labelled row
@@ -75,7 +75,7 @@ class QualityModel:
     curve: tuple[np.ndarray, np.ndarray]
 
     def score(self, described: DataFrame) -> DataFrame:
-        """The ``ridge_score`` and the calibrated ``score`` of each row of ``document_statistics``."""
+        """The ``ridge_score`` and the calibrated ``score`` for ``document_statistics``."""
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, mapped in _mapped(batches, self.features):

@@ -11,7 +11,7 @@ The fit sees only how many documents have each pattern of votes: at most ``3 **
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.llm.corpus import sliding, spaced_words, stored_result, texts_of
@@ -180,7 +180,7 @@ def _each_vote() -> Column:
 
 
 def _fit(voted: DataFrame) -> DataFrame:
-    """A row per pattern of ``votes`` and ``rule``, with the probability that it marks a good text."""
+    """A row per pattern of ``votes`` and ``rule``, with the pattern's chance of being ``good``."""
     # The first guess is the verdict of requiring all rules to pass.
     guess = (~F.col("votes").contains("-")).cast("double").alias("good")
     ballots = materialize(voted.groupBy("votes").count().select("*", guess, _each_vote()))
@@ -198,7 +198,8 @@ def _improve(ballots: DataFrame) -> DataFrame:
         return f"(({alike}) / ({cast}))"
 
     good, bad = "count * good", "count * (1 - good)"
-    if_good, if_bad = chance(good, _GOOD_PASSED, _GOOD_FAILED), chance(bad, _BAD_PASSED, _BAD_FAILED)
+    if_good = chance(good, _GOOD_PASSED, _GOOD_FAILED)
+    if_bad = chance(bad, _BAD_PASSED, _BAD_FAILED)
     n_good = f"sum({good}) over (partition by rule) + {_GOOD_PASSED + _GOOD_FAILED}"
     n_bad = f"sum({bad}) over (partition by rule) + {_BAD_PASSED + _BAD_FAILED}"
     kept = ["votes", "count", "rule", "vote"]

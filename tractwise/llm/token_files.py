@@ -64,7 +64,8 @@ class IdEncoder(ChunkedTokenizer):
     """Turns texts into their token ids, as 32-bit integers."""
 
     def translate(self, chunks: list[str]) -> list[bytes]:
-        words = {c for c in chunks if c.lstrip(" \n").isalpha()} if self.splitting == "words" else ()
+        marks_ends = self.splitting == "words"
+        words = {chunk for chunk in chunks if marks_ends and chunk.lstrip(" \n").isalpha()}
         others = [chunk for chunk in chunks if chunk not in words]
         encoded = {}
         for group, encode in ((list(words), self._encode_together), (others, self._encode_apart)):
