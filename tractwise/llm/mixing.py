@@ -102,7 +102,7 @@ def mix_to_targets(
         F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")
     )
     cells = materialize(cells.withColumns({**quotas, "weight": F.lit(float(token_share))}))
-    moved = F.expr(f"sum(tokens * abs(least(weight, 1) - least(previous, 1))) / {max(total, 1)}")
+    moved = F.expr("max(abs(least(weight, 1) - least(previous, 1)))")
     raked = settle(cells, lambda table: _rake(table, len(margins)), moved, 1e-4, max_steps=300)
 
     chances = raked.selectExpr(*levels, "documents", "least(weight, 1) as probability")
@@ -154,8 +154,12 @@ def _rake(cells: DataFrame, margins: int) -> DataFrame:
     """Scale the weights to each margin once, the first margin last."""
     cells = cells.withColumn("previous", F.col("weight"))
     for index in reversed(range(margins)):
-        expected = f"sum(tokens * least(weight, 1)) over (partition by _level_{index})"
+        quota, level = f"_quota_{index}", f"over (partition by _level_{index})"
+        expected = f"sum(tokens * least(weight, 1)) {level}"
+        # A shortfall has to come from the cells that are not yet taken whole.
+        growing = f"sum(if(weight < 1, tokens * weight, 0)) {level}"
+        up = f"1 + coalesce(try_divide({quota} - {expected}, {growing}), 0)"
+        factor = f"if({quota} > {expected}, {up}, coalesce(try_divide({quota}, {expected}), 0))"
         # Contradicting margins drive some weights up without end, which must not overflow.
-        scaled = f"least(weight * coalesce(try_divide(_quota_{index}, {expected}), 0), 1e100)"
-        cells = cells.withColumn("weight", F.expr(scaled))
+        cells = cells.withColumn("weight", F.expr(f"least(weight * least({factor}, 1e9), 1e100)"))
     return cells
