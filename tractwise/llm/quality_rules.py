@@ -50,7 +50,7 @@ RULES = (
         "word_chars not between 3 * n_words and 10 * n_words",
     ),
     Rule("repeated_lines", "n_dup_lines <= 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines"),
-    Rule("repeated_passages", "n_repeat_words <= 0.1 * n_words", "n_repeat_words > 0.2 * n_words"),
+    Rule("vocabulary", "n_distinct >= pow(n_words, 0.8)", "n_distinct < pow(n_words, 0.7)"),
     Rule("stutter", "n_stutters <= 0.05 * n_words", "n_stutters > 0.15 * n_words"),
 )
 
@@ -112,7 +112,7 @@ def rule_accuracies(judged: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
 def text_statistics(documents: DataFrame) -> DataFrame:
     """The counts that rules go by, per document. Words are parted by ASCII white space.
 
-    - ``n_words``, and ``word_chars``: the code points in them.
+    - ``n_words``, the ``n_distinct`` among them, and ``word_chars``: the code points in them.
     - ``n_symbols``, ``n_capitals``, ``n_exclamations``: characters of ``#*$%&|<>``, A-Z and ``!``.
     - ``n_lines`` with a word, and ``n_dup_lines`` among them that equal an earlier one.
     - ``n_repeat_words``: words in a run of ``REPEAT_WINDOW`` that the text has more than once.
@@ -131,6 +131,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     stutters = F.filter(sliding("hashes", 2, lambda a, b: a == b), lambda same: same)
     counts = {
         "n_words": F.size("words"),
+        "n_distinct": F.size(F.array_distinct("hashes")),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": matches("[#*$%&|<>]"),
         "n_capitals": matches("[A-Z]"),
