@@ -6,6 +6,8 @@ their columns unchanged. ``tractwise.llm.corpus`` says how every stage treats nu
 repeated ids, extra columns and empty tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tractwise.llm.decontamination import find_contamination
 from tractwise.llm.jaccard_join import jaccard_classes
 from tractwise.llm.mixing import mix_to_targets
 from tractwise.llm.queries import classify_with_holdout, export_tokens, read_table
-from tractwise.sources.scratch import materialize, new_folder
+from tractwise.session import build_session
+from tractwise.sources.scratch import materialize, new_folder, scratch_scope
 
 # Names a new folder for the token files. Without it they go into the checkpoint folder.
 OUTPUT_SETTING = "spark.tractwise.tokenFolder"
@@ -63,3 +66,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print the size of what it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the token files")
+    options = parser.parse_args()
+    spark = build_session(settings={OUTPUT_SETTING: options.output})
+    with scratch_scope():
+        index = run(spark, options.tables)
+        index.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
