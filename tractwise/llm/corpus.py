@@ -16,6 +16,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.functions import ColumnOrName
 from tractwise.sources.scratch import new_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -55,19 +56,22 @@ def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def spaced_words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
-def sliding(array: str, width: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` over every ``width`` consecutive elements of the named array column.
+def sliding(values: ColumnOrName, width: int, combine: Callable[..., Column]) -> Column:
+    """``combine`` over every ``width`` consecutive numbers of an array, by repeated doubling.
 
-    It takes a name because an expression would be evaluated anew for every element.
+    The halves may overlap, which suits hashes and minima.
     """
-    values = F.col(array)
-    firsts = F.slice(values, 1, F.greatest(F.size(values) - (width - 1), F.lit(0)))
-    return F.transform(
-        firsts, lambda first, at: combine(first, *[values[at + step] for step in range(1, width)])
-    )
+
+    def widen(narrow: Column, step: Column) -> Column:
+        size = F.greatest(F.size(narrow) - step, F.lit(0))
+        halves = F.slice(narrow, 1, size), F.slice(narrow, step + 1, size)
+        return F.zip_with(*halves, lambda left, right: combine(left, right))
+
+    steps = [min(1 << power, width - (1 << power)) for power in range((width - 1).bit_length())]
+    return F.aggregate(F.lit(steps).cast("array<int>"), values, widen)
 
 
 def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -13,12 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions.numbers import bit_length
 from tractwise.llm.corpus import beside_texts, sliding, stored_result, texts_of
 from tractwise.operators.joins import join_lookup
 from tractwise.sources.scratch import materialize, materialize_measuring
 
-# Digits, lower-case letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Anything but the ASCII characters that are no letter or digit. Listing them one by one makes the
+# pattern a table lookup, which is several times faster than ranges.
+_WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 _LOW_HALF = 0xFFFFFFFF
 # A fingerprint with the words around it takes about this many times the room of a bare one.
 _CONTEXT_WEIGHT = 20
@@ -92,7 +94,7 @@ def _benchmark_anchors(
     only a few sets of fingerprints however many lengths occur.
     """
     needed = F.least(F.size("words"), F.lit(window))
-    power_of_two = F.pow(2, F.length(F.bin(needed)) - 1).cast("int")
+    power_of_two = F.pow(2, bit_length(needed) - 1).cast("int")
     items, found = materialize_measuring(
         _with_words(benchmark.select("item_id", "text"))
         .where(F.size("words") > 0)
@@ -151,11 +153,9 @@ def _with_fingerprints(rows: DataFrame, guarantees: list[int], gram_words: int)
         width = min(gram_words, guarantee)
         # With its position in the low bits, the least hash also says where it is.
         ranks = F.transform("grams", lambda gram, at: gram.bitwiseAND(~_LOW_HALF) + at)
-        least = sliding("ranks", guarantee - width + 1, F.least) if guarantee > width else "ranks"
-        rows = (
-            rows.withColumn("grams", sliding("hashes", width, F.xxhash64))
-            .withColumn("ranks", ranks)
-            .withColumn("prints", F.concat("prints", F.transform(F.array_distinct(least), located)))
+        chosen = F.array_distinct(sliding(ranks, guarantee - width + 1, F.least))
+        rows = rows.withColumn("grams", sliding("hashes", width, F.xxhash64)).withColumn(
+            "prints", F.concat("prints", F.transform(chosen, located))
         )
     return rows.select(*columns)
 

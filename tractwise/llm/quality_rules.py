@@ -128,7 +128,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     def words_like(pattern: str) -> Column:
         return matches(rf"(?<!\S)(?:{pattern})(?!\S)")
 
-    stutters = F.filter(sliding("hashes", 2, lambda a, b: a == b), lambda same: same)
+    stutters = F.filter("hashes", lambda word, at: word == F.get("hashes", at - 1))
     counts = {
         "n_words": F.size("words"),
         "n_distinct": F.size(F.array_distinct("hashes")),
