@@ -2,6 +2,14 @@
 
 import pytest
 
+from tractwise.llm import batches
+
+
+@pytest.fixture(autouse=True)
+def small_batches(monkeypatch):
+    """Cuts even a small table's texts into several batches per task, as happens at scale."""
+    monkeypatch.setattr(batches, "BATCH_BYTES", 2000)
+
 
 @pytest.fixture(scope="session")
 def sample_texts(sample) -> dict[int, str]:

@@ -1,5 +1,6 @@
 """Every query and pipeline stage on null and repeated ids, clashing columns and empty tables."""
 
+import shutil
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -88,3 +89,11 @@ def test_a_stage_keeps_whole_rows_and_each_document_at_most_once(spark, folders,
         assert set(tuples(odd)) <= set(tuples(arrow_table(DOCUMENTS, ROWS)))
     if name != "mixing":
         assert sorted(kept) == [i for i in IDS if (i, name) != (4, "decontamination")]
+
+
+@pytest.mark.parametrize("query", OTHERS)
+def test_a_corpus_of_nothing_but_empty_texts(spark, folders, query, tmp_path):
+    rows = [(1, None), (2, "")]
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    shutil.copy(f"{folders[0]}/labels.parquet", tmp_path)
+    assert tuples(query(spark, str(tmp_path)).toArrow().select(["doc_id"])) == [(1,), (2,)]

@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions.numbers import bit_length
 from tractwise.llm.batches import map_texts, unpacked
 from tractwise.llm.corpus import stored_result, texts_of
 from tractwise.llm.tokenizing import ChunkedTokenizer
@@ -101,7 +102,7 @@ def count_tokens(
 
 def _common_from(vocabulary: DataFrame, limit: int) -> int:
     """The least power of two such that at most ``limit`` pre-tokens are in that many documents."""
-    sizes = vocabulary.groupBy(F.length(F.bin("holders")).alias("bits")).count()
+    sizes = vocabulary.groupBy(bit_length("holders").alias("bits")).count()
     taken = 0
     for bits, pretokens in sorted(sizes.collect(), reverse=True):
         taken += pretokens
