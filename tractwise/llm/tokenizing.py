@@ -9,6 +9,7 @@ import os
 import pickle
 import string
 from abc import ABC, abstractmethod
+from array import array
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -108,17 +109,38 @@ class ChunkedTokenizer(ABC):
         fresh = chunks.take(unknown)
         results = self.translate([chunk.decode() for chunk in fresh.to_numpy(zero_copy_only=False)])
 
-        rows[unknown] = len(self._chunks) + np.arange(len(fresh))
+        rows[unknown] = self._chunks.add(fresh)
+        self._results.add(pa.array(results, pa.large_binary()))
         self._hashes = np.insert(self._hashes, places[unknown], hashes[unknown])
         self._rows = np.insert(self._rows, places[unknown], rows[unknown])
-        self._chunks = pa.concat_arrays([self._chunks, fresh])
-        self._results = pa.concat_arrays([self._results, pa.array(results, pa.large_binary())])
         return self._results.take(rows[np.argsort(order)])
 
     def _forget(self) -> None:
         # The empty chunk, filed under the greatest hash, gives every search a row to land on.
         self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
-        self._chunks = self._results = pa.array([b""], pa.large_binary())
+        self._chunks, self._results = _Shelf(), _Shelf()
+
+
+class _Shelf:
+    """Numbered byte strings in two buffers that grow in place. Number 0 is the empty string."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self._offsets)
+
+    def add(self, strings: pa.Array) -> np.ndarray:
+        """Store the strings and return their numbers."""
+        data, offsets = packed(strings)
+        first = len(self._offsets) - 1
+        self._offsets.frombytes((len(self._data) + offsets[1:]).tobytes())
+        self._data += data.tobytes()
+        return first + np.arange(len(strings))
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        return unpacked(self._data, np.frombuffer(self._offsets, np.int64)).take(numbers)
 
 
 class _ByValue:
@@ -132,7 +154,7 @@ class _ByValue:
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:
-    """For each pair of bytes, whether a text may be cut before it, between the two, or not at all."""
+    """For each pair of bytes, whether a text may be cut before it, inside it, or not at all."""
     cuts = np.zeros((256, 256), np.uint8)
     visible = [byte for byte in range(0x21, 0x100) if byte not in _WIDE_SPACE_LEADS]
     cuts[np.ix_(list(b" \n"), visible)] = _CUT_BEFORE
