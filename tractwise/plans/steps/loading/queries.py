@@ -65,7 +65,7 @@ def parquet_string_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = applications.lines_to_load(_landings(spark, data_dir))
     delivery = applications.write_delivery(Warehouse.temporary(spark), lines)
     files = spark.read.schema(f"{INPUT_SCHEMAS['applications']}, request_year int, kind string")
-    return files.parquet(delivery.folder).where(F.col("kind") == "record").drop("kind")
+    return files.parquet(delivery.folder).where(F.col("kind") == "record").drop("kind", "slice")
 
 
 def parquet_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
