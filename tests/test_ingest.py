@@ -134,6 +134,11 @@ def test_a_file_that_lands_again_under_another_year_leaves_the_first(load):
     assert tuples(raw.select("activity_year")) == [("stays",)]
 
 
+def test_the_same_landings_count_when_too_many_files_repeat_to_broadcast(untidy):
+    landings = untidy.table("application_extracts")
+    assert_same_rows(*(extracts.latest_good_and_bad(landings, limit) for limit in (0, 1000)))
+
+
 def test_awkward_column_names_stay_apart_and_a_bare_notice_adds_none(load):
     raw = load(
         landing(1, "activity_year,LEI,file_name,a.b `c`,,lei\n2022,1,2,3,4,5\n"),

@@ -62,8 +62,11 @@ def test_a_load_shuffles_no_body_and_parses_only_the_wanted_year(plan, untidy, m
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     lines = lines_to_load(untidy.table("application_extracts"))
     text = plan(sort_lines(lines.where("request_year = 2023")))
-    assert "EqualTo(request_year,2023)" in text
-    assert not [step for step in [text, *stored_steps] if "body" in step and SHUFFLE in step]
+    assert "EqualTo(request_year,2023)" in text and SHUFFLE not in text
+    (choosing,) = stored_steps
+    after_shuffle, before_shuffle = choosing.split(SHUFFLE)
+    shuffled = before_shuffle.splitlines()[1]
+    assert "partial_max_by" in shuffled and "body" not in after_shuffle + shuffled
 
 
 def test_the_reason_chart_is_made_straight_from_the_applications(plan, untidy):

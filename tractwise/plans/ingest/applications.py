@@ -30,6 +30,7 @@ QUARANTINE = "application_quarantine"
 FILE_COUNTS = "application_file_counts"
 
 FAULT_COLUMNS = "extract_id bigint, file_name string, line_number int, reason string, line string"
+_COUNT_COLUMNS = f"file_name string, record_count bigint, {YEAR} int"
 
 
 class Delivery(NamedTuple):
@@ -65,9 +66,7 @@ def load_applications(
         if strict:
             raise DataQualityError(f"no file arrived for {year}")
         log.warning("%d: no file arrived", year)
-    for year in delivery.years:
-        load_year(warehouse, delivery, year)
-    return warehouse.read(RAW_APPLICATIONS)
+    return load_years(warehouse, delivery, delivery.years)
 
 
 def sort_lines(lines: DataFrame) -> DataFrame:
@@ -105,26 +104,29 @@ def write_delivery(warehouse: Warehouse, lines: DataFrame, strict: bool = False)
     return delivery
 
 
-def load_year(warehouse: Warehouse, delivery: Delivery, year: int) -> None:
-    """Count a year's records per file, then make them that year's part of the raw table.
+def load_years(warehouse: Warehouse, delivery: Delivery, years: Sequence[int]) -> DataFrame:
+    """Count the years' records per file, then make them those years' part of the raw table.
 
-    If only bad files arrived for the year, its earlier rows stay.
+    If only bad files arrived for a year, its earlier rows stay.
     """
-    spark, raw = warehouse.spark, RawTable(warehouse)
-    faults = {(str(year),): f"{_folder(delivery, year, 'quarantine')}/{SLICE}={STRAY}"}
+    spark, raw, further = warehouse.spark, RawTable(warehouse), delivery.further_columns
+    faults, written, loaded = {}, {}, []
+    for year in map(str, years):
+        faults[year,] = f"{_folder(delivery, year, 'quarantine')}/{SLICE}={STRAY}"
+        slices = filesystem.partition_folders(spark, _folder(delivery, year, "record"), SLICE)
+        written |= {(year, name): folder for (name,), folder in slices.items()}
+        if filesystem.exists(spark, _folder(delivery, year, "file")):
+            loaded.append(year)
+        else:
+            log.warning("%s: no good file arrived", year)
+
+    steps = [partial(_write_counts, warehouse, delivery, year) for year in loaded]
+    regroup = partial(raw.with_strays_regrouped, written, further)
+    parts, *counts = run_together(spark, call, [regroup, *steps])
     warehouse.link_partitions(QUARANTINE, faults, f"{FAULT_COLUMNS}, {YEAR} int", [YEAR])
-    if not filesystem.exists(spark, _folder(delivery, year, "file")):
-        log.warning("%d: no good file arrived", year)
-        raw.publish([])
-        return
-    slices = filesystem.partition_folders(spark, _folder(delivery, year, "record"), SLICE)
-    written = {(str(year), name): folder for (name,), folder in slices.items()}
-    steps = [
-        partial(raw.with_strays_regrouped, written, delivery.further_columns),
-        partial(_report_counts, warehouse, delivery, year),
-    ]
-    parts, _ = run_together(spark, call, steps)
-    raw.publish(parts, delivery.further_columns, replacing=lambda stored, _: stored == str(year))
+    counted = {(year,): folder for year, folder in zip(loaded, counts)}
+    warehouse.link_partitions(FILE_COUNTS, counted, _COUNT_COLUMNS, [YEAR])
+    return raw.publish(parts, further, replacing=lambda year, name: year in loaded)
 
 
 def count_file_records(lines: DataFrame) -> DataFrame:
@@ -150,22 +152,24 @@ def row_count_report(file_counts: DataFrame) -> DataFrame:
     )
 
 
-def _report_counts(warehouse: Warehouse, delivery: Delivery, year: int) -> None:
+def _write_counts(warehouse: Warehouse, delivery: Delivery, year: str) -> str:
+    """Count a year's written records per file, and return the folder of the counts."""
     reader = warehouse.spark.read.schema("file_name string").option("recursiveFileLookup", True)
     files = reader.parquet(_folder(delivery, year, "file")).withColumn("records", F.lit(0))
-    name, folder = f"{RAW_APPLICATIONS}_incoming", _folder(delivery, year, "record")
-    observation = Observation()
+    name, folder = f"incoming_{year}".replace("-", "_"), _folder(delivery, year, "record")
+    observation, target = Observation(), warehouse.new_folder(FILE_COUNTS)
     columns = ddl(["file_name", *APPLICATION_COLUMNS, *delivery.further_columns])
     with warehouse.external_table(name, folder, columns) as records:
         counts = (
             files.union(records.select("file_name", F.lit(1)))
-            .groupBy(F.lit(year).alias(YEAR), "file_name")
+            .groupBy("file_name")
             .agg(F.sum("records").alias("record_count"))
             .observe(observation, F.count("*").alias("files"), F.sum("record_count").alias("rows"))
         )
-        warehouse.replace_partitions(FILE_COUNTS, counts, YEAR)
-    log.info("%d: %d records in %d files", year, observation.get["rows"], observation.get["files"])
+        counts.write.parquet(target)
+    log.info("%s: %d records in %d files", year, observation.get["rows"], observation.get["files"])
+    return target
 
 
-def _folder(delivery: Delivery, year: int, kind: str) -> str:
+def _folder(delivery: Delivery, year: int | str, kind: str) -> str:
     return f"{delivery.folder}/{YEAR}={year}/kind={kind}"

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tractwise.plans.ingest.applications import Delivery, load_year, write_delivery
+from tractwise.plans.ingest.applications import Delivery, load_years, write_delivery
 from tractwise.plans.ingest.demographics import load_demographics
 from tractwise.plans.ingest.markets import load_markets
 from tractwise.plans.marts import transform
@@ -65,7 +65,7 @@ def run_refresh(
     parse = partial(write_delivery, warehouse, extract_lines, strict)
     delivery = Delivery(*journal.remember("extracts", parse))
     for year in delivery.years:
-        journal.once(f"applications_{year}", load_year, warehouse, delivery, year)
+        journal.once(f"applications_{year}", load_years, warehouse, delivery, [year])
     survey = responses, states, strict, allow_missing_states
     journal.once("demographics", load_demographics, warehouse, *survey)
     journal.once("markets", load_markets, warehouse, market_list)

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads write a handful of partitions; open writers spare sorting the wide rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Listing about a hundred partition folders takes less time than a job that shares them out.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Sketches are small, so a task can hold many before it has to sort its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JIT passes over longer methods, which makes fusing wide projections a loss.

@@ -7,7 +7,7 @@ up by column position and silently swap values, so each line is read against its
 
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from tractwise.functions import ColumnOrName, computed_once
 from tractwise.functions.delimited import first_line, header_names, split_cells, split_lines
 from tractwise.functions.text import NULL_MARKERS, null_if_marker
-from tractwise.operators.joins import without_ids
-from tractwise.operators.ordering import top_k
+from tractwise.operators.joins import BROADCAST_ROWS, join_summary, without_ids
 from tractwise.operators.reshaping import repeat_rows
 from tractwise.schemas import APPLICATION_COLUMNS
-from tractwise.sources.scratch import materialize
+from tractwise.sources.scratch import materialize, materialize_measuring
 
 # The column name by which a real extract is told from an error page.
 HEADER_TOKEN = "activity_year"
@@ -59,14 +58,14 @@ def latest_good(landings: DataFrame) -> DataFrame:
     return latest_good_and_bad(landings).where(has_header())
 
 
-def latest_good_and_bad(landings: DataFrame) -> DataFrame:
+def latest_good_and_bad(landings: DataFrame, max_files: int = BROADCAST_ROWS) -> DataFrame:
     """The landings of ``latest_good`` and every bad one."""
-    return _without_other_copies(landings, [F.desc(name) for name in LANDING_ORDER])
+    return _without_other_copies(landings, F.max_by, max_files)
 
 
 def earliest_good(landings: DataFrame) -> DataFrame:
     """Each file as it first arrived with a header."""
-    return _without_other_copies(landings, LANDING_ORDER).where(has_header())
+    return _without_other_copies(landings, F.min_by, BROADCAST_ROWS).where(has_header())
 
 
 def landing_lines(landings: DataFrame) -> DataFrame:
@@ -190,14 +189,26 @@ def read_records(landings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return record_lines(landings).select(*keep, *record_columns())
 
 
-def _without_other_copies(landings: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Leave out the good landings that are not their file's first in ``order``.
+def _without_other_copies(
+    landings: DataFrame, choose: Callable[..., Column], max_files: int
+) -> DataFrame:
+    """Leave out the good landings other than the one that ``choose`` picks for each file.
 
-    They are chosen on names and times alone, across all years, so no body is shuffled and a filter
-    on the result still reaches the scan.
+    They are picked on names and times alone, across all years, so no body is shuffled and a filter
+    on the result still reaches the scan. The picks are broadcast if at most ``max_files`` files
+    have landed more than once.
     """
-    good = materialize(landings.where(has_header()).select("file_name", *LANDING_ORDER))
-    others = good.join(top_k(good, ["file_name"], order, 1), "extract_id", "left_anti")
+    good = landings.where(has_header()).select("file_name", *LANDING_ORDER)
+    chosen = choose("extract_id", F.struct(*LANDING_ORDER)).alias("chosen_id")
+    picks, found = materialize_measuring(
+        good.groupBy("file_name").agg(chosen, F.count("*").alias("copies")).where("copies > 1"),
+        files=F.count("*"),
+    )
+    is_other = F.coalesce(F.col("extract_id") != F.col("chosen_id"), F.lit(False))
+    if found["files"] <= max_files:
+        marked = landings.join(F.broadcast(picks), "file_name", "left")
+        return marked.where(~(is_other & has_header())).select(*landings.columns)
+    others = join_summary(good, picks, ["file_name"], "copies", ["extract_id"]).where(is_other)
     return without_ids(landings, others, "extract_id")
 
 
