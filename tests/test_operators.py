@@ -241,3 +241,6 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(skewed):
 def test_ids_are_removed_exactly_however_full_the_bloom_filter_is(skewed, max_ids):
     kept = joins.without_ids(skewed, skewed.where("id % 3 = 0"), "id", max_ids)
     assert_same_rows(kept, skewed.where("id % 3 > 0"))
+    suspects = joins.maybe_among(skewed, kept.selectExpr("int(id) as id"), "id", max_ids)
+    assert_same_rows(suspects.where("id % 3 > 0"), kept)
+    assert (suspects.count() < 2010) == (max_ids == 10_000)

@@ -103,16 +103,21 @@ def without_ids(
     Up to ``max_ids`` ids are broadcast. More are folded into a Bloom filter of that many words, and
     only the rows that it cannot clear are shuffled; ``rows`` is then read twice.
     """
-    ids, found = materialize_measuring(unwanted.select(key), ids=F.count("*"))
+    ids, found = materialize_measuring(_ids_like(rows, unwanted, key), ids=F.count("*"))
     if found["ids"] <= max_ids:
-        return rows.join(F.broadcast(ids), key, "left_anti")
-    word = F.pmod(F.xxhash64(key), F.lit(max_ids))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, `{key}`) & 63)" for seed in range(3)))
-    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    is_suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    acquitted = marked.where(is_suspect).join(ids, key, "left_anti")
-    return acquitted.unionByName(marked.where(~is_suspect)).drop("_word", "_bits")
+        return rows.join(F.broadcast(ids), rows[key] == ids[key], "left_anti")
+    suspects, cleared = _split_by_bloom_filter(rows, ids, key, max_ids)
+    return suspects.join(ids, rows[key] == ids[key], "left_anti").union(cleared)
+
+
+def maybe_among(
+    rows: DataFrame, wanted: DataFrame, key: str, words: int = BROADCAST_IDS
+) -> DataFrame:
+    """Without a shuffle, the rows whose ``key`` is in ``wanted``, and usually few others.
+
+    It spares a following join the rest. What is broadcast is a Bloom filter of at most ``words``.
+    """
+    return _split_by_bloom_filter(rows, _ids_like(rows, wanted, key), key, words)[0]
 
 
 def with_previous_period(
@@ -150,3 +155,20 @@ def tiled_join(
     )
     tile = [*keys, "_tile"]
     return spread(copied.drop("_tiles"), *tile).join(dealt.drop("_tiles"), tile).drop("_tile")
+
+
+def _ids_like(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The other table's keys in the type that the rows have, since a hash depends on the type."""
+    return other.select(F.col(key).cast(rows.schema[key].dataType))
+
+
+def _split_by_bloom_filter(
+    rows: DataFrame, ids: DataFrame, key: str, words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the ids, and those whose key is not."""
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, `{key}`) & 63)" for seed in range(3)))
+    bloom = ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    marked = rows.join(F.broadcast(bloom), word == bloom["word"], "left")
+    is_suspect = bloom["bits"].bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(is_suspect).select(rows["*"]), marked.where(~is_suspect).select(rows["*"])
