@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions import ColumnOrName
-from tractwise.sources.scratch import new_folder, scratch_scope
+from tractwise.operators.joins import maybe_among
+from tractwise.sources.scratch import materialize, new_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -47,6 +48,12 @@ def beside_texts(texts: DataFrame, notes: DataFrame, how: str = "inner") -> Data
     return texts.join(notes.hint("shuffle_hash"), "doc_id", how)
 
 
+def texts_for(texts: DataFrame, notes: DataFrame) -> DataFrame:
+    """``beside_texts`` for notes on a few of the documents. The other texts are not shuffled."""
+    notes = materialize(notes)
+    return beside_texts(maybe_among(texts, notes, "doc_id"), notes)
+
+
 def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``chosen``, with their columns as they were."""
     documents = distinct_documents(documents)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractwise.llm.batches import Words, list_column, map_texts, offsets_of, over_windows
-from tractwise.llm.corpus import beside_texts, stored_result, texts_of
+from tractwise.llm.corpus import stored_result, texts_for, texts_of
 from tractwise.operators.components import connected_components
 from tractwise.operators.joins import join_summary
 from tractwise.operators.ordering import running_totals, with_range_blocks
@@ -74,7 +74,7 @@ def jaccard_classes(
     )
     sets = materialize(
         map_texts(
-            beside_texts(texts, _able_to_link(distinct, sketches, min_percent)),
+            texts_for(texts, _able_to_link(distinct, sketches, min_percent)),
             partial(_describe, width=shingle_words, groups=groups),
             "set_id bigint, copies bigint, size bigint, counts array<int>, shingles array<bigint>",
         )
