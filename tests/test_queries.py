@@ -1,24 +1,42 @@
 """Every named query against the plain SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests.comparing import assert_same_rows, run_sql
 from tractwise.catalog import all_queries, has_sql, plain_sql
-from tractwise.session import run_together
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_sql(name)]
 ROWS_WITHOUT_INPUT = {"ingest_row_counts": 1, "transform_run": 5}
+SIDE_BY_SIDE = 7
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_sample_untidy_and_empty_tables(name, spark, sample, untidy, empty):
-    def matching_rows(data) -> int:
-        expected = run_sql(plain_sql(name), data.folder)
-        assert_same_rows(QUERIES[name](spark, data.folder), expected)
-        return expected.num_rows
+def matching_rows(name: str, data) -> int:
+    expected = run_sql(plain_sql(name), data.folder)
+    assert_same_rows(QUERIES[name](data.spark, data.folder), expected)
+    return expected.num_rows
+
 
-    of_sample, of_untidy, of_empty = run_together(spark, matching_rows, [sample, untidy, empty])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, untidy, empty):
+    """Starts the selected comparisons ahead of their tests, since one keeps few cores busy."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    compare = inheritable_thread_target(spark)(matching_rows)
+    pool = ThreadPoolExecutor(SIDE_BY_SIDE)
+    yield {
+        name: [pool.submit(copy_context().run, compare, name, d) for d in (sample, untidy, empty)]
+        for name in (item.callspec.params["name"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_matches_sql_on_sample_untidy_and_empty_tables(name, comparisons):
+    of_sample, of_untidy, of_empty = (comparison.result() for comparison in comparisons[name])
     assert of_sample > 0 and of_untidy > 0
     assert of_empty == ROWS_WITHOUT_INPUT.get(name, 0)
 
