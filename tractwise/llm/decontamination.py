@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import bit_length
-from tractwise.llm.corpus import beside_texts, sliding, stored_result, texts_of
+from tractwise.llm.corpus import sliding, stored_result, texts_for, texts_of
 from tractwise.operators.joins import join_lookup
 from tractwise.sources.scratch import materialize, materialize_measuring
 
@@ -54,7 +54,7 @@ def find_contamination(
     screened = materialize(_screen(texts, anchors, guarantees, gram_words, broadcast_fingerprints))
 
     suspects = screened.where(F.size("prints") > 0).select("doc_id", "prints")
-    hits = _with_words(beside_texts(texts, suspects)).select("doc_id", _in_context(window))
+    hits = _with_words(texts_for(texts, suspects)).select("doc_id", _in_context(window))
     item_side = anchors.selectExpr(
         "fingerprint", "item_id", "needed", "before as item_before", "onward as item_onward"
     ).distinct()
