@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions import ColumnOrName
-from tractwise.operators.joins import maybe_among
+from tractwise.operators.joins import maybe_among, without_ids
 from tractwise.sources.scratch import materialize, new_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -55,10 +55,13 @@ def texts_for(texts: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``chosen``, with their columns as they were."""
+    """The documents whose ``doc_id`` is in ``chosen``, with their columns as they were.
+
+    The ids to drop are sent to the texts, as a list or as a Bloom filter, to spare a shuffle.
+    """
     documents = distinct_documents(documents)
-    ids = chosen.select(F.col("doc_id").alias("chosen_id")).hint("shuffle_hash")
-    return documents.join(ids, documents["doc_id"] == ids["chosen_id"], "left_semi")
+    dropped = documents.select("doc_id").join(chosen.select("doc_id"), "doc_id", "left_anti")
+    return without_ids(documents, dropped, "doc_id")
 
 
 def spaced_words(text: Column) -> Column:
