@@ -110,4 +110,6 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        # If it was on already, an operator in another thread may have turned it off since.
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
