@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tractwise.llm import jaccard_join
 from tractwise.llm.jaccard_join import jaccard_classes
 
 
@@ -48,3 +49,22 @@ def test_other_widths_and_thresholds_on_sets_that_all_overlap(spark):
     texts = [" ".join(prose(seed, 3 + seed % 9, vocabulary=14)) for seed in range(120)]
     result = jaccard_classes(documents(spark, texts), 1, 60, leaf_points=16)
     assert list(map(tuple, by_id(result))) == brute_force(texts, 1, 60)
+
+
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    rng = random.Random(1)
+    crowds = [edited(prose(seed, 150), 2, rng) for seed in (0, 1) for _ in range(160)]
+    fringe = [edited(prose(0, 150), edits, rng) for edits in (3, 4, 4, 5)]
+    texts = list(map(" ".join, [*crowds, *crowds[::7], *fringe]))
+    rng.shuffle(texts)
+    verify, verified = jaccard_join._verify, []
+
+    def counting(leaf_pairs, *others):
+        verified.append(leaf_pairs.count())
+        return verify(leaf_pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    result = jaccard_classes(documents(spark, texts), leaf_points=4, fan_out=5)
+    assert list(map(tuple, by_id(result))) == brute_force(texts, 5, 75)
+    # Each crowd fills 40 leaves, which make 820 pairs.
+    assert verified[0] < 200

@@ -9,11 +9,13 @@ shingle.
 
 Boxes alone separate unrelated long texts poorly, so each point has a leading coordinate, its
 *cell*. Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) proves that linked sets share a cell.
-No step caps or samples anything. Shingles are compared as 64-bit hashes.
+A second one, its *slack*, bounds overlaps from below, so that a crowd of close copies is linked box
+by box instead of pair by pair. No step caps or samples anything. Shingles are compared as 64-bit
+hashes.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from tractwise.llm.batches import Words, list_column, map_texts, offsets_of, over_windows
 from tractwise.llm.corpus import stored_result, texts_for, texts_of
 from tractwise.operators.components import connected_components
-from tractwise.operators.joins import join_summary
+from tractwise.operators.joins import join_summary, maybe_among, tiled_join
 from tractwise.operators.ordering import running_totals, with_range_blocks
 from tractwise.operators.reshaping import spread
 from tractwise.sources.scratch import materialize, materialize_measuring
@@ -34,6 +36,8 @@ from tractwise.sources.scratch import materialize, materialize_measuring
 # With the limit on its points, this bounds the memory that verifying two leaves takes.
 _LEAF_SHINGLES = 1 << 18
 _SHINGLES_PER_PRODUCT = 2048
+# No other set's slack makes up for this one.
+_NO_SLACK = -(1 << 60)
 _LINKS = pa.schema([("set_id", pa.int64()), ("linked_to", pa.int64()), ("links", pa.int64())])
 
 
@@ -79,11 +83,13 @@ def jaccard_classes(
             "set_id bigint, copies bigint, size bigint, counts array<int>, shingles array<bigint>",
         )
     )
-    points = _pack_leaves(
-        sets.drop("shingles").join(_cells(sets, min_percent), "set_id"), leaf_points
-    )
-    leaf_pairs = _join_tree(points, groups, fan_out, min_percent)
-    links = materialize(_verify(leaf_pairs, points, sets, min_percent))
+    room = F.greatest("size", F.lit(_LEAF_SHINGLES // leaf_points))
+    placed = sets.drop("shingles").join(_cells(sets, min_percent), "set_id")
+    points = _pack_leaves(_with_slack(placed.withColumn("room", room), sets, min_percent))
+    levels = _build_tree(points, groups, fan_out)
+    box_pairs = _join_tree(levels, min_percent)
+    verified = _verify(box_pairs[-1].where("not certain"), points, sets, min_percent)
+    links = materialize(verified.unionByName(_certain_links(levels, box_pairs, points)))
     return _label_documents(sketches, distinct, links)
 
 
@@ -134,57 +140,139 @@ def _cells(sets: DataFrame, percent: int) -> DataFrame:
     return cells.select(F.col("node").alias("set_id"), F.col("component").alias("cell"))
 
 
-def _pack_leaves(points: DataFrame, leaf_points: int) -> DataFrame:
-    """Bulk-load the tree: sort the points and cut them into leaves of bounded size."""
-    order = ["cell", "size", "set_id"]
-    room = F.greatest("size", F.lit(_LEAF_SHINGLES // leaf_points))
-    blocked = with_range_blocks(points.withColumn("room", room), [], order)
+def _with_slack(points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add a ``slack``, such that two sets of one cell link if their slacks add up to 0 or more.
+
+    The *core* of a cell that overflows a leaf holds the shingles that most of its sets have, so it
+    is under twice their mean size. Sets with ``a`` and ``b`` of its ``c`` shingles share at least
+    ``a + b - c``, and the slack is one set's part in the test of that bound.
+    """
+    points = materialize(points)
+    crowds = (
+        points.groupBy("cell")
+        .agg(F.count("*").alias("sets"), F.sum("room").alias("room"))
+        .where(F.col("room") > _LEAF_SHINGLES)
+    )
+    crowded = materialize(
+        join_summary(points.select("set_id", "cell"), crowds, ["cell"], "sets", ["set_id"], "inner")
+    )
+    members = maybe_among(sets, crowded, "set_id").join(crowded, "set_id")
+    cores = (
+        members.select("cell", "sets", F.explode("shingles").alias("shingle"))
+        .groupBy("cell", "sets", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("sets"))
+        .groupBy("cell", "sets")
+        .agg(F.collect_list("shingle").alias("core"), F.count("*").alias("core_size"))
+    )
+    in_core = F.size(F.array_intersect("shingles", "core")).cast("bigint")
+    slack = (100 + percent) * (2 * in_core - F.col("core_size")) - 2 * percent * F.col("size")
+    slacks = join_summary(members.drop("sets"), cores, ["cell"], "sets", ["set_id"], "inner")
+    # Sets that not even the core itself would link with are better left in order of size.
+    useful = F.col("slack") + (100 - percent) * F.col("core_size") >= 0
+    return materialize(
+        points.join(slacks.select("set_id", "core_size", slack.alias("slack")), "set_id", "left")
+        .withColumn("slack", F.when(useful, F.col("slack")).otherwise(_NO_SLACK))
+        .drop("core_size")
+    )
+
+
+def _pack_leaves(points: DataFrame) -> DataFrame:
+    """Bulk-load the tree: sort the points and cut them into leaves of bounded ``room``."""
+    order = ["cell", "slack", "size", "set_id"]
+    blocked = with_range_blocks(points, [], order)
     leaf = F.expr(f"(room_through - room) div {_LEAF_SHINGLES}").alias("leaf")
     return materialize(running_totals(blocked, [], order, ["room"]).select(*points.columns, leaf))
 
 
-def _join_tree(points: DataFrame, groups: int, fan_out: int, percent: int) -> DataFrame:
-    """The pairs of leaves ``left <= right`` that may hold a link, with the cells they share."""
+def _build_tree(points: DataFrame, groups: int, fan_out: int) -> list[DataFrame]:
+    """The boxes of each level, from the children of the root down to the leaves."""
 
-    def enclose(boxes: DataFrame, node: Column) -> DataFrame:
-        return boxes.groupBy(node.alias("node")).agg(
-            *[F.min(side).alias(side) for side in ("min_cell", "min_size")],
+    def enclose(boxes: DataFrame) -> DataFrame:
+        enclosed = boxes.groupBy(F.col("parent").alias("node")).agg(
+            *[F.min(side).alias(side) for side in ("min_cell", "min_size", "slack", "set_id")],
             *[F.max(side).alias(side) for side in ("max_cell", "max_size")],
+            F.sum("copies").alias("copies"),
             F.expr(f"array({', '.join(f'max(corner[{g}])' for g in range(groups))}) as corner"),
         )
+        return enclosed.withColumn("parent", F.expr(f"node div {fan_out}"))
 
     point_boxes = points.selectExpr(
-        "leaf",
+        "leaf as parent",
         "counts as corner",
+        *("slack", "set_id", "copies"),
         *[f"{axis} as {side}_{axis}" for axis in ("cell", "size") for side in ("min", "max")],
     )
-    leaves, found = materialize_measuring(enclose(point_boxes, F.col("leaf")), last=F.max("node"))
-    parent = F.expr(f"node div {fan_out}")
+    leaves, found = materialize_measuring(enclose(point_boxes), last=F.max("node"))
     levels = [leaves]
     while fan_out ** len(levels) <= (found["last"] or 0):
-        levels.append(materialize(enclose(levels[-1], parent)))
+        levels.insert(0, materialize(enclose(levels[0])))
+    return levels
+
+
+def _join_tree(levels: list[DataFrame], percent: int) -> list[DataFrame]:
+    """For each level, the pairs of boxes ``left <= right`` that may hold a link.
 
+    A pair is ``certain`` if every set of one box links with every set of the other. Such a pair is
+    not followed to the next level.
+    """
     minima = F.zip_with("a.corner", "b.corner", lambda a, b: F.least(a, b))
     overlap = F.least(
         F.aggregate(minima, F.lit(0).cast("bigint"), lambda total, least: total + least),
         "a.max_size",
         "b.max_size",
     )
-    pairs = levels[-1].select(parent.alias("left"), parent.alias("right")).distinct()
-    for nodes in reversed(levels):
+    in_one_cell = F.least("a.min_cell", "b.min_cell") == F.greatest("a.max_cell", "b.max_cell")
+    undecided = levels[0].selectExpr("parent as left", "parent as right").distinct()
+    box_pairs = []
+    for boxes in levels:
         pairs = (
-            pairs.join(nodes.select(parent.alias("left"), F.struct("*").alias("a")), "left")
-            .join(nodes.select(parent.alias("right"), F.struct("*").alias("b")), "right")
+            undecided.join(boxes.selectExpr("parent as left", "struct(*) as a"), "left")
+            .join(boxes.selectExpr("parent as right", "struct(*) as b"), "right")
             .where(_reaches(overlap, F.col("a.min_size") + F.col("b.min_size"), percent))
             .select(
                 F.col("a.node").alias("left"),
                 F.col("b.node").alias("right"),
+                *[F.struct(f"{box}.set_id", f"{box}.copies").alias(box) for box in "ab"],
                 F.greatest("a.min_cell", "b.min_cell").alias("min_cell"),
                 F.least("a.max_cell", "b.max_cell").alias("max_cell"),
+                (in_one_cell & (F.col("a.slack") + F.col("b.slack") >= 0)).alias("certain"),
             )
             .where((F.col("left") <= F.col("right")) & (F.col("min_cell") <= F.col("max_cell")))
         )
-    return pairs
+        box_pairs.append(materialize(pairs))
+        undecided = box_pairs[-1].where("not certain").select("left", "right")
+    return box_pairs
+
+
+def _certain_links(
+    levels: list[DataFrame], box_pairs: list[DataFrame], points: DataFrame
+) -> DataFrame:
+    """The rows of ``_verify`` for the certain pairs, by handing each box's total down the tree."""
+    both_boxes = F.array(
+        F.expr("struct(left as node, a.set_id as linked_to, b.copies as links)"),
+        F.expr("struct(right as node, b.set_id as linked_to, a.copies as links)"),
+    )
+    with_itself = (F.col("left") == F.col("right")).alias("with_itself")
+    totals, bridges = None, []
+    for boxes, pairs in zip(levels, box_pairs, strict=True):
+        certain = pairs.where("certain")
+        bridges.append(certain.select("a.set_id", "b.set_id", F.lit(0)))
+        shares = certain.select(F.inline(F.array_distinct(both_boxes)), with_itself)
+        if totals is not None:
+            above = totals.withColumnRenamed("node", "parent")
+            inherited = boxes.select("node", "parent").join(above, "parent").drop("parent")
+            shares = shares.unionByName(inherited)
+        totals = shares.groupBy("node").agg(
+            F.min("linked_to").alias("linked_to"),
+            F.sum("links").alias("links"),
+            F.bool_or("with_itself").alias("with_itself"),
+        )
+    others = F.col("links") - F.when(F.col("with_itself"), F.col("copies")).otherwise(0)
+    members = points.join(totals.withColumnRenamed("node", "leaf"), "leaf")
+    return reduce(
+        DataFrame.union, bridges, members.select("set_id", "linked_to", others.alias("links"))
+    )
 
 
 def _reaches(overlap, summed_sizes, percent: int):
@@ -198,11 +286,13 @@ def _verify(leaf_pairs: DataFrame, points: DataFrame, sets: DataFrame, percent:
     def verify_leaves(tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_tile_links(tile.sort_by("cell"), percent), _LINKS)
 
-    visits = leaf_pairs.withColumn("leaf", F.explode(F.array_distinct(F.array("left", "right"))))
+    leaf = F.explode(F.array_distinct(F.array("left", "right"))).alias("leaf")
+    visits = leaf_pairs.select("left", "right", "min_cell", "max_cell", leaf)
     tiles = (
-        points.join(sets.select("set_id", "shingles"), "set_id")
-        .join(visits, "leaf")
+        tiled_join(points.select("set_id", "cell", "leaf"), visits, ["leaf"])
         .where(F.col("cell").between(F.col("min_cell"), F.col("max_cell")))
+        .drop("min_cell", "max_cell")
+        .join(sets, "set_id")
     )
     return (
         spread(tiles, "left", "right")
