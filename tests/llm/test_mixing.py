@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import frame
 from tests.comparing import query_frame
-from tractwise.llm import queries
+from tractwise.llm import mixing, queries
 from tractwise.llm.mixing import Margin, mix_to_targets
 
 SCHEMA = "doc_id bigint, text string, source string, lang string, subject string, size bigint"
@@ -74,10 +74,47 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitioning(corpus):
 def test_scarce_unnamed_rare_and_null_levels(spark, margin, chances):
     sizes = [("big", 800), ("small", 100), ("rare", 50), (None, 50), ("rare", None)]
     rows = [{"doc_id": i, "source": name, "size": size} for i, (name, size) in enumerate(sizes)]
-    result = mixed(frame(spark, SCHEMA, rows), [margin], min_level_share=0.08)
+    result = mixed(frame(spark, SCHEMA, rows), [margin])
     assert list(result.probability) == pytest.approx(chances)
 
 
+def test_each_of_many_small_sources_beside_a_hot_one_has_its_own_quota(spark):
+    sizes = {"hot": 600_000, None: 900, **{f"site{i}": 800 + i % 400 for i in range(1200)}}
+    rows = [{"doc_id": i, "source": name, "size": sizes[name]} for i, name in enumerate(sizes)]
+    result = mixed(frame(spark, SCHEMA, rows), [Margin("source", "source")])
+    supply = np.array(list(sizes.values()))
+    quotas = supply.sum() / 2 * supply**0.5 / (supply**0.5).sum()
+    assert list(result.expected) == pytest.approx(list(quotas))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_raking_by_joins_meets_the_quotas_of_a_long_tail(spark, monkeypatch, broadcast_rows):
+    sizes = {"hot": 300_000, None: 450, **{f"site{i}": 1 + i for i in range(1200)}}
+    cells = [(name, "en", size) for name, size in sizes.items()]
+    cells += [(name, None, size // 2 + 5) for name, size in sizes.items()]
+    rows = [(i, "", name, lang, None, size) for i, (name, lang, size) in enumerate(cells)]
+    documents = frame(spark, SCHEMA, rows)
+    margins = [Margin("source", "source"), Margin("lang", "lang")]
+    in_one_task = mixed(documents, margins, token_share=0.2)
+    monkeypatch.setattr(mixing, "ONE_TASK_CELLS", 0)
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", broadcast_rows)
+    result = mixed(documents, margins, token_share=0.2)
+    assert list(result.probability) == pytest.approx(list(in_one_task.probability), abs=1e-3)
+    assert result.expected.sum() == pytest.approx(0.2 * result.n_tokens.sum(), rel=1e-4)
+    assert result.probability.max() == 1
+    for name in ("source", "lang"):
+        levels = result.groupby(name, dropna=False)[["n_tokens", "expected"]].sum()
+        weights = levels.n_tokens**0.5
+        quotas = np.minimum(levels.n_tokens, weights * (levels.expected / weights).median())
+        assert list(levels.expected) == pytest.approx(list(quotas), rel=1e-3)
+
+
+def test_a_level_without_tokens_is_drawn_by_its_other_margins(spark):
+    rows = frame(spark, SCHEMA, [(0, "", "web", "en", None, 10), (1, "", "blank", "en", None, 0)])
+    result = mixed(rows, [Margin("source", "source"), Margin("lang", "lang")])
+    assert list(result.probability) == pytest.approx([0.5, 0.5])
+
+
 def test_of_contradicting_margins_the_first_holds(spark):
     rows = frame(spark, SCHEMA, [(0, "", "web", "en", None, 10), (1, "", "books", "fr", None, 10)])
     sources = Margin("source", "source", {"web": 3, "books": 1})
@@ -85,6 +122,14 @@ def test_of_contradicting_margins_the_first_holds(spark):
     assert list(result.probability) == pytest.approx([0.75, 0.25])
 
 
+def test_small_sources_keep_their_quotas_when_their_language_is_in_demand(spark):
+    small = [(i, "", f"site{i}", "en" if i % 20 else "fr", None, 100) for i in range(1, 1201)]
+    rows = frame(spark, SCHEMA, [(0, "", "hot", "en", None, 60_000), *small])
+    result = mixed(rows, [Margin("source", "source"), Margin("lang", "lang")])
+    weights = result.n_tokens**0.5
+    assert list(result.expected) == pytest.approx(list(90_000 * weights / weights.sum()))
+
+
 def test_the_default_mix_of_the_supplied_documents(sample):
     result = query_frame(queries.corpus_mixture, sample)
     expected = result.probability * result.n_tokens

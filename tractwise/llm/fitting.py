@@ -1,4 +1,4 @@
-"""Repeating a DataFrame step on a model's own small table until it stops changing."""
+"""Repeating a DataFrame step on a model's own table until it stops changing."""
 
 import warnings
 from collections.abc import Callable
@@ -31,3 +31,19 @@ def settle(
             return table
     warnings.warn(f"the fit was still changing after {max_steps} steps", RuntimeWarning, 2)
     return table
+
+
+def settle_distributed(
+    table: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    change: Column,
+    tolerance: float,
+    max_steps: int,
+) -> DataFrame:
+    """``settle`` for a table of any size, which stays partitioned and is stored after each step."""
+    for _ in range(max_steps):
+        table, found = materialize_measuring(step(table), change=change)
+        if (found["change"] or 0) <= tolerance:
+            return table
+    warnings.warn(f"the fit was still changing after {max_steps} steps", RuntimeWarning, 2)
+    return table

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tractwise.functions import ColumnOrName, as_column
 from tractwise.llm.corpus import distinct_documents, spaced_words, stored_result
-from tractwise.llm.fitting import settle
-from tractwise.operators.joins import join_summary
+from tractwise.llm.fitting import settle, settle_distributed
+from tractwise.operators.joins import BROADCAST_ROWS, join_summary
 from tractwise.sources.scratch import materialize, materialize_measuring
 
+# Up to so many combinations of levels, one task rakes faster than a job per margin and step.
+ONE_TASK_CELLS = 100_000
 _DRAW_BITS = 53
 
 
@@ -60,15 +62,15 @@ def mix_to_targets(
     margins: Sequence[Margin] | None = None,
     token_share: float = 0.5,
     tokens: ColumnOrName | None = None,
-    min_level_share: float = 0.001,
+    *,
     seed: int = 0,
 ) -> DataFrame:
     """Choose about ``token_share`` of all tokens so that every margin has its target mix.
 
     ``tokens`` is a document's size, by default its number of words. A level with too few tokens
     gives all it has, and the others share the rest. If the margins contradict each other, the first
-    holds best. In a margin without targets, null and the levels below ``min_level_share`` of the
-    tokens are fitted together as one, which bounds the model whatever the corpus holds.
+    holds best. In a margin without targets every level has its own quota, however small it is and
+    however many there are. Null is a level too.
 
     A null text, or a null or negative size, weighs nothing and is drawn like the documents beside
     it; ``corpus`` covers other odd rows. The draw is a hash of ``seed`` and ``doc_id``, so it does
@@ -77,8 +79,8 @@ def mix_to_targets(
     Returns per document the value of each margin, ``n_tokens``, its sampling ``probability`` and
     whether it is ``selected``.
     """
-    if not 0 < token_share <= 1 or not min_level_share > 0:
-        raise ValueError("token_share must be in (0, 1], and min_level_share positive")
+    if not 0 < token_share <= 1:
+        raise ValueError("token_share must be in (0, 1]")
     margins = margins or default_margins()
     size = F.size(spaced_words(F.col("text"))) if tokens is None else as_column(tokens)
     described, found = materialize_measuring(
@@ -89,21 +91,13 @@ def mix_to_targets(
         ),
         tokens=F.sum("n_tokens"),
     )
-    total = found["tokens"] or 0
-    levels, quotas = {}, {}
-    for index, margin in enumerate(margins):
-        supply = _supply(described, margin, total, min_level_share)
-        value, name = F.col(margin.name), f"_level_{index}"
-        levels[name] = F.when(value.isin([level for level in supply if level is not None]), value)
-        quotas[f"_quota_{index}"] = _look_up(name, _quotas(supply, margin, token_share * total))
-
-    levelled = described.withColumns(levels)
+    budget = token_share * (found["tokens"] or 0)
+    levels = {f"_level_{index}": margin for index, margin in enumerate(margins)}
+    levelled = described.withColumns({name: _level(margin) for name, margin in levels.items()})
     cells = levelled.groupBy(*levels).agg(
         F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")
     )
-    cells = materialize(cells.withColumns({**quotas, "weight": F.lit(float(token_share))}))
-    moved = F.expr("max(abs(least(weight, 1) - least(previous, 1)))")
-    raked = settle(cells, lambda table: _rake(table, len(margins)), moved, 1e-4, max_steps=300)
+    raked = _fit(cells.withColumn("weight", F.lit(float(token_share))), levels, budget)
 
     chances = raked.selectExpr(*levels, "documents", "least(weight, 1) as probability")
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _DRAW_BITS)
@@ -113,53 +107,119 @@ def mix_to_targets(
     )
 
 
-def _supply(
-    described: DataFrame, margin: Margin, total: int, min_share: float
-) -> dict[str | None, int]:
-    """The tokens of each level: those with a target, or at most ``1 / min_share``, and the rest."""
+def _level(margin: Margin) -> Column:
     value = F.col(margin.name)
-    sizes = described.where(value.isNotNull()).groupBy(value).agg(F.sum("n_tokens").alias("_size"))
     if margin.targets is None:
-        named = sizes.where(F.col("_size") >= max(min_share * total, 1))
-    else:
-        named = sizes.where(value.isin([level for level in margin.targets if level is not None]))
-    supply = dict(sorted(named.collect()))
-    return {**supply, None: total - sum(supply.values())}
+        return value
+    return F.when(value.isin([level for level in margin.targets if level is not None]), value)
+
+
+def _fit(cells: DataFrame, margins: Mapping[str, Margin], budget: float) -> DataFrame:
+    """Rake the cells' weights to the quotas. ``margins`` is keyed by the columns of the levels."""
+    levels = list(margins)
+    stored, found = materialize_measuring(cells, cells=F.count("*"))
+    cells = stored
+    for level, margin in margins.items():
+        cells = _join_level(cells, _quotas(stored, level, margin, budget), level)
+    fit, rake = settle_distributed, _rake_by_joins
+    if found["cells"] <= ONE_TASK_CELLS:
+        fit, rake = settle, _rake_by_windows
+    moved = F.expr("max(abs(least(weight, 1) - least(previous, 1)))")
+    cells = fit(materialize(cells), lambda table: rake(table, levels), moved, 1e-4, max_steps=300)
 
+    # Small levels often contradict other margins, which leaves weights so far above 1 that scaling
+    # them down changes nothing. From below, the first margin alone reaches its quotas exactly.
+    quota = f"{levels[0]}_quota"
+    below = f"if(sum(tokens * least(weight, 1)) > {quota}, {quota} / sum(tokens * weight), 1)"
+    cells = materialize(_scale_levels(cells, levels[0], below))
+    grown = F.expr("max(abs(try_divide(weight, previous) - 1))")
+    return fit(cells, lambda table: rake(table, levels[:1]), grown, 1e-4, max_steps=300)
 
-def _quotas(
-    supply: Mapping[str | None, int], margin: Margin, budget: float
-) -> dict[str | None, float]:
-    """Share out the budget by weight, giving no level more than it has."""
+
+def _quotas(cells: DataFrame, level: str, margin: Margin, budget: float) -> DataFrame:
+    """Share out the budget by weight, giving no level more than it has.
+
+    A level with neither tokens nor a target has a null quota, and no say in the fit.
+    """
+    supply, weight = F.col("supply"), F.col("weight")
+    sizes = cells.groupBy(level).agg(F.count("*").alias("cells"), F.sum("tokens").alias("supply"))
     if margin.targets is None:
-        weights = {level: size**margin.smoothing for level, size in supply.items()}
+        target = F.when(supply > 0, F.pow(supply, float(margin.smoothing)))
     else:
-        weights = {level: margin.targets.get(level, 0) for level in supply}
-    wanted = [level for level in supply if weights[level] > 0]
-    quotas, weight_left = dict.fromkeys(supply, 0.0), sum(weights[level] for level in wanted)
-    for level in sorted(wanted, key=lambda level: supply[level] / weights[level]):
-        fair = budget * weights[level] / max(weight_left, weights[level])
-        quotas[level] = float(min(supply[level], fair))
-        budget, weight_left = budget - quotas[level], weight_left - weights[level]
-    return quotas
-
-
-def _look_up(level: str, quotas: Mapping[str | None, float]) -> Column:
-    named = {name: quota for name, quota in quotas.items() if name is not None}
+        target = F.greatest(_look_up(level, margin.targets), F.lit(0.0))
+    sizes = materialize(sizes.withColumn("weight", target))
+    fair = weight * _tokens_per_weight(sizes.where(weight > 0), budget)
+    quota = F.when(supply <= fair, supply).otherwise(fair)
+    return sizes.select(level, "cells", quota.alias(f"{level}_quota"))
+
+
+def _tokens_per_weight(sizes: DataFrame, budget: float) -> float:
+    """The rate at which the levels fill the budget, when those that run out give all they have.
+
+    Each pass shares out what the exhausted levels leave, until it exhausts no further one.
+    """
+    rate, exhausted_before = 0.0, None
+    while True:
+        runs_out = F.col("supply") <= F.col("weight") * rate
+        exhausted, given, weight_left = sizes.agg(
+            F.count_if(runs_out),
+            F.sum(F.when(runs_out, F.col("supply")).otherwise(0)),
+            F.sum(F.when(~runs_out, F.col("weight"))),
+        ).first()
+        if exhausted == exhausted_before or not weight_left:
+            return rate
+        rate, exhausted_before = max(rate, (budget - given) / weight_left), exhausted
+
+
+def _look_up(level: str, targets: Mapping[str | None, float]) -> Column:
+    named = {name: float(target) for name, target in targets.items() if name is not None}
     table = F.from_json(F.lit(json.dumps(named)), "map<string, double>")
-    return F.coalesce(F.try_element_at(table, F.col(level)), F.lit(quotas[None]))
+    return F.coalesce(F.try_element_at(table, F.col(level)), F.lit(float(targets.get(None, 0))))
+
+
+def _join_level(cells: DataFrame, summary: DataFrame, level: str) -> DataFrame:
+    """Give each cell the summary of its level. One language can have most of the cells."""
+    return join_summary(
+        cells, summary, [level], "cells", cells.columns, broadcast_rows=BROADCAST_ROWS
+    ).drop("cells")
 
 
-def _rake(cells: DataFrame, margins: int) -> DataFrame:
+def _scale_levels(cells: DataFrame, level: str, factor: str) -> DataFrame:
+    """Multiply the weights of each level by ``factor``, an SQL aggregate over its cells."""
+    factors = cells.groupBy(level, f"{level}_quota").agg(
+        F.count("*").alias("cells"), F.expr(factor).alias("factor")
+    )
+    cells = _join_level(cells, factors.drop(f"{level}_quota"), level)
+    return cells.withColumn("weight", _scaled("factor")).drop("factor")
+
+
+def _rake_by_joins(cells: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Scale the weights to each margin once, the first margin last."""
     cells = cells.withColumn("previous", F.col("weight"))
-    for index in reversed(range(margins)):
-        quota, level = f"_quota_{index}", f"over (partition by _level_{index})"
-        expected = f"sum(tokens * least(weight, 1)) {level}"
-        # A shortfall has to come from the cells that are not yet taken whole.
-        growing = f"sum(if(weight < 1, tokens * weight, 0)) {level}"
-        up = f"1 + coalesce(try_divide({quota} - {expected}, {growing}), 0)"
-        factor = f"if({quota} > {expected}, {up}, coalesce(try_divide({quota}, {expected}), 0))"
-        # Contradicting margins drive some weights up without end, which must not overflow.
-        cells = cells.withColumn("weight", F.expr(f"least(weight * least({factor}, 1e9), 1e100)"))
+    for level in reversed(levels):
+        cells = _scale_levels(cells, level, _factor(level))
     return cells
+
+
+def _rake_by_windows(cells: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """``_rake_by_joins`` for cells in one partition, where it needs no job of its own."""
+    cells = cells.withColumn("previous", F.col("weight"))
+    for level in reversed(levels):
+        cells = cells.withColumn("weight", _scaled(_factor(level, f"over (partition by {level})")))
+    return cells
+
+
+def _factor(level: str, window: str = "") -> str:
+    """SQL for the factor that takes a level to its quota, as an aggregate or over a window."""
+    quota = f"{level}_quota"
+    expected = f"sum(tokens * least(weight, 1)) {window}"
+    # A shortfall has to come from the cells that are not yet taken whole.
+    growing = f"sum(if(weight < 1, tokens * weight, 0)) {window}"
+    up = f"1 + coalesce(try_divide({quota} - {expected}, {growing}), 0)"
+    down = f"coalesce(try_divide({quota}, {expected}), 0)"
+    return f"case when {quota} is null then 1 when {quota} > {expected} then {up} else {down} end"
+
+
+def _scaled(factor: str) -> Column:
+    # Contradicting margins drive some weights up without end, which must not overflow.
+    return F.expr(f"least(weight * least({factor}, 1e9), 1e100)")
