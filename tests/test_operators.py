@@ -244,3 +244,10 @@ def test_ids_are_removed_exactly_however_full_the_bloom_filter_is(skewed, max_id
     suspects = joins.maybe_among(skewed, kept.selectExpr("int(id) as id"), "id", max_ids)
     assert_same_rows(suspects.where("id % 3 > 0"), kept)
     assert (suspects.count() < 2010) == (max_ids == 10_000)
+
+
+def test_the_copies_of_a_large_lookup_are_not_broadcast_however_small_its_file(spark, capsys):
+    rows = spark.range(10_000_000).withColumn("key", F.col("id") % 1000)
+    lookup = spark.range(1000).toDF("key")
+    joins.join_lookup(rows, lookup, ["key"], ["id"], max_rows=999).explain()
+    assert "Broadcast" not in capsys.readouterr().out
