@@ -93,6 +93,12 @@ def test_rows_join_their_summary_by_broadcast_or_with_the_hot_key_split(plan, co
     assert "skew=true" in plan(shuffled)
 
 
+def test_a_summary_over_the_row_limit_is_not_broadcast_however_small_its_file(spark, capsys):
+    rows = spark.range(1000)
+    rows.join(stored_lookup(rows.groupBy("id").count(), max_rows=999), "id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_shortlists_are_cut_before_they_are_shuffled(plan, untidy):
     assert "50, Partial" in plan(reports.top_tracts(untidy.scores, untidy.metros))
 

@@ -91,3 +91,11 @@ def test_nearest_points_in_and_around_a_crowd_are_exact(spark, town):
     nearest = nearest_within(rows, rows, RADIUS_KM, 3, "id", crowd=20)
     expected = first_of_each(neighbours(town), 3)
     assert tuples(nearest.select("id", "list_position", "other_id")) == expected
+
+
+@pytest.mark.parametrize("crowd", [250, 512])
+def test_points_meet_by_a_shuffle_however_small_they_look(spark, town, capsys, crowd):
+    rows = numbered(spark, town)
+    pairs_within(rows, rows, RADIUS_KM, {"id": F.min}, crowd=crowd).explain()
+    distance_joins = [line for line in capsys.readouterr().out.splitlines() if "ASIN" in line]
+    assert distance_joins and all("SortMergeJoin" in line for line in distance_joins)

@@ -140,7 +140,7 @@ class _Search:
         """
         crowded = stored_lookup(self._crowded_cubes())
         quiet = self.targets.join(crowded, self.cube, "left_anti")
-        self.candidates.append(self.probes.join(quiet, self.cube))
+        self.candidates.append(self._probe(quiet))
 
         self.width /= _PARTS_PER_AXIS
         self.targets = materialize(self.targets.join(crowded, self.cube, "left_semi"))
@@ -163,7 +163,7 @@ class _Search:
 
     def pairs(self) -> DataFrame:
         """The single targets in range of each probe, from all cuts, with their ``distance_km``."""
-        last = self.probes.join(self.targets, self.cube)
+        last = self._probe(self.targets)
         gaps = [F.col(axis) - F.col(f"other_{axis}") for axis in _AXES]
         return (
             reduce(DataFrame.unionByName, self.candidates, last)
@@ -172,6 +172,11 @@ class _Search:
             .where(F.col("distance_km") <= self.radius_km)
         )
 
+    def _probe(self, targets: DataFrame) -> DataFrame:
+        # Spark sizes the probes by the file of their points, overlooks that each point has many,
+        # and would broadcast them.
+        return self.probes.join(targets.hint("merge"), self.cube)
+
     def _crowded_cubes(self) -> DataFrame:
         return self.targets.groupBy(*self.cube).count().where(F.col("count") > self.crowd)
 
