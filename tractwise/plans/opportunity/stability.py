@@ -10,7 +10,7 @@ from tractwise.functions.numbers import whole_quotient
 from tractwise.operators.joins import stored_lookup
 from tractwise.operators.ordering import BLOCK, running_totals, top_k
 from tractwise.operators.ranking import count_below
-from tractwise.operators.reshaping import spread
+from tractwise.operators.reshaping import shuffle_partitions, spread
 from tractwise.operators.sampling import poisson_draws
 from tractwise.plans.marts import scoring
 from tractwise.plans.marts.denials import MIN_APPLICATIONS, TRACT_KEYS, count_outcomes, denial_rates
@@ -79,25 +79,52 @@ def score_bootstrap_intervals(
     """
     figures = resampled_figures(purchases, demographics, replicates, seed)
     scores = scoring.with_score(figures, ["replicate"])
-    scores = materialize(scores.select("replicate", *TRACT_KEYS, "opportunity_score"))
 
+    # A score and its replicate are packed into one integer, so a tract needs only one short row.
+    score, scale, series = F.col("opportunity_score"), 10**scoring.SCORE_DIGITS, F.col("series")
     is_resample = F.col("replicate") > 0
-    resampled_score = F.when(is_resample, F.col("opportunity_score"))
-    tail = (1 - confidence) / 2
-    bounds = F.percentile(resampled_score, [tail, 1 - tail])
-    intervals = scores.groupBy(*TRACT_KEYS).agg(
-        F.max(F.when(~is_resample, F.col("opportunity_score"))).alias("opportunity_score"),
-        bounds[0].alias("score_low"),
-        bounds[1].alias("score_high"),
-        (F.count(resampled_score) / replicates).alias("scored_share"),
+    packed = F.rint(score * scale).cast("bigint") * (replicates + 1) + F.col("replicate")
+    gathered = scores.groupBy(*TRACT_KEYS).agg(
+        F.max(F.when(~is_resample, score)).alias("opportunity_score"),
+        F.sort_array(F.collect_list(F.when(is_resample, packed))).alias("series"),
+    )
+    tracts = by_metro(materialize(gathered), stored_lookup(metros))
+
+    def score_of(entry: Column) -> Column:
+        return whole_quotient(entry, F.lit(replicates + 1)) / scale
+
+    def percentile(fraction: float) -> Column:
+        place = (F.size(series) - 1) * fraction
+        below, above = F.floor(place).cast("int"), F.ceil(place).cast("int")
+        low, high = score_of(F.get(series, below)), score_of(F.get(series, above))
+        return F.when(low == high, low).otherwise((above - place) * low + (place - below) * high)
+
+    # If a full shortlist of tracts never falls below some score, no lower score is ever listed.
+    steady = tracts.where(F.size(series) == replicates).select(
+        "short_name", score_of(F.get(series, 0)).alias("floor")
+    )
+    floors = top_k(steady, ["short_name"], [F.desc("floor")], top).where(f"list_position = {top}")
+    contests = (
+        tracts.join(stored_lookup(floors), "short_name", "left")
+        .select("short_name", *TRACT_KEYS, "floor", F.explode(series).alias("entry"))
+        .withColumn("opportunity_score", score_of(F.col("entry")))
+        .where(F.col("floor").isNull() | (score >= F.col("floor")))
+        .withColumn("replicate", F.col("entry") % (replicates + 1))
     )
-    contests = by_metro(scores.where(is_resample), metros)
     chances = (
         top_k(contests, ["replicate", "short_name"], scoring.best_first(), top)
         .groupBy("short_name", *TRACT_KEYS)
         .agg((F.count("*") / replicates).alias("top_probability"))
     )
-    scored = by_metro(intervals.where(F.col("opportunity_score").isNotNull()), metros)
+    tail = (1 - confidence) / 2
+    scored = tracts.where(score.isNotNull()).select(
+        "short_name",
+        *TRACT_KEYS,
+        score,
+        percentile(tail).alias("score_low"),
+        percentile(1 - tail).alias("score_high"),
+        (F.size(series) / replicates).alias("scored_share"),
+    )
     return scored.join(chances, ["short_name", *TRACT_KEYS], "left").fillna({"top_probability": 0})
 
 
@@ -122,8 +149,11 @@ def resampled_figures(
         return F.array_prepend(resampled, F.col(name))
 
     drawn = F.posexplode(F.arrays_zip(*outcomes)).alias("replicate", "drawn")
+    tracts = materialize(tracts.select(*TRACT_KEYS, "minority_pct", *outcomes))
+    # Ranking counts values per range of the minority share, so a task should hold few such ranges.
     counts = materialize(
-        spread(tracts.select(*TRACT_KEYS, "minority_pct", *outcomes))
+        tracts.repartitionByRange(shuffle_partitions(tracts), "minority_pct", *TRACT_KEYS)
+        .sortWithinPartitions("minority_pct")
         .withColumns({name: series(name) for name in outcomes})
         .select(*TRACT_KEYS, "minority_pct", drawn)
         .select("replicate", *TRACT_KEYS, "minority_pct", "drawn.*")
