@@ -1,7 +1,8 @@
 """Delimited files whose text survives a round trip: spaces, quotes and line breaks included."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from tractwise.errors import DataQualityError
 
 # RFC 4180 quoting. A fixed line separator keeps carriage returns inside cells as they are.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# An open CSV file costs a task only a small buffer.
+OPEN_FILES = 128
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def write_csv(
@@ -20,15 +24,25 @@ def write_csv(
     null_text: str = "",
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write exactly ``columns``, in order, to a new folder. Those ``rows`` lacks are null."""
+    """Write exactly ``columns``, in order, to a new folder. Those ``rows`` lacks are null.
+
+    With ``partition_by``, a task keeps a file open per folder rather than sort all that it reads.
+    If there are too many folders for that, the rows are first shuffled into pieces of even size.
+    """
     present = set(rows.columns)
     cells = [
         name if name in present else F.lit(None).cast("string").alias(name) for name in columns
     ]
-    writer = rows.select(*cells, *partition_by).write.partitionBy(*partition_by)
-    writer.options(**_DIALECT).csv(
-        folder, nullValue=null_text, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    rows = rows.select(*cells, *partition_by)
+    if partition_by and rows.select(*partition_by).distinct().count() >= OPEN_FILES:
+        rows = rows.hint("rebalance", *partition_by)
+    with _many_open_files(rows.sparkSession) if partition_by else nullcontext():
+        rows.write.partitionBy(*partition_by).options(**_DIALECT).csv(
+            folder,
+            nullValue=null_text,
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, null_text: str = "") -> DataFrame:
@@ -76,3 +90,15 @@ def clean_column_names(table: DataFrame) -> DataFrame:
     if clashes:
         raise DataQualityError(f"more than one column is called {', '.join(clashes)}")
     return table.toDF(*names)
+
+
+@contextmanager
+def _many_open_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        # If it was raised already, a write in another thread may have put it back since.
+        if int(before) != OPEN_FILES:
+            spark.conf.set(_OPEN_FILES_SETTING, before)
