@@ -127,10 +127,15 @@ def _quiet_pairs(members: DataFrame) -> DataFrame:
     """The number of ``quiet`` items shared by ``id`` and ``other_id``, in both directions."""
     holders = spread(members.select("item", "id"), "item").groupBy("item")
     later = F.slice("ids", F.col("index") + 2, F.size("ids"))
-    counts = (
+    partners = (
         holders.agg(F.sort_array(F.collect_list("id")).alias("ids"))
         .select("ids", F.posexplode("ids").alias("index", "low"))
-        .select("low", F.explode(later).alias("high"))
+        .select("low", later.alias("later"))
+    )
+    # Lists are shuffled instead of pairs, so that one task counts a pair from start to end.
+    counts = (
+        spread(partners, "low")
+        .select("low", F.explode("later").alias("high"))
         .groupBy("low", "high")
         .agg(F.count("*").alias("quiet"))
     )

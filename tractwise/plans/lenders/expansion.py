@@ -5,11 +5,13 @@ the same places. The lists are exactly those that scoring every lender against e
 give, but a tract is scored for a lender only if it is not certain to miss the list.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import bit_length
-from tractwise.operators.joins import stored_lookup, tiled_join
+from tractwise.operators.joins import join_null_safe, stored_lookup, tiled_join
 from tractwise.operators.ordering import running_totals, top_k, with_range_blocks
 from tractwise.plans.lenders.competition import closest_competitors, lender_presence
 from tractwise.plans.marts.denials import TRACT_KEYS
@@ -20,9 +22,17 @@ SUGGESTIONS = 10
 SIMILAR_LENDERS = 20
 # What a suggestion rests on, the strongest first.
 BASES = ("similar_lenders", "own_market", "any_market")
+# Votes are counted in districts that hold about this many pairs of a tract and one of its lenders.
+DISTRICT_PAIRS = 200_000
 
 # Tracts are compared on their number of lenders in bands that each grow by this factor.
 _BAND_FACTOR = 1.25
+# Keeps rounding from ruling out a tract that ties with the last one of a list.
+_SLACK = 1e-8
+_TARGET = (*TRACT_KEYS, "opportunity_score", "lenders")
+_DISTRICT = ("msa_md", "district")
+# Sorts ahead of every basis, and marks a tract that the lender is in already.
+_ENTERED = -1
 
 
 def expansion_recommendations(
@@ -31,6 +41,7 @@ def expansion_recommendations(
     k: int = SUGGESTIONS,
     high_score: float = HIGH_SCORE,
     similar_lenders: int = SIMILAR_LENDERS,
+    district_pairs: int = DISTRICT_PAIRS,
 ) -> DataFrame:
     """Up to ``k`` tracts for each lender; fewer only if it has no more left to enter.
 
@@ -38,6 +49,7 @@ def expansion_recommendations(
     well the tract suits the lender: the share of its similar lenders that lend there, and the
     chance that it would be among the tract's lenders given its own weight in that market.
     ``similar_lenders`` is the size of the neighbourhood that the model learns from.
+    ``district_pairs`` changes how the work is shared out, and never the lists.
     """
     presence = materialize(lender_presence(purchases))
     high = scores.where(F.col("opportunity_score") >= high_score)
@@ -47,19 +59,19 @@ def expansion_recommendations(
         best_rows.select(*TRACT_KEYS, "opportunity_score").join(crowds, "census_tract")
     )
     shares = materialize(_market_shares(presence))
-    entered = materialize(
-        presence.drop("msa_md").join(targets, "census_tract").groupBy("lei", "msa_md").count()
-    )
+    districts = stored_lookup(_with_districts(targets, district_pairs))
+    held = materialize(presence.drop("msa_md").join(districts, "census_tract"))
+    entered = materialize(held.groupBy("lei", "msa_md").count())
 
     by_market_share = -F.expm1(-F.coalesce("market_share", F.lit(0.0)) * F.col("lenders"))
     candidates = (
-        _from_similar_lenders(presence, targets, similar_lenders)
+        leading_votes(_voters(presence, similar_lenders), held, shares, k)
         .unionByName(_from_own_markets(entered, targets, shares, k))
         .unionByName(_from_any_market(entered, targets, shares, k))
-        .groupBy("lei", "census_tract")
+        .unionByName(_unvoted(held, _ENTERED))
+        .groupBy("lei", *_TARGET)
         .agg(F.min("basis").alias("basis"), F.sum("vote").alias("votes"))
-        .join(presence, ["lei", "census_tract"], "left_anti")
-        .join(targets, "census_tract")
+        .where(F.col("basis") != _ENTERED)
         .join(shares, ["lei", "msa_md"], "left")
         .withColumn("affinity", F.round((F.col("votes") + by_market_share) / 2, 9))
     )
@@ -70,6 +82,56 @@ def expansion_recommendations(
     )
 
 
+def leading_votes(voters: DataFrame, held: DataFrame, shares: DataFrame, k: int) -> DataFrame:
+    """Each lender's summed ``vote`` for its best ``k`` new tracts of every district, with ties.
+
+    ``held`` pairs the target tracts with their lenders. All votes for a tract are cast in its
+    district, so they are added up there and never become rows. A tract that is left out has ``k``
+    better ones ahead of it.
+    """
+    held = held.fillna({"lends": False})
+    present = held.where("lends").select(*_DISTRICT, F.col("lei").alias("competitor_lei"))
+    ballots = materialize(
+        tiled_join(present.distinct(), voters, ["competitor_lei"])
+        .join(shares.select("lei", "msa_md", "market_share"), ["lei", "msa_md"], "left")
+        .fillna({"market_share": 0})
+    )
+
+    # Nested, so that it travels with the task and executors need not have this package.
+    def count_votes(pairs: pd.DataFrame, cast: pd.DataFrame) -> pd.DataFrame:
+        tracts = pairs.drop_duplicates("census_tract")[list(_TARGET)]
+        score, lenders = tracts.opportunity_score.to_numpy(float), tracts.lenders.to_numpy()
+        tract, lends = pd.factorize(pairs.census_tract)[0], pairs.lends.to_numpy()
+        rows_of = pairs.groupby("lei").indices
+        offers = {lei: tract[rows[lends[rows]]] for lei, rows in rows_of.items()}
+        voter, weight = cast.competitor_lei.to_numpy(), cast.vote.to_numpy()
+        share = cast.market_share.to_numpy()
+        leis, chosen, totals = [], [], []
+        for lei, rows in cast.groupby("lei").indices.items():
+            offered = [offers[name] for name in voter[rows]]
+            weights = np.repeat(weight[rows], list(map(len, offered)))
+            votes = np.bincount(np.concatenate(offered), weights, len(tracts))
+            votes[tract[rows_of.get(lei, [])]] = 0
+            voted = np.flatnonzero(votes > 0)
+            if len(voted) > k:
+                merit = (votes[voted] - np.expm1(-share[rows[0]] * lenders[voted])) * score[voted]
+                voted = voted[merit >= np.partition(merit, -k)[-k] - _SLACK]
+            leis += [lei] * len(voted)
+            chosen += voted.tolist()
+            totals += votes[voted].tolist()
+        return tracts.iloc[chosen].assign(lei=np.array(leis, object), basis=0, vote=totals)
+
+    districts = held.groupBy(*_DISTRICT).cogroup(ballots.groupBy(*_DISTRICT))
+    return districts.applyInPandas(count_votes, _unvoted(held, basis=0).schema)
+
+
+def _with_districts(targets: DataFrame, pairs: int) -> DataFrame:
+    """Deal each market's tracts into a ``district`` for every so many ``pairs`` with a lender."""
+    markets = targets.groupBy("msa_md").agg(F.ceil(F.sum("lenders") / pairs).alias("districts"))
+    sized = join_null_safe(targets, stored_lookup(markets), ["msa_md"])
+    return sized.select(*_TARGET, F.pmod(F.xxhash64("census_tract"), "districts").alias("district"))
+
+
 def _market_shares(presence: DataFrame) -> DataFrame:
     """Each lender's ``tracts`` in each market, and their share of all lenders' tracts there."""
     reach = presence.groupBy("lei", "msa_md").agg(F.count("*").alias("tracts"))
@@ -78,15 +140,11 @@ def _market_shares(presence: DataFrame) -> DataFrame:
     return reach.join(markets, "msa_md").select(*reach.columns, share)
 
 
-def _from_similar_lenders(presence: DataFrame, targets: DataFrame, neighbours: int) -> DataFrame:
-    """One vote, weighted by overlap, per similar lender and target tract in which it lends."""
+def _voters(presence: DataFrame, neighbours: int) -> DataFrame:
+    """Each lender's similar lenders, with a ``vote`` that is weighted by their overlap."""
     similar = closest_competitors(presence, neighbours)
     weight = F.col("overlap") / F.sum("overlap").over(Window.partitionBy("lei"))
-    voters = materialize(similar.select("lei", "competitor_lei", weight.alias("vote")))
-    lending = presence.where("lends").selectExpr("lei as competitor_lei", "census_tract")
-    offered = lending.join(targets, "census_tract", "left_semi")
-    votes = tiled_join(offered, voters, ["competitor_lei"])
-    return votes.select("lei", "census_tract", F.lit(0).alias("basis"), "vote")
+    return materialize(similar.select("lei", "competitor_lei", weight.alias("vote")))
 
 
 def _from_own_markets(
@@ -104,7 +162,7 @@ def _from_own_markets(
     group = ["msa_md", "band"]
     blocked = with_range_blocks(banded, group, best_first())
     ranked = running_totals(blocked, group, best_first(), ["fuller"]).where("fuller = 0")
-    tracts = ranked.selectExpr("msa_md", "census_tract", "fuller_through + 1 as best_place")
+    tracts = ranked.selectExpr(*_TARGET, "fuller_through + 1 as best_place")
     lenders = shares.join(entered, ["lei", "msa_md"], "left")
     return _within_reach(lenders, tracts, ["msa_md"], k, basis=1)
 
@@ -115,7 +173,7 @@ def _from_any_market(
     """The best scores overall, which fill a list when too few tracts have any affinity."""
     blocked = with_range_blocks(targets.withColumn("tracts", F.lit(1)), [], best_first())
     ranked = running_totals(blocked, [], best_first(), ["tracts"])
-    tracts = ranked.selectExpr("census_tract", "tracts_through as best_place")
+    tracts = ranked.selectExpr(*_TARGET, "tracts_through as best_place")
     totals = entered.groupBy("lei").agg(F.sum("count").alias("count"))
     lenders = shares.select("lei").distinct().join(totals, "lei", "left")
     return _within_reach(lenders, tracts, [], k, basis=2)
@@ -130,4 +188,8 @@ def _within_reach(
     wanted = lenders.select("lei", *keys, reach.alias("reach"), depths)
     placed = tracts.withColumn("depth", bit_length("best_place"))
     pairs = tiled_join(placed, wanted, [*keys, "depth"]).where("best_place <= reach")
-    return pairs.selectExpr("lei", "census_tract", f"{basis} as basis", "0d as vote")
+    return _unvoted(pairs, basis)
+
+
+def _unvoted(pairs: DataFrame, basis: int) -> DataFrame:
+    return pairs.selectExpr("lei", *_TARGET, f"{basis} as basis", "0d as vote")
