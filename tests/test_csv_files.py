@@ -1,5 +1,10 @@
 """Writing CSV files into a folder per key."""
 
+import re
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -28,3 +33,55 @@ def test_no_task_sorts_all_that_it_reads(spark, tmp_path, monkeypatch, capsys, f
     assert spark.conf.get(SETTING) == before
     assert len(list(tmp_path.glob("out/key=*"))) == folders
     assert tuples(read_csv(spark, str(tmp_path / "out"), "id bigint")) == tuples(rows.select("id"))
+
+
+def test_no_task_sorts_its_rows_in_order_to_shuffle_them(spark, tmp_path, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "600")
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda writer, *_, **__: writer._df.explain())
+    rows = session.range(500).withColumn("key", F.col("id") % 130)
+    write_csv(rows, str(tmp_path / "out"), ["id"], partition_by=["key"])
+
+    (partitions,) = re.findall(r"(\d+)\), REBALANCE", capsys.readouterr().out)
+    assert int(partitions) <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
+def test_a_large_folder_read_by_one_task_is_written_by_several(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    # 130 folders have two rows each, and the folder of the null key has the rest.
+    key = F.when(F.col("id") < 260, F.col("id") % 130)
+    rows = spark.range(1_000_000, numPartitions=1).withColumn("key", key)
+    write_csv(rows, str(tmp_path / "out"), ["id"], partition_by=["key"])
+
+    rows_by_task = Counter()
+    for file in tmp_path.glob("out/key=*/part-*.csv"):
+        rows_by_task[file.name.split("-")[1]] += file.read_text().count("\n") - 1
+    assert max(rows_by_task.values()) < 300_000
+    assert len(list(tmp_path.glob("out/key=[0-9]*/part-*.csv"))) == 130
+    written = read_csv(spark, str(tmp_path / "out"), "id bigint")
+    assert written.distinct().count() == rows_by_task.total() == 1_000_000
+
+
+def test_a_write_keeps_its_open_files_when_an_earlier_one_ends(spark, tmp_path, monkeypatch):
+    before, open_files, write = spark.conf.get(SETTING), [], DataFrameWriter.csv
+    first_began, second_began = Event(), Event()
+
+    def write_in_turn(writer, folder, **options):
+        if folder.endswith("first"):
+            first_began.set()
+            assert second_began.wait(120)
+        else:
+            second_began.set()
+            first.result(120)
+        open_files.append(int(spark.conf.get(SETTING)))
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", write_in_turn)
+    rows = spark.range(100, numPartitions=1).withColumn("key", F.col("id") % 20)
+    with ThreadPoolExecutor(1) as pool:
+        first = pool.submit(write_csv, rows, str(tmp_path / "first"), ["id"], partition_by=["key"])
+        assert first_began.wait(120)
+        write_csv(rows, str(tmp_path / "second"), ["id"], partition_by=["key"])
+
+    assert open_files[0] == open_files[1] > 20
+    assert spark.conf.get(SETTING) == before
