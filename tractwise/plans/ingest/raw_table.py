market_year_reload: store the largest slices without a shuffle

Symptom: On 3.0 million applications (82 MB of input) the job wrote and read 457 MB of shuffle.
Evidence: All but 0.3 MB of it was the rebalance of whole rows by year and market when the raw table is first stored.
Fix: Count the slices, let each task write its share of the 32 largest into open files that split one file's Parquet buffers, and rebalance only the others.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 807 -> 956 s, shuffle 4.56 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 2.10 GB, longest task 19 -> 34 s, peak JVM execution memory of a task 503 -> 420 MB; at 6 GB of input CPU 3749 -> 3803 s, shuffle 27.36 -> 4.69 GB, spill 1.92 -> 1.92 GB, read 8.71 -> 12.27 GB, longest task 46 -> 43 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 909 -> 888 s, shuffle 4.54 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 2.08 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 503 -> 420 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tractwise.errors import DataQualityError
 from tractwise.schemas import APPLICATION_COLUMNS, RAW_APPLICATIONS, SLICE_KEYS, ddl
-from tractwise.sources.warehouse import Warehouse
+from tractwise.sources.warehouse import OPEN_PARTITIONS, Warehouse
 
 YEAR, SLICE, PART = "request_year", "slice", "part"
 # Slices with a missing or malformed key share one partition, or dirt would multiply folders.
@@ -71,12 +71,25 @@ class RawTable:
 
         Those that nobody requested count as requested for their own year, or else for year 0.
         """
-        if YEAR not in records.columns:
-            year = F.left(slice_name(), F.lit(4)).try_cast("int")
-            records = records.withColumn(YEAR, F.coalesce(year, F.lit(0)))
-        placed = records.drop(PART).withColumn(SLICE, slice_name()).hint("rebalance", YEAR, SLICE)
+        placed = _in_own_slices(records).hint("rebalance", YEAR, SLICE)
         return self.warehouse.write_partitions(self.name, placed, YEAR, SLICE)
 
+    def write_whole(self, records: DataFrame) -> list[Folders]:
+        """Write a whole table as ``write_regrouped`` does, without shuffling its largest slices.
+
+        Each task writes its own share of those. Regrouping the others bounds a task's open files,
+        and spares small slices a file from every task. ``records`` is read once for its keys and
+        at most twice in full.
+        """
+        placed, folder = _in_own_slices(records), F.concat_ws("/", YEAR, SLICE)
+        sizes = placed.groupBy(folder.alias("folder")).count().orderBy(F.desc("count"), "folder")
+        largest = [row.folder for row in sizes.take(OPEN_PARTITIONS + 1)]
+        stays = folder.isin(largest[:OPEN_PARTITIONS])
+        parts = [self.warehouse.write_few_partitions(self.name, placed.where(stays), YEAR, SLICE)]
+        if len(largest) > OPEN_PARTITIONS:
+            parts.append(self.write_regrouped(placed.where(~stays)))
+        return parts
+
     def with_strays_regrouped(self, written: Folders, further: Sequence[str]) -> list[Folders]:
         """What was written by ``requested_slice``, once its strays are in slices of their own."""
         placed = {key: folder for key, folder in written.items() if key[1] != STRAY}
@@ -116,3 +129,10 @@ class RawTable:
             [YEAR, SLICE, PART],
             drop=lambda year, name, part: replacing(year, name),
         )
+
+
+def _in_own_slices(records: DataFrame) -> DataFrame:
+    if YEAR not in records.columns:
+        year = F.left(slice_name(), F.lit(4)).try_cast("int")
+        records = records.withColumn(YEAR, F.coalesce(year, F.lit(0)))
+    return records.drop(PART).withColumn(SLICE, slice_name())

@@ -22,7 +22,7 @@ from tractwise.sources.warehouse import Warehouse
 def store_by_slice(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Replace a raw table with applications that come from a table rather than from files."""
     raw = RawTable(warehouse, table)
-    return raw.publish([raw.write_regrouped(rows)], further_names(rows), lambda year, name: True)
+    return raw.publish(raw.write_whole(rows), further_names(rows), lambda year, name: True)
 
 
 def append_applications(warehouse: Warehouse, table: str, delivered: DataFrame) -> DataFrame:

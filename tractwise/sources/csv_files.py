@@ -1,9 +1,8 @@
 """Delimited files whose text survives a round trip: spaces, quotes and line breaks included."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
-from threading import Lock
+from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +10,15 @@ from pyspark.sql.types import IntegralType
 
 from tractwise.errors import DataQualityError
 from tractwise.operators.joins import join_null_safe
+from tractwise.sources.open_files import many_open_files
 
 # RFC 4180 quoting. A fixed line separator keeps carriage returns inside cells as they are.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-# An open CSV file costs a task only a small buffer.
-OPEN_FILES = 128
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _PIECE_ROWS = 250_000
 # To shuffle into more partitions than this, a task sorts all its rows. Adaptive execution splits
 # the large partitions, so the number of writing tasks still grows with the input.
 _STREAMED_PARTITIONS = 200
 
-# For each session, one entry per running write. The first is the limit to go back to.
-_earlier_limits: dict[SparkSession, list[str]] = {}
-_limits_lock = Lock()
-
 
 def write_csv(
     rows: DataFrame,
@@ -44,7 +37,7 @@ def write_csv(
         name if name in present else F.lit(None).cast("string").alias(name) for name in columns
     ]
     rows = rows.select(*cells, *partition_by)
-    with _many_open_files(rows.sparkSession) if partition_by else nullcontext() as open_files:
+    with many_open_files(rows.sparkSession) if partition_by else nullcontext() as open_files:
         if partition_by and rows.select(*partition_by).distinct().count() >= open_files:
             rows = _in_pieces(rows, partition_by)
         rows.write.partitionBy(*partition_by).options(**_DIALECT).csv(
@@ -113,20 +106,3 @@ def _in_pieces(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.coalesce("_pieces", F.lit(1)))
     dealt = join_null_safe(rows, large, keys, "left").select(*rows.columns, piece.alias("_piece"))
     return dealt.hint("rebalance", _STREAMED_PARTITIONS, *keys, "_piece").drop("_piece")
-
-
-@contextmanager
-def _many_open_files(spark: SparkSession) -> Iterator[int]:
-    """The session's limit on a task's open files, raised until no overlapping write needs it."""
-    with _limits_lock:
-        before = spark.conf.get(_OPEN_FILES_SETTING)
-        spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
-        _earlier_limits.setdefault(spark, []).append(before)
-    try:
-        yield int(spark.conf.get(_OPEN_FILES_SETTING))
-    finally:
-        with _limits_lock:
-            before = _earlier_limits[spark].pop()
-            if not _earlier_limits[spark]:
-                del _earlier_limits[spark]
-                spark.conf.set(_OPEN_FILES_SETTING, before)

@@ -16,9 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.errors import DataQualityError
 from tractwise.sources import filesystem, scratch
+from tractwise.sources.open_files import many_open_files
 from tractwise.sources.releases import Releases
 
 _VERSION_PROPERTY = "tractwise.release"
+# The Parquet files that a task may keep open. Each holds a dictionary and a page for every column.
+OPEN_PARTITIONS = 32
+# Between them they get the buffers that Parquet by default gives to one file.
+_SHARED_BUFFERS = {
+    "parquet.block.size": 128 * 2**20 // OPEN_PARTITIONS,
+    "parquet.page.size": 2**20 // OPEN_PARTITIONS,
+    "parquet.dictionary.page.size": 2**20 // OPEN_PARTITIONS,
+}
 
 
 @dataclass(frozen=True)
@@ -139,6 +148,13 @@ class Warehouse:
         rows.write.partitionBy(*columns).parquet(folder)
         return filesystem.partition_folders(self.spark, folder, *columns)
 
+    def write_few_partitions(self, name: str, rows: DataFrame, *columns: str) -> dict[tuple, str]:
+        """Like ``write_partitions`` without a sort, for at most ``OPEN_PARTITIONS`` partitions."""
+        folder = self.new_folder(name)
+        with many_open_files(rows.sparkSession):
+            rows.write.options(**_SHARED_BUFFERS).partitionBy(*columns).parquet(folder)
+        return filesystem.partition_folders(self.spark, folder, *columns)
+
     def link_partitions(
         self,
         name: str,
