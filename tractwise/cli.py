@@ -190,7 +190,8 @@ def _export(run: Invocation) -> None:
     """Write the raw table's decided home purchases as CSV, by year and target market."""
     raw, listed = run.warehouse().read(RAW_APPLICATIONS), markets.valid_markets(run.market_list())
     rows = exports.application_slice(raw, listed, run.options.year)
-    print(exports.export_applications(rows, run.options.target))
+    folders = exports.possible_slices(listed, run.options.year)
+    print(exports.export_applications(rows, run.options.target, folders))
 
 
 def _stream(run: Invocation) -> None:

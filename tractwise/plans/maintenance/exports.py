@@ -42,10 +42,16 @@ def application_slice(
     return raw.join(listed, F.col("derived_msa_md") == F.col("listed"), "left_semi")
 
 
-def export_applications(rows: DataFrame, target: str) -> str:
+def possible_slices(markets: DataFrame, years: Sequence[int | str] = lending.FILING_YEARS) -> int:
+    """The most pairs of year and market that an ``application_slice`` can hold."""
+    return len(years) * markets.select("msa_md").distinct().count()
+
+
+def export_applications(rows: DataFrame, target: str, possible_folders: int | None = None) -> str:
     """Write applications as CSV with a folder per year and market, and return where.
 
-    Once it is complete, the export takes the place of the previous one in ``target``.
+    Once it is complete, the export takes the place of the previous one in ``target``. Giving
+    ``possible_slices`` as ``possible_folders`` can spare a pass over the rows.
     """
     releases = Releases(rows.sparkSession, target)
     folder = releases.new_folder()
@@ -54,7 +60,7 @@ def export_applications(rows: DataFrame, target: str) -> str:
         F.col("activity_year").alias("year"),
         F.col("derived_msa_md").alias("market"),
     )
-    write_csv(cells, folder, APPLICATION_COLUMNS, _NULL_TEXT, partition_by=["year", "market"])
+    write_csv(cells, folder, APPLICATION_COLUMNS, _NULL_TEXT, ["year", "market"], possible_folders)
     releases.publish({"folder": folder})
     return folder
 

@@ -24,7 +24,9 @@ def application_slice_export(spark: SparkSession, data_dir: str) -> DataFrame:
     data, target = Dataset(spark, data_dir), new_folder(spark)
     markets = valid_markets(data.table("market_lookup"))
     exports.export_applications(
-        exports.application_slice(data.table("applications"), markets), target
+        exports.application_slice(data.table("applications"), markets),
+        target,
+        exports.possible_slices(markets),
     )
     return exports.read_exported_applications(spark, target)
 

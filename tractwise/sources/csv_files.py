@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType
 from tractwise.errors import DataQualityError
 from tractwise.operators.joins import join_null_safe
 from tractwise.sources.open_files import many_open_files
+from tractwise.sources.scratch import materialize_measuring
 
 # RFC 4180 quoting. A fixed line separator keeps carriage returns inside cells as they are.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -26,11 +27,14 @@ def write_csv(
     columns: Sequence[str],
     null_text: str = "",
     partition_by: Sequence[str] = (),
+    possible_folders: int | None = None,
 ) -> None:
     """Write exactly ``columns``, in order, to a new folder. Those ``rows`` lacks are null.
 
     With ``partition_by``, a task keeps a file open per folder rather than sort all that it reads.
     If there are too many folders for that, the rows are first shuffled into pieces of even size.
+    Finding out takes a pass over ``rows``, unless the caller knows of few ``possible_folders``.
+    That number has no bearing on what is written.
     """
     present = set(rows.columns)
     cells = [
@@ -38,8 +42,12 @@ def write_csv(
     ]
     rows = rows.select(*cells, *partition_by)
     with many_open_files(rows.sparkSession) if partition_by else nullcontext() as open_files:
-        if partition_by and rows.select(*partition_by).distinct().count() >= open_files:
-            rows = _in_pieces(rows, partition_by)
+        if partition_by and (possible_folders is None or possible_folders >= open_files):
+            sizes, found = materialize_measuring(
+                rows.groupBy(*partition_by).agg(F.count("*").alias("_rows")), folders=F.count("*")
+            )
+            if found["folders"] >= open_files:
+                rows = _in_pieces(rows, partition_by, sizes)
         rows.write.partitionBy(*partition_by).options(**_DIALECT).csv(
             folder,
             nullValue=null_text,
@@ -95,13 +103,13 @@ def clean_column_names(table: DataFrame) -> DataFrame:
     return table.toDF(*names)
 
 
-def _in_pieces(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _in_pieces(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:
     """Gather the rows of each small folder, and deal those of a large one over several tasks.
 
     Adaptive execution alone cannot split what a single task has read for one folder.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _PIECE_ROWS).alias("_pieces"))
-    large = F.broadcast(sizes.where(F.col("_pieces") > 1))
+    pieces = sizes.select(*keys, F.ceil(F.col("_rows") / _PIECE_ROWS).alias("_pieces"))
+    large = F.broadcast(pieces.where(F.col("_pieces") > 1))
     # The partition spreads equal rows. Unlike a row's position, it is the same in a retried task.
     piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.coalesce("_pieces", F.lit(1)))
     dealt = join_null_safe(rows, large, keys, "left").select(*rows.columns, piece.alias("_piece"))
