@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.building import MARKET, application, frame
+from tests.building import MARKET, application, csv_body, frame, landing
 from tractwise.plans.ingest.raw_table import IRREGULAR, PART, SLICE, YEAR, RawTable
+from tractwise.plans.maintenance.queries import raw_table_append
 from tractwise.plans.maintenance.reloads import store_by_slice
 from tractwise.schemas import INPUT_SCHEMAS
 
@@ -76,3 +77,19 @@ def test_odd_and_repeated_rows_are_stored_as_when_regrouped(spark, warehouse, la
 def test_storing_no_rows_empties_the_table(spark, warehouse):
     store_by_slice(warehouse, "raw", frame(spark, "applications", [application()]))
     assert store_by_slice(warehouse, "raw", frame(spark, "applications", [])).isEmpty()
+
+
+def test_an_append_to_few_slices_shuffles_only_its_strays(spark, dataset_of, shuffled_rows):
+    later, unplaced = application(activity_year="2023"), application(derived_msa_md=None)
+    data = dataset_of(
+        applications=[application(), application(), later, unplaced, {}],
+        application_extracts=[landing(1, csv_body([later, later, unplaced]), request_year=2023)],
+    )
+
+    assert set(raw_table_append(spark, data.folder).collect()) == {
+        ("2022", MARKET, 2, 0, 2),
+        ("2023", MARKET, 1, 2, 3),
+        ("2022", None, 1, 1, 2),
+        (None, None, 1, 0, 1),
+    }
+    assert shuffled_rows == [1]
